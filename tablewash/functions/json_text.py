@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "~"
 
 
 def strip_code_fences(text: Column) -> Column:
@@ -25,22 +26,30 @@ def is_json(text: Column) -> Column:
     return F.coalesce(second == digest, F.lit(False))
 
 
-def json_members(text: Column, names: Sequence[str], member_type: str) -> Column:
-    """A struct of an object's top-level members; of a repeated member, the last.
+def json_members(text: Column, names: Sequence[str]) -> Column:
+    """A struct of a valid JSON object's top-level members; of a repeated member, the last.
 
-    As ``string`` any member becomes text; as ``variant`` it keeps its JSON type.
+    Spark hands back the number 7 and the string "7" alike. So every string is first given a
+    trailing mark, in which no other kind of value can end. Read the members with the functions
+    below.
     """
-    return F.from_json(text, ", ".join(f"`{name}` {member_type}" for name in names), _STRICT)
+    marked = F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+)"', f'$1{_MARK}"')
+    members = F.from_json(marked, ", ".join(f"`{name}{_MARK}` string" for name in names), _STRICT)
+    return members.cast("struct<" + ", ".join(f"`{name}`: string" for name in names) + ">")
 
 
-def is_json_string(member: Column) -> Column:
-    """True if the variant is a string; never null."""
-    return F.schema_of_variant(member).eqNullSafe("STRING")
+def json_string(member: Column) -> Column:
+    """The member's text if it is a string, else null."""
+    return F.when(member.endswith(_MARK), F.left(member, F.length(member) - 1))
 
 
 def json_whole_number(member: Column) -> Column:
-    """The variant as a bigint if it is a whole 64-bit number, bare or quoted, else null."""
-    text = member.cast("string")
-    number = text.try_cast("decimal(38,19)")
-    is_number = text.rlike(r"\A[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d{1,3})?\z")
+    """The member as a bigint if it is a whole 64-bit number, bare or quoted, else null."""
+    is_number = member.rlike(rf"\A[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d{{1,3}})?{_MARK}?\z")
+    number = F.replace(member, F.lit(_MARK)).try_cast("decimal(38,19)")
     return F.when(is_number & (number % 1 == 0), number.try_cast("long"))
+
+
+def json_member_text(text: Column, name: str) -> Column:
+    """One top-level member of any type: a string's own text, or else its JSON."""
+    return F.from_json(text, f"`{name}` string", _STRICT)[name]

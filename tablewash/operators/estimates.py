@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.missing import finite, is_missing
 from tablewash.operators.profile import per_column
 from tablewash.operators.skew import broadcast_limit
-from tablewash.operators.totals import named, share, total
+from tablewash.operators.totals import named, share, total, union_all
 from tablewash.schema import column_type, require_columns, require_numeric, require_text
 
 # Each input partition makes one sketch. They are merged in this many groups before the final
@@ -159,5 +159,7 @@ def estimate_conformity(
 
 
 def _sketch_in_groups(df: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    """One row of sketches per merge group, and an empty one, as merging no sketches is an error."""
+    sketches = named(aggregates)
     grouped = df.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-    return grouped.groupBy("_merge_group").agg(*named(aggregates))
+    return union_all([grouped.groupBy("_merge_group").agg(*sketches), df.limit(0).agg(*sketches)])

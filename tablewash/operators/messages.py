@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.json_text import (
     is_json,
-    is_json_string,
+    json_member_text,
     json_members,
+    json_string,
     json_whole_number,
     strip_code_fences,
 )
@@ -41,30 +42,22 @@ def decode_actions(df: DataFrame, body: str) -> DataFrame:
     ``column`` become ``table_name`` and ``column_name``; ``value``, of any type, becomes text.
     """
     require_text(df, body)
-    typed_members = ["action_type", *_TEXT_MEMBERS, *_ID_MEMBERS]
-    text, typed, json_text = F.col("_text"), F.col("_typed"), F.col("_json")
-    parsed = (
-        df.withColumn("_json", strip_code_fences(F.col(body)))
-        .withColumn("_json", F.when(is_json(json_text), json_text))
-        .withColumn("_text", json_members(json_text, [*typed_members, "value"], "string"))
-        .withColumn("_typed", json_members(json_text, typed_members, "variant"))
-    )
-
-    checked = {name: F.when(is_json_string(typed[name]), text[name]) for name in _TEXT_MEMBERS}
-    checked |= {name: json_whole_number(typed[name]) for name in _ID_MEMBERS}
-    is_valid = text["action_type"].isin(*ACTION_TYPES)
-    for name in checked:
-        is_valid &= text[name].isNull() | F.isnotnull(name)
-    status = F.when(json_text.isNull(), "malformed").when(is_valid, "valid").otherwise("invalid")
-
-    members = {"action_type": text["action_type"], **checked, "value": text["value"]}
+    text, members = F.col("_json"), F.col("_members")
+    typed = {name: json_string(members[name]) for name in ("action_type", *_TEXT_MEMBERS)}
+    typed |= {name: json_whole_number(members[name]) for name in _ID_MEMBERS}
+    well_typed = " AND ".join(f"(_members.`{n}` IS NULL OR `{n}` IS NOT NULL)" for n in typed)
+    is_valid = F.col("action_type").isin(*ACTION_TYPES) & F.expr(well_typed)
+    status = F.when(text.isNull(), "malformed").when(is_valid, "valid").otherwise("invalid")
     return (
-        parsed.withColumns(members)
+        df.withColumn("_json", strip_code_fences(F.col(body)))
+        .withColumn("_json", F.when(is_json(text), text))
+        .withColumn("_members", json_members(text, list(typed)))
+        .withColumns({**typed, "value": json_member_text(text, "value")})
         .withColumn("status", status)
         .select(
             *df.columns,
             "status",
-            *(F.when(F.col("status") == "valid", F.col(name)).alias(name) for name in members),
+            *(F.expr(f"if(status = 'valid', `{n}`, NULL) AS `{n}`") for n in (*typed, "value")),
         )
         .withColumnsRenamed({"table": "table_name", "column": "column_name"})
     )
