@@ -1,4 +1,4 @@
-"""The column functions restated as DuckDB SQL fragments, for the SQL that jobs are tested against."""
+"""The column functions as DuckDB SQL fragments, for the SQL that jobs are tested against."""
 
 _SPACE = r"[ \t\n\x0B\f\r]"
 

@@ -1,8 +1,9 @@
 """Strict reading of JSON text, which Spark's own functions take leniently."""
 
+import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -10,32 +11,36 @@ _MARK = "~"
 
 
 def strip_code_fences(text: Column) -> Column:
-    """The text without Markdown code fences."""
-    return F.replace(F.replace(text, F.lit("```json")), F.lit("```"))
+    """The text without Markdown code fences and surrounding white space."""
+    bare = F.replace(F.replace(text, F.lit("```json")), F.lit("```"))
+    return F.btrim(bare, F.lit(string.whitespace))
 
 
 def is_json(text: Column) -> Column:
     """True if the text is exactly one JSON value; never null.
 
     Spark stops after the first value and ignores what follows. Putting the text in an array in
-    front of its own digest, which it cannot contain, makes the parser read to the end.
+    front of its own hash, which it cannot contain, makes the parser read to the end.
     """
-    digest = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    second = F.get(F.from_json(wrapped, "array<string>", _STRICT), 1)
-    return F.coalesce(second == digest, F.lit(False))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.get(F.from_json(sealed, "array<string>", _STRICT), 1).eqNullSafe(seal)
 
 
-def json_members(text: Column, names: Sequence[str]) -> Column:
-    """A struct of a valid JSON object's top-level members; of a repeated member, the last.
+def with_json_members(df: DataFrame, text: Column, names: Sequence[str], result: str) -> DataFrame:
+    """Add ``result``: a struct of top-level members if the text is exactly one JSON object.
 
-    Spark hands back the number 7 and the string "7" alike. So every string is first given a
-    trailing mark, in which no other kind of value can end. Read the members with the functions
-    below.
+    Of a repeated member the last counts. Spark hands back the number 7 and the string "7" alike, so
+    every string is first given a trailing mark, in which no other kind of value can end. Read the
+    members with the functions below.
     """
     marked = F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+)"', f'$1{_MARK}"')
-    members = F.from_json(marked, ", ".join(f"`{name}{_MARK}` string" for name in names), _STRICT)
-    return members.cast("struct<" + ", ".join(f"`{name}`: string" for name in names) + ">")
+    # The closing object proves that the parser read to the end; no marked text can fake its key.
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"end":true}]'))
+    fields = ", ".join(f"`{name}{_MARK}`: string" for name in names)
+    objects = F.from_json(sealed, f"array<struct<{fields}, end: boolean>>", _STRICT)
+    first = F.get(result, 0).cast(f"struct<{fields.replace(_MARK, '')}, end: boolean>")
+    return df.withColumn(result, objects).withColumn(result, F.when(F.get(result, 1)["end"], first))
 
 
 def json_string(member: Column) -> Column:
@@ -50,6 +55,7 @@ def json_whole_number(member: Column) -> Column:
     return F.when(is_number & (number % 1 == 0), number.try_cast("long"))
 
 
-def json_member_text(text: Column, name: str) -> Column:
-    """One top-level member of any type: a string's own text, or else its JSON."""
-    return F.from_json(text, f"`{name}` string", _STRICT)[name]
+def json_any_value(member: Column, text: Column, name: str) -> Column:
+    """The member ``name`` of ``text``, whatever its type: a string's own text, or else its JSON."""
+    without_marks = F.from_json(text, f"`{name}` string", _STRICT)[name]
+    return F.coalesce(json_string(member), F.when(member.contains(_MARK), without_marks), member)

@@ -18,8 +18,9 @@ def extract_amount(text: Column) -> Column:
     """
     bare = F.regexp_replace(text, r",|(?<=[A-Za-z])\.", "")
     amount = F.regexp_extract(bare, r"\d*\.?\d+", 0).try_cast("double")
-    sign = F.when(text.rlike(r"\A[^\d-]*-"), -1.0).otherwise(1.0)
-    return F.when(has_amount(text), sign * amount + 0.0)
+    is_negative = text.contains("-") & text.rlike(r"\A[^\d-]*-")
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(has_amount(text), F.when(is_negative, -1.0).otherwise(1.0) * amount + 0.0)
 
 
 def strip_amount(text: Column) -> Column:

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.datasets import SHOP
+from tablewash.functions.numbers import parse_number
+from tablewash.operators import fixes, merges
 from tablewash.operators.messages import decode_actions
-from tablewash.operators.totals import union_all, watch
-from tablewash.sources.catalog import load_table
+from tablewash.operators.totals import stack, union_all, watch
+from tablewash.sources.catalog import load_table, load_tables
 from tablewash.sources.output import JobOutput
+from tablewash.sources.scratch import materialize
 
 
 def decode_action_messages(
@@ -16,9 +20,61 @@ def decode_action_messages(
     decoded = decode_actions(load_table(spark, input_dir, "action_messages").distinct(), "body")
     statuses = {name: F.col("status") == name for name in ("valid", "invalid", "malformed")}
     decoded, seen = watch(decoded, **statuses)
-    output, tables = JobOutput(spark, output_dir, "decode_action_messages"), ["actions", "quarantine"]
-    output.write_routed(decoded, F.when(statuses["valid"], "actions").otherwise("quarantine"), tables)
+    route = F.when(statuses["valid"], "actions").otherwise("quarantine")
+    output = JobOutput(spark, output_dir, "decode_action_messages")
+    output.write_routed(decoded, route, ["actions", "quarantine"])
     output.publish(messages=seen.get)
-    return union_all(output.read(name) for name in tables).select(
+    return union_all([output.read("actions"), output.read("quarantine")]).select(
         "message_id", "status", "action_type", "table_name", "column_name", "row_id", "id1", "id2"
     )
+
+
+def apply_action_edits(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry out all cell fixes and merges that clients sent, in message order; tell each outcome.
+
+    Writes the fixed customers and the merged contacts. A fix is ``applied``, ``superseded`` or
+    rejected, and a merge is ``merged`` or rejected; a rejection's status gives its reason.
+    """
+    names = ["action_messages", "shop_customers", "contacts"]
+    messages, customers, contacts = load_tables(spark, input_dir, names).values()
+    edits = _edits(materialize(decode_actions(messages.distinct(), "body").drop("body")))
+    sound = edits.where(F.isnull("status"))
+    filed = sound.where("action_type = 'fix_outlier'").withColumnRenamed("message_id", "fix_id")
+    requests = sound.where("action_type = 'merge_rows'").selectExpr(
+        "message_id AS request_id", "id1 AS keep_id", "id2 AS drop_id"
+    )
+    judged = merges.judge_in_order(requests, contacts, "id")
+    by_type = {
+        "fix_outlier": fixes.fix_outcomes(filed, customers, "id", SHOP.ranges)["fix_id", "status"],
+        "merge_rows": judged["request_id", "status"],
+    }
+    done = stack("action_type", {k: df.toDF("message_id", "status") for k, df in by_type.items()})
+    refused = edits.dropna(subset="status").select("message_id", "action_type", "status")
+    took_effect = F.col("status").isin("applied", "merged")
+    outcomes, seen = watch(refused.unionByName(done), took_effect=took_effect)
+
+    output = JobOutput(spark, output_dir, "apply_action_edits")
+    output.write_all(
+        {
+            "outcomes": outcomes,
+            "shop_customers": fixes.fix_outliers(customers, "id", list(SHOP.ranges), filed),
+            "contacts": merges.drop_merged(contacts, "id", judged),
+        }
+    )
+    output.publish(edits=seen.get)
+    return output.read("outcomes")
+
+
+def _edits(decoded: DataFrame) -> DataFrame:
+    """The fixes and merges, with a ``status`` if their table or value already rules them out."""
+    is_fix = F.col("action_type") == "fix_outlier"
+    own_table = F.when(is_fix, "shop_customers").otherwise("contacts")
+    value_is_junk = is_fix & F.isnotnull("value") & F.isnull("new_value")
+    refusal = F.when(F.col("table_name") != own_table, "wrong_table")
+    return (
+        decoded.where(F.col("action_type").isin("fix_outlier", "merge_rows"))
+        .withColumn("new_value", parse_number(F.col("value")))
+        .withColumn("status", refusal.when(value_is_junk, "bad_value"))
+    )

@@ -22,8 +22,8 @@ _FILLS = sql.union_all(
 
 AUDIT_PEOPLE_CLEANING = f"""
 SELECT *, (sum(affected) OVER () - sum(affected) OVER so_far)::BIGINT AS issues_remaining,
-       round(coalesce(sum(sign(affected)) OVER so_far / nullif(sum(sign(affected)) OVER (), 0), 1), 4)
-           AS score
+       round(coalesce(sum(sign(affected)) OVER so_far
+                      / nullif(sum(sign(affected)) OVER (), 0), 1), 4) AS score
 FROM ({_FILLS}) WINDOW so_far AS (ORDER BY step)
 """
 
@@ -83,12 +83,13 @@ def _integrity_step(step: int, customers: str, orders: str) -> str:
 
 _RAW_ORDERS = "SELECT * FROM shop_orders"
 _WHOLE_AGES = f"SELECT * REPLACE ({WHOLE_AGE} AS age) FROM shop_customers c"
+_FIXED_AGES = f"SELECT * REPLACE ({FIXED_AGE} AS age) FROM shop_customers c"
 _INTEGRITY_STEPS = sql.union_all(
     _integrity_step(0, "SELECT * FROM shop_customers", _RAW_ORDERS),
     _integrity_step(1, _WHOLE_AGES, _RAW_ORDERS),
     _integrity_step(2, _WHOLE_AGES, _RAW_ORDERS),
     _integrity_step(3, _WHOLE_AGES, REPAIR_ORDERS),
-    _integrity_step(4, f"SELECT * REPLACE ({FIXED_AGE} AS age) FROM shop_customers c", REPAIR_ORDERS),
+    _integrity_step(4, _FIXED_AGES, REPAIR_ORDERS),
     _integrity_step(5, FIXED_CUSTOMERS, REPAIR_ORDERS),
     _integrity_step(6, REPAIR_CUSTOMERS, REPAIR_ORDERS),
 )

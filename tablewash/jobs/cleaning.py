@@ -3,6 +3,7 @@
 Each job reads its main table once: defects are counted on the way to the output.
 """
 
+from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
@@ -16,17 +17,23 @@ from tablewash.operators.foreign_keys import mark_orphans
 from tablewash.operators.totals import Counts, watch
 from tablewash.plans.steps import Repair
 from tablewash.plans.trace import Trace, by_step
-from tablewash.quality import clean_share
+from tablewash.quality import Completeness, clean_share
 from tablewash.sources.catalog import load_table, load_tables
 from tablewash.sources.output import JobOutput
 
 
-def clean_people(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_people(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    defaults: Mapping[str, Any] = PEOPLE.defaults,
+) -> DataFrame:
     """Fill every gap of the staff table with its column's default, write it and score it."""
     people = load_table(spark, input_dir, "people")
-    checks = PEOPLE.row_checks("people", people)
+    spec = Completeness("people", defaults)
+    checks = spec.row_checks("people", people)
     trace = Trace(people).note(0, n_rows=F.lit(1), **checks)
-    trace = Trace(nulls.fill_nulls(trace.df, PEOPLE.defaults)).note(1, **checks)
+    trace = Trace(nulls.fill_nulls(trace.df, defaults)).note(1, **checks)
 
     output = JobOutput(spark, output_dir, "clean_people")
     before, after = _write_traced(output, "people", trace).values()
@@ -37,12 +44,12 @@ def clean_people(spark: SparkSession, input_dir: str, output_dir: str | None = N
         steps={
             f"fill {name}": {
                 "missing": n_missing,
-                "default": PEOPLE.defaults[name],
-                "cells_filled": n_missing - PEOPLE.gaps(after).get(name, 0),
+                "default": defaults[name],
+                "cells_filled": n_missing - spec.gaps(after).get(name, 0),
             }
-            for name, n_missing in PEOPLE.gaps(before).items()
+            for name, n_missing in spec.gaps(before).items()
         },
-        result=PEOPLE.assess(after, before),
+        result=spec.assess(after, before),
     )
     return output.read("people")
 
@@ -112,7 +119,8 @@ def repair_orders(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Turn price text into numbers, remove the orders without a customer, write and score."""
     customers, orders = load_tables(spark, input_dir, SHOP.tables).values()
     is_orphan = F.col("is_orphan")
-    marked, seen_before = watch(mark_orphans(orders, "customer_id", customers, "id"), orphans=is_orphan)
+    marked = mark_orphans(orders, "customer_id", customers, "id")
+    marked, seen_before = watch(marked, orphans=is_orphan)
     kept, seen_after = watch(marked.where(~is_orphan), orphans=is_orphan)
     repaired = normalize.parse_money(kept.drop("is_orphan"), "price", SHOP.money_mode)
 

@@ -37,26 +37,26 @@ def report_fix_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def replace_outliers_with_median(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replace outlier ages with their country's median, and balances with their currency's."""
-    replace = outliers.replace_outliers_with_median
-    return (
-        load_table(spark, input_dir, "shop_customers")
-        .transform(replace, "age", SHOP.ranges["age"], "country")
-        .transform(replace, "balance", SHOP.ranges["balance"], "currency")
-        .select("id", "age", "balance", "age_fixed", "balance_fixed")
-    )
+    customers = load_table(spark, input_dir, "shop_customers")
+    groups = {"age": "country", "balance": "currency"}
+    repaired = outliers.replace_outliers_with_median(customers, SHOP.ranges, groups)
+    return repaired.select("id", "age", "balance", "age_fixed", "balance_fixed")
 
 
 def compare_outliers_after_conversion(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which balances stop or start being outliers once they are in dollars."""
-    customers = load_table(spark, input_dir, "shop_customers")
-    converted = SHOP.convert_currency(customers.withColumn("raw", F.struct("currency", "balance")))
-    allowed = SHOP.ranges["balance"]
-    before, after = allowed.excludes(F.col("balance")), allowed.excludes(F.col("usd_balance"))
-    effect = F.when(~after, "cleared").when(~before, "exposed").otherwise("both")
+    limit = SHOP.ranges["balance"].high
+    # This bound can be pushed to the scan; below it no rate makes an outlier.
+    high_enough = F.col("balance") > (limit - 1) / max(SHOP.default_rate, *SHOP.rates.values())
+    before, after = F.col("balance") > limit, F.col("usd_balance") > limit
     return (
-        converted.select("id", "raw.*", F.col("balance").alias("usd_balance"))
+        load_table(spark, input_dir, "shop_customers")
+        .where(high_enough & ~F.isnan("balance"))
+        .withColumn("raw", F.struct("currency", "balance"))
+        .transform(SHOP.convert_currency)
+        .select("id", "raw.*", F.col("balance").alias("usd_balance"))
         .where(before | after)
-        .withColumn("effect", effect)
+        .withColumn("effect", F.when(~after, "cleared").when(~before, "exposed").otherwise("both"))
     )
 
 

@@ -41,9 +41,10 @@ def dedup_casefold_keep_nulls(
 def mark_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mark each contact that repeats a lower id, exactly or by email, without removing any."""
     contacts = load_table(spark, input_dir, "contacts")
-    originals = duplicates.dedup_exact(contacts, "id", CONTACTS.compared)
+    survivors = duplicates.dedup_exact(contacts, "id", CONTACTS.compared)
+    originals = survivors.select("id", F.lit(True).alias("original"))
     by_email = duplicates.mark_duplicates(contacts.select("id", "email"), "id", [F.lower("email")])
-    return by_email.join(originals.select("id", F.lit(True).alias("original")), "id", "left").select(
+    return by_email.join(originals, "id", "left").select(
         "id",
         F.isnull("original").alias("is_exact_duplicate"),
         (F.col("first_id") != F.col("id")).alias("is_near_duplicate"),

@@ -56,7 +56,8 @@ WITH emails AS (
 ), pairs AS (
     SELECT a.id AS a, b.id AS b FROM shortened a JOIN shortened b USING (p, rest) WHERE a.id < b.id
     UNION
-    SELECT least(a.id, b.id), greatest(a.id, b.id) FROM shortened a JOIN emails b ON a.rest = b.email
+    SELECT least(a.id, b.id), greatest(a.id, b.id)
+    FROM shortened a JOIN emails b ON a.rest = b.email
 )
 SELECT a AS keep_id, b AS drop_id, k.email AS keep_email, d.email AS drop_email
 FROM pairs JOIN emails k ON k.id = a JOIN emails d ON d.id = b

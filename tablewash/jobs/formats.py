@@ -1,5 +1,7 @@
 """Jobs that check and standardize dates, phones, case, types, prices and currencies."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tablewash.operators.totals import watch
 from tablewash.sources.catalog import load_table
 from tablewash.sources.output import JobOutput
 
+FEED_TYPES = {"customer_ref": "str", "age": "int", "balance": "float"}
+
 
 def find_invalid_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the contacts whose join date is not shaped YYYY-MM-DD."""
@@ -76,12 +80,13 @@ def parse_money(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def cast_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+def cast_columns(
+    spark: SparkSession, input_dir: str, targets: Mapping[str, str] = FEED_TYPES
+) -> DataFrame:
     """Give the all-text customer feed its types, surviving junk values."""
     updates = load_table(spark, input_dir, "customer_updates").select(
         "update_id", F.col("customer_id").alias("customer_ref"), "age", "balance"
     )
-    targets = {"customer_ref": "str", "age": "int", "balance": "float"}
     return normalize.cast_columns(updates.distinct(), targets)
 
 

@@ -17,7 +17,7 @@ def find_null_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def baseline_nulls(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The tracked columns that have gaps, with their number and the default that would fill them."""
+    """List the tracked columns that have gaps, with their number and the default to fill them."""
     people = load_table(spark, input_dir, "people")
     baseline = profile.per_column(
         people,

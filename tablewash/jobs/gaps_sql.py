@@ -12,7 +12,7 @@ GAPS = {
 }
 GAPS_IN_ROW = "(" + " + ".join(f"({gap})::INT" for gap in GAPS.values()) + ")"
 
-_DEFAULTS = {"age": "0", "salary": "0.0", "department": "Unknown", "city": "Unknown", "score": "0.0"}
+_DEFAULTS = {"age": 0, "salary": 0.0, "department": "Unknown", "city": "Unknown", "score": 0.0}
 _INCOMPLETE = f"({GAPS_IN_ROW} > 0 OR name IS NULL)"
 
 FIND_NULL_CELLS = union_all(
@@ -75,4 +75,6 @@ def _drop_score(strategy: str, dropped: str) -> str:
     FROM people"""
 
 
-SCORE_NULL_DROPS = union_all(*(_drop_score(*each) for each in (GAPS | {"any": _INCOMPLETE}).items()))
+SCORE_NULL_DROPS = union_all(
+    *(_drop_score(name, gap) for name, gap in GAPS.items()), _drop_score("any", _INCOMPLETE)
+)

@@ -76,8 +76,8 @@ def inject_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Plant dangling keys, outliers and mixed currencies in the orders, to test a repair."""
     key, price = "o_orderkey", F.col("o_totalprice")
     last_customer = load_table(spark, input_dir, "customer").agg(F.max("c_custkey")).scalar()
-    unknown_customer = F.coalesce(last_customer, F.lit(0)) + 1 + remainder(key, 1000)
-    bad_keys = [(remainder(key, 101) == 0, F.lit(None)), (remainder(key, 25) == 0, unknown_customer)]
+    dangling = F.coalesce(last_customer, F.lit(0)) + 1 + remainder(key, 1000)
+    bad_keys = [(remainder(key, 101) == 0, F.lit(None)), (remainder(key, 25) == 0, dangling)]
     bad_prices = [(remainder(key, 50) == 1, price * 1000), (remainder(key, 50) == 3, -price)]
     return (
         load_table(spark, input_dir, "orders")

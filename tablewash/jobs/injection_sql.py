@@ -18,7 +18,8 @@ FROM orders
 """
 
 INJECT_DUPLICATES = f"""
-SELECT c_custkey + copy_no * (SELECT max(c_custkey) - min(c_custkey) + 1 FROM customer) AS c_custkey,
+SELECT c_custkey + copy_no * (SELECT max(c_custkey) - min(c_custkey) + 1 FROM customer)
+           AS c_custkey,
        if(turn = 1 AND copy_no = 1, {upper('c_name')}, c_name) AS c_name,
        c_nationkey, c_acctbal, c_mktsegment, copy_no
 FROM (SELECT *, {_remainder('c_custkey', 20)} AS turn,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.datasets import CONTACT_COLUMNS
+from tablewash.datasets import CONTACT_COLUMNS, PEOPLE
 from tablewash.functions.missing import finite
 from tablewash.learning import matching
 from tablewash.learning.additive import AdditiveModel, fit_additive
@@ -19,6 +19,7 @@ from tablewash.sources.scratch import materialize
 
 # A salary that is off by more than this, in logarithms, is taken for a typing error.
 _MAX_LOG_RESIDUAL = 0.5
+# Keeps an estimate finite even if it was learned from absurd salaries.
 _MAX_LOG = 700.0
 
 
@@ -35,7 +36,7 @@ def learn_salary_fill(
     train = people.where(F.col("role") == "train")
     median = train.agg(F.percentile_approx(salary, 0.5)).first()[0] or 0.0
     if model := _fit_log_salary(train):
-        estimate = F.round(F.exp(F.least(predicted, F.lit(_MAX_LOG))), 2)
+        estimate = F.rint(F.exp(F.least(predicted, F.lit(_MAX_LOG))) * 100) / 100
         people = model.predict(people, "predicted").withColumn("predicted", estimate)
     else:
         people = people.withColumn("predicted", F.lit(median))
@@ -64,13 +65,17 @@ def learn_department_fill(
     people = pay.without("department").predict(people, "usual_pay")
     people = people.withColumn("pay_level", _log_salary() - F.col("usual_pay"))
     model = fit_bayes(people.where(is_train), "department", ["pay_level", "score", "age"], "city")
-    fallback = model.most_frequent if model else "Unknown"
+    if model:
+        most_frequent, people = model.most_frequent, model.predict(people, "predicted")
+    else:
+        most_frequent = PEOPLE.defaults["department"]
+        people = people.withColumn("predicted", F.lit(most_frequent))
     return _publish_predictions(
         JobOutput(spark, output_dir, "learn_department_fill"),
-        model.predict(people, "predicted") if model else people.withColumn("predicted", F.lit(fallback)),
+        people,
         ["id", "role", "predicted", F.coalesce(department, "predicted").alias("filled_department")],
         accuracy=on_test_rows(department == F.col("predicted")),
-        accuracy_of_most_frequent=on_test_rows(department == fallback),
+        accuracy_of_most_frequent=on_test_rows(department == most_frequent),
     )
 
 
@@ -88,8 +93,10 @@ def learn_contact_matches(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn from human verdicts whether two contacts are one person, and score the whole queue."""
-    profiles = matching.match_profiles(load_table(spark, input_dir, "contacts"))
-    queue, matcher = _learn_matcher(load_table(spark, input_dir, "pair_reviews"), profiles)
+    pairs = load_table(spark, input_dir, "pair_reviews")
+    queued = pairs.select(F.explode(F.array("left_id", "right_id")).alias("id")).distinct()
+    contacts = load_table(spark, input_dir, "contacts").join(queued, "id", "left_semi")
+    queue, matcher = _learn_matcher(pairs, materialize(matching.match_profiles(contacts)))
     scored = queue.withColumn("probability", matcher.probability())
     return _publish_predictions(
         JobOutput(spark, output_dir, "learn_contact_matches"),
@@ -144,7 +151,8 @@ def _log_salary() -> Column:
 
 def _fit_log_salary(train: DataFrame) -> AdditiveModel | None:
     rows = train.withColumn("log_salary", _log_salary())
-    return fit_additive(rows, "log_salary", ["department", "city"], ["age", "score"], _MAX_LOG_RESIDUAL)
+    categories, numbers = ["department", "city"], ["age", "score"]
+    return fit_additive(rows, "log_salary", categories, numbers, _MAX_LOG_RESIDUAL)
 
 
 def _learn_matcher(pairs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, matching.Matcher]:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ def upsert_customers(
 
     def typed(rows: DataFrame, in_master: bool) -> DataFrame:
         cast = normalize.cast_columns(rows, {"age": "int", "balance": "float"})
-        return cast.withColumns({"balance": finite(F.col("balance")), "in_master": F.lit(in_master)})
+        balance = finite(F.col("balance"))
+        return cast.withColumns({"balance": balance, "in_master": F.lit(in_master)})
 
     updates = typed(feed, in_master=False)
     folder = output_root(spark, output_dir) / "upsert_customers"
@@ -82,22 +84,8 @@ def load_contacts_incrementally(
     # If a run stopped before logging, the table is ahead of the log; those weeks are judged again.
     offers = materialize(_judge_offers(pending.withColumn("week", week), stored.read(last_week)))
     stored.write_many(F.col("week"), offers.where(F.col("inserts") | F.col("replaces")))
-    weeks = offers.groupBy("week").agg(F.sum("n_rows"), F.count_if("inserts"), F.count_if("replaces"))
-    entries = []
-    for last_week, n_received, n_inserted, n_replaced in sorted(weeks.collect()):
-        n_stored += n_inserted
-        entries.append(
-            {
-                "week_start": dt.date.fromordinal(last_week).isoformat(),
-                "n_received": n_received,
-                "n_inserted": n_inserted,
-                "n_replaced": n_replaced,
-                "n_discarded": n_received - n_inserted - n_replaced,
-                "n_stored": n_stored,
-            }
-        )
-        log.info("loaded %s", entries[-1])
-    loads.write(last_week, literal_rows(spark, entries, LOAD_LOG))
+    if entries := _log_entries(offers, n_stored):
+        loads.write(max(entries), literal_rows(spark, list(entries.values()), LOAD_LOG))
     return loads.read()
 
 
@@ -125,3 +113,21 @@ def _judge_offers(pending: DataFrame, stored: DataFrame) -> DataFrame:
         .dropna(subset="week")
         .withColumns({"inserts": F.isnull("held_id"), "replaces": F.col("id") < F.col("held_id")})
     )
+
+
+def _log_entries(offers: DataFrame, n_stored: int) -> dict[int, dict[str, Any]]:
+    """What each week's load did, by version, for a table that held ``n_stored`` rows before."""
+    counts = [F.sum("n_rows"), F.count_if("inserts"), F.count_if("replaces")]
+    weeks, entries = offers.groupBy("week").agg(*counts).collect(), {}
+    for week, n_received, n_inserted, n_replaced in sorted(weeks):
+        n_stored += n_inserted
+        entries[week] = {
+            "week_start": dt.date.fromordinal(week).isoformat(),
+            "n_received": n_received,
+            "n_inserted": n_inserted,
+            "n_replaced": n_replaced,
+            "n_discarded": n_received - n_inserted - n_replaced,
+            "n_stored": n_stored,
+        }
+        log.info("loaded %s", entries[week])
+    return entries

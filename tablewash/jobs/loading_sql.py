@@ -12,7 +12,8 @@ FROM (
     SELECT customer_id, name, {parsed_number('age')}, country, currency, {parsed_number('balance')},
            if(customer_id IN (SELECT id FROM shop_customers), 'updated', 'inserted')
     FROM customer_updates
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1
 )
 """
 
@@ -42,6 +43,7 @@ FILL_FROM_HISTORY = f"""
 SELECT * EXCLUDE (n_sent), (list_count([name, country, currency]) - n_sent)::INT AS n_filled
 FROM (SELECT update_id, customer_id, {_last_known('name')}, {_last_known('country')},
              {_last_known('currency')}, list_count([u.name, u.country, u.currency]) AS n_sent
-      FROM (SELECT DISTINCT * FROM customer_updates) u LEFT JOIN shop_customers c ON id = customer_id
+      FROM (SELECT DISTINCT * FROM customer_updates) u
+      LEFT JOIN shop_customers c ON id = customer_id
       WINDOW so_far AS (PARTITION BY customer_id ORDER BY changed_at, update_id))
 """

@@ -19,7 +19,8 @@ WITH RECURSIVE pointers AS (
     UNION
     SELECT r.id, p.parent FROM reached r JOIN pointers p ON p.id = r.node
 ), kept AS (
-    SELECT * FROM pointers WHERE id NOT IN (SELECT id FROM reached GROUP BY id HAVING min(node) = id)
+    SELECT * FROM pointers
+    WHERE id NOT IN (SELECT id FROM reached GROUP BY id HAVING min(node) = id)
 ), walks(id, node, hops) AS (
     SELECT id, parent, 1::BIGINT FROM kept
     UNION ALL

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.datasets import SHOP
-from tablewash.functions.money import has_amount
+from tablewash.functions.money import extract_amount, has_amount
 from tablewash.operators import foreign_keys, normalize, outliers, rules
 from tablewash.operators.totals import named, total, union_all, watch
 from tablewash.sources.catalog import load_table, load_tables
@@ -76,13 +76,8 @@ def flag_by_rule(
 
 def flag_price_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find prices far outside their product's usual range, with bounds taken from the data."""
-    amounts = (
-        load_table(spark, input_dir, "shop_orders")
-        .select("order_id", "product", F.col("price").alias("amount"))
-        .transform(normalize.parse_money, "amount")
-        .distinct()
-    )
-    return outliers.flag_beyond_quartiles(amounts, "amount", "product")
+    prices = load_table(spark, input_dir, "shop_orders").select("order_id", "product", "price")
+    return outliers.flag_beyond_quartiles(prices, "price", "product", extract_amount).drop("price")
 
 
 def quarantine_orders(
@@ -128,7 +123,7 @@ def reconcile_order_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     is_orphan = F.isnull("id") & (F.col("fate") != "redelivered")
     return (
-        per_customer.join(customers.select("id", "country"), F.col("customer_id") == F.col("id"), "left")
+        per_customer.join(customers, F.col("customer_id") == F.col("id"), "left")
         .select("id", "customer_id", "country", F.inline("accounts"))
         .where(F.col("n_rows") > 0)
         .groupBy("country", F.when(is_orphan, "orphan").otherwise(F.col("fate")).alias("fate"))
@@ -150,7 +145,8 @@ def alert_daily_defects(spark: SparkSession, input_dir: str, baseline_days: int
         "late": F.col("received_at") > F.col("ordered_at") + F.expr("INTERVAL 24 HOURS"),
     }
     days = (
-        foreign_keys.mark_orphans(orders.dropna(subset="ordered_at"), "customer_id", customers, "id")
+        orders.where(F.isnotnull("ordered_at"))
+        .transform(foreign_keys.mark_orphans, "customer_id", customers, "id")
         .select("order_id", *named(facts))
         .distinct()
         .groupBy("order_day")

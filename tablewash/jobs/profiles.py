@@ -77,7 +77,8 @@ def sample_values(spark: SparkSession, input_dir: str) -> DataFrame:
         True: union_all(profile.sample_values(contacts, [c], "id", 5, True) for c in columns),
         False: profile.sample_values(contacts, columns, "id", 8),
     }
-    return stack("skip_nulls", samples).select("column_name", "skip_nulls", "position", "id", "value")
+    shown = ["column_name", "skip_nulls", "position", "id", "value"]
+    return stack("skip_nulls", samples).select(shown)
 
 
 def profile_value_shapes(spark: SparkSession, input_dir: str) -> DataFrame:

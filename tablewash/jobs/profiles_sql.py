@@ -71,6 +71,8 @@ SAMPLE_VALUES = sql.union_all(
     )
 )
 
+_SHAPED = {"join_date": "contacts", "phone": "contacts", "price": "shop_orders"}
+
 PROFILE_VALUE_SHAPES = sql.union_all(
     *(
         f"""SELECT '{name}' AS column_name,
@@ -78,7 +80,7 @@ PROFILE_VALUE_SHAPES = sql.union_all(
                 AS shape,
             count(*) AS n_values, n_values / sum(n_values) OVER () AS share, min({name}) AS example
         FROM {table} WHERE {name} IS NOT NULL GROUP BY shape"""
-        for table, name in (("contacts", "join_date"), ("contacts", "phone"), ("shop_orders", "price"))
+        for name, table in _SHAPED.items()
     )
 )
 

@@ -8,7 +8,8 @@ from tablewash.jobs.audits_sql import AUDITS
 def _scorecard_row(table: str, dataset: str, cleaned: str) -> str:
     return f"""
     SELECT '{table}' AS table_name, '{dataset}' AS dataset,
-           (SELECT count(*) FROM {table}) AS rows_in, (SELECT count(*) FROM ({cleaned})) AS rows_out,
+           (SELECT count(*) FROM {table}) AS rows_in,
+           (SELECT count(*) FROM ({cleaned})) AS rows_out,
            score, score >= 0.5 AS passed
     FROM ({AUDITS[dataset]}) ORDER BY step DESC LIMIT 1"""
 

@@ -21,7 +21,8 @@ def approx_distinct_profile(spark: SparkSession, input_dir: str) -> DataFrame:
         "shop_orders": ["order_id", "customer_id", "product", "price"],
     }
     tables = load_tables(spark, input_dir, columns)
-    return stack("table_name", {t: estimates.approx_distinct(tables[t], columns[t]) for t in tables})
+    profiles = {name: estimates.approx_distinct(df, columns[name]) for name, df in tables.items()}
+    return stack("table_name", profiles)
 
 
 def approx_quantile_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -32,7 +33,10 @@ def approx_quantile_profile(spark: SparkSession, input_dir: str) -> DataFrame:
         "shop_orders": ["quantity"],
     }
     tables = load_tables(spark, input_dir, columns)
-    profiles = {t: estimates.approx_percentiles(tables[t], columns[t], _PERCENTILES) for t in tables}
+    profiles = {
+        name: estimates.approx_percentiles(df, columns[name], _PERCENTILES)
+        for name, df in tables.items()
+    }
     return stack("table_name", profiles)
 
 

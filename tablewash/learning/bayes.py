@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.missing import finite
-from tablewash.operators.skew import lookup
-from tablewash.operators.statistics import GROUP_SIZE, values_at_ranks
+from tablewash.operators.skew import lookup, sized
+from tablewash.operators.statistics import GROUP_SIZE, count_values, values_at_ranks
 
 # A rarer class would almost never be the best guess; this also bounds the model at 200 classes.
 _MIN_CLASS_SHARE = 0.005
@@ -23,13 +23,16 @@ _PRIOR_WEIGHT = 20.0
 # The curves are Student's t with four degrees of freedom, whose quartiles are this far apart.
 _QUARTILE_DISTANCE = 1.48
 
+# For each input and class, the center and the scale of its curve.
+Curves = dict[str, dict[str, tuple[float, float]]]
+
 
 @dataclass(frozen=True)
 class BayesModel:
-    """``shares`` lists the classes, most frequent first; ``curves`` gives center and scale."""
+    """``shares`` lists the classes, most frequent first."""
 
     shares: dict[str, float]
-    curves: dict[str, dict[str, tuple[float, float]]]
+    curves: Curves
     category: str
     category_counts: DataFrame
 
@@ -66,26 +69,29 @@ def fit_bayes(
     enough = min(_MIN_CLASS_SHARE * n_rows, max(largest.values()))
     shares = {name: n / n_rows for name, n in largest.items() if n >= enough}
     train = train.where(F.col(label).isin(*shares))
+    per_class = F.array(*(F.count_if(F.col(label) == name) for name in shares))
+    counts = train.dropna(subset=category).groupBy(category).agg(per_class.alias("_counts"))
+    return BayesModel(shares, _fit_curves(train, label, numbers), category, sized(counts))
+
 
+def _fit_curves(train: DataFrame, label: str, numbers: Sequence[str]) -> Curves:
+    """An input that never varies within a class gets no curves."""
     # Rounding leaves few different values to count, and hides last-bit noise in derived inputs.
-    cells = train.select(label, *(F.round(finite(F.col(c)), 3).alias(c) for c in numbers))
-    size = F.col(GROUP_SIZE)
-    ranks = {f"q{i}": F.ceil(size * i / 4) for i in (1, 2, 3)}
-    long_form = cells.unpivot(label, None, "input", "value")
-    quartiles = values_at_ranks(long_form, ["input", label], "value", ranks).collect()
-    curves: dict[str, dict[str, tuple[float, float]]] = {}
+    rounded = F.rint(finite(F.col("value") * 1000)) / 1000
+    cells = train.unpivot(label, list(numbers), "input", "value").withColumn("value", rounded)
+    groups = ["input", label]
+    ranks = {f"q{i}": F.ceil(F.col(GROUP_SIZE) * i / 4) for i in (1, 2, 3)}
+    quartiles = values_at_ranks(count_values(cells, groups, "value"), groups, "value", ranks)
+    fitted, curves = quartiles.collect(), {}
     for column in numbers:
-        rows = [row for row in quartiles if row.input == column]
+        rows = [row for row in fitted if row.input == column]
         widest = max((row.q3 - row.q1 for row in rows), default=0.0)
         if 0 < widest < math.inf:
             curves[column] = {
                 row[label]: (row.q2, max(row.q3 - row.q1, widest / 10) / _QUARTILE_DISTANCE)
                 for row in rows
             }
-
-    per_class = F.array(*(F.count_if(F.col(label) == name) for name in shares))
-    counts = train.dropna(subset=category).groupBy(category).agg(per_class.alias("_counts"))
-    return BayesModel(shares, curves, category, counts)
+    return curves
 
 
 def _log_density(value: str, curve: tuple[float, float] | None) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.missing import finite
-from tablewash.operators.skew import lookup
+from tablewash.operators.skew import lookup, sized
 from tablewash.schema import require_columns, require_numeric
 
 
@@ -25,4 +25,4 @@ def with_expected_value(
     can_fit = (F.count("*") >= min_rows) & (F.min(x) < F.max(x))
     lines = usable.groupBy(group).agg(F.when(can_fit, line).alias("_line")).dropna(subset="_line")
     expected = F.exp(F.col("_line.y") + F.col("_line.slope") * (F.col(x) - F.col("_line.x")))
-    return lookup(usable, lines, [group], "inner").select(*df.columns, expected.alias(name))
+    return lookup(usable, sized(lines), [group], "inner").select(*df.columns, expected.alias(name))

@@ -5,6 +5,7 @@ logistic regression weighs the levels. However many pairs there are, they fall i
 patterns, so Spark counts the patterns in one pass and the weights are solved from those counts.
 """
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -49,7 +50,7 @@ def match_profiles(contacts: DataFrame) -> DataFrame:
     return contacts.select(
         "id",
         name_key(F.col("name")).alias("name"),
-        email_key(F.btrim("email", F.lit(" \t\r\n"))).alias("email"),
+        email_key(F.btrim("email", F.lit(string.whitespace))).alias("email"),
         phone_key(F.col("phone")).alias("phone"),
         parse_date(F.col("join_date"), _LENIENT_DATE_FORMATS).alias("date"),
         present(contacts, "score").alias("score"),

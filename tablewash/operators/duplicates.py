@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.missing import is_missing, present
-from tablewash.operators.skew import lookup
+from tablewash.operators.skew import lookup, sized
 from tablewash.operators.totals import count_true, named
 from tablewash.schema import column_family, require_columns, require_text
 
 Key = Sequence[str | Column]
 
+_FIXED_WIDTH = ("int", "float", "timestamp", "date", "boolean")
+
 
 def keep_first(df: DataFrame, key: Key, order_by: Sequence[str], **totals: Column) -> DataFrame:
     """The first row of each key, unchanged, plus any aggregates over the key's rows."""
@@ -61,7 +63,7 @@ def mark_duplicates(df: DataFrame, order_by: str, key: Key, first: str = "first_
     A row is a duplicate if that is not its own. Only repeated keys are joined back.
     """
     require_columns(df, order_by)
-    parts = {f"_key_{i}": F.col(part) if isinstance(part, str) else part for i, part in enumerate(key)}
+    parts = {f"_key_{i}": F.col(p) if isinstance(p, str) else p for i, p in enumerate(key)}
     keyed = df.withColumns(parts)
     repeated = (
         keyed.groupBy(*parts)
@@ -69,7 +71,7 @@ def mark_duplicates(df: DataFrame, order_by: str, key: Key, first: str = "first_
         .where(F.col("_n") > 1)
         .drop("_n")
     )
-    marked = lookup(keyed, repeated, list(parts), null_safe=True)
+    marked = lookup(keyed, sized(repeated), list(parts), null_safe=True)
     return marked.withColumn(first, F.coalesce(first, order_by)).drop(*parts)
 
 
@@ -80,10 +82,8 @@ def golden_records(df: DataFrame, order_by: str, key: Column, columns: Sequence[
     and ``n_conflicts`` the columns in which they hold different values.
     """
     require_columns(df, order_by)
-    firsts = {
-        name: F.min_by(name, F.when(~is_missing(df, name), F.col(order_by)) if name in columns else order_by)
-        for name in df.columns
-    }
+    ranks = {name: F.when(~is_missing(df, name), F.col(order_by)) for name in columns}
+    firsts = {name: F.min_by(name, ranks.get(name, order_by)) for name in df.columns}
     values = [present(df, name) for name in columns]
     conflicts = count_true(~F.min(value).eqNullSafe(F.max(value)) for value in values)
     return (
@@ -112,12 +112,23 @@ def _keep_one(
     df: DataFrame,
     key: Key,
     order_by: Sequence[str],
-    pick: Callable[[str, Column], Column],
+    pick: Callable[[Column | str, Column], Column],
     totals: dict[str, Column],
 ) -> DataFrame:
     plain = [part for part in key if isinstance(part, str)]
     require_columns(df, *plain, *order_by)
     groups = [p if isinstance(p, str) else p.alias(f"_key_{i}") for i, p in enumerate(key)]
     order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
-    picks = {name: pick(name, order) for name in df.columns if name not in plain}
-    return df.groupBy(*groups).agg(*named({**picks, **totals})).select(*df.columns, *totals)
+    kept = [name for name in df.columns if name not in totals]
+    rest = [name for name in kept if name not in plain]
+    if all(column_family(df, name) in _FIXED_WIDTH for name in rest):
+        # Picked one by one, such columns let Spark aggregate by hashing instead of sorting.
+        survivor = F.struct(*(pick(name, order).alias(name) for name in rest))
+    else:
+        survivor = pick(F.struct(*rest), order)
+    return (
+        df.groupBy(*groups)
+        .agg(survivor.alias("_survivor"), *named(totals))
+        .select(*plain, "_survivor.*", *totals)
+        .select(*kept, *totals)
+    )

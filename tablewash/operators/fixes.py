@@ -20,7 +20,7 @@ from tablewash.schema import column_family, require_columns, require_numeric
 
 
 def latest_fixes(fixes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One row per fixed ``key``, with each column's last ``<column>_fix_id`` and ``<column>_fix``."""
+    """Per fixed ``key``, each column's last fix as ``<column>_fix_id`` and ``<column>_fix``."""
     latest = {}
     for name in columns:
         fix_id = F.when(F.col("column_name") == name, F.col("fix_id"))

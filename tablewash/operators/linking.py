@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.graph import connected_components
-from tablewash.operators.skew import lookup
+from tablewash.operators.skew import lookup, sized
 from tablewash.operators.totals import named
 from tablewash.schema import require_columns
 from tablewash.sources.scratch import materialize
@@ -32,20 +32,15 @@ def cluster_by_shared_values(df: DataFrame, key: str, values: Sequence[Column])
             .where(F.col("n") > 1)
             .drop("n")
         )
-        rows = lookup(rows, shared, [name], keys_like=keyed)
+        rows = lookup(rows, sized(shared), [name], keys_like=keyed)
     anchors = [f"{name}_anchor" for name in names]
     rows = materialize(rows.select(key, F.least(key, *anchors).alias("node"), *anchors))
     bridges = rows.select("node", F.explode(F.array(*anchors))).dropna()
     clustered = lookup(rows, connected_components(bridges), ["node"])
-    return with_cluster_size(
-        clustered.select(key, F.coalesce("component", "node").alias("cluster_id"))
-    )
-
-
-def with_cluster_size(clustered: DataFrame) -> DataFrame:
-    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    sized = lookup(clustered, sizes.where(F.col("cluster_size") > 1), ["cluster_id"])
-    return sized.fillna({"cluster_size": 1})
+    clustered = clustered.select(key, F.coalesce("component", "node").alias("cluster_id"))
+    followers = clustered.where(F.col(key) != F.col("cluster_id")).groupBy("cluster_id").count()
+    size = (F.coalesce("count", F.lit(0)) + 1).alias("cluster_size")
+    return lookup(clustered, sized(followers), ["cluster_id"]).select(key, "cluster_id", size)
 
 
 def find_one_edit_pairs(df: DataFrame, key: str, text: Column) -> DataFrame:
@@ -77,17 +72,19 @@ def find_one_edit_pairs(df: DataFrame, key: str, text: Column) -> DataFrame:
         .withColumn("mask", _masked(F.col("start"), F.col("stop")))
     )
     shared = segments.groupBy("mask").count().where(F.col("count") > 1).select("mask")
+    suspects = lookup(segments, sized(shared), ["mask"], "left_semi")
     position = F.col("position")
-    suspects = materialize(
-        lookup(segments, shared, ["mask"], "left_semi")
+    variants = (
+        materialize(suspects.drop("mask", "part"))
         .withColumn("position", F.explode(F.sequence("start", F.col("stop") - 1)))
         .select(_masked(position, position + 1).alias("mask"), "key", "text")
     )
-    low = suspects.toDF("mask", "low_key", "low_text")
-    high = suspects.toDF("mask", "high_key", "high_text")
+    low = variants.toDF("mask", "low_key", "low_text")
+    high = variants.toDF("mask", "high_key", "high_text")
     is_no_collision = F.levenshtein("low_text", "high_text", 1) == 1
+    # Spark's size estimate misses the explosion, so it is told not to broadcast.
     return (
-        low.join(high, "mask")
+        low.join(high.hint("merge"), "mask")
         .where((F.col("low_key") < F.col("high_key")) & is_no_collision)
         .select("low_key", "high_key", "low_text", "high_text")
         .distinct()

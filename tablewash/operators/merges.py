@@ -40,9 +40,9 @@ def judge_batch(requests: DataFrame, df: DataFrame, key: str) -> DataFrame:
     checked = check_requests(requests, df, key)
     checked = materialize(checked.withColumn("status", F.coalesce("status", self_merge)))
     dropped = checked.where(F.isnull("status")).select(F.col("drop_id").alias("keep_id")).distinct()
-    return lookup(checked, dropped.withColumn("clash", F.lit("keeper_dropped")), ["keep_id"]).select(
-        *_REQUEST, F.coalesce("status", "clash", F.lit("merged")).alias("status")
-    )
+    clashes = dropped.withColumn("clash", F.lit("keeper_dropped"))
+    status = F.coalesce("status", "clash", F.lit("merged"))
+    return lookup(checked, clashes, ["keep_id"]).select(*_REQUEST, status.alias("status"))
 
 
 def judge_in_order(

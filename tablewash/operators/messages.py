@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.json_text import (
     is_json,
-    json_member_text,
-    json_members,
+    json_any_value,
     json_string,
     json_whole_number,
     strip_code_fences,
+    with_json_members,
 )
 from tablewash.schema import require_text
 
@@ -47,12 +47,12 @@ def decode_actions(df: DataFrame, body: str) -> DataFrame:
     typed |= {name: json_whole_number(members[name]) for name in _ID_MEMBERS}
     well_typed = " AND ".join(f"(_members.`{n}` IS NULL OR `{n}` IS NOT NULL)" for n in typed)
     is_valid = F.col("action_type").isin(*ACTION_TYPES) & F.expr(well_typed)
-    status = F.when(text.isNull(), "malformed").when(is_valid, "valid").otherwise("invalid")
+    is_readable = members.isNotNull() | is_json(text)
+    status = F.when(is_valid, "valid").when(is_readable, "invalid").otherwise("malformed")
     return (
         df.withColumn("_json", strip_code_fences(F.col(body)))
-        .withColumn("_json", F.when(is_json(text), text))
-        .withColumn("_members", json_members(text, list(typed)))
-        .withColumns({**typed, "value": json_member_text(text, "value")})
+        .transform(with_json_members, text, [*typed, "value"], "_members")
+        .withColumns({**typed, "value": json_any_value(members["value"], text, "value")})
         .withColumn("status", status)
         .select(
             *df.columns,

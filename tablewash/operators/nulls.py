@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewash.functions.missing import is_missing
-from tablewash.operators.statistics import Statistic, with_group_statistics
+from tablewash.functions.missing import is_missing, present
+from tablewash.operators.statistics import GroupStatistic, Kind, with_group_statistics
 from tablewash.operators.totals import count_true
 from tablewash.schema import column_family, column_type, require_columns, type_family
 
@@ -35,22 +35,18 @@ def fill_defaults(df: DataFrame, columns: Sequence[str], defaults: Mapping[str,
 
 
 def fill_by_group(
-    df: DataFrame, group: str, statistics: Mapping[str, Statistic], defaults: Mapping[str, Any]
+    df: DataFrame, group: str, statistics: Mapping[str, Kind], defaults: Mapping[str, Any]
 ) -> DataFrame:
     """Fill gaps with the ``median``, ``mean`` or ``mode`` of the row's group.
 
     A group without values takes the statistic of the whole table, and failing that the default.
     """
-    typical = {name: f"_typical_{name}" for name in statistics}
-    fills = {
-        name: F.coalesce(helper, _constant(df, name, default_for(df, name, defaults)))
-        for name, helper in typical.items()
-    }
-    return (
-        with_group_statistics(df, group, {typical[n]: (n, kind) for n, kind in statistics.items()})
-        .withColumns({name: _filled(df, name, fill) for name, fill in fills.items()})
-        .select(df.columns)
-    )
+    typical, filled = {}, {}
+    for name, kind in statistics.items():
+        typical[f"_typical_{name}"] = GroupStatistic(kind, name, group)
+        default = _constant(df, name, default_for(df, name, defaults))
+        filled[name] = _filled(df, name, F.coalesce(f"_typical_{name}", default))
+    return with_group_statistics(df, typical).withColumns(filled).select(df.columns)
 
 
 def drop_nulls(df: DataFrame, *columns: str) -> DataFrame:
@@ -96,7 +92,7 @@ def rollup_completeness(df: DataFrame, groups: Sequence[str], columns: Sequence[
 
 
 def _filled(df: DataFrame, name: str, fill: Column) -> Column:
-    return F.when(is_missing(df, name), fill).otherwise(F.col(name))
+    return F.coalesce(present(df, name), fill)
 
 
 def _constant(df: DataFrame, name: str, value: Any) -> Column:

@@ -1,15 +1,23 @@
 """Finding and replacing values outside their allowed or usual range."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.numbers import as_double
-from tablewash.operators.skew import lookup
-from tablewash.operators.statistics import GROUP_SIZE, values_at_ranks, with_group_statistics
+from tablewash.operators.skew import lookup, sized
+from tablewash.operators.statistics import (
+    GROUP_SIZE,
+    GroupStatistic,
+    count_values,
+    values_at_ranks,
+    with_group_statistics,
+)
+from tablewash.operators.totals import any_true
 from tablewash.schema import require_columns, require_numeric
+from tablewash.sources.scratch import materialize
 
 
 class Range(NamedTuple):
@@ -33,51 +41,56 @@ def flag_outliers(
         if name not in ranges:
             raise ValueError(f"column {name!r} has no range rule")
     require_numeric(df, *columns)
-    breaks_any, cells = F.lit(False), []
-    for name in columns:
-        breaks = ranges[name].excludes(F.col(name))
-        cell = F.struct(F.lit(name).alias("column_name"), F.col(name).cast("double").alias("value"))
-        breaks_any |= breaks
-        cells.append(F.when(breaks, cell))
-    return df.where(breaks_any).select(key, F.inline(F.array(*cells))).dropna(subset="column_name")
+    breaks = {name: ranges[name].excludes(F.col(name)) for name in columns}
+    cell_type = "struct<column_name: string, value: double>"
+    cells = [F.when(breaks[name], F.struct(F.lit(name), name).cast(cell_type)) for name in columns]
+    flagged = df.where(any_true(breaks.values()))
+    return flagged.select(key, F.inline(F.array(*cells))).dropna(subset="column_name")
 
 
 def replace_outliers_with_median(
-    df: DataFrame, column: str, allowed: Range, group: str
+    df: DataFrame, ranges: Mapping[str, Range], groups: Mapping[str, str]
 ) -> DataFrame:
-    """Replace each outlier with the median of the allowed values of its group.
+    """Replace each outlier with the median of the allowed values in its column's group.
 
     A group without any uses the whole table's. ``<column>_fixed`` marks the replaced cells.
     """
-    value, fixed = as_double(df, column), F.col(f"{column}_fixed")
-    marked = df.withColumn(f"{column}_fixed", allowed.excludes(value))
-    marked = marked.withColumn("_sound", F.when(~fixed, value))
-    return (
-        with_group_statistics(marked, group, {"_median": ("_sound", "median")})
-        .withColumn(column, F.when(fixed, F.col("_median")).otherwise(value))
-        .drop("_sound", "_median")
-    )
-
-
-def flag_beyond_quartiles(df: DataFrame, column: str, group: str, spreads: int = 3) -> DataFrame:
+    marks, medians, replaced = {}, {}, {}
+    for name, allowed in ranges.items():
+        value = as_double(df, name)
+        is_outlier = allowed.excludes(value)
+        marks |= {f"{name}_fixed": is_outlier, f"_sound_{name}": F.when(~is_outlier, value)}
+        medians[f"_median_{name}"] = GroupStatistic("median", f"_sound_{name}", groups[name])
+        replaced[name] = F.when(is_outlier, F.col(f"_median_{name}")).otherwise(value)
+    repaired = with_group_statistics(df.withColumns(marks), medians).withColumns(replaced)
+    return repaired.select(*df.columns, *(f"{name}_fixed" for name in ranges))
+
+
+def flag_beyond_quartiles(
+    df: DataFrame,
+    column: str,
+    group: str,
+    read: Callable[[Column], Column] = lambda value: value,
+    spreads: int = 3,
+) -> DataFrame:
     """The rows that lie over ``spreads`` interquartile ranges outside their group's quartiles.
 
-    Adds the quartiles ``q1`` and ``q3``. A group whose quartiles are equal flags nothing.
+    ``read`` turns the column into the ``amount``, which is added along with ``q1`` and ``q3``.
+    Repeated rows count once, and a group whose quartiles are equal flags nothing. Each different
+    value of a group is read and judged once, and only the outlying ones are joined to the rows.
     """
-    require_numeric(df, column)
-    require_columns(df, group)
+    require_columns(df, column, group)
+    counts = count_values(df.dropna(subset=group).distinct(), [group], column)
+    counts = materialize(counts.withColumn("amount", read(F.col(column)))).dropna(subset="amount")
     size = F.col(GROUP_SIZE)
-    usable = df.dropna(subset=[group, column])
-    quartiles = values_at_ranks(
-        usable, [group], column, {"q1": F.ceil(size / 4), "q3": F.ceil(3 * size / 4)}
-    )
+    ranks = {"q1": F.ceil(size / 4), "q3": F.ceil(3 * size / 4)}
+    quartiles = values_at_ranks(counts, [group], "amount", ranks).where("q1 < q3")
 
     def beyond(number_type: str) -> Column:
-        value, q1, q3 = (F.col(name).try_cast(number_type) for name in (column, "q1", "q3"))
-        return F.greatest(q1 - value, value - q3) > spreads * (q3 - q1)
+        amount, q1, q3 = (F.col(name).try_cast(number_type) for name in ("amount", "q1", "q3"))
+        return F.greatest(q1 - amount, amount - q3) > spreads * (q3 - q1)
 
-    # In doubles, a price exactly on a fence could fall on either side of it.
+    # In doubles, an amount exactly on a fence could fall on either side of it.
     is_outlier = F.coalesce(beyond("decimal(33,15)"), beyond("double"))
-    outside_quartiles = ~F.col(column).between(F.col("q1"), F.col("q3"))
-    spread_out = quartiles.where(F.col("q1") < F.col("q3"))
-    return lookup(usable, spread_out, [group], "inner").where(outside_quartiles & is_outlier)
+    outlying = lookup(counts, sized(quartiles), [group], "inner").where(is_outlier).drop("count")
+    return lookup(df, sized(outlying), [group, column], "inner").distinct()

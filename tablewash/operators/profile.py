@@ -75,7 +75,7 @@ def sample_values(
 
 
 def profile_value_shapes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each ``shape`` of each text column, with ``n_values``, ``share`` and the least ``example``."""
+    """Each ``shape`` of each text column, with ``n_values``, ``share`` and an ``example``."""
     require_text(df, *columns)
     shapes = (
         df.unpivot([], list(columns), "column_name", "value")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.dates import is_bad_date
 from tablewash.functions.phones import is_bad_phone
+from tablewash.operators.totals import any_true
 from tablewash.schema import require_columns, require_text
 
 
@@ -47,13 +48,14 @@ def compile_rule(df: DataFrame, rule: str) -> Column:
 def flag_by_rule(df: DataFrame, key: str, rules: Mapping[str, str]) -> DataFrame:
     """One row of ``key`` and ``rule_name`` per key and named SQL condition that is true for it."""
     require_columns(df, key)
-    breaks_any, names = F.lit(False), []
-    for name, rule in rules.items():
-        condition = compile_rule(df, rule)
-        breaks_any |= condition
-        names.append(F.when(condition, name))
-    broken = F.explode(F.array(*names).cast("array<string>")).alias("rule_name")
-    return df.where(breaks_any).select(key, broken).dropna(subset="rule_name").distinct()
+    conditions = {name: compile_rule(df, rule) for name, rule in rules.items()}
+    names = F.array(*(F.when(holds, name) for name, holds in conditions.items()))
+    return (
+        df.where(any_true(conditions.values()))
+        .select(key, F.explode(names.cast("array<string>")).alias("rule_name"))
+        .dropna(subset="rule_name")
+        .distinct()
+    )
 
 
 def failure_reasons(failures: Mapping[str, Column]) -> Column:

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.sources.scratch import materialize
+
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 _MAX_HOT_KEYS = 1000
@@ -56,6 +58,15 @@ def is_small(df: DataFrame) -> bool:
     return min(inputs, int(plan.stats().sizeInBytes())) <= broadcast_limit(df.sparkSession)
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """``df``, materialized unless it is known to be small.
+
+    Spark takes an aggregate to be as large as its input. Learning that it is tiny spares the other
+    side of a ``lookup`` its shuffle.
+    """
+    return df if is_small(df) else materialize(df)
+
+
 def lookup(
     left: DataFrame,
     right: DataFrame,
@@ -66,14 +77,15 @@ def lookup(
 ) -> DataFrame:
     """Join many ``left`` rows to few ``right`` rows per key; the key columns come from ``left``.
 
-    A small right side is left for Spark to broadcast. Otherwise the rows of each hot key are
+    A right side that passes the size check is broadcast. Otherwise the rows of each hot key are
     dealt out over several tasks, each of which gets a copy of that key's right rows.
     ``keys_like`` is a cheaper frame than ``left`` in which to look for those keys.
     """
     twins = {name: f"_right_{name}" for name in on}
-    hot = None if is_small(right) else find_hot_keys(left if keys_like is None else keys_like, on)
     right = right.withColumnsRenamed(twins)
-    if hot:
+    if is_small(right):
+        right = F.broadcast(right)
+    elif hot := find_hot_keys(left if keys_like is None else keys_like, on):
         right_key = [F.col(twins[name]).try_cast(left.schema[name].dataType) for name in on]
         last_salt = F.when(hot.contain(*right_key), hot.ways - 1).otherwise(0)
         right = right.withColumn("_right_salt", F.explode(F.sequence(F.lit(0), last_salt)))

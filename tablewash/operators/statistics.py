@@ -5,18 +5,18 @@ Here values are counted first, so a huge group is as spread out as its values ar
 """
 
 from collections.abc import Mapping, Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.missing import finite, present
 from tablewash.operators.skew import lookup
-from tablewash.operators.totals import named, union_all
+from tablewash.operators.totals import any_true, named, union_all
 from tablewash.schema import require_columns, require_numeric
 from tablewash.sources.scratch import materialize
 
-Statistic = Literal["median", "mean", "mode"]
+Kind = Literal["median", "mean", "mode"]
 
 GROUP_SIZE = "_group_size"
 
@@ -24,45 +24,48 @@ _BUCKETS_PER_DOUBLING = 4096
 _SCOPE = ["_overall", "_group"]
 
 
+class GroupStatistic(NamedTuple):
+    """A statistic of ``column`` over the rows that share a value of ``group``."""
+
+    kind: Kind
+    column: str
+    group: str
+
+
+def count_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """The ``count`` of each non-null value in each group."""
+    return df.where(F.isnotnull(value)).groupBy(*groups, value).count()
+
+
 def values_at_ranks(
-    df: DataFrame, groups: Sequence[str], value: str, ranks: Mapping[str, Column]
+    counts: DataFrame, groups: Sequence[str], value: str, ranks: Mapping[str, Column]
 ) -> DataFrame:
-    """Per group, the non-null values at the given 1-based ranks, one column for each.
+    """Per group, the values at the given 1-based ranks, from rows of a value and its ``count``.
 
-    Ranks are expressions of the column ``GROUP_SIZE``. Bucket totals show which narrow range of
-    values holds each rank, and only the different values of those ranges are sorted.
+    Ranks are expressions of the column ``GROUP_SIZE``. Values fall into buckets that are 0.02%
+    wide; the bucket totals show which bucket holds each rank, and only those are sorted.
     """
-    number = F.col(value)
+    number, below, in_bucket = F.col(value), F.col("_below"), F.col("_in_bucket")
     bucket = F.rint(F.signum(number) * F.log2(1 + F.abs(number)) * _BUCKETS_PER_DOUBLING)
-    counted = (
-        df.where(number.isNotNull())
-        .groupBy(*groups, value)
-        .agg(F.count("*").alias("_n"))
-        .withColumn("_bucket", bucket)
-    )
+    counts, place = counts.withColumn("_bucket", bucket), [*groups, "_bucket"]
     group = Window.partitionBy(*groups)
-    below = F.col("_below")
-    holds_rank = [rank.between(below + 1, below + F.col("_in_bucket")) for rank in ranks.values()]
+    twins = {name: f"_wanted_{name}" for name in place}
     wanted = (
-        counted.groupBy(*groups, "_bucket")
-        .agg(F.sum("_n").alias("_in_bucket"))
-        .select(
-            "*",
-            F.sum("_in_bucket").over(group).alias(GROUP_SIZE),
-            (F.sum("_in_bucket").over(group.orderBy("_bucket")) - F.col("_in_bucket")).alias("_below"),
-        )
-        .where(F.array_contains(F.array(*holds_rank), True))
+        counts.groupBy(*place)
+        .agg(F.sum("count").alias("_in_bucket"))
+        .withColumn("_below", F.sum(in_bucket).over(group.orderBy("_bucket")) - in_bucket)
+        .withColumn(GROUP_SIZE, F.sum(in_bucket).over(group))
+        .where(any_true(rank.between(below + 1, below + in_bucket) for rank in ranks.values()))
+        .withColumnsRenamed(twins)
     )
-    place = [*groups, "_bucket"]
-    twins = {name: f"_wanted{name}" for name in place}
-    near = counted.join(
-        wanted.withColumnsRenamed(twins), [F.col(a).eqNullSafe(F.col(b)) for a, b in twins.items()]
+    last_rank = below + F.sum("count").over(Window.partitionBy(*place).orderBy(value))
+    picks = {name: F.min(F.when(F.col("_rank") >= rank, number)) for name, rank in ranks.items()}
+    return (
+        counts.join(wanted, [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()])
+        .withColumn("_rank", last_rank)
+        .groupBy(*groups)
+        .agg(*named(picks))
     )
-    last_rank = below + F.sum("_n").over(Window.partitionBy(*place).orderBy(value))
-    picks = {
-        name: F.min(F.when(F.col("_last_rank") >= rank, number)) for name, rank in ranks.items()
-    }
-    return near.withColumn("_last_rank", last_rank).groupBy(*groups).agg(*named(picks))
 
 
 def medians(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -70,64 +73,80 @@ def medians(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     size = F.col(GROUP_SIZE)
     middle = {"_low": F.ceil(size / 2), "_high": F.floor(size / 2) + 1}
     median = F.col("_low") / 2 + F.col("_high") / 2
-    return values_at_ranks(df, groups, value, middle).select(*groups, median.alias("median"))
+    middles = values_at_ranks(count_values(df, groups, value), groups, value, middle)
+    return middles.select(*groups, median.alias("median"))
 
 
-def with_group_statistics(
-    df: DataFrame, group: str, statistics: Mapping[str, tuple[str, Statistic]]
-) -> DataFrame:
-    """Add columns, given as ``{new name: (column, statistic)}``, computed over the row's group.
+def with_group_statistics(df: DataFrame, statistics: Mapping[str, GroupStatistic]) -> DataFrame:
+    """Add a column for each named statistic, computed over the row's own group.
 
     Null is a group like any other. Gaps and infinities are left out, and a group that is left with
     no values gets the statistic of the whole table. Ties for the mode go to the smallest value.
     """
-    require_columns(df, group)
-    by_kind: dict[str, dict[str, str]] = {}
-    for name, (column, kind) in statistics.items():
-        if kind not in _STATISTICS:
-            raise ValueError(f"unknown statistic {kind!r}; use one of {', '.join(_STATISTICS)}")
-        by_kind.setdefault(kind, {})[name] = column
-
-    scoped = df.withColumn("_overall", F.explode(F.lit([False, True])))
-    scoped = scoped.withColumn("_group", F.when(~F.col("_overall"), F.col(group)))
+    by_kind: dict[str, dict[str, GroupStatistic]] = {}
+    by_group: dict[str, list[str]] = {}
+    for name, statistic in statistics.items():
+        require_columns(df, statistic.column, statistic.group)
+        if statistic.kind not in _KINDS:
+            raise ValueError(f"unknown statistic {statistic.kind!r}; use {', '.join(_KINDS)}")
+        by_kind.setdefault(statistic.kind, {})[name] = statistic
+        by_group.setdefault(statistic.group, []).append(name)
+
     table = materialize(
-        union_all(_STATISTICS[kind](scoped, columns) for kind, columns in by_kind.items())
+        union_all(_KINDS[kind](df, wanted) for kind, wanted in by_kind.items())
         .groupBy(*_SCOPE)
         .agg(*(F.max(name).alias(name) for name in statistics))
     )
+    joined = df
+    for group, names in by_group.items():
+        key = {"_group": F.col(group).cast("string")}
+        per_group = table.where("NOT _overall").select("_group", *names)
+        keyed, like = joined.withColumns(key), df.withColumns(key)
+        joined = lookup(keyed, per_group, ["_group"], null_safe=True, keys_like=like)
     overall = table.where("_overall").select(F.struct(*statistics)).scalar()
-    per_group = table.where(~F.col("_overall")).select(F.col("_group").alias(group), *statistics)
-    return (
-        lookup(df, per_group, [group], null_safe=True)
-        .withColumn("_overall", overall)
-        .withColumns({name: F.coalesce(name, F.col("_overall")[name]) for name in statistics})
-        .drop("_overall")
+    return joined.withColumn("_overall", overall).select(
+        *df.columns, *(F.coalesce(name, f"_overall.{name}").alias(name) for name in statistics)
     )
 
 
-def _scoped_medians(scoped: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    require_numeric(scoped, *columns.values())
-    cells = {name: finite(F.col(column).cast("double")) for name, column in columns.items()}
-    long_form = scoped.select(*_SCOPE, *named(cells)).unpivot(_SCOPE, None, "_name", "_value")
-    wide = {name: F.when(F.col("_name") == name, F.col("median")) for name in columns}
-    return medians(long_form, [*_SCOPE, "_name"], "_value").select(*_SCOPE, *named(wide))
+def _in_both_scopes(rows: DataFrame) -> DataFrame:
+    """Each row once under its ``_group``, and once more for the ``_overall`` statistic."""
+    doubled = rows.withColumn("_overall", F.explode(F.lit([False, True])))
+    return doubled.withColumn("_group", F.when(~F.col("_overall"), F.col("_group")))
 
 
-def _scoped_means(scoped: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    require_numeric(scoped, *columns.values())
-    means = {name: F.avg(finite(F.col(column))) for name, column in columns.items()}
-    return scoped.groupBy(*_SCOPE).agg(*named(means))
+def _numbers(df: DataFrame, statistics: Mapping[str, GroupStatistic]) -> DataFrame:
+    cells = []
+    for name, (_, column, group) in statistics.items():
+        require_numeric(df, column)
+        cell = F.struct(F.lit(name), F.col(group), finite(F.col(column)))
+        cells.append(cell.cast("struct<_name: string, _group: string, _value: double>"))
+    return _in_both_scopes(df.select(F.inline(F.array(*cells))))
 
 
-def _scoped_modes(scoped: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return union_all(
-        scoped.groupBy(*_SCOPE, present(scoped, column).alias("_value"))
-        .count()
-        .dropna(subset="_value")
-        .groupBy(*_SCOPE)
-        .agg(F.min_by("_value", F.struct(-F.col("count"), "_value")).alias(name))
-        for name, column in columns.items()
-    )
+def _one_column_each(results: DataFrame, result: str, names: Sequence[str]) -> DataFrame:
+    columns = {name: F.when(F.col("_name") == name, F.col(result)) for name in names}
+    return results.select(*_SCOPE, *named(columns))
+
+
+def _medians(df: DataFrame, statistics: Mapping[str, GroupStatistic]) -> DataFrame:
+    results = medians(_numbers(df, statistics), [*_SCOPE, "_name"], "_value")
+    return _one_column_each(results, "median", list(statistics))
+
+
+def _means(df: DataFrame, statistics: Mapping[str, GroupStatistic]) -> DataFrame:
+    results = _numbers(df, statistics).groupBy(*_SCOPE, "_name").agg(F.avg("_value").alias("mean"))
+    return _one_column_each(results, "mean", list(statistics))
+
+
+def _modes(df: DataFrame, statistics: Mapping[str, GroupStatistic]) -> DataFrame:
+    modes = []
+    for name, (_, column, group) in statistics.items():
+        cells = df.select(F.col(group).cast("string"), present(df, column)).toDF("_group", "_value")
+        counts = count_values(_in_both_scopes(cells), _SCOPE, "_value")
+        most_frequent = F.min_by("_value", F.struct(-F.col("count"), "_value"))
+        modes.append(counts.groupBy(*_SCOPE).agg(most_frequent.alias(name)))
+    return union_all(modes)
 
 
-_STATISTICS = {"median": _scoped_medians, "mean": _scoped_means, "mode": _scoped_modes}
+_KINDS = {"median": _medians, "mean": _means, "mode": _modes}

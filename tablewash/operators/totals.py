@@ -1,6 +1,7 @@
 """Helpers for whole-table totals and the small frames that report them."""
 
 import json
+import operator
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -26,6 +27,10 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def any_true(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row."""
     return sum((condition.cast("int") for condition in conditions), F.lit(0))

@@ -29,7 +29,7 @@ def search_recipe(
     step_limit: int,
     target: float = TARGET_SCORE,
 ) -> SearchResult:
-    """Apply the best candidate until the score reaches ``target``, stops rising, or the limit is met.
+    """Apply the best candidate until the target or the step limit is reached, or none helps.
 
     Order matters: normalizing exposes duplicates, and converting currencies changes which balances
     are outliers. So all remaining candidates are tried again, in one query, after each choice.
@@ -39,8 +39,8 @@ def search_recipe(
     while (score := result.assessments[-1]["score"]) < target:
         if len(result.steps) >= step_limit:
             return result._replace(stop_reason="step_limit")
-        untried = (step for step in candidates if step not in result.steps)
-        trials = [stage for step in untried if (stage := run_step(spec, result.tables, step)).repair]
+        stages = (run_step(spec, result.tables, s) for s in candidates if s not in result.steps)
+        trials = [stage for stage in stages if stage.repair]
         outcomes = _measure_trials(spec, trials, counts)
         scores = [spec.scores(outcome, baseline)["score"] for outcome in outcomes]
         if max(scores, default=score) <= score:

@@ -1,13 +1,15 @@
 """The actions that a recipe step can name, and the operator that each stands for.
 
-``bind`` checks a step against the dataset's spec and the current schemas. It reads no data.
+``bind`` checks a step against the dataset's spec and the current schemas. It reads data only
+to confirm that the rows a step names exist.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -16,21 +18,54 @@ from tablewash.operators.fixes import fix_outliers
 from tablewash.operators.merges import merge_rows
 from tablewash.operators.outliers import flag_outliers
 from tablewash.operators.rules import flag_by_rule
+from tablewash.operators.totals import literal_rows
 from tablewash.quality import Completeness, Integrity, Spec, Standardization, Tables
 from tablewash.schema import column_family, require_columns
+from tablewash.sources.catalog import SCHEMAS
 
 _PLAIN_DECIMAL = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)")
 
+# The members of a client's action that hold its argument and the rows it names.
+_ARGUMENT_MEMBERS = {
+    "fill_nulls": "value",
+    "deduplicate": "strategy",
+    "normalize_column": "format",
+    "cast_column": "target_type",
+    "remove_orphans": "ref_table",
+    "flag_outliers": "rule",
+    "fix_outlier": "value",
+}
+_ROW_MEMBERS = {"fix_outlier": ("row_id",), "merge_rows": ("id1", "id2")}
+
 
 @dataclass(frozen=True)
 class Step:
-    """One action on one table. ``argument`` is its fill value, strategy, format, type or rule."""
+    """One action on one table. ``argument`` is its value, strategy, format, type or rule.
+
+    ``fix_outlier`` and ``merge_rows`` apply a whole table of edits, unless ``rows`` gives the key
+    of the one row to fix, or the keys of the row to keep and the row to drop.
+    """
 
     table_name: str | None
     action_type: str | None
     column_name: str | None = None
     argument: str | None = None
     step_id: int | None = field(default=None, compare=False)
+    rows: tuple[int | None, ...] = ()
+
+    @classmethod
+    def from_action(cls, action: Mapping[str, Any], spec: Spec) -> "Step":
+        """The step for an action as clients send it; without ``table``, for the usual table."""
+        kind = action.get("action_type")
+        argument = action.get(_ARGUMENT_MEMBERS.get(kind))
+        usual_table = spec.tables[-1] if kind == "remove_orphans" else spec.tables[0]
+        return cls(
+            action.get("table") or usual_table,
+            kind,
+            action.get("column"),
+            None if argument is None else str(argument),
+            rows=tuple(action.get(member) for member in _ROW_MEMBERS.get(kind, ())),
+        )
 
 
 @dataclass(frozen=True)
@@ -96,9 +131,7 @@ def _fill_nulls(step: Step, spec: Completeness, tables: Tables) -> Repair:
     if value is None:
         value = nulls.default_for(df, column, spec.defaults)
     elif (family := column_family(df, column)) != "str":
-        if not _PLAIN_DECIMAL.fullmatch(value):
-            raise ValueError(f"cannot fill {column!r} with {value!r}, which is not a number")
-        value = float(value) if family == "float" else Decimal(value)
+        value = float(_number(value)) if family == "float" else _number(value)
     return Repair(partial(nulls.fill_nulls, values={column: value}), (column,))
 
 
@@ -120,7 +153,12 @@ def _deduplicate(step: Step, spec: Standardization, tables: Tables) -> Repair:
 
 
 def _merge_rows(step: Step, spec: Standardization, tables: Tables) -> Repair:
-    requests = _side_table(tables, step.argument or "merge_requests")
+    if step.rows:
+        keep_id, drop_id = step.rows
+        request = {"request_id": 0, "keep_id": keep_id, "drop_id": drop_id}
+        requests = _single_edit(step, tables, spec.key, "merge_requests", request)
+    else:
+        requests = _side_table(tables, "merge_requests")
     return Repair(partial(merge_rows, key=spec.key, requests=requests), shuffles_rows=True)
 
 
@@ -161,7 +199,8 @@ def _cast_column(step: Step, spec: Integrity, tables: Tables) -> Repair:
 def _remove_orphans(step: Step, spec: Integrity, tables: Tables) -> Repair:
     if step.table_name != spec.child:
         raise ValueError(f"{step.table_name} has no foreign key")
-    key, parent = step.column_name or spec.foreign_key, tables[spec.parent]
+    key = step.column_name or spec.foreign_key
+    parent = _side_table(tables, step.argument or spec.parent)
     return Repair(lambda df: foreign_keys.remove_orphans(df, key, parent, spec.parent_key))
 
 
@@ -181,10 +220,32 @@ def _flag_outliers(step: Step, spec: Integrity, tables: Tables) -> DataFrame:
 def _fix_outlier(step: Step, spec: Integrity, tables: Tables) -> Repair:
     if step.table_name != spec.parent:
         raise ValueError(f"there are no fixes for {step.table_name}")
-    fixes, columns = _side_table(tables, step.argument or spec.fixes), (step.column_name,)
+    if step.rows:
+        value = None if step.argument is None else float(_number(step.argument))
+        cell = {"row_id": step.rows[0], "column_name": step.column_name}
+        fix = {"fix_id": 0, **cell, "new_value": value}
+        fixes = _single_edit(step, tables, spec.parent_key, "customer_fixes", fix)
+    else:
+        fixes = _side_table(tables, spec.fixes)
+    columns = (step.column_name,)
     return Repair(partial(fix_outliers, key=spec.parent_key, columns=columns, fixes=fixes), columns)
 
 
+def _number(text: str) -> Decimal:
+    if not _PLAIN_DECIMAL.fullmatch(text):
+        raise ValueError(f"{text!r} is not a number")
+    return Decimal(text)
+
+
+def _single_edit(step: Step, tables: Tables, key: str, like: str, edit: Mapping) -> DataFrame:
+    """The edit as a one-row table shaped ``like`` a table of edits, if its rows exist."""
+    df = tables[step.table_name]
+    for row in step.rows:
+        if df.where(df[key] == row).isEmpty():
+            raise ValueError(f"{step.table_name} has no row {row}")
+    return literal_rows(df.sparkSession, [edit], SCHEMAS[like])
+
+
 def _side_table(tables: Tables, name: str | None) -> DataFrame:
     if name not in tables:
         raise ValueError(f"the step needs the table {name!r}, which was not given")

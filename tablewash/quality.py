@@ -162,7 +162,7 @@ class Standardization(Spec):
         }
 
     def count(self, df: DataFrame) -> DataFrame:
-        """One row of ``n_rows``, ``exact_dups``, ``near_dups``, ``bad_dates`` and ``bad_phones``."""
+        """One row: ``n_rows``, ``exact_dups``, ``near_dups``, ``bad_dates``, ``bad_phones``."""
         copies, formats = F.col("_copies"), self.format_checks()
         per_email = (
             df.groupBy(*(present(df, name).alias(name) for name in self.compared))

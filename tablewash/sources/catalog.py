@@ -80,7 +80,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(declared_schema(name))
+    # By default Spark skips a file that arrives with a time stamp over a week old.
+    reader = spark.readStream.schema(declared_schema(name)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a glob that matches it.

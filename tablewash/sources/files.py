@@ -12,7 +12,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -40,6 +40,7 @@ class SharedPath:
         """Rename to a path that does not exist yet."""
         if target.exists():
             raise FileExistsError(f"{target} already exists")
+        self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 

@@ -46,7 +46,7 @@ def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, i
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Share ``df`` among the actions of a block. Its lineage stays, so lost parts are recomputed."""
+    """Share ``df`` among several actions. Its lineage stays, so lost parts are recomputed."""
     df.persist()
     try:
         yield df

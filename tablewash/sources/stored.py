@@ -56,9 +56,15 @@ class StoredTable:
         stamped = self._stamp(rows.where(version > self.last_version()), version)
         stamped.withColumn("part", F.col(_VERSION)).write.partitionBy("part").parquet(str(staging))
         for number in _numbered(staging.children(), "part="):
-            (staging / f"part={number}").move_to(self._path(_CHANGES, number))
+            self.adopt(number, staging / f"part={number}")
         self._compact_if_due()
 
+    def adopt(self, version: int, staged: SharedPath) -> None:
+        """Make already written files a version, unless that version exists."""
+        target = self._path(_CHANGES, version)
+        if not target.exists():
+            staged.move_to(target)
+
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless it has reached ``version`` already."""
         if version > self.last_version():
@@ -116,5 +122,16 @@ def write_together(version: int, changes: Mapping[StoredTable, DataFrame]) -> No
     run_concurrently(spark, lambda table: table.write(version, changes[table]), changes)
 
 
+def write_routed(
+    version: int, rows: DataFrame, route: Column, tables: Sequence[StoredTable]
+) -> None:
+    """In one pass, append each row to the table at index ``route``, which reads its own columns."""
+    staging = new_staging_path(tables[0].folder)
+    routed = rows.withColumns({_VERSION: F.lit(version).cast("long"), "part": route.cast("int")})
+    routed.write.partitionBy("part").parquet(str(staging))
+    for index in _numbered(staging.children(), "part="):
+        tables[index].adopt(version, staging / f"part={index}")
+
+
 def _numbered(names: Sequence[str], prefix: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))

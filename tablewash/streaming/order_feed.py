@@ -12,11 +12,11 @@ from tablewash.jobs.orders import order_defects
 from tablewash.operators import normalize
 from tablewash.operators.foreign_keys import find_orphans, mark_orphans
 from tablewash.operators.skew import lookup
-from tablewash.operators.totals import counters, union_all
+from tablewash.operators.totals import counters, named, union_all
 from tablewash.sources.catalog import load_table, stream_table
 from tablewash.sources.output import output_root
 from tablewash.sources.scratch import cached
-from tablewash.sources.stored import StoredTable, write_together
+from tablewash.sources.stored import StoredTable, write_routed, write_together
 from tablewash.streaming.runner import drain
 
 HOURLY_COUNTS = (
@@ -48,17 +48,18 @@ def stream_repair_orders(
 
     folder = output_root(spark, output_dir) / "stream_repair_orders"
     repaired = StoredTable(folder / "orders", priced(orders).schema)
-    quarantine = StoredTable(folder / "orphans", orders.schema)
+    with_raw_price = priced(orders.withColumn("price_text", F.col("price")))
+    tables = [repaired, StoredTable(folder / "orphans", with_raw_price.schema)]
 
     def store(version: int, batch: DataFrame) -> None:
-        new = batch.distinct()
+        new, is_orphan = batch.distinct(), F.col("is_orphan")
         if version > 1:
-            in_range = F.col("order_id").between(*batch.agg(F.min("order_id"), F.max("order_id")).first())
-            seen = union_all(t.read(version - 1).select("order_id") for t in (repaired, quarantine))
-            new = new.join(seen.where(in_range), "order_id", "left_anti")
-        with cached(mark_orphans(new, "customer_id", customers, "id", keys_like=batch)) as marked:
-            orphans, sound = marked.where("is_orphan"), marked.where("NOT is_orphan")
-            write_together(version, {repaired: priced(sound), quarantine: orphans})
+            id_range = batch.agg(F.min("order_id"), F.max("order_id")).first()
+            seen = union_all(table.read(version - 1).select("order_id") for table in tables)
+            new = new.join(seen.where(F.col("order_id").between(*id_range)), "order_id", "anti")
+        marked = mark_orphans(new, "customer_id", customers, "id", keys_like=batch)
+        marked = marked.withColumn("price_text", F.when(is_orphan, F.col("price")))
+        write_routed(version, priced(marked), is_orphan, tables)
 
     drain(orders, folder, store)
     return repaired.read().drop("received_at")
@@ -94,12 +95,9 @@ def stream_hourly_quality(
             .groupBy(F.window("ordered_at", "1 hour")["start"].alias("hour_start"))
             .agg(*counters(conditions), F.lit(True).alias("touched"))
         )
-        sums = (
-            union_all([added, hours.read()])
-            .groupBy("hour_start")
-            .agg(*(F.sum(name).alias(name) for name in conditions), F.max("touched").alias("touched"))
-        )
-        hours.write(version, sums.where("touched"))
+        sums = {name: F.sum(name) for name in conditions} | {"touched": F.bool_or("touched")}
+        totals = union_all([added, hours.read()]).groupBy("hour_start").agg(*named(sums))
+        hours.write(version, totals.where("touched"))
 
     drain(orders, folder, store)
     return hours.read().withColumn("score", F.col("n_sound") / F.col("n_rows")).drop("n_sound")

@@ -26,11 +26,12 @@ PHONES = [
 ]
 PRICES = [
     *(None, "", "free", "t.b.d.", ".", "-", "$1,234.50", "-$5.00", "$-5", "5-", "-0.00", "Rs.45"),
-    *("Rs. 4.50", "Rs.12.50", "$.50", "$7.", "1.2.3", "2 for $9", "98,16 €", "($9.50)", "1e3", "٤٢"),
-    *("10.10", "10.10", "10.20", "10.20", "10.50", "10.51", "9.80", "9.79", "a-\n7", " 3 "),
+    *("Rs. 4.50", "Rs.12.50", "$.50", "$7.", "1.2.3", "2 for $9", "98,16 €", "($9.50)", "1e3"),
+    *("10.10", "10.10", "10.20", "10.20", "10.50", "10.51", "9.80", "9.79", "a-\n7", " 3 ", "٤٢"),
 ]
 NUMBER_TEXTS = [
-    *(None, "", " ", "41", "41.0", "4.1e1", "+7", "07.", ".5", "-.5", "1E3", "12.7", "-2.7", "\t8\n"),
+    *(None, "", " ", "41", "41.0", "4.1e1", "+7", "07.", ".5", "-.5", "1E3", "12.7", "-2.7"),
+    "\t8\n",
     *("1,200", "7d", "1f", "NaN", "Infinity", "0x10", "1e999", "1e30", "-", ".", "1e", "٤٢", "1_0"),
 ]
 AGES = [None, NAN, INF, -INF, 0.0, -0.5, -5.0, 30.0, 31.0, 44.9, 120.0, 120.5, 999.0, 1e19, 2.0**63]
@@ -63,7 +64,7 @@ def build(seed=7):
     contact_ids = [row[0] for row in contacts]
     customer_ids = ids(80)
     buyers = [*customer_ids[:20], *range(500, 512)]
-    feed_columns = (NAMES, NUMBER_TEXTS, COUNTRIES, CURRENCIES, NUMBER_TEXTS)
+    sent = (NAMES, NUMBER_TEXTS, COUNTRIES, CURRENCIES, NUMBER_TEXTS)
 
     def person(key):
         department = pick([None, "", "Sales", "Sales", "Sales", "Sales", "sales", "Unpaid"])
@@ -99,7 +100,7 @@ def build(seed=7):
         ],
         "shop_orders": with_copies([order(key) for key in ids(500)]),
         "customer_updates": with_copies(
-            [(k, pick(buyers[:-3]), *map(pick, feed_columns), moment(2), moment()) for k in ids(150)]
+            [(k, pick(buyers[:-3]), *map(pick, sent), moment(2), moment()) for k in ids(150)]
         ),
         "customer_fixes": [
             (k, some(customer_ids[:15]), pick([None, "Age", *["age", "balance"] * 3]), pick(AGES))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tablewash.session import get_session
+from tablewash.sources.catalog import SCHEMAS
 from tests import awkward_tables
 from tests.support import session_setting, write_tables
 
@@ -13,9 +14,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.memory": "4g",
     }
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    session = get_session("local[*]", settings | {"spark.driver.memory": "4g"})
+    # Thousands of tiny queries finish sooner without the JVM's optimizing compiler.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", jvm_options)
+    session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -44,4 +48,4 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables.build(), []))
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))

@@ -34,7 +34,8 @@ def test_distinct_counts(spark, folder):
 def test_percentiles(spark, folder):
     rows = sketches.approx_quantile_profile(spark, folder).collect()
     assert len(rows) == 30
-    columns = {key: sorted(filter(math.isfinite, values(folder, *key))) for key in {r[:2] for r in rows}}
+    names = {row[:2] for row in rows}
+    columns = {name: sorted(filter(math.isfinite, values(folder, *name))) for name in names}
     for table, column, percentile, n_values, value in rows:
         cells = columns[table, column]
         assert n_values == len(cells)

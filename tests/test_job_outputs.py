@@ -62,7 +62,8 @@ def test_the_reported_score_is_that_of_the_written_table(spark, awkward_dir, tmp
 
 def test_every_order_is_written_to_exactly_one_side(spark, awkward_dir, tmp_path):
     orders.quarantine_orders(spark, awkward_dir, str(tmp_path))
-    accepted, held = (read_table(tmp_path / "quarantine_orders", n) for n in ("accepted", "quarantined"))
+    written = tmp_path / "quarantine_orders"
+    accepted, held = read_table(written, "accepted"), read_table(written, "quarantined")
     assert not any(row["reasons"] for row in accepted) and all(row["reasons"] for row in held)
     order_ids = {row["order_id"] for row in read_table(awkward_dir, "shop_orders")}
     assert sorted(row["order_id"] for row in accepted + held) == sorted(order_ids)
@@ -72,7 +73,8 @@ def test_without_customers_every_order_is_an_orphan(spark, tmp_path):
     tables = awkward_tables.build() | {"shop_customers": []}
     folder = write_tables(tmp_path / "in", **tables)
     assert cleaning.repair_orders(spark, folder, str(tmp_path)).count() == 0
-    assert read_report(tmp_path, "repair_orders")["baseline"]["orphans"] == len(tables["shop_orders"])
+    baseline = read_report(tmp_path, "repair_orders")["baseline"]
+    assert baseline["orphans"] == len(tables["shop_orders"])
 
 
 def test_finished_results_are_never_overwritten(spark, awkward_dir, tmp_path):
@@ -87,7 +89,8 @@ def test_a_failed_dataset_spares_the_others_and_is_finished_by_a_rerun(spark, tm
     folder = write_tables(tmp_path / "in", **tables)
 
     def scores():
-        return {row.table_name: row.score for row in clean_all_datasets(spark, folder, str(out)).collect()}
+        scorecard = clean_all_datasets(spark, folder, str(out))
+        return dict(scorecard.select("table_name", "score").collect())
 
     with caplog.at_level(logging.INFO, "tablewash"):
         first, first_files = scores(), data_files(out)
@@ -113,6 +116,10 @@ def test_a_failed_dataset_spares_the_others_and_is_finished_by_a_rerun(spark, tm
         (profiles.profile_columns, {"columns": ["Email"]}, "unknown column"),
         (gaps.drop_nulls, {"column": "wage"}, "unknown column"),
         (gaps.fill_nulls, {"column": "age", "value": "old"}, "cannot fill"),
+        (cleaning.clean_people, {"defaults": {"town": "Zug"}}, "unknown column"),
+        (cleaning.clean_people, {"defaults": {"city": 0}}, "cannot fill"),
+        (formats.cast_columns, {"targets": {"height": "int"}}, "unknown column"),
+        (formats.cast_columns, {"targets": {"age": "decimal"}}, "unknown target type"),
         (customers.flag_outliers, {"columns": ["country"]}, "no range rule"),
         (orders.flag_by_rule, {"conditions": {"r": "quantity >"}}, "invalid rule"),
         (orders.flag_by_rule, {"conditions": {"r": "weight > 1"}}, "invalid rule"),
@@ -127,7 +134,10 @@ def test_bad_arguments_are_refused(spark, awkward_dir, job, options, message):
 
 @pytest.mark.parametrize(
     ("columns", "message"),
-    [(["id AS message_id"], "lacks the column"), (["id AS message_id", "id AS body"], "should hold")],
+    [
+        (["id AS message_id"], "lacks the column"),
+        (["id AS message_id", "id AS body"], "should hold"),
+    ],
 )
 def test_a_table_of_the_wrong_shape_is_refused(spark, tmp_path, columns, message):
     spark.range(1).selectExpr(*columns).write.parquet(str(tmp_path / "action_messages.parquet"))

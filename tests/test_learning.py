@@ -36,12 +36,12 @@ def test_salary_fill_beats_the_median_without_seeing_test_rows(spark, medium_dir
     reported = read_report(tmp_path, "learn_salary_fill")["held_out"]
     assert reported["mean_absolute_error"] == pytest.approx(error)
 
-    other = write_tables(tmp_path / "other", people=with_test_labels_replaced(people, "salary", 1.0))
-    again = learned.learn_salary_fill(spark, other)
+    relabelled = with_test_labels_replaced(people, "salary", 1.0)
+    again = learned.learn_salary_fill(spark, write_tables(tmp_path / "in", people=relabelled))
     assert rows_of(again.select("id", "predicted")) == rows_of(result.select("id", "predicted"))
 
 
-def test_department_fill_beats_the_most_frequent_without_seeing_test_rows(spark, medium_dir, tmp_path):
+def test_department_fill_beats_guessing_without_seeing_test_rows(spark, medium_dir, tmp_path):
     people = by_id(medium_dir, "people")
     result = learned.learn_department_fill(spark, medium_dir, str(tmp_path))
     rows = result.collect()
@@ -56,7 +56,7 @@ def test_department_fill_beats_the_most_frequent_without_seeing_test_rows(spark,
     )
 
     relabelled = with_test_labels_replaced(people, "department", "Elsewhere")
-    again = learned.learn_department_fill(spark, write_tables(tmp_path / "other", people=relabelled))
+    again = learned.learn_department_fill(spark, write_tables(tmp_path / "in", people=relabelled))
     assert rows_of(again.select("id", "predicted")) == rows_of(result.select("id", "predicted"))
 
 
@@ -108,7 +108,8 @@ def test_salary_curves_equal_numpys(spark, request, tables):
 def test_matches_are_accurate_symmetric_and_blind_to_test_verdicts(spark, medium_dir, tmp_path):
     pairs = by_id(medium_dir, "pair_reviews", "pair_id")
     scored = learned.learn_contact_matches(spark, medium_dir, str(tmp_path))
-    tests = [(pairs[r.pair_id]["same_person"], r.is_match) for r in scored.collect() if r.role == "test"]
+    held_out = scored.where("role = 'test'").collect()
+    tests = [(pairs[row.pair_id]["same_person"], row.is_match) for row in held_out]
     assert statistics.mean(actual == predicted for actual, predicted in tests) >= 0.92
     reported = read_report(tmp_path, "learn_contact_matches")["held_out"]
     assert reported["precision"] == pytest.approx(statistics.mean(a for a, p in tests if p))
@@ -143,7 +144,7 @@ def test_learned_persons_agree_with_held_out_verdicts(spark, medium_dir, tmp_pat
     assert {row.id: row.n_contacts for row in survivors} == Counter(person.values())
     agreements = [
         (person[left] == person[right]) == same
-        for key, left, right, same in (row.values() for row in read_table(medium_dir, "pair_reviews"))
+        for key, left, right, same in map(dict.values, read_table(medium_dir, "pair_reviews"))
         if key % 5 == 0 and same is not None and left in person and right in person
     ]
     assert statistics.mean(agreements) >= 0.92

@@ -64,8 +64,8 @@ def test_sample_messages(spark, medium_dir, empty_dir):
 def test_assembled_and_damaged_messages(spark, tmp_path):
     rng = random.Random(9)
     names = ["action_type", "Column", "value", "extra", *TEXT_MEMBERS[:3], *ID_MEMBERS]
-    wrappers = ["{}"] * 12 + [" {}\n", "```json\n{}\n```", "```{}", "{} thanks", "{0}{0}", "{0},{0}"]
-    wrappers += ["[{}]", "{}]", '{},"x"]', "Run {}", "{} // note"]
+    wrappers = ["{}"] * 12 + [" {}\n", "```json\n{}\n```", "```{}", "{} thanks"]
+    wrappers += ["{0}{0}", "{0},{0}", "[{}]", "{}]", '{},"x"]', "Run {}", "{} // note"]
     bodies = [None, "", " ", "```", *VALUES]
     for _ in range(4000):
         members = [f'"action_type": "{rng.choice(ACTION_TYPES)}"']
@@ -85,3 +85,39 @@ def test_valid_actions_and_bad_messages_are_written_apart(spark, tmp_path):
     assert (rejected["body"], rejected["status"]) == ("{oops", "malformed")
     counts = read_report(tmp_path, "decode_action_messages")["messages"]
     assert counts == {"n_rows": 2, "valid": 1, "invalid": 0, "malformed": 1}
+
+
+def test_edits_are_carried_out_in_message_order(spark, tmp_path):
+    def fix(row_id, value, **more):
+        cell = {"column": "age", "row_id": row_id}
+        return {"action_type": "fix_outlier", **cell, "value": value, **more}
+
+    def merge(keep, drop, **more):
+        return {"action_type": "merge_rows", "id1": keep, "id2": drop} | more
+
+    sent = [
+        (fix(1, 50), "superseded"),
+        (fix(1, "41.5", table="shop_customers"), "applied"),
+        (fix(1, "old"), "bad_value"),
+        (fix(2, None), "applied"),
+        (fix(9, 1), "unknown_row"),
+        (fix(1, 1, column="name"), "unknown_column"),
+        (merge(1, 2), "merged"),
+        (merge(2, 3), "not_found"),
+        (merge(1, 3, table="people"), "wrong_table"),
+        (merge(1, None), "incomplete"),
+    ]
+    bodies = [json.dumps(action) for action, _ in sent] + ['{"action_type": "done"}', "{oops"]
+    folder = write_tables(
+        tmp_path / "in",
+        action_messages=list(enumerate(bodies))[::-1] * 2,
+        shop_customers=[(key, None, 999.0, None, None, None) for key in (1, 2, 3)],
+        contacts=[(key, *[None] * 6) for key in (1, 2, 3)],
+    )
+    outcomes = actions.apply_action_edits(spark, folder, str(tmp_path))
+    expected = [(n, action["action_type"], status) for n, (action, status) in enumerate(sent)]
+    assert rows_of(outcomes) == expected
+    written = tmp_path / "apply_action_edits"
+    ages = {row["id"]: row["age"] for row in read_table(written, "shop_customers")}
+    assert ages == {1: 41.5, 2: None, 3: 999.0}
+    assert sorted(row["id"] for row in read_table(written, "contacts")) == [1, 3]

@@ -28,7 +28,7 @@ def staff(spark):
 
 @pytest.fixture(scope="module")
 def signups(spark):
-    """Twenty made-up contacts, two exact copies of the first and a capitalized one of the second."""
+    """Twenty made-up contacts, two exact copies of the first and a recased one of the second."""
     spellings = [
         ("Jun 7 2021", "5550100123"),
         ("17/06/2021", "+99-55501-00123"),
@@ -41,8 +41,8 @@ def signups(spark):
         ("2020-02-29", "+99 55501 00123"),
         ("August 9 2018", "5550100123"),
     ]
-    rows = [(n, f"Guest {n}", f"guest{n}@x.test", *spellings[(n - 1) % 10], 1.0) for n in range(1, 21)]
-    rows += [(21, *rows[0][1:]), (22, *rows[0][1:]), (23, "Guest 2", "GUEST2@X.TEST", *rows[1][3:])]
+    rows = [(n, f"G {n}", f"guest{n}@x.test", *spellings[(n - 1) % 10], 1.0) for n in range(1, 21)]
+    rows += [(21, *rows[0][1:]), (22, *rows[0][1:]), (23, "G 2", "GUEST2@X.TEST", *rows[1][3:])]
     return {"contacts": frame(spark, SCHEMAS["contacts"].rsplit(", ", 1)[0], rows)}
 
 
@@ -64,11 +64,11 @@ def shop(spark):
     customers = [(n, "someone", age, "US", *money) for n, (age, *money) in enumerate(accounts, 1)]
     orders = [(n, n % 10 + 1 if n < 16 else 50 + n, ["$1.50", "Rs.300"][n % 2]) for n in range(20)]
     fixes = [(2, "age", 40.0), (4, "age", 1.9), (8, "age", 21.0), (3, "balance", 7.0)]
-    fixes += [(8, "balance", 400.0)]
+    fixes = [(number, *fix) for number, fix in enumerate([*fixes, (8, "balance", 400.0)])]
     return {
         "shop_customers": frame(spark, SCHEMAS["shop_customers"], customers),
         "shop_orders": frame(spark, "order_id bigint, customer_id bigint, price string", orders),
-        "customer_fixes": frame(spark, SCHEMAS["customer_fixes"], [(n, *f) for n, f in enumerate(fixes)]),
+        "customer_fixes": frame(spark, SCHEMAS["customer_fixes"], fixes),
     }
 
 
@@ -85,7 +85,8 @@ def test_filling_gaps(staff):
 
 
 def test_gaps_of_dropped_rows_count_as_resolved(staff):
-    columns = audit(PEOPLE, staff, [Step("people", "drop_nulls", "age"), Step("people", "drop_nulls")])
+    steps = [Step("people", "drop_nulls", "age"), Step("people", "drop_nulls")]
+    columns = audit(PEOPLE, staff, steps)
     assert columns["people_rows"] == [30, 24, 13]
     assert columns["affected"] == [0, 6, 11]
     assert columns["issues_remaining"] == [28, 17, 0]
@@ -116,6 +117,25 @@ def test_repairing_the_shop(shop):
     assert rows_of(repaired["shop_orders"].groupBy("price").count()) == [(0.3, 8), (1.5, 8)]
 
 
+def test_a_session_of_single_actions(shop):
+    def fix(column, row_id, value):
+        return {"action_type": "fix_outlier", "column": column, "row_id": row_id, "value": value}
+
+    actions = [
+        {"action_type": "cast_column", "column": "age", "target_type": "int"},
+        {"action_type": "remove_orphans"},
+        fix("age", 2, 40),
+        fix("age", 4, None),
+        fix("age", 99, 1),
+        fix("balance", 3, 7.5),
+        {"action_type": "done"},
+    ]
+    columns = audit(SHOP, shop, [Step.from_action(action, SHOP) for action in actions])
+    assert columns["success"] == [True, True, True, True, True, False, True, True]
+    assert columns["issues_remaining"] == [15, 15, 11, 10, 9, 9, 8, 8]
+    assert columns["score"] == [0.1, 0.225, 0.475, 0.525, 0.575, 0.575, 0.625, 0.625]
+
+
 @pytest.mark.parametrize(
     ("spec", "step", "reason"),
     [
@@ -158,7 +178,9 @@ def test_steps_that_only_look_give_findings(shop):
 
 def test_a_recipe_can_merge_rows(spark, signups):
     tables = signups | {"merge_requests": frame(spark, SCHEMAS["merge_requests"], [(1, 2, 23)])}
-    assert audit(CONTACTS, tables, [Step("contacts", "merge_rows")])["near_dups"] == [3, 2]
+    one_pair = Step.from_action({"action_type": "merge_rows", "id1": 1, "id2": 21}, CONTACTS)
+    columns = audit(CONTACTS, tables, [Step("contacts", "merge_rows"), one_pair])
+    assert columns["near_dups"] == [3, 2, 1]
 
 
 def test_checks_survive_casts_of_the_columns_they_read(shop):

@@ -75,8 +75,10 @@ def test_each_orphan_is_quarantined_once(spark, tmp_path, tables):
     folder = write_tables(tmp_path / "in", **tables)
     write_tables(folder, shop_orders=tables["shop_orders"])
     order_feed.stream_repair_orders(spark, folder, str(tmp_path), files_per_batch=1)
-    orphans = stored(spark, tmp_path / "stream_repair_orders/orphans", SCHEMAS["shop_orders"])
-    assert_matches_sql(orphans, f"SELECT DISTINCT * FROM shop_orders WHERE {orders_sql.ORPHAN}", folder)
+    schema = SCHEMAS["shop_orders"].replace("price", "price_text")
+    raw = f"SELECT DISTINCT * RENAME price AS price_text FROM shop_orders WHERE {orders_sql.ORPHAN}"
+    orphans = stored(spark, tmp_path / "stream_repair_orders/orphans", schema)
+    assert_matches_sql(orphans, raw, folder)
 
 
 def test_fixes_that_do_not_count_are_quarantined(spark, tmp_path, awkward_dir, tables):
@@ -110,8 +112,9 @@ def test_weekly_loads_resume_and_never_repeat(spark, tmp_path, awkward_dir):
     for _ in range(2):
         assert_matches_sql(run(), loading_sql.LOAD_CONTACTS_INCREMENTALLY, awkward_dir)
     schema = SCHEMAS["contacts"] + ", email_key string"
-    contacts = stored(spark, tmp_path / "load_contacts_incrementally/contacts", schema, ["email_key"])
-    assert_matches_sql(contacts.drop("received_at", "email_key"), dedup_sql.DEDUP_CASEFOLD, awkward_dir)
+    table = tmp_path / "load_contacts_incrementally/contacts"
+    contacts = stored(spark, table, schema, ["email_key"]).drop("received_at", "email_key")
+    assert_matches_sql(contacts, dedup_sql.DEDUP_CASEFOLD, awkward_dir)
 
 
 def test_upserts_take_feeds_in_any_order_and_survive_a_crash(spark, tmp_path, tables, awkward_dir):
@@ -123,10 +126,10 @@ def test_upserts_take_feeds_in_any_order_and_survive_a_crash(spark, tmp_path, ta
         )
         for part in range(2)
     ]
-    n_customers = loading.upsert_customers(spark, feeds[0], str(tmp_path)).count()
+    n_rows = loading.upsert_customers(spark, feeds[0], str(tmp_path)).count()
     with crash_after(0):
         loading.upsert_customers(spark, feeds[1], str(tmp_path))
-    assert stored(spark, tmp_path / "upsert_customers/customers", "id bigint").count() == n_customers
+    assert stored(spark, tmp_path / "upsert_customers/customers", "id bigint").count() == n_rows
     for feed in reversed(feeds):
         merged = loading.upsert_customers(spark, feed, str(tmp_path))
         assert_matches_sql(merged, loading_sql.UPSERT_CUSTOMERS, awkward_dir)
