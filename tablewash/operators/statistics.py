@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.missing import finite, present
-from tablewash.operators.skew import lookup
+from tablewash.operators.skew import is_small, lookup
 from tablewash.operators.totals import any_true, named, union_all
 from tablewash.schema import require_columns, require_numeric
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import materialize, materialize_counting
 
 Kind = Literal["median", "mean", "mode"]
 
 GROUP_SIZE = "_group_size"
 
-_BUCKETS_PER_DOUBLING = 4096
+_BUCKETS_PER_UNIT = 4096
 _SCOPE = ["_overall", "_group"]
 
 
@@ -38,41 +38,41 @@ def count_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
 
 
 def values_at_ranks(
-    counts: DataFrame, groups: Sequence[str], value: str, ranks: Mapping[str, Column]
+    counts: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    ranks: Mapping[str, Column],
+    values_per_task: int = 100_000,
 ) -> DataFrame:
     """Per group, the values at the given 1-based ranks, from rows of a value and its ``count``.
 
     Ranks are expressions of the column ``GROUP_SIZE``. Values fall into buckets that are 0.02%
-    wide; the bucket totals show which bucket holds each rank, and only those are sorted.
+    wide, the bucket totals show which bucket holds each rank, and only those are sorted. A bucket
+    with over ``values_per_task`` values is first split again in the same way.
     """
-    number, below, in_bucket = F.col(value), F.col("_below"), F.col("_in_bucket")
-    bucket = F.rint(F.signum(number) * F.log2(1 + F.abs(number)) * _BUCKETS_PER_DOUBLING)
-    counts, place = counts.withColumn("_bucket", bucket), [*groups, "_bucket"]
-    group = Window.partitionBy(*groups)
-    twins = {name: f"_wanted_{name}" for name in place}
-    wanted = (
-        counts.groupBy(*place)
-        .agg(F.sum("count").alias("_in_bucket"))
-        .withColumn("_below", F.sum(in_bucket).over(group.orderBy("_bucket")) - in_bucket)
-        .withColumn(GROUP_SIZE, F.sum(in_bucket).over(group))
-        .where(any_true(rank.between(below + 1, below + in_bucket) for rank in ranks.values()))
-        .withColumnsRenamed(twins)
-    )
-    last_rank = below + F.sum("count").over(Window.partitionBy(*place).orderBy(value))
+    number, low, high = F.col(value), F.col("_low"), F.col("_high")
+    by_magnitude = F.signum(number) * F.log2(1 + F.abs(number))
+    start = counts.withColumns({"_below": F.lit(0), GROUP_SIZE: F.lit(None).cast("long")})
+    near = _narrow(start, groups, value, ranks, by_magnitude)
+    while not is_small(near):
+        crowded = (F.col("_n_values") > values_per_task) & (low < high)
+        near, n_crowded = materialize_counting(near, crowded)
+        if not n_crowded:
+            break
+        position = F.when(low < high, (number - low) / (high - low))
+        near = _narrow(near, groups, value, ranks, position)
+
+    in_bucket = Window.partitionBy(*groups, "_below").orderBy(value)
+    ranked = near.withColumn("_rank", F.col("_below") + F.sum("count").over(in_bucket))
     picks = {name: F.min(F.when(F.col("_rank") >= rank, number)) for name, rank in ranks.items()}
-    return (
-        counts.join(wanted, [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()])
-        .withColumn("_rank", last_rank)
-        .groupBy(*groups)
-        .agg(*named(picks))
-    )
+    return ranked.groupBy(*groups).agg(*named(picks))
 
 
 def medians(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Per group, the exact ``median``: the mean of the middle two values for an even count."""
     size = F.col(GROUP_SIZE)
-    middle = {"_low": F.ceil(size / 2), "_high": F.floor(size / 2) + 1}
-    median = F.col("_low") / 2 + F.col("_high") / 2
+    middle = {"lower": F.ceil(size / 2), "upper": F.floor(size / 2) + 1}
+    median = F.col("lower") / 2 + F.col("upper") / 2
     middles = values_at_ranks(count_values(df, groups, value), groups, value, middle)
     return middles.select(*groups, median.alias("median"))
 
@@ -109,6 +109,34 @@ def with_group_statistics(df: DataFrame, statistics: Mapping[str, GroupStatistic
     )
 
 
+def _narrow(
+    counts: DataFrame, groups: Sequence[str], value: str, ranks: Mapping[str, Column], scale: Column
+) -> DataFrame:
+    """Cut each bucket along ``scale``, which rises with the value; keep the parts that hold a rank.
+
+    A bucket is known by ``_below``, the number of the group's values that come before it.
+    """
+    place = {"_start": F.col("_below"), "_part": F.rint(scale * _BUCKETS_PER_UNIT)}
+    counts = counts.select(*groups, *named(place), GROUP_SIZE, value, "count")
+    twins = {name: f"_wanted_{name}" for name in [*groups, *place]}
+    bucket, n, below = Window.partitionBy(*groups, "_start"), F.col("_n"), F.col("_below")
+    wanted = (
+        counts.groupBy(*twins, GROUP_SIZE)
+        .agg(
+            F.sum("count").alias("_n"),
+            F.count("*").alias("_n_values"),
+            F.min(value).alias("_low"),
+            F.max(value).alias("_high"),
+        )
+        .withColumn("_below", F.col("_start") + F.sum(n).over(bucket.orderBy("_part")) - n)
+        .withColumn(GROUP_SIZE, F.coalesce(GROUP_SIZE, F.sum(n).over(bucket)))
+        .where(any_true(rank.between(below + 1, below + n) for rank in ranks.values()))
+        .withColumnsRenamed(twins)
+    )
+    same_part = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    return counts.drop(GROUP_SIZE).join(wanted, same_part)
+
+
 def _in_both_scopes(rows: DataFrame) -> DataFrame:
     """Each row once under its ``_group``, and once more for the ``_overall`` statistic."""
     doubled = rows.withColumn("_overall", F.explode(F.lit([False, True])))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewash.operators import history
 from tablewash.operators.skew import find_hot_keys, is_small, lookup
-from tablewash.operators.statistics import medians
+from tablewash.operators.statistics import GROUP_SIZE, count_values, medians, values_at_ranks
 from tests.support import frame, physical_plan, rows_of, session_setting
 
 N_ROWS = 30_000
@@ -84,3 +84,12 @@ def test_medians_are_exact(spark):
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     found = medians(frame(spark, "g string, v double", rows), ["g"], "v").collect()
     assert dict(found) == {group: statistics.median(values) for group, values in groups.items()}
+
+
+def test_ranks_are_exact_where_crowded_buckets_are_split_again(spark, no_broadcast):
+    rng = random.Random(9)
+    values = sorted(1e9 + rng.random() * width for width in (1e4, 1, 1e-4, 0) for _ in range(300))
+    df = frame(spark, "g string, v double", [(None, value) for value in values])
+    ranks = {f"tenth_{i}": F.col(GROUP_SIZE) * i / 10 for i in range(1, 11)}
+    found = values_at_ranks(count_values(df, ["g"], "v"), ["g"], "v", ranks, values_per_task=5)
+    assert rows_of(found) == [(None, *values[119::120])]
