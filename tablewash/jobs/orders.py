@@ -85,9 +85,7 @@ def quarantine_orders(
 ) -> DataFrame:
     """Split the order feed into accepted and quarantined orders, giving every reason."""
     customers, orders = load_tables(spark, input_dir, SHOP.tables).values()
-    marked = foreign_keys.mark_orphans(
-        orders.distinct(), "customer_id", customers, "id", keys_like=orders
-    )
+    marked = foreign_keys.mark_orphans(orders, "customer_id", customers, "id").distinct()
     defects, accepted = order_defects(), F.col("reasons") == ""
     judged, seen = watch(
         marked.withColumn("reasons", rules.failure_reasons(defects)), accepted=accepted, **defects

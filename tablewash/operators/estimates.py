@@ -1,15 +1,15 @@
 """Cheap estimates with known error, for tables too large to profile exactly every day."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.missing import finite, is_missing
+from tablewash.functions.missing import finite, is_missing, present
 from tablewash.operators.profile import per_column
 from tablewash.operators.skew import broadcast_limit
-from tablewash.operators.totals import named, share, total, union_all
+from tablewash.operators.totals import any_true, literal_rows, named, share, total, union_all
 from tablewash.schema import column_type, require_columns, require_numeric, require_text
 
 # Each input partition makes one sketch. They are merged in this many groups before the final
@@ -25,20 +25,20 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], log_buckets: int = 14
 
     HyperLogLog's standard error is below ``1.04 / sqrt(2 ** log_buckets)``: 0.8% by default.
     """
-    partial = {}
-    for name in columns:
-        # The sketch skips empty text, so it is given a hash of the value.
-        hashed = F.when(~is_missing(df, name), F.xxhash64(name))
-        partial[name] = F.hll_sketch_agg(hashed, log_buckets)
-        partial[f"_n_{name}"] = F.count(hashed)
 
-    def merged(name: str) -> dict[str, Column]:
-        n_values = total(f"_n_{name}")
-        estimate = F.hll_sketch_estimate(F.hll_union_agg(name))
-        return {"n_values": n_values, "approx_distinct": F.least(estimate, n_values)}
+    def sketch(name: str) -> Column:
+        # The sketch skips empty text, so it is given a hash of the value.
+        return F.hll_sketch_agg(F.when(~is_missing(df, name), F.xxhash64(name)), log_buckets)
 
-    return per_column(_sketch_in_groups(df, partial), columns, merged).withColumn(
-        "duplicate_share", 1 - share(F.col("approx_distinct"), F.col("n_values"))
+    names = [{"column_name": name} for name in columns]
+    even_if_empty = literal_rows(df.sparkSession, names, "column_name string")
+    n_values = total("n_values")
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), n_values)
+    return (
+        union_all([_partial_sketches(df, columns, sketch), even_if_empty])
+        .groupBy("column_name")
+        .agg(n_values.alias("n_values"), estimate.alias("approx_distinct"))
+        .withColumn("duplicate_share", 1 - share(F.col("approx_distinct"), F.col("n_values")))
     )
 
 
@@ -76,19 +76,18 @@ def approx_frequent_values(
     if not 0 < error < min_share:
         raise ValueError("error must lie between 0 and min_share")
     # A frequent-items sketch that tracks m items is off by less than 3.5 n / m.
-    tracked, most = math.ceil(7 / error), math.ceil(1 / (min_share - error))
-    partial = {}
-    for name in columns:
-        partial[name] = F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked))
-        partial[f"_n_{name}"] = F.count(name)
+    tracked = F.lit(math.ceil(7 / error))
+    most_with_null = F.lit(math.ceil(1 / (min_share - error)) + 1)
 
-    def merged(name: str) -> dict[str, Column]:
-        sketch = F.call_function("approx_top_k_combine", F.col(name), F.lit(tracked))
-        top = F.call_function("approx_top_k_estimate", sketch, F.lit(most + 1))
-        return {"n_values": total(f"_n_{name}"), "top": top}
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(name), tracked)
 
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, most_with_null)
     return (
-        per_column(_sketch_in_groups(df, partial), columns, merged)
+        _partial_sketches(df, columns, sketch)
+        .groupBy("column_name")
+        .agg(F.sum("n_values").alias("n_values"), top.alias("top"))
         .select("column_name", F.inline("top").alias("value", "approx_count"), "n_values")
         .where(F.col("approx_count") >= (min_share - error / 2) * F.col("n_values"))
         .dropna(subset="value")
@@ -122,9 +121,8 @@ def screen_dangling_keys(
         .groupBy("_block")
         .agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
     )
-    is_absent = F.isnull("_word_0")
-    for word, bit in bits.items():
-        is_absent |= F.col(word).bitwiseAND(bit) == 0
+    lacks_a_bit = any_true(F.col(word).bitwiseAND(bit) == 0 for word, bit in bits.items())
+    is_absent = F.isnull("_word_0") | lacks_a_bit
 
     def screened(rows: DataFrame, summary: DataFrame) -> DataFrame:
         return rows.withColumns(place).join(summary, "_block", "left").where(is_absent)
@@ -158,8 +156,17 @@ def estimate_conformity(
     )
 
 
-def _sketch_in_groups(df: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-    """One row of sketches per merge group, and an empty one, as merging no sketches is an error."""
-    sketches = named(aggregates)
-    grouped = df.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-    return union_all([grouped.groupBy("_merge_group").agg(*sketches), df.limit(0).agg(*sketches)])
+def _partial_sketches(
+    df: DataFrame, columns: Sequence[str], sketch: Callable[[str], Column]
+) -> DataFrame:
+    """For each merge group and ``column_name``, a ``sketch`` and its exact ``n_values``."""
+    entries = [
+        {"column_name": F.lit(name), "sketch": sketch(name), "n_values": F.count(present(df, name))}
+        for name in columns
+    ]
+    return (
+        df.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_merge_group")
+        .agg(F.array(*(F.struct(*named(entry)) for entry in entries)).alias("entries"))
+        .select(F.inline("entries"))
+    )

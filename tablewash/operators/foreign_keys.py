@@ -1,36 +1,54 @@
-"""Checking and enforcing foreign keys. A null key has no parent; rows are never multiplied."""
+"""Checking and enforcing foreign keys. A null key has no parent; rows are never multiplied.
+
+A child table is usually the largest there is, so its rows are shuffled only as a last resort. A
+small parent is broadcast. For a large one the dangling keys are first worked out from the key
+column alone, and the rows are checked against those, which are few as a rule.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.operators.skew import lookup
+from tablewash.operators.skew import is_small, lookup
 from tablewash.operators.totals import named, share, total, union_all
 from tablewash.schema import column_family, require_columns
+from tablewash.sources.scratch import materialize
 
 
 def find_orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The child rows that have no parent."""
-    return lookup(child, _parent_keys(child, key, parent, parent_key), [key], "left_anti")
+    return mark_orphans(child, key, parent, parent_key).where("is_orphan").drop("is_orphan")
 
 
 def remove_orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The child rows that have a parent."""
-    return lookup(child, _parent_keys(child, key, parent, parent_key), [key], "left_semi")
+    return mark_orphans(child, key, parent, parent_key).where("NOT is_orphan").drop("is_orphan")
+
+
+def mark_orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Add ``is_orphan``, which is true for the child rows that have no parent."""
+    return mark_unknown_keys(child, {"is_orphan": key}, parent, parent_key)
 
 
-def mark_orphans(
-    child: DataFrame,
-    key: str,
-    parent: DataFrame,
-    parent_key: str,
-    flag: str = "is_orphan",
-    keys_like: DataFrame | None = None,
+def mark_unknown_keys(
+    child: DataFrame, flags: Mapping[str, str], parent: DataFrame, parent_key: str
 ) -> DataFrame:
-    """Add ``flag``, true for the child rows that have no parent. ``parent_key`` must be unique."""
-    parents = _parent_keys(child, key, parent, parent_key).withColumn(flag, F.lit(False))
-    return lookup(child, parents, [key], keys_like=keys_like).withColumn(flag, F.isnull(flag))
+    """Add, as ``{flag: key column}``, whether each of several like keys lacks a parent."""
+    keys = list(flags.values())
+    require_columns(child, *keys)
+    listed, listed_are_unknown = _parent_keys(child, keys[0], parent, parent_key), False
+    if is_small(listed):
+        listed = listed.dropna().distinct()
+    else:
+        used = child.select(F.explode(F.array(*keys)).alias(keys[0])).distinct()
+        listed, listed_are_unknown = materialize(used.join(listed, keys[0], "left_anti")), True
+    marked = child
+    for flag, key in flags.items():
+        entries = listed.toDF(key).withColumn(flag, F.lit(True))
+        is_unknown = F.isnull(key) | F.isnotnull(flag) if listed_are_unknown else F.isnull(flag)
+        marked = lookup(marked, entries, [key], keys_like=child).withColumn(flag, is_unknown)
+    return marked
 
 
 def count_orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = links.where(F.col("high") != F.col("low")).distinct()
     links, n_moved = materialize_counting(links, F.lit(True))
     while n_moved:
-        links, n_moved = materialize_counting(_small_star(_large_star(links)), F.col("moved"))
+        relinked = _small_star(_large_star(links), keys_like=links)
+        links, n_moved = materialize_counting(relinked, F.col("moved"))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -54,11 +55,12 @@ def _large_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, keys_like: DataFrame) -> DataFrame:
     """Each node hands its other lower neighbors on to its lowest one."""
     moves = F.col("low") != F.col("lowest")
+    lowest = _lowest_neighbors(links, "high")
     return (
-        lookup(links.select("low", "high", "moved"), _lowest_neighbors(links, "high"), ["high"])
+        lookup(links, lowest, ["high"], keys_like=keys_like)
         .groupBy(
             F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("lowest").alias("low"),

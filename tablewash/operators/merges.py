@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.operators.foreign_keys import mark_orphans
+from tablewash.operators.foreign_keys import mark_unknown_keys
 from tablewash.operators.graph import follow_pointers
 from tablewash.operators.skew import lookup
 from tablewash.operators.totals import union_all
@@ -22,12 +22,11 @@ _REQUEST = ["request_id", "keep_id", "drop_id"]
 
 def check_requests(requests: DataFrame, df: DataFrame, key: str) -> DataFrame:
     """The requests with a ``status``: ``incomplete``, ``not_found``, or null if both rows exist."""
-    marked = mark_orphans(requests, "keep_id", df, key, "keep_unknown")
-    marked = mark_orphans(marked, "drop_id", df, key, "drop_unknown", keys_like=requests)
+    flags = {"keep_unknown": "keep_id", "drop_unknown": "drop_id"}
     status = F.when(F.isnull("keep_id") | F.isnull("drop_id"), "incomplete").when(
         F.col("keep_unknown") | F.col("drop_unknown"), "not_found"
     )
-    return marked.select(*_REQUEST, status.alias("status"))
+    return mark_unknown_keys(requests, flags, df, key).select(*_REQUEST, status.alias("status"))
 
 
 def judge_batch(requests: DataFrame, df: DataFrame, key: str) -> DataFrame:
@@ -46,7 +45,7 @@ def judge_batch(requests: DataFrame, df: DataFrame, key: str) -> DataFrame:
 
 
 def judge_in_order(
-    requests: DataFrame, df: DataFrame, key: str, requests_per_task: int = 500_000
+    requests: DataFrame, df: DataFrame, key: str, requests_per_task: int = 250_000
 ) -> DataFrame:
     """The ``status`` of each request when they run one by one in filing order.
 

@@ -89,9 +89,10 @@ def lookup(
         right_key = [F.col(twins[name]).try_cast(left.schema[name].dataType) for name in on]
         last_salt = F.when(hot.contain(*right_key), hot.ways - 1).otherwise(0)
         right = right.withColumn("_right_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        # The first column is usually a row id, and the partition tells exact copies apart.
+        # The first other column is usually a row id, and the partition tells exact copies apart.
         # Unlike a random number, both are the same when a lost task is run again.
-        dealt = F.pmod(F.hash(left.columns[0], F.spark_partition_id()), F.lit(hot.ways))
+        row_id = [name for name in left.columns if name not in on][:1]
+        dealt = F.pmod(F.hash(*row_id, F.spark_partition_id()), F.lit(hot.ways))
         left = left.withColumn("_salt", F.when(hot.contain(*on), dealt).otherwise(0))
         twins["_salt"] = "_right_salt"
     matches = [

@@ -1,14 +1,15 @@
 """Finding a recipe by always taking the repair that raises the score most."""
 
+import math
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tablewash.operators.totals import Counts, collect_counts, counters
-from tablewash.plans.recipes import Stage, run_step
+from tablewash.plans.recipes import run_step
 from tablewash.plans.steps import Step
-from tablewash.quality import Spec, Tables
+from tablewash.quality import SCORE_PLACES, Spec, Tables
 
 TARGET_SCORE = 0.99
 
@@ -22,6 +23,11 @@ class SearchResult(NamedTuple):
     stop_reason: str
 
 
+class _Trial(NamedTuple):
+    gain: float
+    counts: Counts
+
+
 def search_recipe(
     spec: Spec,
     tables: Tables,
@@ -31,41 +37,48 @@ def search_recipe(
 ) -> SearchResult:
     """Apply the best candidate until the target or the step limit is reached, or none helps.
 
-    Order matters: normalizing exposes duplicates, and converting currencies changes which balances
-    are outliers. So all remaining candidates are tried again, in one query, after each choice.
+    A trial costs a pass over the data, so each choice first tries only the candidate that did best
+    before. The others are tried again if it no longer beats their earlier gains.
     """
     baseline = counts = spec.measure(tables)
-    result = SearchResult([], [spec.assess(counts, baseline)], tables, "target_reached")
-    while (score := result.assessments[-1]["score"]) < target:
-        if len(result.steps) >= step_limit:
-            return result._replace(stop_reason="step_limit")
-        stages = (run_step(spec, result.tables, s) for s in candidates if s not in result.steps)
-        trials = [stage for stage in stages if stage.repair]
-        outcomes = _measure_trials(spec, trials, counts)
-        scores = [spec.scores(outcome, baseline)["score"] for outcome in outcomes]
-        if max(scores, default=score) <= score:
-            return result._replace(stop_reason="no_gain")
-        best = scores.index(max(scores))
-        step, counts = trials[best].step, outcomes[best]
-        result = result._replace(
-            steps=[*result.steps, step],
-            assessments=[*result.assessments, spec.assess(counts, baseline)],
-            tables=run_step(spec, result.tables, step, save_shuffles=True).tables,
-        )
-    return result
+    steps, assessments = [], [spec.assess(counts, baseline)]
+    gains = dict.fromkeys(candidates, math.inf)
+    while assessments[-1]["score"] < target:
+        if len(steps) >= step_limit:
+            return SearchResult(steps, assessments, tables, "step_limit")
+        ranked = sorted(gains, key=gains.get, reverse=True)
+        favorites, others = (ranked[:1], ranked[1:]) if steps else (ranked, [])
+        trials = _try_steps(spec, tables, favorites, counts, baseline)
+        gain = max((trial.gain for trial in trials.values()), default=0)
+        if gain <= 0 or any(gains[step] > gain for step in others):
+            trials |= _try_steps(spec, tables, others, counts, baseline)
+        gains |= {step: trial.gain for step, trial in trials.items()}
+        best = max(trials, key=gains.get, default=None)
+        if best is None or gains.pop(best) <= 0:
+            return SearchResult(steps, assessments, tables, "no_gain")
+        tables = run_step(spec, tables, best, save_shuffles=True).tables
+        counts = trials[best].counts
+        steps.append(best)
+        assessments.append(spec.assess(counts, baseline))
+    return SearchResult(steps, assessments, tables, "target_reached")
+
 
+def _try_steps(
+    spec: Spec, tables: Tables, steps: Sequence[Step], current: Counts, baseline: Counts
+) -> dict[Step, _Trial]:
+    """Measure each step's effect in one query, counting only what the step can have changed."""
+    stages = {step: run_step(spec, tables, step) for step in steps}
+    probes: list[tuple[Step, DataFrame]] = []
+    for step, stage in stages.items():
+        df = stage.tables.get(step.table_name)
+        if stage.repair and (checks := spec.row_checks(step.table_name, df)):
+            probes.append((step, df.agg(*counters(checks))))
+        touched = [check for check in spec.table_checks() if stage.touches(check.reads)]
+        probes += [(step, check.count(stage.tables)) for check in touched]
 
-def _measure_trials(spec: Spec, trials: Sequence[Stage], current: Counts) -> list[Counts]:
-    """The counts after each trial; only what the trial can have changed is counted again."""
-    probes: list[tuple[int, DataFrame]] = []
-    for index, trial in enumerate(trials):
-        df = trial.tables[trial.step.table_name]
-        if checks := spec.row_checks(trial.step.table_name, df):
-            probes.append((index, df.agg(*counters(checks))))
-        touched = [check for check in spec.table_checks() if trial.touches(check.reads)]
-        probes += [(index, check.count(trial.tables)) for check in touched]
-    counted = collect_counts(probes)
-    return [
-        current | spec.type_checks(trial.tables) | counted.get(index, {})
-        for index, trial in enumerate(trials)
-    ]
+    counted, score, trials = collect_counts(probes), spec.scores(current, baseline)["score"], {}
+    for step, stage in stages.items():
+        counts = current | spec.type_checks(stage.tables) | counted.get(step, {})
+        gain = round(spec.scores(counts, baseline)["score"] - score, SCORE_PLACES)
+        trials[step] = _Trial(gain, counts)
+    return trials

@@ -1,11 +1,13 @@
 """The tables that jobs read: ``<folder>/<name>.parquet``, each a file or a folder of files."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.schema import column_family, type_family
+from tablewash.session import run_concurrently
 
 SCHEMAS = {
     "people": (
@@ -72,8 +74,9 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
-def load_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: load_table(spark, folder, name) for name in names}
+def load_tables(spark: SparkSession, folder: str, names: Collection[str]) -> dict[str, DataFrame]:
+    """Read and check several tables side by side; they come back in the order of ``names``."""
+    return dict(zip(names, run_concurrently(spark, partial(load_table, spark, folder), names)))
 
 
 def stream_table(

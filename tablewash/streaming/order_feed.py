@@ -1,7 +1,7 @@
 """Repairing and monitoring the order feed as it arrives.
 
-The customer join runs inside each micro-batch. A stream-static join could not spread the rows of a
-hot customer once the master is too large to broadcast.
+The customer join runs inside each micro-batch. Once the master is too large to broadcast, a
+stream-static join would shuffle every order and give one task all those of a hot customer.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,14 +52,14 @@ def stream_repair_orders(
     tables = [repaired, StoredTable(folder / "orphans", with_raw_price.schema)]
 
     def store(version: int, batch: DataFrame) -> None:
-        new, is_orphan = batch.distinct(), F.col("is_orphan")
+        new = mark_orphans(batch, "customer_id", customers, "id").distinct()
         if version > 1:
             id_range = batch.agg(F.min("order_id"), F.max("order_id")).first()
             seen = union_all(table.read(version - 1).select("order_id") for table in tables)
             new = new.join(seen.where(F.col("order_id").between(*id_range)), "order_id", "anti")
-        marked = mark_orphans(new, "customer_id", customers, "id", keys_like=batch)
-        marked = marked.withColumn("price_text", F.when(is_orphan, F.col("price")))
-        write_routed(version, priced(marked), is_orphan, tables)
+        is_orphan = F.col("is_orphan")
+        new = new.withColumn("price_text", F.when(is_orphan, F.col("price")))
+        write_routed(version, priced(new), is_orphan, tables)
 
     drain(orders, folder, store)
     return repaired.read().drop("received_at")

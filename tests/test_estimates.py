@@ -67,6 +67,13 @@ def test_frequent_values_among_more_values_than_the_sketch_tracks(spark):
     assert row.value == "" and abs(row.approx_count - 1400) <= 350
 
 
+@pytest.mark.parametrize("estimate", [estimates.approx_distinct, estimates.approx_frequent_values])
+def test_sketches_merge_across_empty_partitions(spark, estimate):
+    df = spark.range(3, numPartitions=5).selectExpr("'same' AS v")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert [row.n_values for row in estimate(df, ["v"]).collect()] == [3]
+
+
 def test_the_orphan_screen_counts_rows_exactly(spark, folder):
     known = set(values(folder, "shop_customers", "id"))
     keys = values(folder, "shop_orders", "customer_id")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablewash.operators import history
+from tablewash.operators import foreign_keys, history
 from tablewash.operators.skew import find_hot_keys, is_small, lookup
 from tablewash.operators.statistics import GROUP_SIZE, count_values, medians, values_at_ranks
 from tests.support import frame, physical_plan, rows_of, session_setting
@@ -65,6 +65,15 @@ def test_only_a_small_side_is_broadcast(spark, skewed, labels):
     assert not is_small(spark.range(10**9))
 
 
+def test_child_rows_are_not_shuffled_against_a_large_parent(spark, skewed):
+    parents = spark.range(10, 200_000)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100k"):
+        assert not is_small(parents)
+        kept = foreign_keys.remove_orphans(skewed, "key", parents, "id")
+        assert "hashpartitioning" not in physical_plan(kept)
+        assert_equal_frames(kept, skewed.where("key >= 10"))
+
+
 def test_history_is_carried_across_the_blocks_of_a_hot_key(skewed, no_broadcast):
     before = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     carried = history.with_previous(skewed, ["key"], ["id"], {"previous": "value"})
