@@ -107,13 +107,12 @@ def learn_contact_matches(
 
 
 def dedup_contacts_learned(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, threshold: float = 0.8
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
     """Deduplicate all contacts with the learned matcher: one row per person, with ``n_contacts``.
 
-    Pairs above ``threshold`` are chained into persons, each shown by its lowest id. One false link
-    joins two whole persons, so the threshold is stricter than a half. The job also writes each
-    contact's ``person_id``, and grades the persons on the held-out verdicts.
+    Pairs above ``threshold`` are chained into persons, each shown by its lowest id. The job also
+    writes each contact's ``person_id``, and grades the persons on the held-out verdicts.
     """
     contacts = load_table(spark, input_dir, "contacts")
     profiles = materialize(matching.match_profiles(contacts))

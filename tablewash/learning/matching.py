@@ -8,7 +8,6 @@ patterns, so Spark counts the patterns in one pass and the weights are solved fr
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -30,7 +29,15 @@ _RIDGE = 1.0
 _NEWTON_STEPS = 25
 
 # Contacts are compared if they agree on all the fields of one of these sets.
-_BLOCKS = (("email",), ("phone",), *(p for p in combinations(FIELDS, 2) if p != ("date", "score")))
+_BLOCKS = (
+    ("email",),
+    ("phone",),
+    ("email", "phone"),
+    ("name", "email"),
+    ("name", "phone"),
+    ("name", "date"),
+    ("name", "score"),
+)
 
 
 @dataclass(frozen=True)

@@ -37,17 +37,17 @@ def mark_unknown_keys(
     """Add, as ``{flag: key column}``, whether each of several like keys lacks a parent."""
     keys = list(flags.values())
     require_columns(child, *keys)
-    listed, listed_are_unknown = _parent_keys(child, keys[0], parent, parent_key), False
-    if is_small(listed):
-        listed = listed.dropna().distinct()
-    else:
-        used = child.select(F.explode(F.array(*keys)).alias(keys[0])).distinct()
-        listed, listed_are_unknown = materialize(used.join(listed, keys[0], "left_anti")), True
-    marked = child
+    parents = _parent_keys(child, keys[0], parent, parent_key)
+    if is_small(parents):
+        found = {flag: F.col(key).isin(F.broadcast(parents)) for flag, key in flags.items()}
+        return child.withColumns({flag: ~each.eqNullSafe(True) for flag, each in found.items()})
+
+    used = child.select(F.explode(F.array(*keys)).alias(keys[0])).distinct()
+    dangling, marked = materialize(used.join(parents, keys[0], "left_anti")), child
     for flag, key in flags.items():
-        entries = listed.toDF(key).withColumn(flag, F.lit(True))
-        is_unknown = F.isnull(key) | F.isnotnull(flag) if listed_are_unknown else F.isnull(flag)
-        marked = lookup(marked, entries, [key], keys_like=child).withColumn(flag, is_unknown)
+        listed = dangling.toDF(key).withColumn(flag, F.lit(True))
+        marked = lookup(marked, listed, [key], keys_like=child)
+        marked = marked.withColumn(flag, F.isnull(key) | F.isnotnull(flag))
     return marked
 
 

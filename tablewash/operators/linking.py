@@ -9,9 +9,10 @@ from tablewash.operators.graph import connected_components
 from tablewash.operators.skew import lookup, sized
 from tablewash.operators.totals import named
 from tablewash.schema import require_columns
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import materialize, materialize_counting
 
-_SEGMENTS = 3
+_FIRST_PARTS = 3
+_LATER_PARTS = 32
 
 
 def cluster_by_shared_values(df: DataFrame, key: str, values: Sequence[Column]) -> DataFrame:
@@ -49,10 +50,10 @@ def find_one_edit_pairs(df: DataFrame, key: str, text: Column) -> DataFrame:
     Each text is named by its lowest key. The columns are ``low_key``, ``high_key``, ``low_text``
     and ``high_text``.
 
-    Two such texts are equal outside one position. Each text is first keyed with a whole third
-    masked, and only the thirds under which it meets another text are then masked one position at
-    a time. All texts that share such a final key are one edit apart, so the join makes no
-    candidates beyond the answer, and nothing has to be capped.
+    Two such texts are equal outside a gap of one position. Each text is first keyed with a whole
+    third left out, and only the gaps under which it meets another text are narrowed further. All
+    texts that share a final key are one edit apart, so the join makes no candidates beyond the
+    answer, and nothing has to be capped.
     """
     require_columns(df, key)
     texts = materialize(
@@ -62,23 +63,15 @@ def find_one_edit_pairs(df: DataFrame, key: str, text: Column) -> DataFrame:
         .agg(F.min(key).alias("key"))
     )
     # `length` is that of the longer text of a pair: this text's own, or one more.
-    length, part, own_length = F.col("length"), F.col("part"), F.length("text")
-    segments = (
-        texts.select("key", "text", F.explode(F.array(own_length, own_length + 1)).alias("length"))
-        .withColumn("part", F.explode(F.lit(list(range(_SEGMENTS)))))
-        .withColumn("start", (length * part / _SEGMENTS).cast("int"))
-        .withColumn("stop", (length * (part + 1) / _SEGMENTS).cast("int"))
-        .where(F.col("start") < F.col("stop"))
-        .withColumn("mask", _masked(F.col("start"), F.col("stop")))
-    )
-    shared = segments.groupBy("mask").count().where(F.col("count") > 1).select("mask")
-    suspects = lookup(segments, sized(shared), ["mask"], "left_semi")
-    position = F.col("position")
-    variants = (
-        materialize(suspects.drop("mask", "part"))
-        .withColumn("position", F.explode(F.sequence("start", F.col("stop") - 1)))
-        .select(_masked(position, position + 1).alias("mask"), "key", "text")
-    )
+    lengths = F.explode(F.array(F.length("text"), F.length("text") + 1))
+    whole = texts.withColumn("length", lengths).selectExpr("*", "0 AS start", "length AS stop")
+    is_wide = F.col("stop") - F.col("start") > _LATER_PARTS
+    gaps, n_wide = materialize_counting(_shared(_split(whole, _FIRST_PARTS)), is_wide)
+    while n_wide:
+        narrower = _shared(_split(gaps.where(is_wide), _LATER_PARTS))
+        gaps, n_wide = materialize_counting(gaps.where(~is_wide).unionByName(narrower), is_wide)
+
+    variants = _split(gaps, _LATER_PARTS).select("mask", "key", "text")
     low = variants.toDF("mask", "low_key", "low_text")
     high = variants.toDF("mask", "high_key", "high_text")
     is_no_collision = F.levenshtein("low_text", "high_text", 1) == 1
@@ -91,7 +84,23 @@ def find_one_edit_pairs(df: DataFrame, key: str, text: Column) -> DataFrame:
     )
 
 
-def _masked(start: Column, stop: Column) -> Column:
-    """A hash of what ``text`` holds before ``start`` and, counted from its end, after ``stop``."""
-    length = F.col("length")
-    return F.xxhash64(length, start, F.left("text", start), F.right("text", length - stop))
+def _split(gaps: DataFrame, max_parts: int) -> DataFrame:
+    """Cut each gap into parts, each with a ``mask``: a hash of the text before and after it."""
+    return (
+        gaps.selectExpr("*", f"least(stop - start, {max_parts}L) AS n_parts")
+        .where("n_parts > 0")
+        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+        .selectExpr(
+            "key",
+            "text",
+            "length",
+            "int(start + (stop - start) * part div n_parts) AS start",
+            "int(start + (stop - start) * (part + 1) div n_parts) AS stop",
+        )
+        .selectExpr("*", "xxhash64(length, left(text, start), right(text, length - stop)) AS mask")
+    )
+
+
+def _shared(gaps: DataFrame) -> DataFrame:
+    masks = gaps.groupBy("mask").count().where("count > 1").select("mask")
+    return lookup(gaps, sized(masks), ["mask"], "left_semi")

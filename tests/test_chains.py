@@ -116,8 +116,8 @@ def test_a_batch_of_merges_never_deletes_a_keeper(spark):
 
 def test_one_edit_pairs_equal_comparing_everything(spark):
     texts = ["".join(t) for n in range(5) for t in itertools.product("ab🌿", repeat=n)]
-    long = "".join(random.Random(6).choices("abc", k=900))
-    for cut in (0, 299, 300, 301, 600, 899):
+    long = "".join(random.Random(6).choices("abc", k=3600))
+    for cut in (0, 37, 1199, 1200, 1201, 2400, 3599):
         texts += [long[:cut] + middle + long[cut + 1 :] for middle in ("", "é", "é" + long[cut])]
     texts = list(dict.fromkeys([*texts, long]))
     df = frame(spark, "id bigint, text string", list(enumerate([*texts, *texts[:9], None])))

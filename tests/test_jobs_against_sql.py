@@ -2,12 +2,13 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tablewash import jobs, streaming
 from tablewash.cli import find_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_setting
 
 JOBS = find_jobs()
 SQL = {
@@ -19,17 +20,26 @@ SQL = {
     if constant.lower() in JOBS
 }
 
+# The awkward tables are joined as if they were too large to broadcast.
+BROADCAST_LIMITS = {"medium_dir": "10m", "awkward_dir": "-1", "empty_dir": "10m"}
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_on_sample_tables(spark, medium_dir, name):
-    assert_matches_sql(JOBS[name](spark, medium_dir), SQL[name], medium_dir)
 
+@pytest.fixture(scope="module", params=BROADCAST_LIMITS)
+def comparisons(spark, request):
+    """The finished comparison of each selected job. They mostly wait, so several run at once."""
+    folder = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.module is request.module]
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_on_awkward_tables_with_shuffled_joins(spark, awkward_dir, no_broadcast, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir)
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), SQL[name], folder)
+
+    limit = BROADCAST_LIMITS[request.param]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+        with ThreadPoolExecutor(6) as pool:
+            names = sorted({test.callspec.params["name"] for test in tests})
+            return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), SQL[name], empty_dir)
+def test_a_job_equals_its_sql(comparisons, name):
+    comparisons[name].result()
