@@ -35,13 +35,15 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
     A root has no pointer. In a cycle the lowest node loses its pointer and is the root.
     """
-    pointers = pointers.toDF("node", "parent")
-    walks = _walk(pointers)
-    rooted, circling = walks.where(~F.col("circles")), walks.where("circles")
-    if not circling.isEmpty():
-        cut = circling.where(F.col("node") != F.col("target"))
-        rooted = rooted.unionByName(_walk(cut.select("node", "parent")))
-    return rooted.select("node", F.col("target").alias("root"), "hops")
+    walks = _walk(pointers.toDF("node", "parent"), ended=[])
+    # A walk that circles has overshot its root, but knows the way there if the root is the lowest
+    # node it passed. The few that came by a lower node walk again, now up to a finished walk.
+    is_exact = ~F.col("circles") | (F.col("lowest") == F.col("target"))
+    hops = F.expr("CASE WHEN node = target THEN 0 WHEN circles THEN lowest_at ELSE hops END")
+    exact, overshot = walks.where(is_exact).withColumn("hops", hops), walks.where(~is_exact)
+    if not overshot.isEmpty():
+        exact = _walk(overshot, ended=[exact.withColumn("lowest", F.lit(None))])
+    return exact.where("hops > 0").selectExpr("node", "target AS root", "hops")
 
 
 def _lowest_neighbors(links: DataFrame, name: str) -> DataFrame:
@@ -69,43 +71,46 @@ def _small_star(links: DataFrame, keys_like: DataFrame) -> DataFrame:
     )
 
 
-def _walk(pointers: DataFrame) -> DataFrame:
-    """Double every node's walk until it ends at a root or ``circles``.
+def _walk(pointers: DataFrame, ended: list[DataFrame]) -> DataFrame:
+    """Double each node's walk until it ends at a root, joins an ``ended`` walk, or ``circles``.
 
-    ``target`` is then the root, or the cycle's lowest node.
+    Its ``target`` is then the root, or the lowest node of the cycle. ``lowest`` is the lowest node
+    it has passed, first after ``lowest_at`` hops.
     """
-    walks = pointers.select(
+    first_steps = pointers.selectExpr(
         "node",
         "parent",
-        F.col("parent").alias("target"),
-        F.col("parent").alias("lowest"),
-        F.lit(1).cast("long").alias("hops"),
-        F.lit(False).alias("ended"),
-        F.lit(False).alias("circles"),
+        "parent AS target",
+        "1L AS hops",
+        "parent AS lowest",
+        "1L AS lowest_at",
+        "false AS ended",
+        "false AS circles",
     )
     is_open = ~F.col("ended")
-    latest, n_open = materialize_counting(walks, is_open)
-    ended: list[DataFrame] = []
+    latest, n_open = materialize_counting(first_steps, is_open)
     while n_open:
         doubled = _append_walks(latest.where(is_open), union_all([latest, *ended]))
-        ended.append(latest.where(~is_open))
+        ended = [*ended, latest.where("ended")]
         latest, n_open = materialize_counting(doubled, is_open)
     return union_all([latest, *ended])
 
 
 def _append_walks(open_walks: DataFrame, walks: DataFrame) -> DataFrame:
-    """Extend each open walk by the walk of the node at which it stopped."""
-    onward = walks.select(F.col("node").alias("target"), F.struct(*walks.columns).alias("next"))
-    at_root, following = F.isnull("next"), F.col("next")
-    # A node that is the lowest of both halves was passed twice, so it is the lowest of a cycle.
-    repeats = following["lowest"].eqNullSafe(F.col("lowest"))
-    target = F.when(repeats, F.col("lowest")).otherwise(F.coalesce(following["target"], "target"))
-    return lookup(open_walks, onward, ["target"]).select(
-        "node",
-        "parent",
-        target.alias("target"),
-        F.least("lowest", following["lowest"]).alias("lowest"),
-        (F.col("hops") + F.coalesce(following["hops"], F.lit(0))).alias("hops"),
-        (at_root | repeats | following["ended"]).alias("ended"),
-        (~at_root & (repeats | following["circles"])).alias("circles"),
+    """Extend each open walk by the walk of the node at which it stopped, if that is no root."""
+    onward = walks.selectExpr("node AS target", "struct(*) AS next")
+    return (
+        lookup(open_walks, onward, ["target"])
+        # A node that is the lowest of both halves was passed twice, so it is the lowest of a cycle.
+        .selectExpr("*", "lowest <=> next.lowest AS repeats")
+        .selectExpr(
+            "node",
+            "parent",
+            "if(repeats, lowest, coalesce(next.target, target)) AS target",
+            "hops + coalesce(next.hops, 0) AS hops",
+            "least(lowest, next.lowest) AS lowest",
+            "if(next.lowest < lowest, hops + next.lowest_at, lowest_at) AS lowest_at",
+            "repeats OR coalesce(next.ended, true) AS ended",
+            "repeats OR coalesce(next.circles, false) AS circles",
+        )
     )
