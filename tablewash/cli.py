@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = available[args.job]
     try:
         result = _run(job, args.input_dir, args.output_dir, dict(args.options), args.master)
-    except (ValueError, FileExistsError) as error:
+    except (ValueError, FileExistsError, AnalysisException) as error:
         print(f"{args.job}: {error}", file=sys.stderr)
         return 2
     result.show(args.show, truncate=40)

@@ -15,6 +15,8 @@ from tablewash.schema import column_type, require_columns, require_numeric, requ
 # Each input partition makes one sketch. They are merged in this many groups before the final
 # merge, which would otherwise read hundreds of thousands of them in one task.
 _MERGE_GROUPS = 256
+# Quantile summaries cannot be merged in steps, so fewer are made, each from more files.
+_MAX_QUANTILE_SUMMARIES = 8192
 
 _BLOOM_WORDS = 8
 _BLOOM_KEYS_PER_BLOCK = 20
@@ -58,7 +60,7 @@ def approx_percentiles(
         return {"n_values": F.count(number), "values": values}
 
     return (
-        per_column(df, columns, summary)
+        per_column(df.coalesce(_MAX_QUANTILE_SUMMARIES), columns, summary)
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("index", "percentile"))
         .select("column_name", "percentile", "n_values", F.get("values", "index").alias("value"))
     )

@@ -2,16 +2,20 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from datetime import date, datetime
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablewash.functions.missing import is_missing, present
 from tablewash.operators.statistics import GroupStatistic, Kind, with_group_statistics
 from tablewash.operators.totals import count_true
-from tablewash.schema import column_family, column_type, require_columns, type_family
+from tablewash.schema import column_family, column_type, require_columns
+
+_NUMBERS = (int, float, Decimal)
+_OTHER_FILL_TYPES = {"str": str, "boolean": bool, "date": date, "timestamp": datetime}
 
 
 def fill_nulls(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
@@ -96,13 +100,13 @@ def _filled(df: DataFrame, name: str, fill: Column) -> Column:
 
 
 def _constant(df: DataFrame, name: str, value: Any) -> Column:
-    data_type = column_type(df, name)
-    literal = F.lit(value)
-    value_type = df.select(literal).schema[0].dataType
-    if isinstance(data_type, T.NumericType) and isinstance(value_type, T.NumericType):
-        fits = value % 1 == 0 if isinstance(data_type, T.IntegralType) else not math.isnan(value)
+    family = column_family(df, name)
+    if family == "int":
+        fits = type(value) in _NUMBERS and abs(value) < 2**63 and value % 1 == 0
+    elif family in ("float", "decimal"):
+        fits = type(value) in _NUMBERS and not math.isnan(value)
     else:
-        fits = type_family(value_type) == type_family(data_type)
+        fits = type(value) is _OTHER_FILL_TYPES.get(family)
     if not fits:
-        raise ValueError(f"cannot fill {name!r} ({data_type.simpleString()}) with {value!r}")
-    return literal.cast(data_type)
+        raise ValueError(f"cannot fill the {family} column {name!r} with {value!r}")
+    return F.lit(value).cast(column_type(df, name))

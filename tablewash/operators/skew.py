@@ -79,24 +79,36 @@ def lookup(
 
     A right side that passes the size check is broadcast. Otherwise the rows of each hot key are
     dealt out over several tasks, each of which gets a copy of that key's right rows.
-    ``keys_like`` is a cheaper frame than ``left`` in which to look for those keys.
+    ``keys_like`` is a cheaper frame that has all the keys of ``left``, about as often.
     """
     twins = {name: f"_right_{name}" for name in on}
     right = right.withColumnsRenamed(twins)
-    if is_small(right):
-        right = F.broadcast(right)
-    elif hot := find_hot_keys(left if keys_like is None else keys_like, on):
-        right_key = [F.col(twins[name]).try_cast(left.schema[name].dataType) for name in on]
-        last_salt = F.when(hot.contain(*right_key), hot.ways - 1).otherwise(0)
-        right = right.withColumn("_right_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        # The first other column is usually a row id, and the partition tells exact copies apart.
-        # Unlike a random number, both are the same when a lost task is run again.
-        row_id = [name for name in left.columns if name not in on][:1]
-        dealt = F.pmod(F.hash(*row_id, F.spark_partition_id()), F.lit(hot.ways))
-        left = left.withColumn("_salt", F.when(hot.contain(*on), dealt).otherwise(0))
-        twins["_salt"] = "_right_salt"
     matches = [
         F.col(name).eqNullSafe(F.col(twin)) if null_safe else F.col(name) == F.col(twin)
         for name, twin in twins.items()
     ]
-    return left.join(right, matches, how).drop("_salt", *twins.values())
+    if is_small(right):
+        return left.join(F.broadcast(right), matches, how).drop(*twins.values())
+
+    keys = (left if keys_like is None else keys_like).select(*on)
+    if is_small(keys):
+        # Spark cannot broadcast the left side of an outer join, but its keys can thin the right.
+        right = right.join(F.broadcast(keys), matches, "left_semi")
+    if hot := find_hot_keys(keys, on):
+        right_key = [F.col(twins[name]).try_cast(left.schema[name].dataType) for name in on]
+        last_salt = F.when(hot.contain(*right_key), hot.ways - 1).otherwise(0)
+        right = right.withColumn("_right_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        left = left.withColumn("_salt", _salt(left, on, hot))
+        matches.append(F.col("_salt") == F.col("_right_salt"))
+    return left.join(right, matches, how).drop("_salt", "_right_salt", *twins.values())
+
+
+def _salt(df: DataFrame, key: Sequence[str], hot: HotKeys) -> Column:
+    """Which of a hot key's tasks a row goes to.
+
+    The first other column is usually a row id, and the partition tells exact copies apart. Unlike
+    a random number, both are the same when a lost task is run again.
+    """
+    row_id = [name for name in df.columns if name not in key][:1]
+    dealt = F.pmod(F.hash(*row_id, F.spark_partition_id()), F.lit(hot.ways))
+    return F.when(hot.contain(*key), dealt).otherwise(0)

@@ -10,6 +10,35 @@ from tablewash.plans.steps import Step, standard_recipe
 from tablewash.sources.catalog import SCHEMAS
 from tests.support import frame, rows_of
 
+# The made-up join dates and phones of the worked contact example.
+SPELLINGS = [
+    ("Jan 5 2024", "9876543210"),
+    ("15/03/2023", "+91-98765-43210"),
+    ("2022-07-20", "98765 43210"),
+    ("December 1 2023", "(987) 654-3210"),
+    ("04-11-2021", "9876-543210"),
+    ("2023/08/30", "+919876543210"),
+    ("20230115", "987-654-3210"),
+    ("Feb 28 2022", "9876543210"),
+    ("2024-01-01", "+91 98765 43210"),
+    ("March 15 2023", "9876543210"),
+]
+
+# The age, currency and balance of each customer of the worked shop example, and its fixes.
+ACCOUNTS = [
+    (25.0, "INR", 1500.0),
+    (999.0, "USD", 200.0),
+    (32.0, "USD", 99999.0),
+    (-5.0, "EUR", 50.0),
+    (45.0, "GBP", 320.0),
+    (28.0, "INR", 180.0),
+    (52.0, "USD", 430.0),
+    (150.0, "GBP", 9999.0),
+    (38.0, "INR", 270.0),
+    (41.0, "USD", 510.0),
+]
+FIXES = [(2, "age", 30), (4, "age", 25), (8, "age", 50), (3, "balance", 500), (8, "balance", 400)]
+
 
 @pytest.fixture(scope="module")
 def staff(spark):
@@ -29,42 +58,21 @@ def staff(spark):
 @pytest.fixture(scope="module")
 def signups(spark):
     """Twenty made-up contacts, two exact copies of the first and a recased one of the second."""
-    spellings = [
-        ("Jun 7 2021", "5550100123"),
-        ("17/06/2021", "+99-55501-00123"),
-        ("2021-06-17", "55501 00123"),
-        ("October 2 2020", "(555) 010-0123"),
-        ("05-06-2021", "5550-100123"),
-        ("2021/06/17", "+995550100123"),
-        ("20210617", "555-010-0123"),
-        ("Apr 30 2019", "5550100123"),
-        ("2020-02-29", "+99 55501 00123"),
-        ("August 9 2018", "5550100123"),
+    rows = [
+        (n, f"User_{n}", f"user{n}@example.com", *spelling, 1.0)
+        for n, spelling in enumerate(SPELLINGS * 2, start=1)
     ]
-    rows = [(n, f"G {n}", f"guest{n}@x.test", *spellings[(n - 1) % 10], 1.0) for n in range(1, 21)]
-    rows += [(21, *rows[0][1:]), (22, *rows[0][1:]), (23, "G 2", "GUEST2@X.TEST", *rows[1][3:])]
+    rows += [(21, *rows[0][1:]), (22, *rows[0][1:])]
+    rows += [(23, "User_2", "USER2@EXAMPLE.COM", *rows[1][3:])]
     return {"contacts": frame(spark, SCHEMAS["contacts"].rsplit(", ", 1)[0], rows)}
 
 
 @pytest.fixture(scope="module")
 def shop(spark):
     """Ten customers with five outlier cells and six foreign balances; four of 20 orders dangle."""
-    accounts = [
-        (61.0, "INR", 2500.0),
-        (404.0, "USD", 10.0),
-        (19.0, "USD", 77777.0),
-        (-1.0, "EUR", 100.0),
-        (33.0, "GBP", 20.0),
-        (70.0, "INR", 90.0),
-        (24.0, "USD", 2.675),
-        (121.0, "GBP", 9001.0),
-        (120.0, "INR", 9000.0),
-        (0.0, "USD", -3.0),
-    ]
-    customers = [(n, "someone", age, "US", *money) for n, (age, *money) in enumerate(accounts, 1)]
-    orders = [(n, n % 10 + 1 if n < 16 else 50 + n, ["$1.50", "Rs.300"][n % 2]) for n in range(20)]
-    fixes = [(2, "age", 40.0), (4, "age", 1.9), (8, "age", 21.0), (3, "balance", 7.0)]
-    fixes = [(number, *fix) for number, fix in enumerate([*fixes, (8, "balance", 400.0)])]
+    customers = [(n, "someone", age, "US", *money) for n, (age, *money) in enumerate(ACCOUNTS, 1)]
+    orders = [(n, n % 10 + 1 if n < 16 else 50 + n, ["$12.50", "Rs.300"][n % 2]) for n in range(20)]
+    fixes = [(number, *fix) for number, fix in enumerate(FIXES)]
     return {
         "shop_customers": frame(spark, SCHEMAS["shop_customers"], customers),
         "shop_orders": frame(spark, "order_id bigint, customer_id bigint, price string", orders),
@@ -107,33 +115,41 @@ def test_standardizing_contacts(signups):
 def test_repairing_the_shop(shop):
     columns = audit(SHOP, shop)
     assert columns["issues_remaining"] == [15, 15, 15, 11, 8, 6, 0]
-    assert columns["affected"] == [0, 0, 20, 4, 3, 2, 7]
+    assert columns["affected"] == [0, 0, 20, 4, 3, 2, 6]
     assert columns["score"] == [0.1, 0.225, 0.35, 0.6, 0.75, 0.85, 1.0]
 
     repaired = apply_recipe(SHOP, shop, standard_recipe(SHOP, shop))
     _, ages, balances = zip(*rows_of(repaired["shop_customers"].select("id", "age", "balance")))
-    assert ages == (61, 40, 19, 1, 33, 70, 24, 21, 120, 0)
-    assert balances == (30.0, 10.0, 7.0, 108.0, 25.4, 1.08, 2.67, 508.0, 108.0, -3.0)
-    assert rows_of(repaired["shop_orders"].groupBy("price").count()) == [(0.3, 8), (1.5, 8)]
+    assert ages == (25, 30, 32, 25, 45, 28, 52, 50, 38, 41)
+    assert balances == (18.0, 200.0, 500.0, 54.0, 406.4, 2.16, 430.0, 508.0, 3.24, 510.0)
+    assert rows_of(repaired["shop_orders"].groupBy("price").count()) == [(0.3, 8), (12.5, 8)]
+
 
+def fix_action(row_id, column, value):
+    return {"action_type": "fix_outlier", "column": column, "row_id": row_id, "value": value}
 
-def test_a_session_of_single_actions(shop):
-    def fix(column, row_id, value):
-        return {"action_type": "fix_outlier", "column": column, "row_id": row_id, "value": value}
 
+def test_repairing_the_shop_by_single_actions(shop):
+    cast = {"action_type": "cast_column"}
     actions = [
-        {"action_type": "cast_column", "column": "age", "target_type": "int"},
+        cast | {"column": "age", "target_type": "int"},
+        cast | {"column": "price", "table": "shop_orders", "target_type": "float"},
         {"action_type": "remove_orphans"},
-        fix("age", 2, 40),
-        fix("age", 4, None),
-        fix("age", 99, 1),
-        fix("balance", 3, 7.5),
+        *(fix_action(*fix) for fix in FIXES),
+        {"action_type": "normalize_column", "column": "currency", "format": "USD"},
         {"action_type": "done"},
     ]
     columns = audit(SHOP, shop, [Step.from_action(action, SHOP) for action in actions])
-    assert columns["success"] == [True, True, True, True, True, False, True, True]
-    assert columns["issues_remaining"] == [15, 15, 11, 10, 9, 9, 8, 8]
-    assert columns["score"] == [0.1, 0.225, 0.475, 0.525, 0.575, 0.575, 0.625, 0.625]
+    assert all(columns["success"])
+    assert columns["issues_remaining"] == [15, 15, 15, 11, 10, 9, 8, 7, 6, 0, 0]
+    assert columns["score"] == [0.1, 0.225, 0.35, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 1.0, 1.0]
+
+
+def test_a_single_fix_may_blank_a_cell_but_needs_its_row(shop):
+    actions = [fix_action(4, "age", None), fix_action(99, "age", 1), fix_action(None, "age", 1)]
+    columns = audit(SHOP, shop, [Step.from_action(action, SHOP) for action in actions])
+    assert columns["success"] == [True, True, False, False]
+    assert columns["outliers"] == [5, 4, 4, 4]
 
 
 @pytest.mark.parametrize(

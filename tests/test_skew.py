@@ -65,6 +65,14 @@ def test_only_a_small_side_is_broadcast(spark, skewed, labels):
     assert not is_small(spark.range(10**9))
 
 
+def test_a_large_right_side_is_thinned_by_few_left_keys(spark, skewed):
+    right = spark.range(500_000).selectExpr("id AS key", "-id AS label")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1m"):
+        joined = lookup(skewed, right, ["key"])
+        assert "LeftSemi" in physical_plan(joined)
+        assert_equal_frames(joined, skewed.withColumn("label", -F.col("key")))
+
+
 def test_child_rows_are_not_shuffled_against_a_large_parent(spark, skewed):
     parents = spark.range(10, 200_000)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "100k"):
