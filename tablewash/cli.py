@@ -38,8 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     available = find_jobs()
     args = _parser(list(available)).parse_args(argv)
     if args.command == "list":
-        for name, job in available.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in available.items()}
+        sys.stdout.write("".join(f"{name}: {summary}\n" for name, summary in summaries.items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -7,8 +7,7 @@ component is ever gathered in one task, and a lost executor costs at most one pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.operators.skew import lookup
-from tablewash.operators.totals import union_all
+from tablewash.operators.skew import is_small, lookup
 from tablewash.sources.scratch import materialize_counting
 
 
@@ -35,14 +34,15 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
     A root has no pointer. In a cycle the lowest node loses its pointer and is the root.
     """
-    walks = _walk(pointers.toDF("node", "parent"), ended=[])
+    walks = _walk_to_end(_first_steps(pointers.toDF("node", "parent")))
     # A walk that circles has overshot its root, but knows the way there if the root is the lowest
     # node it passed. The few that came by a lower node walk again, now up to a finished walk.
     is_exact = ~F.col("circles") | (F.col("lowest") == F.col("target"))
     hops = F.expr("CASE WHEN node = target THEN 0 WHEN circles THEN lowest_at ELSE hops END")
     exact, overshot = walks.where(is_exact).withColumn("hops", hops), walks.where(~is_exact)
     if not overshot.isEmpty():
-        exact = _walk(overshot, ended=[exact.withColumn("lowest", F.lit(None))])
+        finished = exact.withColumn("lowest", F.lit(None))
+        exact = _walk_to_end(_first_steps(overshot).unionByName(finished))
     return exact.where("hops > 0").selectExpr("node", "target AS root", "hops")
 
 
@@ -71,13 +71,13 @@ def _small_star(links: DataFrame, keys_like: DataFrame) -> DataFrame:
     )
 
 
-def _walk(pointers: DataFrame, ended: list[DataFrame]) -> DataFrame:
-    """Double each node's walk until it ends at a root, joins an ``ended`` walk, or ``circles``.
+def _first_steps(pointers: DataFrame) -> DataFrame:
+    """Each node's walk of one hop.
 
-    Its ``target`` is then the root, or the lowest node of the cycle. ``lowest`` is the lowest node
-    it has passed, first after ``lowest_at`` hops.
+    A walk is at ``target`` after ``hops``, and first met its ``lowest`` node at ``lowest_at``.
+    Once it has ``ended``, the target is its root: if it ``circles``, the lowest node of the cycle.
     """
-    first_steps = pointers.selectExpr(
+    return pointers.selectExpr(
         "node",
         "parent",
         "parent AS target",
@@ -87,21 +87,27 @@ def _walk(pointers: DataFrame, ended: list[DataFrame]) -> DataFrame:
         "false AS ended",
         "false AS circles",
     )
+
+
+def _walk_to_end(walks: DataFrame) -> DataFrame:
+    """Make the open walks at least twice as long in each pass, until all have ended."""
     is_open = ~F.col("ended")
-    latest, n_open = materialize_counting(first_steps, is_open)
+    walks, n_open = materialize_counting(walks, is_open)
     while n_open:
-        doubled = _append_walks(latest.where(is_open), union_all([latest, *ended]))
-        ended = [*ended, latest.where("ended")]
-        latest, n_open = materialize_counting(doubled, is_open)
-    return union_all([latest, *ended])
+        longer = walks.where(is_open)
+        # Against a broadcast table, a further join costs much less than a further pass.
+        for _ in range(3 if is_small(walks) else 1):
+            longer = _extend(longer, walks)
+        walks, n_open = materialize_counting(longer.unionByName(walks.where("ended")), is_open)
+    return walks
 
 
-def _append_walks(open_walks: DataFrame, walks: DataFrame) -> DataFrame:
-    """Extend each open walk by the walk of the node at which it stopped, if that is no root."""
-    onward = walks.selectExpr("node AS target", "struct(*) AS next")
+def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each open walk by the known walk of its target, if that is not a root."""
+    stops = walks.selectExpr("*", "if(ended, NULL, target) AS stop")
     return (
-        lookup(open_walks, onward, ["target"])
-        # A node that is the lowest of both halves was passed twice, so it is the lowest of a cycle.
+        lookup(stops, known.selectExpr("node AS stop", "struct(*) AS next"), ["stop"])
+        # A node that is the lowest of both parts was passed twice, so it is the lowest of a cycle.
         .selectExpr("*", "lowest <=> next.lowest AS repeats")
         .selectExpr(
             "node",
@@ -111,6 +117,6 @@ def _append_walks(open_walks: DataFrame, walks: DataFrame) -> DataFrame:
             "least(lowest, next.lowest) AS lowest",
             "if(next.lowest < lowest, hops + next.lowest_at, lowest_at) AS lowest_at",
             "repeats OR coalesce(next.ended, true) AS ended",
-            "repeats OR coalesce(next.circles, false) AS circles",
+            "repeats OR coalesce(next.circles, circles) AS circles",
         )
     )

@@ -59,12 +59,13 @@ def judge_in_order(
     checked = materialize(check_requests(requests, df, key))
     settled = [checked.where(~is_open)]
     uncontested = F.least("keep_threat", "drop_threat") == turn
-    first_pass = _with_fates(checked.where(is_open), checked).select(
+    first_pass = _with_fates(checked).select(
         *_REQUEST, F.when(uncontested, "merged").alias("status")
     )
     latest, n_open = materialize_counting(first_pass, is_open)
     while n_open:
-        contested = _with_fates(latest.where(is_open), union_all([latest, *settled]))
+        # Open requests have been checked against all deletions but those of the last pass.
+        contested = _with_fates(latest)
         settled.append(latest.where(~is_open))
         replayed = _replay_ranges(contested, math.ceil(n_open / requests_per_task))
         latest, n_open = materialize_counting(replayed, is_open)
@@ -94,13 +95,15 @@ def resolve_merge_chains(requests: DataFrame, df: DataFrame, key: str) -> DataFr
     return follow_pointers(pointers).toDF(key, "survivor_id", "hops")
 
 
-def _with_fates(open_requests: DataFrame, known: DataFrame) -> DataFrame:
-    """Add, for both rows, the request that deleted it and the first open one that might."""
-    turn, status = F.col("request_id"), F.col("status")
-    fates = known.where(status.isNull() | (status == "merged")).groupBy("drop_id").agg(
-        F.min(F.when(status == "merged", turn)), F.min(F.when(status.isNull(), turn))
+def _with_fates(requests: DataFrame) -> DataFrame:
+    """The open requests; for both rows, the request that deleted it and the first that might."""
+    turn, is_open, merged = F.col("request_id"), F.isnull("status"), F.col("status") == "merged"
+    fates = (
+        requests.where(is_open | merged)
+        .groupBy("drop_id")
+        .agg(F.min(F.when(merged, turn)), F.min(F.when(is_open, turn)))
     )
-    annotated = open_requests
+    annotated = open_requests = requests.where(is_open)
     for side in ("keep", "drop"):
         fate = fates.toDF(f"{side}_id", f"{side}_deleted", f"{side}_threat")
         annotated = lookup(annotated, fate, [f"{side}_id"], keys_like=open_requests)

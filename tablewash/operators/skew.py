@@ -93,7 +93,7 @@ def lookup(
     keys = (left if keys_like is None else keys_like).select(*on)
     if is_small(keys):
         # Spark cannot broadcast the left side of an outer join, but its keys can thin the right.
-        right = right.join(F.broadcast(keys), matches, "left_semi")
+        right = right.join(F.broadcast(keys.distinct()), matches, "left_semi")
     if hot := find_hot_keys(keys, on):
         right_key = [F.col(twins[name]).try_cast(left.schema[name].dataType) for name in on]
         last_salt = F.when(hot.contain(*right_key), hot.ways - 1).otherwise(0)

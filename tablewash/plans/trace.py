@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewash.functions.missing import present
-from tablewash.operators.totals import Counts, total
+from tablewash.operators.totals import Counts, named
 from tablewash.plans.steps import Repair
 from tablewash.schema import column_family
 
@@ -45,16 +45,16 @@ class Trace:
 
     def sums(self) -> dict[str, Column]:
         """The aggregates with which a row that stands in for several takes over their tallies."""
-        return {name: total(name).alias(name) for name in self.tallies}
+        return {name: F.expr(f"coalesce(sum(`{name}`), 0)") for name in self.tallies}
 
     def totals(self) -> DataFrame:
         """One row with the sum of every tally."""
-        return self.df.agg(*self.sums().values())
+        return self.df.agg(*named(self.sums()))
 
     def watch(self) -> tuple[DataFrame, Observation]:
         """The table without its tallies, and their sums once that table has been written."""
         seen = Observation()
-        return self.df.observe(seen, *self.sums().values()).drop(*self.tallies), seen
+        return self.df.observe(seen, *named(self.sums())).drop(*self.tallies), seen
 
 
 def by_step(sums: Counts) -> dict[int, Counts]:
