@@ -28,20 +28,18 @@ _PART_SHAPES = {
     "MMMM": "[A-Za-z]{3,9}",
     "d": r"(?:0?[1-9]|[12]\d|3[01])",
     "dd": r"(?:0[1-9]|[12]\d|3[01])",
-    " ": r"\s++",
 }
 
 
 def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The first real date that a format reads from the whole text, else null.
 
-    Padding and repeated white space are ignored. Formats are Spark datetime patterns made of
-    ``yyyy``, ``M`` to ``MMMM``, ``d``, ``dd`` and punctuation.
+    Formats are Spark datetime patterns made of ``yyyy``, ``M`` to ``MMMM``, ``d``, ``dd`` and
+    punctuation. White space must match exactly, so collapse it in an earlier column.
     """
-    tidy = F.trim(F.regexp_replace(text, r"\s+", " "))
     # A failed parse costs a JVM exception, so a format is only tried on text of its shape.
     return F.coalesce(
-        *(F.when(text.rlike(_shape_of(each)), F.try_to_date(tidy, each)) for each in formats)
+        *(F.when(text.rlike(_shape_of(each)), F.try_to_date(text, each)) for each in formats)
     )
 
 
@@ -61,4 +59,4 @@ def _shape_of(date_format: str) -> str:
     for part in parts:
         if part.isalpha() and part not in _PART_SHAPES:
             raise ValueError(f"unsupported field {part!r} in date format {date_format!r}")
-    return r"\A\s*+" + "".join(_PART_SHAPES.get(p, re.escape(p)) for p in parts) + r"\s*+\z"
+    return r"\A" + "".join(_PART_SHAPES.get(p, re.escape(p)) for p in parts) + r"\z"

@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def collapse_spaces(text: Column) -> Column:
+    """The text without padding, and with each run of ASCII white space as one space."""
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
 def email_key(text: Column) -> Column:
     """The lower-cased email if it can identify someone; null if it has no ``@``."""
     return F.when(text.contains("@"), F.lower(text))

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.missing import finite
@@ -20,8 +20,10 @@ from tablewash.operators.statistics import GROUP_SIZE, count_values, values_at_r
 _MIN_CLASS_SHARE = 0.005
 # The overall class shares count for this many rows in the prior of each category.
 _PRIOR_WEIGHT = 20.0
-# The curves are Student's t with four degrees of freedom, whose quartiles are this far apart.
-_QUARTILE_DISTANCE = 1.48
+# The curves are Student's t with three degrees of freedom, whose quartiles are this far apart.
+_QUARTILE_DISTANCE = 1.53
+# The likelihood of an input in a class whose rows never have that input.
+_NEVER_SEEN = 1e-4
 
 # For each input and class, the center and the scale of its curve.
 Curves = dict[str, dict[str, tuple[float, float]]]
@@ -42,18 +44,15 @@ class BayesModel:
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the most probable class as the column ``name``."""
-        inputs = {column: f"_input_{column}" for column in self.curves}
-        prepared = df.withColumns({helper: finite(F.col(c)) for c, helper in inputs.items()})
-        odds = []
-        for index, (label, share) in enumerate(self.shares.items()):
-            terms = [f"ln(coalesce(_counts[{index}], 0) + {_PRIOR_WEIGHT * share!r}D)"]
-            terms += [_log_density(inputs[c], self.curves[c].get(label)) for c in self.curves]
-            odds.append(F.expr(" + ".join(terms)))
-        best = F.coalesce(F.array_position("_odds", F.array_max("_odds")).cast("int") - 1, F.lit(0))
+        priors = F.lit([_PRIOR_WEIGHT * share for share in self.shares.values()])
+        odds = F.transform(priors, lambda prior, i: prior + F.zeroifnull(F.get("_counts", i)))
+        for column, curves in self.curves.items():
+            odds = _weigh(odds, finite(F.col(column)), [curves.get(c) for c in self.shares])
+        best = F.array_position("_odds", F.array_max("_odds")).cast("int")
         return (
-            lookup(prepared, self.category_counts, [self.category])
-            .withColumn("_odds", F.array(*odds))
-            .select(*df.columns, F.get(F.lit(list(self.shares)), best).alias(name))
+            lookup(df, self.category_counts, [self.category])
+            .withColumn("_odds", odds)
+            .select(*df.columns, F.element_at(F.lit(list(self.shares)), best).alias(name))
         )
 
 
@@ -94,10 +93,13 @@ def _fit_curves(train: DataFrame, label: str, numbers: Sequence[str]) -> Curves:
     return curves
 
 
-def _log_density(value: str, curve: tuple[float, float] | None) -> str:
-    """SQL for the input's log likelihood. Having a value speaks against a class that never does."""
-    if curve is None:
-        return f"if({value} IS NULL, 0D, -10D)"
-    center, scale = curve
-    distance = f"pow(({value} - {center!r}D) / {scale!r}D, 2)"
-    return f"coalesce({-math.log(scale)!r}D - 2.5D * log1p({distance} / 4), 0D)"
+def _weigh(odds: Column, value: Column, curves: Sequence[tuple[float, float] | None]) -> Column:
+    """Multiply each class's odds by the likelihood of ``value`` under that class's curve."""
+
+    def likelihood(curve: Column) -> Column:
+        center, scale = curve[0], curve[1]
+        density = 1 / (scale * (1 + ((value - center) / scale) ** 2 / 3) ** 2)
+        return F.when(value.isNull(), 1.0).otherwise(F.coalesce(density, F.lit(_NEVER_SEEN)))
+
+    table = F.array(*(F.lit(curve and list(curve)).cast("array<double>") for curve in curves))
+    return F.zip_with(odds, table, lambda so_far, curve: so_far * likelihood(curve))

@@ -5,7 +5,6 @@ logistic regression weighs the levels. However many pairs there are, they fall i
 patterns, so Spark counts the patterns in one pass and the weights are solved from those counts.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.dates import DATE_FORMATS, parse_date
 from tablewash.functions.missing import present
 from tablewash.functions.phones import phone_key
-from tablewash.functions.text import email_key, name_key
+from tablewash.functions.text import collapse_spaces, email_key, name_key
 from tablewash.operators.skew import lookup
 
 FIELDS = ("name", "email", "phone", "date", "score")
@@ -54,10 +53,11 @@ class Matcher:
 
 def match_profiles(contacts: DataFrame) -> DataFrame:
     """Each contact's ``id`` and its fields without their spelling; unusable values are null."""
-    return contacts.select(
+    tidy = {name: collapse_spaces(F.col(name)) for name in ("email", "join_date")}
+    return contacts.withColumns(tidy).select(
         "id",
         name_key(F.col("name")).alias("name"),
-        email_key(F.btrim("email", F.lit(string.whitespace))).alias("email"),
+        email_key(F.col("email")).alias("email"),
         phone_key(F.col("phone")).alias("phone"),
         parse_date(F.col("join_date"), _LENIENT_DATE_FORMATS).alias("date"),
         present(contacts, "score").alias("score"),

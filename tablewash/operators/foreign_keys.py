@@ -5,7 +5,7 @@ small parent is broadcast. For a large one the dangling keys are first worked ou
 column alone, and the rows are checked against those, which are few as a rule.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,18 @@ from tablewash.sources.scratch import materialize
 
 def find_orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The child rows that have no parent."""
-    return mark_orphans(child, key, parent, parent_key).where("is_orphan").drop("is_orphan")
+    parents = _parent_keys(child, key, parent, parent_key)
+    if is_small(parents):
+        return lookup(child, parents, [key], "left_anti")
+    return lookup(child, _dangling(child, [key], parents), [key], "left_semi", null_safe=True)
 
 
 def remove_orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The child rows that have a parent."""
-    return mark_orphans(child, key, parent, parent_key).where("NOT is_orphan").drop("is_orphan")
+    parents = _parent_keys(child, key, parent, parent_key)
+    if is_small(parents):
+        return lookup(child, parents, [key], "left_semi")
+    return lookup(child, _dangling(child, [key], parents), [key], "left_anti", null_safe=True)
 
 
 def mark_orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -42,8 +48,7 @@ def mark_unknown_keys(
         found = {flag: F.col(key).isin(F.broadcast(parents)) for flag, key in flags.items()}
         return child.withColumns({flag: ~each.eqNullSafe(True) for flag, each in found.items()})
 
-    used = child.select(F.explode(F.array(*keys)).alias(keys[0])).distinct()
-    dangling, marked = materialize(used.join(parents, keys[0], "left_anti")), child
+    dangling, marked = _dangling(child, keys, parents), child
     for flag, key in flags.items():
         listed = dangling.toDF(key).withColumn(flag, F.lit(True))
         marked = lookup(marked, listed, [key], keys_like=child)
@@ -52,10 +57,13 @@ def mark_unknown_keys(
 
 
 def count_orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """One row with the number of ``orphans``. Only per-key counts are shuffled and joined."""
+    """One row with the number of ``orphans``. At most per-key counts are shuffled."""
     parents = _parent_keys(child, key, parent, parent_key)
-    dangling = child.groupBy(key).count().join(parents, key, "left_anti")
-    return dangling.agg(total("count").alias("orphans"))
+    if is_small(parents):
+        return lookup(child, parents, [key], "left_anti").agg(F.count("*").alias("orphans"))
+    # Spark may move an anti join below the aggregate, and with it every row of a hot key.
+    counts = child.groupBy(key).count().join(parents.withColumn("found", F.lit(True)), key, "left")
+    return counts.where(F.isnull("found")).agg(total("count").alias("orphans"))
 
 
 def check_foreign_keys(
@@ -93,6 +101,12 @@ def check_foreign_keys(
     return per_key.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
+def _dangling(child: DataFrame, keys: Sequence[str], parents: DataFrame) -> DataFrame:
+    """The different values of the key columns that have no parent, null among them."""
+    used = child.select(F.explode(F.array(*keys)).alias(keys[0])).distinct()
+    return materialize(used.join(parents, keys[0], "left_anti"))
+
+
 def _parent_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     child_is_text = column_family(child, key) == "str"
     parent_is_text = column_family(parent, parent_key) == "str"

@@ -11,6 +11,7 @@ from tablewash.functions.missing import present
 from tablewash.functions.money import USD_RATES, exchange_rate, extract_amount, strip_amount
 from tablewash.functions.numbers import as_bigint, as_double, round_to_cents
 from tablewash.functions.phones import PHONE_LENGTH, bare_phone
+from tablewash.functions.text import collapse_spaces
 from tablewash.schema import column_family, require_numeric, require_text
 
 _MONEY_READERS = {"extract": extract_amount, "strip": strip_amount}
@@ -27,8 +28,12 @@ def normalize_dates(
     rewritten = {column: F.coalesce(F.col("_date").cast("string"), column)}
     if flag:
         rewritten[flag] = F.isnotnull("_date")
-    parsed = df.withColumn("_date", parse_date(F.col(column), formats))
-    return parsed.withColumns(rewritten).drop("_date")
+    return (
+        df.withColumn("_date", collapse_spaces(F.col(column)))
+        .withColumn("_date", parse_date(F.col("_date"), formats))
+        .withColumns(rewritten)
+        .drop("_date")
+    )
 
 
 def normalize_phones(

@@ -77,13 +77,12 @@ def sample_values(
 def profile_value_shapes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each ``shape`` of each text column, with ``n_values``, ``share`` and an ``example``."""
     require_text(df, *columns)
-    shapes = (
-        df.unpivot([], list(columns), "column_name", "value")
-        .dropna()
-        .groupBy("column_name", value_shape(F.col("value")).alias("shape"))
-        .agg(F.count("*").alias("n_values"), F.min("value").alias("example"))
+    cells = df.unpivot([], list(columns), "column_name", "value").dropna()
+    values = cells.groupBy("column_name", "value").count()
+    shapes = values.groupBy("column_name", value_shape(F.col("value")).alias("shape")).agg(
+        F.sum("count").alias("n_values"), F.min("value").alias("example")
     )
-    one_row_per_column = per_column(df, columns, lambda name: {"n_all": F.count(name)})
+    one_row_per_column = values.groupBy("column_name").agg(F.sum("count").alias("n_all"))
     share = (F.col("n_values") / F.col("n_all")).alias("share")
     return shapes.join(F.broadcast(one_row_per_column), "column_name").select(
         "column_name", "shape", "n_values", share, "example"

@@ -43,7 +43,8 @@ def date_texts():
 
 
 def test_dates_read_as_in_python(spark, date_texts):
-    assert evaluate(spark, dates.parse_date, date_texts) == [python_date(t) for t in date_texts]
+    read = evaluate(spark, lambda value: dates.parse_date(text.collapse_spaces(value)), date_texts)
+    assert read == [python_date(value) for value in date_texts]
 
 
 def test_a_date_is_ambiguous_if_both_slashed_readings_differ(spark, date_texts):

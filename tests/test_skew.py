@@ -1,5 +1,6 @@
 """With a third of the rows under one key, results stay whole and tasks stay balanced."""
 
+import itertools
 import random
 import statistics
 
@@ -82,6 +83,16 @@ def test_child_rows_are_not_shuffled_against_a_large_parent(spark, skewed):
         assert_equal_frames(kept, skewed.where("key >= 10"))
 
 
+@pytest.mark.parametrize("threshold", ["10m", "100k"])
+def test_counting_orphans_never_shuffles_child_rows(spark, skewed, threshold):
+    parents = spark.range(10, 200_000)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        kept = foreign_keys.remove_orphans(skewed, "key", parents, "id")
+        nodes = physical_plan(foreign_keys.count_orphans(kept, "key", parents, "id")).splitlines()
+    shuffled = [below for node, below in itertools.pairwise(nodes) if "hashpartitioning" in node]
+    assert not shuffled or "partial_count" in shuffled[0]
+
+
 def test_history_is_carried_across_the_blocks_of_a_hot_key(skewed, no_broadcast):
     before = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     carried = history.with_previous(skewed, ["key"], ["id"], {"previous": "value"})
