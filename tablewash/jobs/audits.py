@@ -26,12 +26,13 @@ def audit_people_cleaning(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """After each fill of the staff table: the cells filled, the gaps left and the score."""
+    output = JobOutput(spark, output_dir, "audit_people_cleaning")
     records = [r | {"n_rows": r["people_rows"]} for r in _audit(spark, input_dir, "nulls")]
     schema = (
         "step int, column_name string, n_rows bigint, affected bigint, issues_remaining bigint, "
         "score double"
     )
-    return _publish(JobOutput(spark, output_dir, "audit_people_cleaning"), records, schema)
+    return _publish(output, records, schema)
 
 
 def audit_contact_cleaning(
@@ -41,13 +42,14 @@ def audit_contact_cleaning(
 
     The written table also has the uniqueness, date and phone scores.
     """
+    output = JobOutput(spark, output_dir, "audit_contact_cleaning")
     trace = trace_contact_cleaning(load_table(spark, input_dir, "contacts"))
     records = assess_contact_steps(by_step(trace.totals().first().asDict()))
     schema = (
         "step int, n_rows bigint, affected bigint, exact_dups bigint, near_dups bigint, "
         f"bad_dates bigint, bad_phones bigint, issues_remaining bigint, {_CONTACT_SCORES}"
     )
-    audit = _publish(JobOutput(spark, output_dir, "audit_contact_cleaning"), records, schema)
+    audit = _publish(output, records, schema)
     return audit.drop("uniqueness_score", "date_score", "phone_score")
 
 
@@ -58,6 +60,7 @@ def audit_integrity_repair(
 
     The written table also names each step and counts the rows it affected.
     """
+    output = JobOutput(spark, output_dir, "audit_integrity_repair")
     records = [
         record | {"n_orders": record["shop_orders_rows"], "non_usd": record["off_currency"]}
         for record in _audit(spark, input_dir, "integrity")
@@ -67,7 +70,7 @@ def audit_integrity_repair(
         "orphans bigint, outliers bigint, non_usd bigint, issues_remaining bigint, "
         + _INTEGRITY_SCORES
     )
-    audit = _publish(JobOutput(spark, output_dir, "audit_integrity_repair"), records, schema)
+    audit = _publish(output, records, schema)
     return audit.drop("action_type", "column_name", "affected")
 
 

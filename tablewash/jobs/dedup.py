@@ -14,28 +14,31 @@ from tablewash.sources.output import JobOutput
 
 def dedup_exact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove the contacts that repeat a lower id in everything but id and arrival time."""
+    output = JobOutput(spark, output_dir, "dedup_exact")
     survivors = duplicates.dedup_exact(
         load_table(spark, input_dir, "contacts"), "id", CONTACTS.compared, n_rows=F.count("*")
     )
-    return _publish(JobOutput(spark, output_dir, "dedup_exact"), survivors)
+    return _publish(output, survivors)
 
 
 def dedup_casefold(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the lowest id of each email in any capitalization, and one contact without an email."""
+    output = JobOutput(spark, output_dir, "dedup_casefold")
     contacts = load_table(spark, input_dir, "contacts")
     survivors = duplicates.dedup_casefold(contacts, "id", "email", n_rows=F.count("*"))
-    return _publish(JobOutput(spark, output_dir, "dedup_casefold"), survivors)
+    return _publish(output, survivors)
 
 
 def dedup_casefold_keep_nulls(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the lowest id of each email in any capitalization, and all contacts without an email."""
+    output = JobOutput(spark, output_dir, "dedup_casefold_keep_nulls")
     contacts = load_table(spark, input_dir, "contacts")
     survivors = duplicates.dedup_casefold(
         contacts, "id", "email", keep_null_keys=True, n_rows=F.count("*")
     )
-    return _publish(JobOutput(spark, output_dir, "dedup_casefold_keep_nulls"), survivors)
+    return _publish(output, survivors)
 
 
 def mark_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:

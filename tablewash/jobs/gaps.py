@@ -40,16 +40,17 @@ def drop_nulls(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, column: str = "salary"
 ) -> DataFrame:
     """Drop the staff rows that lack a value in one required column."""
+    output = JobOutput(spark, output_dir, "drop_nulls")
     people = load_table(spark, input_dir, "people")
-    return _publish_drop(JobOutput(spark, output_dir, "drop_nulls"), people, [column])
+    return _publish_drop(output, people, [column])
 
 
 def drop_incomplete_rows(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep only the staff rows that have a value in every column."""
-    people = load_table(spark, input_dir, "people")
     output = JobOutput(spark, output_dir, "drop_incomplete_rows")
+    people = load_table(spark, input_dir, "people")
     return _publish_drop(output, people, people.columns)
 
 

@@ -30,6 +30,7 @@ def learn_salary_fill(
 
     The report also gives the error of always predicting the median.
     """
+    output = JobOutput(spark, output_dir, "learn_salary_fill")
     salary, predicted = F.col("salary"), F.col("predicted")
     people = load_table(spark, input_dir, "people")
     people = people.withColumn("role", role("id", finite(salary).isNotNull()))
@@ -42,7 +43,7 @@ def learn_salary_fill(
         people = people.withColumn("predicted", F.lit(median))
     filled = F.coalesce(finite(salary), predicted).alias("filled_salary")
     return _publish_predictions(
-        JobOutput(spark, output_dir, "learn_salary_fill"),
+        output,
         people,
         ["id", "role", "predicted", filled],
         mean_absolute_error=on_test_rows(F.abs(salary - predicted)),
@@ -58,6 +59,7 @@ def learn_department_fill(
     The strongest clue is the pay level that is left once age and city are accounted for. The
     report also gives the accuracy of always guessing the most frequent department.
     """
+    output = JobOutput(spark, output_dir, "learn_department_fill")
     department, is_train = F.col("department"), F.col("role") == "train"
     people = load_table(spark, input_dir, "people")
     people = people.withColumn("role", role("id", department.isNotNull()))
@@ -71,7 +73,7 @@ def learn_department_fill(
         most_frequent = PEOPLE.defaults["department"]
         people = people.withColumn("predicted", F.lit(most_frequent))
     return _publish_predictions(
-        JobOutput(spark, output_dir, "learn_department_fill"),
+        output,
         people,
         ["id", "role", "predicted", F.coalesce(department, "predicted").alias("filled_department")],
         accuracy=on_test_rows(department == F.col("predicted")),
@@ -93,13 +95,14 @@ def learn_contact_matches(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn from human verdicts whether two contacts are one person, and score the whole queue."""
+    output = JobOutput(spark, output_dir, "learn_contact_matches")
     pairs = load_table(spark, input_dir, "pair_reviews")
     queued = pairs.select(F.explode(F.array("left_id", "right_id")).alias("id")).distinct()
     contacts = load_table(spark, input_dir, "contacts").join(queued, "id", "left_semi")
     queue, matcher = _learn_matcher(pairs, materialize(matching.match_profiles(contacts)))
     scored = queue.withColumn("probability", matcher.probability())
     return _publish_predictions(
-        JobOutput(spark, output_dir, "learn_contact_matches"),
+        output,
         scored.withColumn("is_match", F.col("probability") >= 0.5),
         ["pair_id", "role", "probability", "is_match"],
         **precision_and_recall(F.col("is_match"), F.col("same_person")),
@@ -114,6 +117,7 @@ def dedup_contacts_learned(
     Pairs above ``threshold`` are chained into persons, each shown by its lowest id. The job also
     writes each contact's ``person_id``, and grades the persons on the held-out verdicts.
     """
+    output = JobOutput(spark, output_dir, "dedup_contacts_learned")
     contacts = load_table(spark, input_dir, "contacts")
     profiles = materialize(matching.match_profiles(contacts))
     queue, matcher = _learn_matcher(load_table(spark, input_dir, "pair_reviews"), profiles)
@@ -132,7 +136,6 @@ def dedup_contacts_learned(
     n_contacts = (F.coalesce("count", F.lit(0)) + 1).alias("n_contacts")
     survivors = contacts.join(links, "id", "left_anti").join(merged_in, "id", "left")
     members = contacts.join(links, "id", "left")
-    output = JobOutput(spark, output_dir, "dedup_contacts_learned")
     output.write_all(
         {
             "contacts": survivors.select(*contacts.columns, n_contacts),

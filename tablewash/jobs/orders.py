@@ -42,10 +42,10 @@ def order_defects() -> dict[str, Column]:
 
 def find_orphans(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List and count the order rows whose customer does not exist."""
+    output = JobOutput(spark, output_dir, "find_orphans")
     customers, orders = load_tables(spark, input_dir, SHOP.tables).values()
     keys = orders.select("order_id", "customer_id")
     orphans, seen = watch(foreign_keys.find_orphans(keys, "customer_id", customers, "id"))
-    output = JobOutput(spark, output_dir, "find_orphans")
     output.write("orphans", orphans)
     output.publish(orphans=seen.get["n_rows"])
     return output.read("orphans")
@@ -84,13 +84,14 @@ def quarantine_orders(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Split the order feed into accepted and quarantined orders, giving every reason."""
+    output = JobOutput(spark, output_dir, "quarantine_orders")
     customers, orders = load_tables(spark, input_dir, SHOP.tables).values()
     marked = foreign_keys.mark_orphans(orders, "customer_id", customers, "id").distinct()
     defects, accepted = order_defects(), F.col("reasons") == ""
     judged, seen = watch(
         marked.withColumn("reasons", rules.failure_reasons(defects)), accepted=accepted, **defects
     )
-    output, tables = JobOutput(spark, output_dir, "quarantine_orders"), ["accepted", "quarantined"]
+    tables = ["accepted", "quarantined"]
     route = F.when(accepted, "accepted").otherwise("quarantined")
     output.write_routed(judged.drop("is_orphan"), route, tables)
     output.publish(**seen.get)

@@ -20,7 +20,7 @@ Kind = Literal["median", "mean", "mode"]
 
 GROUP_SIZE = "_group_size"
 
-_BUCKETS_PER_UNIT = 4096
+_BUCKETS_PER_UNIT = 512
 _SCOPE = ["_overall", "_group"]
 
 
@@ -46,7 +46,7 @@ def values_at_ranks(
 ) -> DataFrame:
     """Per group, the values at the given 1-based ranks, from rows of a value and its ``count``.
 
-    Ranks are expressions of the column ``GROUP_SIZE``. Values fall into buckets that are 0.02%
+    Ranks are expressions of the column ``GROUP_SIZE``. Values fall into buckets that are 0.14%
     wide, the bucket totals show which bucket holds each rank, and only those are sorted. A bucket
     with over ``values_per_task`` values is first split again in the same way.
     """

@@ -63,4 +63,4 @@ def by_step(sums: Counts) -> dict[int, Counts]:
     for column, value in sums.items():
         _, step, name = column.split(":", 2)
         counts.setdefault(int(step), {})[name] = value
-    return counts
+    return dict(sorted(counts.items()))

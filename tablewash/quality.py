@@ -56,7 +56,7 @@ class Spec(ABC):
 
     @abstractmethod
     def issues(self, counts: Counts) -> int:
-        """The number of defects that are left to repair."""
+        """The number of defects left to repair; given a frame of counts, as a column of it."""
 
     @abstractmethod
     def scores(self, counts: Counts, baseline: Counts) -> dict[str, float]:
