@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.foreign_keys import mark_unknown_keys
@@ -19,6 +19,9 @@ from tablewash.sources.scratch import materialize, materialize_counting
 
 _REQUEST = ["request_id", "keep_id", "drop_id"]
 
+# Following chains costs about as much as this many replay passes, so it is tried that rarely.
+_PATIENCE = 8
+
 
 def check_requests(requests: DataFrame, df: DataFrame, key: str) -> DataFrame:
     """The requests with a ``status``: ``incomplete``, ``not_found``, or null if both rows exist."""
@@ -52,23 +55,23 @@ def judge_in_order(
     A request is ``merged`` if both its rows still exist when its turn comes. Joins settle every
     request whose rows no earlier request could have deleted, which is most of them. The contested
     rest is cut into consecutive ranges that tasks replay side by side. A task leaves open what
-    hinges on an earlier range, so every pass settles at least the first range, however long a
-    chain runs through it.
+    hinges on an earlier range, so every pass settles at least the first range. Chains that run
+    through very many ranges are followed by pointer jumping instead.
     """
-    is_open, turn = F.isnull("status"), F.col("request_id")
+    is_open = F.isnull("status")
     checked = materialize(check_requests(requests, df, key))
     settled = [checked.where(~is_open)]
-    uncontested = F.least("keep_threat", "drop_threat") == turn
-    first_pass = _with_fates(checked).select(
-        *_REQUEST, F.when(uncontested, "merged").alias("status")
-    )
+    first_pass = _with_fates(checked).select(*_REQUEST, _evident_status())
     latest, n_open = materialize_counting(first_pass, is_open)
     while n_open:
         # Open requests have been checked against all deletions but those of the last pass.
-        contested = _with_fates(latest)
+        contested, n_ranges = _with_fates(latest), math.ceil(n_open / requests_per_task)
+        if len(settled) % _PATIENCE == 0 and n_ranges > _PATIENCE:
+            judged = _settle_chains(contested)
+        else:
+            judged = _replay_ranges(contested, n_ranges)
         settled.append(latest.where(~is_open))
-        replayed = _replay_ranges(contested, math.ceil(n_open / requests_per_task))
-        latest, n_open = materialize_counting(replayed, is_open)
+        latest, n_open = materialize_counting(judged, is_open)
     return union_all([latest, *settled])
 
 
@@ -96,34 +99,62 @@ def resolve_merge_chains(requests: DataFrame, df: DataFrame, key: str) -> DataFr
 
 
 def _with_fates(requests: DataFrame) -> DataFrame:
-    """The open requests; for both rows, the request that deleted it and the first that might."""
+    """The open requests, with the fate of both their rows.
+
+    That is the request that deleted the row, the first open one that threatens to, and how many do.
+    """
     turn, is_open, merged = F.col("request_id"), F.isnull("status"), F.col("status") == "merged"
     fates = (
         requests.where(is_open | merged)
         .groupBy("drop_id")
-        .agg(F.min(F.when(merged, turn)), F.min(F.when(is_open, turn)))
+        .agg(F.min(F.when(merged, turn)), F.min(F.when(is_open, turn)), F.count_if(is_open))
     )
     annotated = open_requests = requests.where(is_open)
     for side in ("keep", "drop"):
-        fate = fates.toDF(f"{side}_id", f"{side}_deleted", f"{side}_threat")
+        fate = fates.toDF(f"{side}_id", f"{side}_deleted", f"{side}_threat", f"{side}_n_threats")
         annotated = lookup(annotated, fate, [f"{side}_id"], keys_like=open_requests)
     return annotated
 
 
-def _replay_ranges(contested: DataFrame, n_ranges: int) -> DataFrame:
+def _evident_status() -> Column:
+    """The status of a request that hinges on no open request, else null."""
     turn = F.col("request_id")
-    too_late = F.coalesce(F.least("keep_deleted", "drop_deleted") < turn, F.lit(False))
+    return (
+        F.when(F.least("keep_deleted", "drop_deleted") < turn, "not_found")
+        .when(F.least("keep_threat", "drop_threat") == turn, "merged")
+        .alias("status")
+    )
 
+
+def _settle_chains(contested: DataFrame) -> DataFrame:
+    """A request that hinges on just one other merges exactly if that one fails.
+
+    Along a chain of such requests the outcomes alternate, starting from that of its head.
+    """
+    hinge = F.expr("if(keep_n_threats = 1 AND drop_threat = request_id, keep_threat, NULL)")
+    rows = materialize(contested.select(*_REQUEST, _evident_status(), hinge.alias("hinge")))
+    links = rows.where("status IS NULL AND hinge IS NOT NULL").select("request_id", "hinge")
+    heads = rows.dropna(subset="status").selectExpr("request_id AS root", "status")
+    inferred = lookup(follow_pointers(links), heads, ["root"], "inner").selectExpr(
+        "node AS request_id",
+        "if((status = 'merged') = (hops % 2 = 0), 'merged', 'not_found') AS inferred",
+    )
+    status = F.coalesce("status", "inferred").alias("status")
+    return rows.join(inferred, "request_id", "left").select(*_REQUEST, status)
+
+
+def _replay_ranges(contested: DataFrame, n_ranges: int) -> DataFrame:
     # Nested so that it travels with the task, and executors need not have this package.
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gone, doubtful, start = set(), set(), None
         for batch in batches:
             statuses = []
-            for now, keep, drop, keep_threat, drop_threat, late in zip(*batch.to_pydict().values()):
+            for request in zip(*batch.to_pydict().values()):
+                now, keep, drop, keep_threat, drop_threat, evident = request
                 start = now if start is None else start
                 keep_is_sure = keep_threat >= start and keep not in doubtful
                 drop_is_sure = drop_threat >= start and drop not in doubtful
-                if late or keep in gone or drop in gone:
+                if evident == "not_found" or keep in gone or drop in gone:
                     statuses.append("not_found")
                     continue
                 statuses.append("merged" if keep_is_sure and drop_is_sure else None)
@@ -134,11 +165,11 @@ def _replay_ranges(contested: DataFrame, n_ranges: int) -> DataFrame:
     return (
         contested.select(
             *(F.col(name).cast("long") for name in _REQUEST),
-            F.coalesce("keep_threat", turn).alias("keep_threat"),
+            F.coalesce("keep_threat", "request_id").alias("keep_threat"),
             "drop_threat",
-            too_late.alias("too_late"),
+            _evident_status(),
         )
-        .repartitionByRange(n_ranges, turn)
-        .sortWithinPartitions(turn)
+        .repartitionByRange(n_ranges, "request_id")
+        .sortWithinPartitions("request_id")
         .mapInArrow(replay, "request_id long, keep_id long, drop_id long, status string")
     )

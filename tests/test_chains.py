@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,20 @@ def test_replay_equals_running_requests_one_by_one(spark, requests_per_task):
     assert rows_of(judged.select("request_id", "status")) == [row[:2] for row in expected]
 
 
+def test_long_chains_take_far_fewer_passes_than_they_have_ranges(spark, monkeypatch):
+    pairs = [(start + n, start + n + 1) for n in range(400) for start in (0, 1000, 2000)]
+    pairs.insert(700, (2900, 1300))
+    pairs += [(399, 2901), (2902, 2901), (2901, 2903), (398, 398)]
+    requests = [(number, *pair) for number, pair in enumerate(pairs)]
+    replay = Mock(wraps=merges._replay_ranges)
+    monkeypatch.setattr(merges, "_replay_ranges", replay)
+    df = frame(spark, SCHEMAS["merge_requests"], requests)
+    judged = merges.judge_in_order(df, spark.range(3000), "id", requests_per_task=30)
+    expected, _ = replay_one_by_one(requests, range(3000))
+    assert rows_of(judged.select("request_id", "status")) == [row[:2] for row in expected]
+    assert replay.call_count < 15
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_the_replay_job_reports_outcomes_and_writes_survivors(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
