@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.missing import is_missing, present
+from tablewash.functions.missing import is_missing
 from tablewash.operators.statistics import GroupStatistic, Kind, with_group_statistics
 from tablewash.operators.totals import count_true
 from tablewash.schema import column_family, column_type, require_columns
@@ -96,7 +96,9 @@ def rollup_completeness(df: DataFrame, groups: Sequence[str], columns: Sequence[
 
 
 def _filled(df: DataFrame, name: str, fill: Column) -> Column:
-    return F.coalesce(present(df, name), fill)
+    """Names the column once, as a later filter would otherwise double in size with every fill."""
+    filled = F.coalesce(name, fill)
+    return F.nanvl(filled, fill) if column_family(df, name) == "float" else filled
 
 
 def _constant(df: DataFrame, name: str, value: Any) -> Column:

@@ -11,18 +11,21 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.operators.totals import collect_counts
+from tablewash.operators.totals import Counts, collect_counts
 from tablewash.plans.recipes import Stage, run_recipe
 from tablewash.plans.steps import Step
 from tablewash.plans.trace import Trace, by_step
 from tablewash.quality import Spec, Tables
 
 
-def audit_recipe(spec: Spec, tables: Tables, steps: Sequence[Step]) -> list[dict[str, Any]]:
+def audit_recipe(
+    spec: Spec, tables: Tables, steps: Sequence[Step], baseline: Counts | None = None
+) -> list[dict[str, Any]]:
     """One record for the input, which is the baseline and ``step`` 0, and one for every step.
 
     A record holds the step and its ``success``, the rows it dropped or changed (``affected``),
     each table's size as ``<table>_rows``, the spec's counts, ``issues_remaining`` and the scores.
+    Audits of the same tables can share a ``baseline`` from ``spec.measure``.
     """
     stages = run_recipe(spec, tables, steps, save_shuffles=True)
     probes = [
@@ -31,7 +34,8 @@ def audit_recipe(spec: Spec, tables: Tables, steps: Sequence[Step]) -> list[dict
         for trace in _traces(spec, table, tables[table], stages)
     ]
     for check in spec.table_checks():
-        probes.append((0, check.count(tables)))
+        if baseline is None:
+            probes.append((0, check.count(tables)))
         probes += [
             (number, check.count(stage.tables))
             for number, stage in enumerate(stages, start=1)
@@ -40,7 +44,7 @@ def audit_recipe(spec: Spec, tables: Tables, steps: Sequence[Step]) -> list[dict
     checked = collect_counts(probes)
     traced = by_step(checked.pop("traces"))
 
-    records, counts, baseline = [], {}, None
+    records, counts = [], baseline or {}
     for number, stage in enumerate([Stage(Step(None, None), tables), *stages]):
         fresh = spec.type_checks(stage.tables) | traced.get(number, {}) | checked.get(number, {})
         counts = counts | {"affected": 0} | fresh

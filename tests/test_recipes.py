@@ -8,7 +8,7 @@ from tablewash.plans.recipes import apply_recipe, run_recipe
 from tablewash.plans.search import search_recipe
 from tablewash.plans.steps import Step, standard_recipe
 from tablewash.sources.catalog import SCHEMAS
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 # The made-up join dates and phones of the worked contact example.
 SPELLINGS = [
@@ -101,6 +101,13 @@ def test_gaps_of_dropped_rows_count_as_resolved(staff):
     assert columns["score"] == [0.0, 0.38, 1.0]
 
 
+def test_a_long_recipe_keeps_a_small_plan(staff):
+    steps = [*[Step("people", "fill_nulls", "age")] * 40, Step("people", "drop_nulls", "age")]
+    people = apply_recipe(PEOPLE, staff, steps)["people"]
+    assert len(physical_plan(people)) < 20_000
+    assert people.count() == 30
+
+
 def test_standardizing_contacts(signups):
     columns = audit(CONTACTS, signups)
     assert columns["n_rows"] == [23, 21, 20, 20, 20]
