@@ -176,11 +176,14 @@ def test_a_single_fix_may_blank_a_cell_but_needs_its_row(shop):
         (SHOP, Step("shop_customers", "flag_outliers", "id"), "no range rule"),
         (SHOP, Step("shop_customers", "flag_outliers", None, "height > 2"), "invalid rule"),
         (SHOP, Step("shop_customers", "remove_orphans"), "no foreign key"),
+        (SHOP, Step("shop_orders", "cast_column", "ordered_at", "int"), "type mismatch"),
+        (SHOP, Step("shop_orders", "remove_orphans", "ordered_at"), "type mismatch"),
         (SHOP, Step("shop_orders", "normalize_column", "price", "usd"), "unknown column"),
     ],
 )
 def test_an_invalid_step_changes_nothing_and_says_why(staff, signups, shop, spec, step, reason):
     tables = staff | signups | shop
+    tables["shop_orders"] = shop["shop_orders"].selectExpr("*", "localtimestamp() AS ordered_at")
     (stage,) = run_recipe(spec, tables, [step])
     assert reason in stage.error
     assert stage.tables is tables
