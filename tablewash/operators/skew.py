@@ -5,6 +5,7 @@ execution splits such keys only in some plans, and not when the other side is an
 """
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from tablewash.sources.scratch import materialize
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 _MAX_HOT_KEYS = 1000
+_EXPLOSION = re.compile(r"^[ :+-]*(Generate|MapIn|FlatMap)", re.MULTILINE)
+_WIDENING_JOIN = re.compile(r"^[ :+-]*Join (?!LeftSemi|LeftAnti|Existence)", re.MULTILINE)
 
 
 @dataclass(frozen=True)
@@ -51,11 +54,20 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether ``df``, or all that it is made from, is small enough for Spark to broadcast."""
+    """Whether ``df`` is known to be small enough for Spark to broadcast.
+
+    Small inputs prove that only if nothing multiplies their rows. Spark's own estimate allows for
+    joins, but not for explosions or Python code, so those never pass before they are materialized.
+    """
     plan = df._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    inputs = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return min(inputs, int(plan.stats().sizeInBytes())) <= broadcast_limit(df.sparkSession)
+    steps, size = plan.toString(), int(plan.stats().sizeInBytes())
+    if _EXPLOSION.search(steps):
+        return False
+    if not _WIDENING_JOIN.search(steps):
+        leaves = plan.collectLeaves()
+        inputs = (int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+        size = min(size, sum(inputs))
+    return size <= broadcast_limit(df.sparkSession)
 
 
 def sized(df: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach.
 
-There is deliberately no delete and no overwrite.
+There is deliberately no overwrite, and only a loop's own scratch tables are ever deleted.
 """
 
 from pyspark.sql import SparkSession
@@ -44,6 +44,9 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def delete(self) -> None:
+        self._fs.delete(self._path, True)
+
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file."""
         stream = self._fs.create(self._path, False)

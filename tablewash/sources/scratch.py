@@ -1,8 +1,8 @@
 """Scratch space in the shared folder that ``spark.checkpoint.dir`` names.
 
 Intermediate results are written there as Parquet, so they outlive any executor, and Spark knows
-their true size when it plans the next step. Returned DataFrames may still read them, so they are
-left for the cluster's retention policy to expire.
+their true size when it plans the next step. Loops free their own earlier passes. Returned
+DataFrames may still read the other tables, so those are left for a retention policy to expire.
 """
 
 import functools
@@ -15,6 +15,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.sources.files import SharedPath
+
 
 def new_scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
@@ -39,9 +41,26 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Materialize ``df`` and, in the same pass, count the rows that meet ``condition``."""
-    seen = Observation()
-    saved = materialize(df.observe(seen, F.count_if(condition).alias("n")))
-    return saved, seen.get["n"]
+    return Passes().save(df, condition)
+
+
+class Passes:
+    """The state of a loop, of which only the latest pass takes up space."""
+
+    def __init__(self) -> None:
+        self._latest: SharedPath | None = None
+
+    def save(self, df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        """Materialize a pass and count as ``materialize_counting`` does, then free the last one.
+
+        Nothing that reads the last pass may be used afterwards.
+        """
+        path, seen = SharedPath(df.sparkSession, new_scratch_path(df.sparkSession)), Observation()
+        saved = write_table(df.observe(seen, F.count_if(condition).alias("n")), str(path))
+        if self._latest:
+            self._latest.delete()
+        self._latest = path
+        return saved, seen.get["n"]
 
 
 @contextmanager
