@@ -5,9 +5,7 @@ their true size when it plans the next step. Loops free their own earlier passes
 DataFrames may still read the other tables, so those are left for a retention policy to expire.
 """
 
-import functools
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +15,14 @@ from pyspark.sql import functions as F
 
 from tablewash.sources.files import SharedPath
 
+_local_root: str | None = None
+
+
+def set_local_root(folder: str) -> None:
+    """Name the scratch folder of local sessions that have none; by default, their warehouse."""
+    global _local_root
+    _local_root = folder
+
 
 def new_scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
@@ -24,7 +30,7 @@ def new_scratch_path(spark: SparkSession) -> str:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _single_machine_root()
+        root = _local_root or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/tablewash/{uuid.uuid4().hex}"
 
 
@@ -71,8 +77,3 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
-
-
-@functools.cache
-def _single_machine_root() -> str:
-    return "file://" + tempfile.mkdtemp(prefix="tablewash-")
