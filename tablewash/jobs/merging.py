@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewash.datasets import CONTACT_COLUMNS
 from tablewash.operators import merges
 from tablewash.operators.totals import watch
-from tablewash.sources.catalog import load_tables
+from tablewash.sources.catalog import load_table, load_tables
 from tablewash.sources.output import JobOutput
 
 _TABLES = ("merge_requests", "contacts")
@@ -44,6 +44,25 @@ def resolve_merge_chains(spark: SparkSession, input_dir: str) -> DataFrame:
     return merges.resolve_merge_chains(requests, contacts, "id")
 
 
+def redirect_merged_contacts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Point the review queue at the contacts that survive all merges, so that no link dangles.
+
+    Every review stays. It is ``redirected`` if an id changed, and ``collapsed`` if it now compares
+    a contact with itself.
+    """
+    output = JobOutput(spark, output_dir, "redirect_merged_contacts")
+    reviews = load_table(spark, input_dir, "pair_reviews")
+    survivors = resolve_merge_chains(spark, input_dir)
+    moved = merges.redirect(reviews, ["left_id", "right_id"], survivors)
+    moved = moved.withColumn("collapsed", F.col("left_id") == F.col("right_id"))
+    moved, seen = watch(moved, redirected=F.col("redirected"), collapsed=F.col("collapsed"))
+    output.write("pair_reviews", moved)
+    output.publish(reviews=seen.get)
+    return output.read("pair_reviews")
+
+
 def _publish(
     output: JobOutput, contacts: DataFrame, judged: DataFrame, statuses: Sequence[str]
 ) -> None:

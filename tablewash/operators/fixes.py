@@ -15,7 +15,7 @@ from tablewash.operators.foreign_keys import mark_orphans
 from tablewash.operators.history import with_previous
 from tablewash.operators.outliers import Range
 from tablewash.operators.skew import lookup
-from tablewash.operators.totals import named
+from tablewash.operators.totals import by_value, named
 from tablewash.schema import column_family, require_columns, require_numeric
 
 
@@ -69,15 +69,12 @@ def fix_outcomes(
     rows = originals.join(latest_fixes(fixes, key, list(ranges)), key)
     rows = rows.withColumnRenamed(key, "row_id").withColumn("row_exists", F.lit(True))
 
-    def of_column(values: Mapping[str, Column]) -> Column:
-        return F.coalesce(*(F.when(column == name, value) for name, value in values.items()))
-
     def breaks_range(value: Column) -> Column:
-        return of_column({name: allowed.excludes(value) for name, allowed in ranges.items()})
+        return by_value(column, {name: each.excludes(value) for name, each in ranges.items()})
 
     rejection = _rejection(list(ranges), F.isnull("row_exists"))
-    last_fix_id = of_column({name: F.col(f"{name}_fix_id") for name in ranges})
-    original = of_column({name: F.col(f"{name}_original") for name in ranges})
+    last_fix_id = by_value(column, {name: F.col(f"{name}_fix_id") for name in ranges})
+    original = by_value(column, {name: F.col(f"{name}_original") for name in ranges})
     old_value = F.when(F.isnull("previous"), original).otherwise(F.col("previous.value"))
     effect = F.when(F.col("fix_id") < last_fix_id, "superseded").otherwise("applied")
     details = {

@@ -1,14 +1,16 @@
 """Following chains of links of any length in a logarithmic number of passes.
 
 Each pass is a few joins and aggregates whose result is saved to shared scratch space, so no
-component is ever gathered in one task, and a lost executor costs at most one pass.
+component is ever gathered in one task, and a lost executor costs at most one pass. A pass frees the
+one before it, and while the table is large, its finished rows are set aside and not written again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.skew import is_small, lookup
-from tablewash.sources.scratch import materialize_counting
+from tablewash.operators.totals import union_all
+from tablewash.sources.scratch import Passes, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,11 +23,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = links.where(F.col("high") != F.col("low")).distinct()
-    links, n_moved = materialize_counting(links, F.lit(True))
+    passes, finished = Passes(), []
+    links, n_moved = passes.save(links, F.lit(True))
     while n_moved:
         relinked = _small_star(_large_star(links), keys_like=links)
-        links, n_moved = materialize_counting(relinked, F.col("moved"))
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        links, n_moved = passes.save(relinked, F.col("moved"))
+        if n_moved and not is_small(links):
+            # A star is final if no link that just moved has its center at either end.
+            restless = links.where("moved").select(F.explode(F.array("high", "low")).alias("low"))
+            restless = materialize(restless.distinct())
+            finished.append(materialize(lookup(links, restless, ["low"], "left_anti")))
+            links, _ = passes.save(lookup(links, restless, ["low"], "left_semi"), F.col("moved"))
+    return union_all([links, *finished]).selectExpr("high AS node", "low AS component")
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -91,15 +100,19 @@ def _first_steps(pointers: DataFrame) -> DataFrame:
 
 def _walk_to_end(walks: DataFrame) -> DataFrame:
     """Make the open walks at least twice as long in each pass, until all have ended."""
-    is_open = ~F.col("ended")
-    walks, n_open = materialize_counting(walks, is_open)
+    is_open, passes, finished = ~F.col("ended"), Passes(), []
+    walks, n_open = passes.save(walks, is_open)
     while n_open:
-        longer = walks.where(is_open)
-        # Against a broadcast table, a further join costs much less than a further pass.
-        for _ in range(3 if is_small(walks) else 1):
-            longer = _extend(longer, walks)
-        walks, n_open = materialize_counting(longer.unionByName(walks.where("ended")), is_open)
-    return walks
+        known = union_all([walks, *finished])
+        longer, ended = walks.where(is_open), walks.where("ended")
+        if is_small(known):
+            # Against a broadcast table, a further join costs much less than a further pass.
+            longer = _extend(_extend(_extend(longer, known), known), known).unionByName(ended)
+        else:
+            longer = _extend(longer, known)
+            finished.append(materialize(ended))
+        walks, n_open = passes.save(longer, is_open)
+    return union_all([walks, *finished])
 
 
 def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:

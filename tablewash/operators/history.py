@@ -6,10 +6,10 @@ consecutive blocks that are processed apart; only one summary row per block is p
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.operators.skew import HotKeys, find_hot_keys, lookup
+from tablewash.operators.skew import HotKeys, find_hot_keys, lookup, sized
 from tablewash.operators.totals import count_true, named
 from tablewash.schema import require_columns
 from tablewash.sources.scratch import materialize
@@ -35,6 +35,23 @@ def with_previous(
     return usual.unionByName(_previous_in_blocks(df, hot, key, order_by, columns))
 
 
+def with_running_total(
+    df: DataFrame, key: Sequence[str], order_by: Sequence[str | Column], column: str, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of ``column`` over the key's rows up to and including this one.
+
+    ``order_by`` must be unique within a key. Every key is taken to be hot, and there may be none.
+    """
+    ranged = df.repartitionByRange(*key, *order_by).withColumn("_block", F.spark_partition_id())
+    blocks, place = materialize(ranged), [*key, "_block"]
+    earlier = F.sum(column).over(Window.partitionBy(*key).orderBy("_block")) - F.col(column)
+    summaries = blocks.groupBy(*place).agg(F.sum(column).alias(column))
+    carry_in = summaries.select(*place, earlier.alias("_carried"))
+    within = F.sum(column).over(Window.partitionBy(*place).orderBy(*order_by))
+    placed = lookup(blocks, sized(carry_in), place, null_safe=True)
+    return placed.select(*df.columns, (F.col("_carried") + within).alias(name))
+
+
 def fill_from_history(
     updates: DataFrame,
     key: str,

@@ -9,7 +9,7 @@ from tablewash.operators.graph import connected_components
 from tablewash.operators.skew import lookup, sized
 from tablewash.operators.totals import named
 from tablewash.schema import require_columns
-from tablewash.sources.scratch import materialize, materialize_counting
+from tablewash.sources.scratch import Passes, materialize
 
 _FIRST_PARTS = 3
 _LATER_PARTS = 32
@@ -66,10 +66,11 @@ def find_one_edit_pairs(df: DataFrame, key: str, text: Column) -> DataFrame:
     lengths = F.explode(F.array(F.length("text"), F.length("text") + 1))
     whole = texts.withColumn("length", lengths).selectExpr("*", "0 AS start", "length AS stop")
     is_wide = F.col("stop") - F.col("start") > _LATER_PARTS
-    gaps, n_wide = materialize_counting(_shared(_split(whole, _FIRST_PARTS)), is_wide)
+    passes = Passes()
+    gaps, n_wide = passes.save(_shared(_split(whole, _FIRST_PARTS)), is_wide)
     while n_wide:
         narrower = _shared(_split(gaps.where(is_wide), _LATER_PARTS))
-        gaps, n_wide = materialize_counting(gaps.where(~is_wide).unionByName(narrower), is_wide)
+        gaps, n_wide = passes.save(gaps.where(~is_wide).unionByName(narrower), is_wide)
 
     variants = _split(gaps, _LATER_PARTS).select("mask", "key", "text")
     low = variants.toDF("mask", "low_key", "low_text")

@@ -5,16 +5,17 @@ A merge deletes the ``drop_id`` row and leaves the ``keep_id`` row as it is.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.foreign_keys import mark_unknown_keys
-from tablewash.operators.graph import follow_pointers
+from tablewash.operators.graph import connected_components, follow_pointers
 from tablewash.operators.skew import lookup
-from tablewash.operators.totals import union_all
+from tablewash.operators.totals import any_true, union_all
+from tablewash.schema import require_columns
 from tablewash.sources.scratch import materialize, materialize_counting
 
 _REQUEST = ["request_id", "keep_id", "drop_id"]
@@ -54,9 +55,10 @@ def judge_in_order(
 
     A request is ``merged`` if both its rows still exist when its turn comes. Joins settle every
     request whose rows no earlier request could have deleted, which is most of them. The contested
-    rest is cut into consecutive ranges that tasks replay side by side. A task leaves open what
-    hinges on an earlier range, so every pass settles at least the first range. Chains that run
-    through very many ranges are followed by pointer jumping instead.
+    rest falls into *tangles*, of requests that can affect each other, and tasks replay these side
+    by side in one pass. Only a tangle of over ``requests_per_task`` is cut into consecutive ranges.
+    A task leaves open what hinges on an earlier range, so every pass settles at least the first.
+    Chains that run through very many ranges are followed by pointer jumping instead.
     """
     is_open = F.isnull("status")
     checked = materialize(check_requests(requests, df, key))
@@ -69,7 +71,7 @@ def judge_in_order(
         if len(settled) % _PATIENCE == 0 and n_ranges > _PATIENCE:
             judged = _settle_chains(contested)
         else:
-            judged = _replay_ranges(contested, n_ranges)
+            judged = _replay_ranges(_with_tangles(contested, n_ranges, requests_per_task), n_ranges)
         settled.append(latest.where(~is_open))
         latest, n_open = materialize_counting(judged, is_open)
     return union_all([latest, *settled])
@@ -98,6 +100,20 @@ def resolve_merge_chains(requests: DataFrame, df: DataFrame, key: str) -> DataFr
     return follow_pointers(pointers).toDF(key, "survivor_id", "hops")
 
 
+def redirect(df: DataFrame, columns: Sequence[str], survivors: DataFrame) -> DataFrame:
+    """Rewrite the keys in ``columns`` by a result of ``resolve_merge_chains``.
+
+    Adds ``redirected``, which says whether any of them changed.
+    """
+    require_columns(df, *columns)
+    moves, joined = survivors.select(survivors.columns[0], "survivor_id"), df
+    for name in columns:
+        joined = lookup(joined, moves.toDF(name, f"_new_{name}"), [name], keys_like=df)
+    changes = {name: F.coalesce(f"_new_{name}", name) for name in columns}
+    changes["redirected"] = any_true(F.isnotnull(f"_new_{name}") for name in columns)
+    return joined.withColumns(changes).drop(*(f"_new_{name}" for name in columns))
+
+
 def _with_fates(requests: DataFrame) -> DataFrame:
     """The open requests, with the fate of both their rows.
 
@@ -143,15 +159,30 @@ def _settle_chains(contested: DataFrame) -> DataFrame:
     return rows.join(inferred, "request_id", "left").select(*_REQUEST, status)
 
 
+def _with_tangles(contested: DataFrame, n_ranges: int, requests_per_task: int) -> DataFrame:
+    """Add each request's ``tangle``, and ``cut_at``: its id, if the tangle may be cut there."""
+    if n_ranges == 1:
+        return contested.withColumns({"tangle": F.lit(0), "cut_at": F.lit(0)})
+    rows = materialize(contested)
+    # A keeper that nothing threatens ties no requests together, however many name it.
+    ties = rows.where("keep_threat < request_id").select("keep_id", "drop_id")
+    placed = lookup(rows, connected_components(ties).toDF("drop_id", "tangle"), ["drop_id"])
+    placed = materialize(placed.withColumn("tangle", F.coalesce("tangle", "drop_id")))
+    giants = materialize(placed.groupBy("tangle").count().where(F.col("count") > requests_per_task))
+    cut_at = F.when(F.isnotnull("count"), F.col("request_id"))
+    return lookup(placed, giants, ["tangle"]).withColumn("cut_at", cut_at)
+
+
 def _replay_ranges(contested: DataFrame, n_ranges: int) -> DataFrame:
     # Nested so that it travels with the task, and executors need not have this package.
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gone, doubtful, start = set(), set(), None
+        current, start, gone, doubtful = None, None, set(), set()
         for batch in batches:
             statuses = []
             for request in zip(*batch.to_pydict().values()):
-                now, keep, drop, keep_threat, drop_threat, evident = request
-                start = now if start is None else start
+                now, keep, drop, keep_threat, drop_threat, evident, tangle = request
+                if tangle != current:
+                    current, start, gone, doubtful = tangle, now, set(), set()
                 keep_is_sure = keep_threat >= start and keep not in doubtful
                 drop_is_sure = drop_threat >= start and drop not in doubtful
                 if evident == "not_found" or keep in gone or drop in gone:
@@ -163,13 +194,14 @@ def _replay_ranges(contested: DataFrame, n_ranges: int) -> DataFrame:
             yield batch.select([0, 1, 2]).append_column("status", pa.array(statuses, pa.string()))
 
     return (
-        contested.select(
+        contested.repartitionByRange(n_ranges, "tangle", "cut_at")
+        .sortWithinPartitions("tangle", "request_id")
+        .select(
             *(F.col(name).cast("long") for name in _REQUEST),
             F.coalesce("keep_threat", "request_id").alias("keep_threat"),
             "drop_threat",
             _evident_status(),
+            "tangle",
         )
-        .repartitionByRange(n_ranges, "request_id")
-        .sortWithinPartitions("request_id")
         .mapInArrow(replay, "request_id long, keep_id long, drop_id long, status string")
     )

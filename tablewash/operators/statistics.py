@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.missing import finite, present
-from tablewash.operators.skew import is_small, lookup
+from tablewash.operators.skew import is_small, lookup, sized
 from tablewash.operators.totals import any_true, named, union_all
 from tablewash.schema import require_columns, require_numeric
-from tablewash.sources.scratch import materialize, materialize_counting
+from tablewash.sources.scratch import Passes, materialize
 
 Kind = Literal["median", "mean", "mode"]
 
@@ -52,11 +52,12 @@ def values_at_ranks(
     """
     number, low, high = F.col(value), F.col("_low"), F.col("_high")
     by_magnitude = F.signum(number) * F.log2(1 + F.abs(number))
-    start = counts.withColumns({"_below": F.lit(0), GROUP_SIZE: F.lit(None).cast("long")})
-    near = _narrow(start, groups, value, ranks, by_magnitude)
-    while not is_small(near):
+    start = sized(counts).withColumns({"_below": F.lit(0), GROUP_SIZE: F.lit(None).cast("long")})
+    near, passes = _narrow(start, groups, value, ranks, by_magnitude), Passes()
+    may_be_crowded = not is_small(start)
+    while may_be_crowded:
         crowded = (F.col("_n_values") > values_per_task) & (low < high)
-        near, n_crowded = materialize_counting(near, crowded)
+        near, n_crowded = passes.save(near, crowded)
         if not n_crowded:
             break
         position = F.when(low < high, (number - low) / (high - low))
@@ -118,10 +119,9 @@ def _narrow(
     """
     place = {"_start": F.col("_below"), "_part": F.rint(scale * _BUCKETS_PER_UNIT)}
     counts = counts.select(*groups, *named(place), GROUP_SIZE, value, "count")
-    twins = {name: f"_wanted_{name}" for name in [*groups, *place]}
     bucket, n, below = Window.partitionBy(*groups, "_start"), F.col("_n"), F.col("_below")
     wanted = (
-        counts.groupBy(*twins, GROUP_SIZE)
+        counts.groupBy(*groups, *place, GROUP_SIZE)
         .agg(
             F.sum("count").alias("_n"),
             F.count("*").alias("_n_values"),
@@ -131,10 +131,9 @@ def _narrow(
         .withColumn("_below", F.col("_start") + F.sum(n).over(bucket.orderBy("_part")) - n)
         .withColumn(GROUP_SIZE, F.coalesce(GROUP_SIZE, F.sum(n).over(bucket)))
         .where(any_true(rank.between(below + 1, below + n) for rank in ranks.values()))
-        .withColumnsRenamed(twins)
     )
-    same_part = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return counts.drop(GROUP_SIZE).join(wanted, same_part)
+    parts = [*groups, *place]
+    return lookup(counts.drop(GROUP_SIZE), sized(wanted), parts, "inner", null_safe=True)
 
 
 def _in_both_scopes(rows: DataFrame) -> DataFrame:

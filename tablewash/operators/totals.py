@@ -36,6 +36,12 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return sum((condition.cast("int") for condition in conditions), F.lit(0))
 
 
+def by_value(column: Column | str, results: Mapping[Any, Any]) -> Column:
+    """The result that is listed for the column's value, else null."""
+    value = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(*(F.when(value == key, each) for key, each in results.items()), F.lit(None))
+
+
 def share(part: Column, whole: Column, if_empty: float = 1.0) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(if_empty))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewash.jobs import merging
 from tablewash.operators import graph, linking, merges
 from tablewash.sources.catalog import SCHEMAS
-from tests.support import comparable, frame, read_report, read_table, rows_of
+from tests.support import comparable, frame, read_report, read_table, rows_of, session_setting
 
 
 def replay_one_by_one(requests, ids):
@@ -43,7 +43,13 @@ def one_edit_apart(a, b):
     return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
-def test_components_of_long_paths_stars_and_random_links(spark):
+@pytest.fixture(params=["10m", "-1"], ids=["small tables", "large tables"])
+def either_size(spark, request):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", request.param):
+        yield
+
+
+def test_components_of_long_paths_stars_and_random_links(spark, either_size):
     rng = random.Random(3)
     edges = list(itertools.pairwise(rng.sample(range(300), 300)))
     edges += itertools.pairwise(range(1000, 1300))
@@ -56,7 +62,7 @@ def test_components_of_long_paths_stars_and_random_links(spark):
     assert rows_of(found) == sorted((n, min(g)) for n, g in groups.items() if n != min(g))
 
 
-def test_pointers_through_long_chains_and_cycles_with_low_tails(spark):
+def test_pointers_through_long_chains_and_cycles_with_low_tails(spark, either_size):
     rng = random.Random(4)
     parents = dict(itertools.pairwise(rng.sample(range(1000, 1150), 150)))
     for start, length in ((2000, 2), (2100, 32), (2200, 37)):
@@ -85,6 +91,20 @@ def test_replay_equals_running_requests_one_by_one(spark, requests_per_task):
     assert rows_of(judged.select("request_id", "status")) == [row[:2] for row in expected]
 
 
+def test_independent_tangles_settle_side_by_side_in_one_pass(spark, monkeypatch):
+    pairs = [(start + n, start + n + 1) for n in range(6) for start in range(0, 1000, 10)]
+    requests = [(number, *pair) for number, pair in enumerate(pairs)]
+    replay = Mock(wraps=merges._replay_ranges)
+    monkeypatch.setattr(merges, "_replay_ranges", replay)
+    df = frame(spark, SCHEMAS["merge_requests"], requests)
+    judged = merges.judge_in_order(df, spark.range(1000), "id", requests_per_task=50)
+    expected, _ = replay_one_by_one(requests, range(1000))
+    assert rows_of(judged.select("request_id", "status")) == [row[:2] for row in expected]
+    assert replay.call_count == 1
+    tasks = replay(*replay.call_args.args).groupBy(F.spark_partition_id()).count()
+    assert max(n for _, n in tasks.collect()) <= 60
+
+
 def test_long_chains_take_far_fewer_passes_than_they_have_ranges(spark, monkeypatch):
     pairs = [(start + n, start + n + 1) for n in range(400) for start in (0, 1000, 2000)]
     pairs.insert(700, (2900, 1300))
