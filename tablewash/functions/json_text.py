@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARK = "~"
+# Spark's parser gives up at a depth of 1000.
+_SAFE_DEPTH = 900
+
+# The tokens of JSON, and the containers that hold nothing but scalars and empty containers.
+_SPACE = r"[ \t\n\r]*+"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_SOUND_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_LEAF = rf"{_SPACE}(?:{_SOUND_STRING}|{_NUMBER}|true|false|null|\[{_SPACE}]|\{{{_SPACE}}}){_SPACE}"
+_MEMBER = rf"{_SPACE}{_SOUND_STRING}{_SPACE}:{_LEAF}"
+_FLAT_CONTAINER = rf"(\[){_LEAF}(?:,{_LEAF})*+(])|(\{{){_MEMBER}(?:,{_MEMBER})*+(}})"
 
 
 def strip_code_fences(text: Column) -> Column:
@@ -23,20 +34,37 @@ def is_json(text: Column) -> Column:
     front of its own hash, which it cannot contain, makes the parser read to the end.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    sealed = F.concat(F.lit("["), _marked(text), F.lit(","), seal, F.lit("]"))
     return F.get(F.from_json(sealed, "array<string>", _STRICT), 1).eqNullSafe(seal)
 
 
+def within_depth(text: Column) -> Column:
+    """The text, or if it is nested too deep for Spark, the text with its inner containers emptied.
+
+    Only sound containers are emptied, from the inside out, so broken text stays broken.
+    """
+
+    def empty_innermost(state: Column, _: Column) -> Column:
+        pattern = rf'("{_STRING_BODY}")|(?!\A)(?:{_FLAT_CONTAINER})'
+        emptier = F.array(F.regexp_replace(state[0], pattern, "$1$2$3$4$5"), state[0])
+        return F.when(state[0] == state[1], state).otherwise(emptier)
+
+    n_containers = F.regexp_count(text, F.lit(r"[\[{]"))
+    turns = F.sequence(F.lit(1), n_containers)
+    emptied = F.aggregate(turns, F.array(text, F.lit("")), empty_innermost)
+    may_be_deep = (F.octet_length(text) > _SAFE_DEPTH) & (n_containers > _SAFE_DEPTH)
+    return F.when(may_be_deep & ~is_json(text), emptied[0]).otherwise(text)
+
+
 def with_json_members(df: DataFrame, text: Column, names: Sequence[str], result: str) -> DataFrame:
     """Add ``result``: a struct of top-level members if the text is exactly one JSON object.
 
-    Of a repeated member the last counts. Spark hands back the number 7 and the string "7" alike, so
-    every string is first given a trailing mark, in which no other kind of value can end. Read the
-    members with the functions below.
+    Of a repeated member the last counts. Spark hands back the number 7 and the string "7" alike,
+    and rounds fractions to doubles. So every string is first given a trailing mark, and every
+    number is made a string with a leading one. Read the members with the functions below.
     """
-    marked = F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+)"', f'$1{_MARK}"')
     # The closing object proves that the parser read to the end; no marked text can fake its key.
-    sealed = F.concat(F.lit("["), marked, F.lit(',{"end":true}]'))
+    sealed = F.concat(F.lit("["), _marked(text), F.lit(',{"end":true}]'))
     fields = ", ".join(f"`{name}{_MARK}`: string" for name in names)
     objects = F.from_json(sealed, f"array<struct<{fields}, end: boolean>>", _STRICT)
     first = F.get(result, 0).cast(f"struct<{fields.replace(_MARK, '')}, end: boolean>")
@@ -49,13 +77,34 @@ def json_string(member: Column) -> Column:
 
 
 def json_whole_number(member: Column) -> Column:
-    """The member as a bigint if it is a whole 64-bit number, bare or quoted, else null."""
-    is_number = member.rlike(rf"\A[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d{{1,3}})?{_MARK}?\z")
-    number = F.replace(member, F.lit(_MARK)).try_cast("decimal(38,19)")
-    return F.when(is_number & (number % 1 == 0), number.try_cast("long"))
+    """The member as a bigint if it is a whole 64-bit number, bare or quoted, else null.
+
+    This is decided on the digits, so no number is rounded into another.
+    """
+    number = r"([+-]?)(\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?"
+    pattern = rf"\A(?!{_MARK}.*{_MARK}){_MARK}?{number}{_MARK}?\z"
+    sign, whole, fraction, exponent = (F.regexp_extract(member, pattern, i) for i in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    n_zeros = F.length(whole) - F.length(digits) + F.zeroifnull(exponent.try_cast("double"))
+    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), n_zeros.try_cast("int")))
+    value = F.when(digits == "", 0).when(n_zeros.between(0, 18), written_out.try_cast("long"))
+    return F.when(member.rlike(pattern), value)
+
+
+def json_any_value(member: Column) -> Column:
+    """The member, whatever its type: a string's own text, or else its JSON."""
+    return (
+        F.when(member.endswith(_MARK), json_string(member))
+        .when(member.startswith(_MARK), F.substr(member, F.lit(2)))
+        .otherwise(_unmarked(member))
+    )
+
+
+def _marked(json: Column) -> Column:
+    scalar = rf'"({_STRING_BODY})"|(?<![\d.])({_NUMBER})(?!{_SPACE}:)'
+    return F.regexp_replace(json, scalar, f'"$1{_MARK}$2"')
 
 
-def json_any_value(member: Column, text: Column, name: str) -> Column:
-    """The member ``name`` of ``text``, whatever its type: a string's own text, or else its JSON."""
-    without_marks = F.from_json(text, f"`{name}` string", _STRICT)[name]
-    return F.coalesce(json_string(member), F.when(member.contains(_MARK), without_marks), member)
+def _unmarked(json: Column) -> Column:
+    strings = rf'("(?:[^"\\{_MARK}]++|\\.|{_MARK}(?!"))*+){_MARK}(")'
+    return F.regexp_replace(json, rf'{strings}|"{_MARK}({_NUMBER})"', "$1$2$3")

@@ -10,6 +10,7 @@ from tablewash.functions.json_text import (
     json_whole_number,
     strip_code_fences,
     with_json_members,
+    within_depth,
 )
 from tablewash.schema import require_text
 
@@ -51,8 +52,9 @@ def decode_actions(df: DataFrame, body: str) -> DataFrame:
     status = F.when(is_valid, "valid").when(is_readable, "invalid").otherwise("malformed")
     return (
         df.withColumn("_json", strip_code_fences(F.col(body)))
+        .withColumn("_json", within_depth(text))
         .transform(with_json_members, text, [*typed, "value"], "_members")
-        .withColumns({**typed, "value": json_any_value(members["value"], text, "value")})
+        .withColumns({**typed, "value": json_any_value(members["value"])})
         .withColumn("status", status)
         .select(
             *df.columns,

@@ -6,8 +6,8 @@ import re
 from decimal import Decimal
 
 from tablewash.jobs import actions
-from tablewash.operators.messages import ACTION_TYPES
-from tests.support import read_report, read_table, rows_of, write_tables
+from tablewash.operators.messages import ACTION_TYPES, decode_actions
+from tests.support import frame, read_report, read_table, rows_of, write_tables
 
 TEXT_MEMBERS = ["table", "column", "strategy", "format", "target_type", "rule", "ref_table"]
 ID_MEMBERS = ["row_id", "id1", "id2"]
@@ -121,3 +121,52 @@ def test_edits_are_carried_out_in_message_order(spark, tmp_path):
     ages = {row["id"]: row["age"] for row in read_table(written, "shop_customers")}
     assert ages == {1: 41.5, 2: None, 3: 999.0}
     assert sorted(row["id"] for row in read_table(written, "contacts")) == [1, 3]
+
+
+def test_ids_are_read_exactly_and_other_members_may_hold_anything(spark, tmp_path):
+    deep = '[{"a": "]", "b":' * 550 + "-1.5e3" + "}]" * 550
+    cases = {
+        '"row_id": 9007199254740993.0': ("valid", 9007199254740993),
+        '"row_id": -922337203685477580800e-2': ("valid", -(2**63)),
+        '"row_id": "0.0012e4"': ("valid", 12),
+        '"row_id": 0e-99999999999': ("valid", 0),
+        '"row_id": 1e-30': ("invalid", None),
+        '"row_id": "1e-30"': ("invalid", None),
+        '"row_id": 7.00000000000000000001': ("invalid", None),
+        '"row_id": 1e99999999999': ("invalid", None),
+        '"row_id": "~7"': ("invalid", None),
+        '"row_id": 7, "value": ' + "9" * 1200: ("valid", 7),
+        f'"value": {deep}, "row_id": 7': ("valid", 7),
+        f'"value": {deep.replace("-1.5e3", "01")}': ("malformed", None),
+        f'"column": {deep}': ("invalid", None),
+        "7: 7": ("malformed", None),
+    }
+    bodies = [f'{{"action_type": "fix_outlier", {members}}}' for members in cases]
+    bodies += ["9" * 1200, deep]
+    folder = write_tables(tmp_path, action_messages=list(enumerate(bodies)))
+    decoded = actions.decode_action_messages(spark, folder).orderBy("message_id").collect()
+    expected = [*cases.values(), ("invalid", None), ("invalid", None)]
+    assert [(row.status, row.row_id) for row in decoded] == expected
+
+
+def test_a_value_keeps_its_own_text(spark):
+    values = ["0.10000000000000000001", '{"a~":[1.50,"~2",true,"\\"~"]}', "false"]
+    bodies = [(f'{{"action_type": "done", "value": {value}}}',) for value in [*values, '"~3~"']]
+    decoded = decode_actions(frame(spark, "body string", bodies), "body")
+    assert [row.value for row in decoded.collect()] == [*values, "~3~"]
+
+
+def test_a_fractional_id_changes_no_row(spark, tmp_path):
+    bodies = [
+        '{"action_type": "fix_outlier", "column": "age", "row_id": 7.00000000000000000001}',
+        '{"action_type": "merge_rows", "id1": 7, "id2": 1e-30}',
+    ]
+    folder = write_tables(
+        tmp_path / "in",
+        action_messages=list(enumerate(bodies)),
+        shop_customers=[(7, None, 999.0, None, None, None)],
+        contacts=[(key, *[None] * 6) for key in (0, 7)],
+    )
+    assert actions.apply_action_edits(spark, folder, str(tmp_path)).count() == 0
+    for table in ("shop_customers", "contacts"):
+        assert read_table(tmp_path / "apply_action_edits", table) == read_table(folder, table)
