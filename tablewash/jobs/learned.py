@@ -21,6 +21,8 @@ from tablewash.sources.scratch import materialize
 _MAX_LOG_RESIDUAL = 0.5
 # Keeps an estimate finite even if it was learned from absurd salaries.
 _MAX_LOG = 700.0
+# The numbers that hint at a department, strongest first, and the steps in which they are binned.
+_DEPARTMENT_CLUES = {"pay_level": 0.05, "score": 0.1, "age": 10.0}
 
 
 def learn_salary_fill(
@@ -66,9 +68,9 @@ def learn_department_fill(
     pay = _fit_log_salary(people.where(is_train)) or AdditiveModel(0.0)
     people = pay.without("department").predict(people, "usual_pay")
     people = people.withColumn("pay_level", _log_salary() - F.col("usual_pay"))
-    model = fit_bayes(people.where(is_train), "department", ["pay_level", "score", "age"], "city")
+    model = fit_bayes(people.where(is_train), "department", _DEPARTMENT_CLUES, "city")
     if model:
-        most_frequent, people = model.most_frequent, model.predict(people, "predicted")
+        most_frequent, people = model.most_frequent, model.predict(people, "id", "predicted")
     else:
         most_frequent = PEOPLE.defaults["department"]
         people = people.withColumn("predicted", F.lit(most_frequent))
@@ -121,8 +123,7 @@ def dedup_contacts_learned(
     contacts = load_table(spark, input_dir, "contacts")
     profiles = materialize(matching.match_profiles(contacts))
     queue, matcher = _learn_matcher(load_table(spark, input_dir, "pair_reviews"), profiles)
-    candidates = matching.compare_pairs(materialize(matching.candidate_pairs(profiles)), profiles)
-    matches = candidates.where(matcher.probability() > threshold).select("left_id", "right_id")
+    matches = matching.link_matches(matching.candidate_groups(profiles), matcher, threshold)
     links = connected_components(matches).toDF("id", "person_id")
 
     graded = queue

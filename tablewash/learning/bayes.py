@@ -1,25 +1,25 @@
-"""A naive Bayes classifier for dirty inputs, fitted with a few aggregates.
+"""A naive Bayes classifier for dirty inputs and any number of classes, kept in tables.
 
 Each numeric input has, per class, a heavy-tailed curve set by its exact quartiles, so junk values
 neither distort the fit nor decide a prediction, and a missing input simply says nothing. One
 categorical input, with any number of values, adjusts the prior.
+
+A row is not weighed against every class. Each of its *clues*, such as its category or the bin of a
+number, nominates the class that is most frequent with that clue, and the likeliest nominee wins.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.missing import finite
-from tablewash.operators.skew import lookup, sized
+from tablewash.operators.skew import lookup
 from tablewash.operators.statistics import GROUP_SIZE, count_values, values_at_ranks
+from tablewash.session import run_concurrently
+from tablewash.sources.scratch import materialize, materialize_counting
 
-# A rarer class would almost never be the best guess; this also bounds the model at 200 classes.
-_MIN_CLASS_SHARE = 0.005
 # The overall class shares count for this many rows in the prior of each category.
 _PRIOR_WEIGHT = 20.0
 # The curves are Student's t with three degrees of freedom, whose quartiles are this far apart.
@@ -27,83 +27,88 @@ _QUARTILE_DISTANCE = 1.53
 # The likelihood of an input in a class whose rows never have that input.
 _NEVER_SEEN = 1e-4
 
-# For each input and class, the center and the scale of its curve.
-Curves = dict[str, dict[str, tuple[float, float]]]
-
 
 @dataclass(frozen=True)
 class BayesModel:
-    """``shares`` lists the classes, most frequent first."""
+    """``classes`` has each ``_label`` with its ``_share`` and, by input, its ``_curves``."""
 
-    shares: dict[str, float]
-    curves: Curves
+    bin_widths: Mapping[str, float]
     category: str
+    classes: DataFrame
     category_counts: DataFrame
+    nominees: DataFrame
 
     @property
     def most_frequent(self) -> str:
-        return next(iter(self.shares))
-
-    def predict(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the most probable class as the column ``name``.
-
-        Every row is weighed against every class, which NumPy does four times as fast as Spark's
-        array functions.
-        """
-        priors = _PRIOR_WEIGHT * np.array(list(self.shares.values()))
-        curves = [
-            np.array([by_class.get(label, (np.nan, np.nan)) for label in self.shares]).T
-            for by_class in self.curves.values()
-        ]
-
-        @F.pandas_udf("int")
-        def best_class(counts: pd.Series, inputs: pd.Series) -> pd.Series:
-            odds = priors + np.stack(counts)
-            for values, (center, scale) in zip(np.stack(inputs).T, curves):
-                density = 1 / (scale * (1 + ((values[:, None] - center) / scale) ** 2 / 3) ** 2)
-                given = np.isfinite(values)
-                odds[given] *= np.nan_to_num(density[given], nan=_NEVER_SEEN)
-            return pd.Series(odds.argmax(axis=1))
-
-        inputs = F.array(*(F.coalesce(column, F.lit(math.nan)) for column in self.curves))
-        counts = F.coalesce("_counts", F.lit([0] * len(self.shares)))
-        best = F.get(F.lit(list(self.shares)), best_class(counts, inputs.cast("array<double>")))
-        joined = lookup(df, self.category_counts, [self.category])
-        return joined.select(*df.columns, best.alias(name))
+        return self.classes.orderBy(F.desc("_share"), "_label").first()["_label"]
+
+    def predict(self, df: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the most probable class as the column ``name``; ``key`` must be unique."""
+        odds = _PRIOR_WEIGHT * F.col("_share") + F.zeroifnull("_count")
+        for column in self.bin_widths:
+            value, curve = finite(F.col(column)), F.col("_curves")[column]
+            distance = (value - curve["center"]) / curve["scale"]
+            density = 1 / (curve["scale"] * (1 + distance**2 / 3) ** 2)
+            odds *= F.when(value.isNull(), 1.0).otherwise(F.coalesce(density, F.lit(_NEVER_SEEN)))
+
+        inputs = materialize(df.select(key, *self.bin_widths, self.category))
+        rows = inputs.withColumn("_clue", _each_clue(self.bin_widths, self.category))
+        rows = lookup(rows, self.nominees, ["_clue"], "inner")
+        rows = lookup(rows, self.classes, ["_label"], "inner")
+        rows = lookup(rows, self.category_counts, [self.category, "_label"])
+        best = rows.groupBy(key).agg(F.max_by("_label", F.struct(odds, "_label")).alias(name))
+        return df.join(best, key)
 
 
 def fit_bayes(
-    train: DataFrame, label: str, numbers: Sequence[str], category: str
+    train: DataFrame, label: str, bin_widths: Mapping[str, float], category: str
 ) -> BayesModel | None:
-    """Learn ``label`` from the inputs; None without training rows."""
-    sizes = train.dropna(subset=label).rollup(label).count()
-    largest = dict(sizes.orderBy(F.desc("count"), label).take(int(1 / _MIN_CLASS_SHARE) + 1))
-    n_rows = largest.pop(None, 0)
-    if not largest:
+    """Learn ``label`` from a category and the numbers in ``bin_widths``; None without rows."""
+    labelled = train.select(F.col(label).alias("_label"), *bin_widths, category)
+    rows, n_rows = materialize_counting(labelled.dropna(subset="_label"), F.lit(True))
+    if not n_rows:
         return None
-    enough = min(_MIN_CLASS_SHARE * n_rows, max(largest.values()))
-    shares = {name: n / n_rows for name, n in largest.items() if n >= enough}
-    train = train.where(F.col(label).isin(*shares))
-    per_class = F.array(*(F.count_if(F.col(label) == name) for name in shares))
-    counts = train.dropna(subset=category).groupBy(category).agg(per_class.alias("_counts"))
-    return BayesModel(shares, _fit_curves(train, label, numbers), category, sized(counts))
+
+    def classes() -> DataFrame:
+        shares = rows.groupBy("_label").agg((F.count("*") / n_rows).alias("_share"))
+        return shares.join(_fit_curves(rows, list(bin_widths)), "_label", "left")
+
+    def category_counts() -> DataFrame:
+        return rows.groupBy(category, "_label").agg(F.count("*").alias("_count"))
+
+    def nominees() -> DataFrame:
+        votes = rows.select("_label", _each_clue(bin_widths, category).alias("_clue"))
+        favorite = F.min_by("_label", F.struct(-F.col("count"), "_label")).alias("_label")
+        return votes.groupBy("_clue", "_label").count().groupBy("_clue").agg(favorite)
+
+    parts = [classes, category_counts, nominees]
+    tables = run_concurrently(train.sparkSession, lambda part: materialize(part()), parts)
+    return BayesModel(bin_widths, category, *tables)
+
+
+def _each_clue(bin_widths: Mapping[str, float], category: str) -> Column:
+    """A row's clues: none at all, each input, and the first number with each other input."""
+    inputs = [*(F.rint(F.col(name) / width) for name, width in bin_widths.items()), F.col(category)]
+    clues = [(), *((each,) for each in inputs), *((inputs[0], each) for each in inputs[1:])]
+    spelled = [F.struct(F.lit(number), *clue).cast("string") for number, clue in enumerate(clues)]
+    return F.explode(F.array(*map(F.xxhash64, spelled)))
 
 
-def _fit_curves(train: DataFrame, label: str, numbers: Sequence[str]) -> Curves:
+def _fit_curves(rows: DataFrame, numbers: list[str]) -> DataFrame:
     """An input that never varies within a class gets no curves."""
     # Rounding leaves few different values to count, and hides last-bit noise in derived inputs.
     rounded = F.rint(finite(F.col("value") * 1000)) / 1000
-    cells = train.unpivot(label, list(numbers), "input", "value").withColumn("value", rounded)
-    groups = ["input", label]
+    cells = rows.unpivot("_label", numbers, "input", "value").withColumn("value", rounded)
+    groups = ["input", "_label"]
     ranks = {f"q{i}": F.ceil(F.col(GROUP_SIZE) * i / 4) for i in (1, 2, 3)}
-    quartiles = values_at_ranks(count_values(cells, groups, "value"), groups, "value", ranks)
-    fitted, curves = quartiles.collect(), {}
-    for column in numbers:
-        rows = [row for row in fitted if row.input == column]
-        widest = max((row.q3 - row.q1 for row in rows), default=0.0)
-        if 0 < widest < math.inf:
-            curves[column] = {
-                row[label]: (row.q2, max(row.q3 - row.q1, widest / 10) / _QUARTILE_DISTANCE)
-                for row in rows
-            }
-    return curves
+    counts = count_values(cells, groups, "value")
+    fitted = materialize(values_at_ranks(counts, groups, "value", ranks))
+    spread = F.col("q3") - F.col("q1")
+    one_row_per_input = fitted.groupBy("input").agg(finite(F.max(spread)).alias("widest"))
+    scale = F.greatest(spread, F.col("widest") / 10) / _QUARTILE_DISTANCE
+    curve = F.struct(F.col("q2").alias("center"), scale.alias("scale"))
+    return (
+        fitted.join(F.broadcast(one_row_per_input.where("widest > 0")), "input")
+        .groupBy("_label")
+        .agg(F.map_from_entries(F.collect_list(F.struct("input", curve))).alias("_curves"))
+    )

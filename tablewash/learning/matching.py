@@ -17,6 +17,8 @@ from tablewash.functions.missing import present
 from tablewash.functions.phones import phone_key
 from tablewash.functions.text import collapse_spaces, email_key, name_key
 from tablewash.operators.skew import lookup
+from tablewash.operators.totals import any_true, named, union_all
+from tablewash.sources.scratch import materialize, materialize_counting
 
 FIELDS = ("name", "email", "phone", "date", "score")
 MISSING, DIFFERENT, CLOSE, EQUAL = LEVELS = range(4)
@@ -28,15 +30,7 @@ _RIDGE = 1.0
 _NEWTON_STEPS = 25
 
 # Contacts are compared if they agree on all the fields of one of these sets.
-_BLOCKS = (
-    ("email",),
-    ("phone",),
-    ("email", "phone"),
-    ("name", "email"),
-    ("name", "phone"),
-    ("name", "date"),
-    ("name", "score"),
-)
+_BLOCKS = (("email",), ("phone",), ("name", "date"), ("name", "score"))
 
 
 @dataclass(frozen=True)
@@ -45,9 +39,9 @@ class Matcher:
 
     weights: Sequence[Sequence[float]]
 
-    def probability(self) -> Column:
-        """The chance that a pair from ``compare_pairs`` is one person."""
-        log_odds = sum(F.get(F.lit(list(w)), field) for field, w in zip(FIELDS, self.weights))
+    def probability(self, levels: Sequence[Column | str] = FIELDS) -> Column:
+        """The chance that a pair is one person, from its levels as ``compare_pairs`` adds them."""
+        log_odds = sum(F.get(F.lit(list(w)), level) for level, w in zip(levels, self.weights))
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -73,7 +67,8 @@ def compare_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     for side in ("left", "right"):
         profile = profiles.select(F.col("id").alias(f"{side}_id"), F.struct(*FIELDS).alias(side))
         joined = lookup(joined, profile, [f"{side}_id"], "inner", keys_like=pairs)
-    return joined.select(*pairs.columns, *(_level(field).alias(field) for field in FIELDS))
+    levels = _levels(F.col("left"), F.col("right"))
+    return joined.select(*pairs.columns, *named(dict(zip(FIELDS, levels))))
 
 
 def fit_matcher(compared: DataFrame, label: str) -> Matcher:
@@ -91,30 +86,75 @@ def fit_matcher(compared: DataFrame, label: str) -> Matcher:
     return Matcher(weights.reshape(len(FIELDS), len(LEVELS)).tolist())
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs of ``left_id`` and ``right_id`` that are worth comparing.
+def candidate_groups(profiles: DataFrame, block_size: int = 64) -> DataFrame:
+    """Groups of profiles, as arrays of ``members``, that are worth comparing with each other.
 
-    A contact is paired with the first contact of each of its blocks, so pairs grow with the rows
-    even under a shared mailbox. One person's rows in such a crowd still meet in a finer block.
+    A block of up to ``block_size`` contacts is one group. A crowded one, such as a shared mailbox,
+    is split by each further field in turn, again and again, until its parts are small or agree in
+    every field. Its contacts are also each grouped with its first. So the work grows with the rows,
+    and two contacts meet unless all that they agree on is shared by a crowd.
     """
-    blocks = [
-        F.when(F.isnotnull(fields[0]) & F.isnotnull(fields[-1]), F.xxhash64(F.lit(index), *fields))
-        for index, fields in enumerate(_BLOCKS)
-    ]
-    members = profiles.select(
-        F.col("id").alias("right_id"), F.explode(F.array(*blocks)).alias("block")
-    ).dropna()
-    firsts = (
-        members.groupBy("block")
-        .agg(F.min("right_id").alias("left_id"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+    masks = [sum(1 << FIELDS.index(field) for field in fields) for fields in _BLOCKS]
+    contacts = profiles.select(F.struct("id", *FIELDS).alias("profile"))
+    entries, groups = _in_blocks(contacts, F.lit(masks)), []
+    while True:
+        sizes = entries.groupBy("block").count().where("count > 1")
+        is_crowded = F.col("count") > block_size
+        shared, n_crowded = materialize_counting(
+            lookup(entries, materialize(sizes), ["block"], "inner"), is_crowded
+        )
+        members = F.sort_array(F.collect_list("profile")).alias("members")
+        groups.append(shared.where(~is_crowded).groupBy("block").agg(members).select("members"))
+        if not n_crowded:
+            return union_all(groups)
+        crowd = shared.where(is_crowded)
+        firsts = crowd.groupBy("block").agg(F.min("profile").alias("first"))
+        followers = lookup(crowd, firsts, ["block"]).where("profile.id != first.id")
+        groups.append(followers.select(F.array("first", "profile").alias("members")))
+        finer = F.array(*(F.col("mask").bitwiseOR(1 << bit) for bit in range(len(FIELDS))))
+        entries = _in_blocks(crowd, F.array_remove(finer, F.col("mask"))).distinct()
+
+
+def link_matches(groups: DataFrame, matcher: Matcher, threshold: float) -> DataFrame:
+    """Links that connect all the members of each group that the matcher accepts as one person.
+
+    A member links to the first match of each of its matches, so a group that is all one person
+    gives one link for each member and not one for each pair.
+    """
+    members, matches = F.col("members"), F.col("matches")
+
+    def earlier_matches(member: Column, at: Column) -> Column:
+        def is_match(other: Column) -> Column:
+            probability = matcher.probability(_levels(members[other], member))
+            return (other == at) | (probability > threshold)
+
+        return F.filter(F.sequence(F.lit(0), at), is_match)
+
+    def links(own: Column, at: Column) -> Column:
+        leads = F.array_distinct(F.transform(own, lambda other: members[matches[other][0]]["id"]))
+        return F.transform(leads, lambda lead: F.struct(lead.alias("lead"), members[at]["id"]))
+
+    matched = groups.withColumn("matches", F.transform(members, earlier_matches))
+    return matched.select(F.inline_outer(F.flatten(F.transform(matches, links)))).toDF("lead", "id")
+
+
+def _in_blocks(contacts: DataFrame, masks: Column) -> DataFrame:
+    """Each ``profile`` in the ``block`` of each ``mask`` of fields in which it has no gap."""
+    uses = [F.getbit("mask", F.lit(bit)) == 1 for bit in range(len(FIELDS))]
+    values = [F.col("profile")[field] for field in FIELDS]
+    block = F.xxhash64("mask", *(F.when(used, value) for used, value in zip(uses, values)))
+    return (
+        contacts.select("profile", F.explode(masks).alias("mask"))
+        .where(~any_true(used & value.isNull() for used, value in zip(uses, values)))
+        .withColumn("block", block)
     )
-    pairs = lookup(members, firsts, ["block"], "inner").select("left_id", "right_id")
-    return pairs.where(F.col("left_id") != F.col("right_id")).distinct()
 
 
-def _level(field: str) -> Column:
-    left, right = F.col("left")[field], F.col("right")[field]
+def _levels(left: Column, right: Column) -> list[Column]:
+    return [_level(field, left[field], right[field]) for field in FIELDS]
+
+
+def _level(field: str, left: Column, right: Column) -> Column:
     if field in ("name", "email"):
         is_close = F.levenshtein(left, right, _TYPOS) >= 0
     elif field == "phone":

@@ -1,5 +1,6 @@
 """Learned repairs: held-out accuracy, no leaks from test rows, and odd inputs."""
 
+import itertools
 import math
 import statistics
 from collections import Counter
@@ -10,6 +11,7 @@ import pytest
 
 from tablewash.jobs import learned
 from tablewash.learning import matching
+from tablewash.operators.graph import connected_components
 from tests.support import NAN, assert_same_rows, read_report, read_table, rows_of, write_tables
 
 
@@ -155,6 +157,26 @@ def test_a_shared_mailbox_makes_few_candidates_yet_hides_no_duplicate(spark, tmp
     noon = datetime(2025, 1, 1, 12)
     contacts = [(n, f"Guest {n // 2}", "desk@x.test", None, None, None, noon) for n in range(1000)]
     df = spark.read.parquet(f"{write_tables(tmp_path, contacts=contacts)}/contacts.parquet")
-    pairs = set(rows_of(matching.candidate_pairs(matching.match_profiles(df))))
-    assert pairs >= {(n, n + 1) for n in range(0, 1000, 2)}
+    groups = matching.candidate_groups(matching.match_profiles(df)).select("members.id").collect()
+    pairs = [pair for (ids,) in groups for pair in itertools.combinations(ids, 2)]
+    assert set(pairs) >= {(n, n + 1) for n in range(0, 1000, 2)}
     assert len(pairs) < 1500
+
+
+def test_duplicates_meet_although_their_only_block_starts_with_strangers(spark, tmp_path):
+    # Made-up contacts that share a phone and nothing else; three names are one typo apart.
+    names = ["Odo Stranger", "Ulla Other", "Mira Kite", "Yann Lodger", "Mira Kate", "Myra Kite"]
+    contacts = [(n, name, None, None, "5550001234", None, None) for n, name in enumerate(names)]
+    df = spark.read.parquet(f"{write_tables(tmp_path, contacts=contacts)}/contacts.parquet")
+    by_name = matching.Matcher([[0.0, -5.0, 5.0, 5.0], *[[0.0] * 4] * 4])
+    groups = matching.candidate_groups(matching.match_profiles(df))
+    links = matching.link_matches(groups, by_name, threshold=0.5)
+    assert rows_of(connected_components(links)) == [(4, 2), (5, 2)]
+
+
+def test_hundreds_of_rare_departments_are_all_learned(spark, tmp_path, no_broadcast):
+    people = [(n, "p", 30.0, 100.0, f"d{n // 10}", f"c{n // 10}", 0.5) for n in range(3000)]
+    folder = write_tables(tmp_path / "in", people=people)
+    learned.learn_department_fill(spark, folder, str(tmp_path))
+    grades = read_report(tmp_path, "learn_department_fill")["held_out"]
+    assert grades == pytest.approx({"accuracy": 1.0, "accuracy_of_most_frequent": 1 / 300})
