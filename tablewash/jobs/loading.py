@@ -4,12 +4,13 @@ import datetime as dt
 import logging
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.missing import finite
 from tablewash.operators import duplicates, history, normalize
-from tablewash.operators.totals import literal_rows, union_all
+from tablewash.operators.skew import lookup, sized
+from tablewash.operators.totals import literal_rows, named, stack, union_all
 from tablewash.sources.catalog import load_table
 from tablewash.sources.output import output_root
 from tablewash.sources.scratch import materialize
@@ -31,7 +32,8 @@ def upsert_customers(
     """Type the change feed and merge it into the stored customers, keeping each latest record.
 
     The first run starts from the master. Stored rows remember the update they came from, so an
-    older update that arrives in a later run changes nothing, and neither does a repeated run.
+    older update that arrives in a later run changes nothing, and neither does a repeated run. A
+    run writes only the records that win.
     """
     master = load_table(spark, input_dir, "shop_customers")
     feed = load_table(spark, input_dir, "customer_updates")
@@ -47,10 +49,13 @@ def upsert_customers(
     updates = typed(feed, in_master=False)
     folder = output_root(spark, output_dir) / "upsert_customers"
     stored = StoredTable(folder / "customers", updates.schema, key=["id"])
-    version = stored.last_version() + 1
-    records = union_all([stored.read() if version else typed(master, in_master=True), updates])
-    latest = duplicates.keep_last(records, ["id"], _UPDATE_ORDER, known=F.bool_or("in_master"))
-    stored.replace(version, latest.withColumn("in_master", F.col("known")))
+    stored.replace(0, union_all([typed(master, in_master=True), updates.limit(0)]))
+    offers = sized(duplicates.keep_last(updates, ["id"], _UPDATE_ORDER))
+    stamp, held = F.struct(*_UPDATE_ORDER), F.col("held")
+    current = stored.read().select("id", stamp.alias("held"), F.col("in_master").alias("known"))
+    winners = lookup(offers, current, ["id"]).where(held.isNull() | (stamp > held))
+    winners = winners.withColumn("in_master", F.coalesce("known", "in_master"))
+    stored.write(stored.last_version() + 1, winners)
 
     outcome = F.when(~F.col("in_master"), "inserted").when(F.isnull("update_id"), "kept")
     return stored.read().select(*master.columns, outcome.otherwise("updated").alias("outcome"))
@@ -61,31 +66,28 @@ def load_contacts_incrementally(
 ) -> DataFrame:
     """Merge each week's arrivals into a stored table of the lowest id per email; log every load.
 
-    Loading resumes after the last logged week, and a week is loaded only once, so pass today's
-    date as ``until`` (YYYY-MM-DD) to leave the unfinished week for a later run. A backlog of many
-    weeks is merged in one pass, and each week still becomes a version of its own.
+    A run reads only the files that it has not loaded yet. Every new contact counts for the week in
+    which it was received, however late its file comes, and the log of that week and of later ones
+    is revised. Contacts received on or after ``until`` (YYYY-MM-DD) are left for a later run.
     """
     contacts = load_table(spark, input_dir, "contacts").withColumn("email_key", F.lower("email"))
     folder = output_root(spark, output_dir) / "load_contacts_incrementally"
+    arrivals = StoredTable(folder / "arrivals", contacts.schema)
     stored = StoredTable(folder / "contacts", contacts.schema, key=["email_key"])
     loads = StoredTable(folder / "loads", LOAD_LOG)
 
-    # A week's version is the day number of its Monday. Plain time bounds let Spark skip files.
-    last_week, arrival = loads.last_version(), F.col("received_at")
-    pending, n_stored = contacts, 0
-    if last_week >= 0:
-        pending = pending.where(arrival >= dt.date.fromordinal(last_week + 7))
-        n_stored = loads.read().agg(F.max("n_stored")).first()[0]
-    if until:
-        day = dt.date.fromisoformat(until)
-        pending = pending.where(arrival < day - dt.timedelta(day.weekday()))
-    week = F.unix_date(F.trunc(arrival, "week")) + dt.date(1970, 1, 1).toordinal()
-
-    # If a run stopped before logging, the table is ahead of the log; those weeks are judged again.
-    offers = materialize(_judge_offers(pending.withColumn("week", week), stored.read(last_week)))
-    stored.write_many(F.col("week"), offers.where(F.col("inserts") | F.col("replaces")))
-    if entries := _log_entries(offers, n_stored):
-        loads.write(max(entries), literal_rows(spark, list(entries.values()), LOAD_LOG))
+    def merge_last_arrivals() -> None:
+        version = arrivals.last_version()
+        if version > loads.last_version():
+            new = arrivals.written_at(version)
+            offers = materialize(_judge_offers(new, arrivals.read(version - 1)))
+            stored.write(version, new.join(offers.where("wins").select("id"), "id", "left_semi"))
+            loads.replace(version, literal_rows(spark, _revise(loads.read(), offers), LOAD_LOG))
+
+    # Arrivals are saved before they are merged, so a stopped run is finished from the same rows.
+    merge_last_arrivals()
+    _admit(contacts, arrivals, StoredTable(folder / "files", "path string, stamp string"), until)
+    merge_last_arrivals()
     return loads.read()
 
 
@@ -99,35 +101,78 @@ def fill_from_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return filled.drop("changed_at")
 
 
-def _judge_offers(pending: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each week's best row per key, and whether it ``inserts`` the key or ``replaces`` its row.
-
-    The window sees at most one row per week of a key, however often the key repeats.
+def _admit(
+    contacts: DataFrame, arrivals: StoredTable, files: StoredTable, until: str | None
+) -> None:
+    """Save the contacts that have not arrived before, and note the files that are used up."""
+    modified = F.unix_micros("_metadata.file_modification_time")
+    stamp = F.concat_ws(" ", "_metadata.file_size", modified)
+    file = named({"path": F.col("_metadata.file_path"), "stamp": stamp})
+    # No column is read here, only the files' footers. Spark already holds the list of all files.
+    unread = contacts.select(file).distinct().join(files.read(), ["path", "stamp"], "left_anti")
+    paths = [row.path for row in unread.collect()]
+    if not paths:
+        return
+    rows = contacts.where(F.col("_metadata.file_path").isin(paths))
+    is_due = F.col("received_at") < dt.date.fromisoformat(until) if until else F.lit(True)
+    due = rows.where(is_due).select(contacts.columns)
+    new = lookup(due, arrivals.read().select("id"), ["id"], "left_anti")
+    arrivals.write(arrivals.last_version() + 1, new)
+    used_up = rows.groupBy(file).agg(F.bool_and(is_due).alias("all_due")).where("all_due")
+    files.write(files.last_version() + 1, used_up)
+
+
+def _judge_offers(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """For each week of each key with new rows: its best ``id``, and how its counts in the log move.
+
+    That id ``wins`` if it is the key's lowest. The windows see one row per week of a key, however
+    often the key repeats.
     """
-    offers = duplicates.keep_first(pending, ["email_key", "week"], ["id"], n_rows=F.count("*"))
-    earlier = Window.partitionBy("email_key").orderBy(F.asc_nulls_first("week"))
-    held_id = F.min("id").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        union_all([offers, stored.select("email_key", "id")])
-        .withColumn("held_id", held_id)
-        .dropna(subset="week")
-        .withColumns({"inserts": F.isnull("held_id"), "replaces": F.col("id") < F.col("held_id")})
+    keys = sized(new.select("email_key").distinct())
+    related = lookup(earlier, keys, ["email_key"], "left_semi", null_safe=True)
+    weekly = (
+        stack("is_new", {True: new, False: related})
+        .groupBy("email_key", F.trunc("received_at", "week").alias("week_start"))
+        .agg(
+            F.min("id").alias("id"),
+            F.min(F.when(~F.col("is_new"), F.col("id"))).alias("old_id"),
+            F.count_if("is_new").alias("n_received"),
+        )
     )
+    key = Window.partitionBy("email_key")
+    before = key.orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
 
+    def inserts(best: str) -> Column:
+        return (F.isnotnull(best) & F.min(best).over(before).isNull()).cast("int")
 
-def _log_entries(offers: DataFrame, n_stored: int) -> dict[int, dict[str, Any]]:
-    """What each week's load did, by version, for a table that held ``n_stored`` rows before."""
-    counts = [F.sum("n_rows"), F.count_if("inserts"), F.count_if("replaces")]
-    weeks, entries = offers.groupBy("week").agg(*counts).collect(), {}
-    for week, n_received, n_inserted, n_replaced in sorted(weeks):
-        n_stored += n_inserted
-        entries[week] = {
-            "week_start": dt.date.fromordinal(week).isoformat(),
-            "n_received": n_received,
-            "n_inserted": n_inserted,
-            "n_replaced": n_replaced,
-            "n_discarded": n_received - n_inserted - n_replaced,
-            "n_stored": n_stored,
+    def replaces(best: str) -> Column:
+        return F.zeroifnull((F.col(best) < F.min(best).over(before)).cast("int"))
+
+    return weekly.withColumns(
+        {
+            "n_inserted": inserts("id") - inserts("old_id"),
+            "n_replaced": replaces("id") - replaces("old_id"),
+            "wins": F.col("id") == F.min("id").over(key),
         }
-        log.info("loaded %s", entries[week])
+    )
+
+
+def _revise(logged: DataFrame, offers: DataFrame) -> list[dict[str, Any]]:
+    """The log, one entry for each week, with the offers' moves added."""
+    counts = [F.sum(name) for name in ("n_received", "n_inserted", "n_replaced")]
+    weeks = union_all([logged, offers]).groupBy("week_start").agg(*counts).collect()
+    entries, n_stored = [], 0
+    for week_start, n_received, n_inserted, n_replaced in sorted(weeks):
+        n_stored += n_inserted
+        entries.append(
+            {
+                "week_start": week_start.isoformat(),
+                "n_received": n_received,
+                "n_inserted": n_inserted,
+                "n_replaced": n_replaced,
+                "n_discarded": n_received - n_inserted - n_replaced,
+                "n_stored": n_stored,
+            }
+        )
+    log.info("%d weeks are loaded, and %d contacts stored", len(entries), n_stored)
     return entries

@@ -24,7 +24,8 @@ class StoredTable:
     """With a ``key``, a written row replaces the stored row of that key; without, rows pile up.
 
     A write costs only its own rows. Reads lay the changes over the last snapshot, and a keyed
-    table takes a new snapshot once ``compact_after`` changes have gathered.
+    table takes a new snapshot once ``compact_after`` changes have gathered. A row written with its
+    ``tombstone`` column true deletes the stored row of its key.
     """
 
     def __init__(
@@ -33,11 +34,13 @@ class StoredTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         compact_after: int = 16,
+        tombstone: str | None = None,
     ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.compact_after = compact_after
+        self.tombstone = tombstone
 
     def last_version(self) -> int:
         """The number of the last version, or -1 for a new table."""
@@ -50,15 +53,6 @@ class StoredTable:
             self._publish(_CHANGES, version, rows)
             self._compact_if_due()
 
-    def write_many(self, version: Column, rows: DataFrame) -> None:
-        """Add several versions from one pass over ``rows``; they appear one by one, in order."""
-        staging = new_staging_path(self.folder)
-        stamped = self._stamp(rows.where(version > self.last_version()), version)
-        stamped.withColumn("part", F.col(_VERSION)).write.partitionBy("part").parquet(str(staging))
-        for number in _numbered(staging.children(), "part="):
-            self.adopt(number, staging / f"part={number}")
-        self._compact_if_due()
-
     def adopt(self, version: int, staged: SharedPath) -> None:
         """Make already written files a version, unless that version exists."""
         target = self._path(_CHANGES, version)
@@ -83,7 +77,12 @@ class StoredTable:
             if self.key:
                 old = old.join(rows, [old[k].eqNullSafe(rows[k]) for k in self.key], "left_anti")
             rows = old.unionByName(rows)
-        return rows.drop(_VERSION)
+        return (rows.where(~F.col(self.tombstone)) if self.tombstone else rows).drop(_VERSION)
+
+    def written_at(self, version: int) -> DataFrame:
+        """The rows that one version added."""
+        exists = self._path(_CHANGES, version).exists()
+        return self._scan(_CHANGES, [version] if exists else []).drop(_VERSION)
 
     def _publish(self, kind: str, version: int, rows: DataFrame) -> None:
         staging = new_staging_path(self.folder)

@@ -4,7 +4,9 @@ The customer join runs inside each micro-batch. Once the master is too large to
 stream-static join would shuffle every order and give one task all those of a hot customer.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.datasets import SHOP
@@ -12,11 +14,13 @@ from tablewash.jobs.orders import order_defects
 from tablewash.operators import normalize
 from tablewash.operators.foreign_keys import find_orphans, mark_orphans
 from tablewash.operators.skew import lookup
-from tablewash.operators.totals import counters, named, union_all
+from tablewash.operators.totals import counters, named, stack, union_all
+from tablewash.session import run_concurrently
 from tablewash.sources.catalog import load_table, stream_table
 from tablewash.sources.output import output_root
 from tablewash.sources.scratch import cached
-from tablewash.sources.stored import StoredTable, write_routed, write_together
+from tablewash.sources.sorted_log import SortedLog
+from tablewash.sources.stored import StoredTable, write_routed
 from tablewash.streaming.runner import drain
 
 HOURLY_COUNTS = (
@@ -24,7 +28,7 @@ HOURLY_COUNTS = (
     "n_bad_quantity bigint, n_sound bigint"
 )
 HELD_ORDERS = "order_id bigint, customer_id bigint, received_at timestamp_ntz"
-VERDICTS = f"{HELD_ORDERS}, status string, announced_at timestamp_ntz"
+ANNOUNCEMENTS = "customer_id bigint, announced_at timestamp_ntz"
 
 _GRACE = "INTERVAL 48 HOURS"
 
@@ -38,7 +42,7 @@ def stream_repair_orders(
     """Drop redeliveries, make prices numeric and divert orphans as orders arrive.
 
     A redelivery may come at any time. Rather than keep every id in stream state for ever, each
-    batch is checked against the ids in the two output tables, and only within its own id range.
+    batch is checked against a sorted log of ids, of which it reads only the stretches it touches.
     """
     customers = load_table(spark, input_dir, "shop_customers")
     orders = stream_table(spark, input_dir, "shop_orders", files_per_batch)
@@ -50,16 +54,15 @@ def stream_repair_orders(
     repaired = StoredTable(folder / "orders", priced(orders).schema)
     with_raw_price = priced(orders.withColumn("price_text", F.col("price")))
     tables = [repaired, StoredTable(folder / "orphans", with_raw_price.schema)]
+    seen = SortedLog(folder / "order_ids", "order_id bigint", "order_id")
 
     def store(version: int, batch: DataFrame) -> None:
         new = mark_orphans(batch, "customer_id", customers, "id").distinct()
-        if version > 1:
-            id_range = batch.agg(F.min("order_id"), F.max("order_id")).first()
-            seen = union_all(table.read(version - 1).select("order_id") for table in tables)
-            new = new.join(seen.where(F.col("order_id").between(*id_range)), "order_id", "anti")
+        new = new.join(seen.read_near(batch, version - 1), "order_id", "left_anti")
         is_orphan = F.col("is_orphan")
         new = new.withColumn("price_text", F.when(is_orphan, F.col("price")))
         write_routed(version, priced(new), is_orphan, tables)
+        seen.append(version, union_all(table.written_at(version) for table in tables))
 
     drain(orders, folder, store)
     return repaired.read().drop("received_at")
@@ -113,12 +116,14 @@ def stream_resolve_orphans(
     """Hold orders of unknown customers for two days, in case the customer is merely late.
 
     An order is released as ``announced`` or ``resolved`` once an update of its customer is seen
-    that was received before it, or at most 48 hours after it. At the end of a run, the other orders
-    are written apart as orphans. While the feeds go on, pass the time up to which updates are
-    complete as ``complete_until``; orders whose two days last beyond it keep waiting.
+    that was received before it, or at most 48 hours after it. Until then it is kept apart, among
+    the orphans. While the feeds go on, pass the time up to which updates are complete as
+    ``complete_until``; the result then leaves out the orders whose two days last beyond it.
 
     Only stored times count, so an update that is delivered out of order revises earlier verdicts.
-    That rules out a watermarked join, which would have forgotten those orders.
+    That rules out a watermarked join, which would have forgotten those orders. A batch reads only
+    the history of its own customers. A released order is never looked at again: its status, which
+    an earlier update can still improve, is worked out when the result is read.
     """
     customers = load_table(spark, input_dir, "shop_customers")
     events = union_all(
@@ -126,12 +131,12 @@ def stream_resolve_orphans(
         for name in ("shop_orders", "customer_updates")
     ).select("order_id", "customer_id", "received_at")
     folder = output_root(spark, output_dir) / "stream_resolve_orphans"
-    announcements = StoredTable(
-        folder / "announcements", "customer_id bigint, announced_at timestamp_ntz", ["customer_id"]
+    announcements = SortedLog(folder / "announcements", ANNOUNCEMENTS, "customer_id")
+    held = SortedLog(folder / "held", HELD_ORDERS, "customer_id")
+    released = StoredTable(folder / "released", HELD_ORDERS, key=["order_id"])
+    orphans = StoredTable(
+        folder / "orphans", f"{HELD_ORDERS}, released boolean", ["order_id"], tombstone="released"
     )
-    held = StoredTable(folder / "held", HELD_ORDERS, key=["order_id"])
-    released = StoredTable(folder / "released", VERDICTS, key=["order_id"])
-    orphans = StoredTable(folder / "orphans", HELD_ORDERS)
 
     def store(version: int, batch: DataFrame) -> None:
         earliest = (
@@ -140,37 +145,55 @@ def stream_resolve_orphans(
             .agg(F.min("received_at").alias("received_at"))
         )
         with cached(earliest) as unknown:
-            new_orders = unknown.dropna(subset="order_id")
-            heard = unknown.where(F.isnull("order_id")).select(
-                "customer_id", F.col("received_at").alias("announced_at"), F.lit(True).alias("news")
-            )
-            known = (
-                union_all([heard, announcements.read(version - 1)])
-                .groupBy("customer_id")
-                .agg(F.min("announced_at").alias("announced_at"), F.max("news").alias("news"))
-            )
-            revisited = lookup(held.read(version - 1), heard, ["customer_id"], "left_semi")
-            verdicts = _release(new_orders.unionByName(revisited).distinct(), known)
-            write_together(
-                version, {announcements: known.where("news"), held: new_orders, released: verdicts}
-            )
+            updates = unknown.where(F.isnull("order_id"))
+            heard = updates.withColumnRenamed("received_at", "announced_at")
+            known = announcements.read_near(unknown, version - 1)
+            waiting = held.read_near(heard, version - 1)
+            with cached(_judge(unknown.dropna(subset="order_id"), waiting, heard, known)) as judged:
+                unlucky = judged.where("is_new AND NOT released").dropna(subset="customer_id")
+                writes = [
+                    partial(announcements.append, version, heard),
+                    partial(held.append, version, unlucky),
+                    partial(released.write, version, judged.where("released")),
+                    partial(orphans.write, version, judged.where("is_new != released")),
+                ]
+                run_concurrently(spark, lambda write: write(), writes)
 
     drain(events, folder, store)
-    unreleased = held.read().join(released.read(), "order_id", "left_anti")
+    unreleased = orphans.read().withColumn("status", F.lit("orphan"))
     if complete_until:
-        deadline = F.col("received_at") + F.expr(_GRACE)
-        unreleased = unreleased.where(deadline <= F.lit(complete_until).cast("timestamp_ntz"))
-    orphans.replace(orphans.last_version() + 1, unreleased)
-    verdicts = [released.read(), orphans.read().withColumn("status", F.lit("orphan"))]
-    return union_all(verdicts).drop("received_at")
+        unreleased = unreleased.where(_deadline() <= F.lit(complete_until).cast("timestamp_ntz"))
+    announced_at = F.col("announced_at")
+    first = announcements.read().groupBy("customer_id").agg(F.min(announced_at))
+    first = first.toDF("customer_id", "announced_at")
+    status = F.when(announced_at <= F.col("received_at"), "announced").otherwise("resolved")
+    resolved = lookup(released.read(), first, ["customer_id"]).withColumn("status", status)
+    verdicts = union_all([resolved, unreleased])
+    return verdicts.select("order_id", "customer_id", "status", announced_at)
+
+
+def _deadline() -> Column:
+    return F.col("received_at") + F.expr(_GRACE)
+
+
+def _judge(new: DataFrame, waiting: DataFrame, heard: DataFrame, known: DataFrame) -> DataFrame:
+    """The new orders, and the waiting ones that what was just ``heard`` sets free.
+
+    Each says whether it ``is_new`` and whether it is ``released``.
+    """
+    times = (
+        union_all([heard, known.withColumn("known_at", F.col("announced_at"))])
+        .groupBy("customer_id")
+        .agg(F.min("announced_at").alias("announced_at"), F.min("known_at").alias("known_at"))
+    )
 
+    def in_time(name: str) -> Column:
+        return F.coalesce(F.col(name) <= _deadline(), F.lit(False))
 
-def _release(orders: DataFrame, announcements: DataFrame) -> DataFrame:
-    """The orders whose customer was announced in time, with their ``status``."""
-    announced_at, received_at = F.col("announced_at"), F.col("received_at")
-    status = F.when(announced_at <= received_at, "announced").otherwise("resolved")
+    orders = lookup(stack("is_new", {True: new, False: waiting}), times, ["customer_id"])
     return (
-        lookup(orders, announcements, ["customer_id"], "inner")
-        .where(announced_at <= received_at + F.expr(_GRACE))
-        .withColumn("status", status)
+        orders.withColumn("released", in_time("announced_at"))
+        .where(F.col("is_new") | (F.col("released") & ~in_time("known_at")))
+        .groupBy(*new.columns, "released")
+        .agg(F.bool_and("is_new").alias("is_new"))
     )

@@ -109,6 +109,13 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(df):
+    """How many rows Parquet hands to Spark when ``df``, a filtered scan, is collected."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def session_setting(spark, key, value):
     previous = spark.conf.get(key)

@@ -2,6 +2,7 @@
 
 import itertools
 from contextlib import contextmanager
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from tablewash.jobs import dedup_sql, loading, loading_sql, orders_sql
 from tablewash.sources.catalog import SCHEMAS
 from tablewash.sources.files import SharedPath
+from tablewash.sources.sorted_log import SortedLog
 from tablewash.sources.stored import StoredTable
 from tablewash.streaming import contact_feed, fix_feed, order_feed, streams_sql
 from tests import awkward_tables
-from tests.support import assert_matches_sql, frame, rows_of, write_tables
+from tests.support import assert_matches_sql, frame, rows_of, rows_scanned, write_tables
 
 STREAMS = {
     contact_feed.stream_clean_contacts: ["contacts"],
@@ -106,7 +108,7 @@ def test_weekly_loads_resume_and_never_repeat(spark, tmp_path, awkward_dir):
     def run(**options):
         return loading.load_contacts_incrementally(spark, awkward_dir, str(tmp_path), **options)
 
-    assert run(until="2025-01-08").count() == 2
+    assert run(until="2025-01-06").count() == 2
     with crash_after(2):
         run()
     for _ in range(2):
@@ -129,7 +131,8 @@ def test_upserts_take_feeds_in_any_order_and_survive_a_crash(spark, tmp_path, ta
     n_rows = loading.upsert_customers(spark, feeds[0], str(tmp_path)).count()
     with crash_after(0):
         loading.upsert_customers(spark, feeds[1], str(tmp_path))
-    assert stored(spark, tmp_path / "upsert_customers/customers", "id bigint").count() == n_rows
+    customers = stored(spark, tmp_path / "upsert_customers/customers", "id bigint", ["id"])
+    assert customers.count() == n_rows
     for feed in reversed(feeds):
         merged = loading.upsert_customers(spark, feed, str(tmp_path))
         assert_matches_sql(merged, loading_sql.UPSERT_CUSTOMERS, awkward_dir)
@@ -145,3 +148,72 @@ def test_a_stored_table_compacts_without_changing_its_rows(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-0000000002"]
     assert rows_of(table.read()) == [(None, 3), ("a", 1), ("b", 2)]
     assert rows_of(table.read(as_of=1)) == [(None, 0), ("a", 1)]
+
+
+@pytest.mark.parametrize("n_renames", [1, 3])
+def test_late_files_revise_the_weeks_that_they_belong_to(spark, tmp_path, n_renames):
+    def deliver(*arrivals):
+        rows = [(n, None, mail, *[None] * 3, datetime(2025, 1, day)) for n, mail, day in arrivals]
+        return write_tables(tmp_path / "in", contacts=rows)
+
+    def run():
+        return rows_of(loading.load_contacts_incrementally(spark, folder, str(tmp_path)))
+
+    folder = deliver((5, "a", 13), (6, "b", 20))
+    assert run() == [(date(2025, 1, 13), 1, 1, 0, 0, 1), (date(2025, 1, 20), 1, 1, 0, 0, 2)]
+    deliver((7, "c", 22), (9, "A", 7), (5, "a", 13))
+    with crash_after(n_renames):
+        run()
+    deliver((1, "b", 14), (8, "d", 27))
+    revised = [
+        (date(2025, 1, 6), 1, 1, 0, 0, 1),
+        (date(2025, 1, 13), 2, 1, 1, 0, 2),
+        (date(2025, 1, 20), 2, 1, 0, 1, 3),
+        (date(2025, 1, 27), 1, 1, 0, 0, 4),
+    ]
+    assert run() == revised
+    written = sorted(tmp_path.rglob("*"))
+    assert run() == revised and sorted(tmp_path.rglob("*")) == written
+    table = tmp_path / "load_contacts_incrementally/contacts"
+    contacts = stored(spark, table, "email_key string, id bigint", ["email_key"])
+    assert rows_of(contacts) == [("a", 5), ("b", 1), ("c", 7), ("d", 8)]
+
+
+def test_a_feed_of_one_row_writes_one_row(spark, tmp_path):
+    master = [(key, "old", 30.0, "US", "USD", 1.0) for key in range(100)]
+    update = (1, 7, "new", "31", "US", "USD", "2", datetime(2025, 1, 1), datetime(2025, 1, 1))
+    folder = write_tables(tmp_path / "in", shop_customers=master, customer_updates=[update])
+    for _ in range(2):
+        assert loading.upsert_customers(spark, folder, str(tmp_path)).count() == 100
+    path = SharedPath(spark, str(tmp_path / "upsert_customers/customers"))
+    table = StoredTable(path, "id bigint")
+    assert [rows_of(table.written_at(version)) for version in (1, 2)] == [[(7,)], []]
+
+
+@pytest.mark.parametrize(
+    "job", [order_feed.stream_repair_orders, order_feed.stream_resolve_orphans]
+)
+def test_one_very_old_key_does_not_make_a_batch_read_all_history(spark, tmp_path, monkeypatch, job):
+    def deliver(keys, announced):
+        noon = datetime(2025, 1, 1, 12)
+        orders = [(key, key, None, None, 1, noon, noon) for key in keys]
+        updates = [(key, key, *[None] * 5, noon, noon) for key in announced]
+        feeds = {"shop_orders": orders, "customer_updates": updates}
+        return write_tables(tmp_path / "in", shop_customers=[], **feeds)
+
+    job(spark, deliver(range(200_000), range(1, 200_000, 2)), str(tmp_path))
+    reads, read_near = [], SortedLog.read_near
+    monkeypatch.setattr(SortedLog, "read_near", lambda *a: reads.append(read_near(*a)) or reads[-1])
+    job(spark, deliver([4, 200_001], [4, 200_001]), str(tmp_path))
+    assert all(0 < rows_scanned(history) <= 20_000 for history in reads) and reads
+
+
+def test_a_sorted_log_keeps_its_versions_in_few_runs(spark, tmp_path):
+    log = SortedLog(SharedPath(spark, str(tmp_path)), "k bigint", "k")
+    keys = [5, -(2**63), 3, 2**63 - 1, 0, None]
+    for version, key in [*enumerate(keys, start=1), (2, 99)]:
+        log.append(version, frame(spark, "k bigint", [(key,)]))
+    assert {key for (key,) in log.read().collect()} == set(keys)
+    assert len({file.split("/")[-2] for file in log.read().inputFiles()}) == 2
+    wanted = frame(spark, "k bigint", [(-(2**63),), (2**63 - 1,), (0,), (None,)])
+    assert rows_of(log.read_near(wanted, as_of=4)) == [(-(2**63),), (2**63 - 1,)]
