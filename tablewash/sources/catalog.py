@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tablewash.schema import column_family, type_family
 from tablewash.session import run_concurrently
+from tablewash.sources.files import SharedPath
 
 SCHEMAS = {
     "people": (
@@ -32,6 +33,9 @@ SCHEMAS = {
         "currency string, balance string, changed_at timestamp_ntz, received_at timestamp_ntz"
     ),
     "customer_fixes": "fix_id bigint, row_id bigint, column_name string, new_value double",
+    "cell_edits": (
+        "edit_id bigint, table_name string, row_id bigint, column_name string, value string"
+    ),
     "action_messages": "message_id bigint, body string",
     "recipe_steps": (
         "step_id bigint, recipe string, table_name string, action_type string, "
@@ -79,6 +83,17 @@ def load_tables(spark: SparkSession, folder: str, names: Collection[str]) -> dic
     return dict(zip(names, run_concurrently(spark, partial(load_table, spark, folder), names)))
 
 
+def load_any_tables(
+    spark: SparkSession, folder: str, names: Collection[str]
+) -> dict[str, DataFrame]:
+    """Read tables that need not be declared here, whatever columns they have."""
+    paths = [table_path(folder, name) for name in names]
+    for name, path in zip(names, paths):
+        if not SharedPath(spark, path).exists():
+            raise ValueError(f"unknown table {name!r}: there is no {path}")
+    return dict(zip(names, run_concurrently(spark, lambda path: spark.read.parquet(path), paths)))
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -55,9 +55,10 @@ class JobOutput:
         self._schemas[name] = df.schema
         return write_table(df, table_path(str(self._staging), name))
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Stage independent tables side by side."""
-        run_concurrently(self._spark, lambda name: self.write(name, tables[name]), tables)
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Stage independent tables side by side, as ``write`` does."""
+        written = run_concurrently(self._spark, lambda name: self.write(name, tables[name]), tables)
+        return dict(zip(tables, written))
 
     def write_routed(self, df: DataFrame, route: Column, names: Sequence[str]) -> None:
         """Stage each row in the table that ``route`` names, in one pass over ``df``."""
