@@ -14,6 +14,7 @@ PEOPLE = Completeness(
     table="people",
     # The tracked columns and the values that fill their gaps.
     defaults={"age": 0, "salary": 0.0, "department": "Unknown", "city": "Unknown", "score": 0.0},
+    key="id",
 )
 
 CONTACTS = Standardization(
@@ -42,6 +43,7 @@ SHOP = Integrity(
     money_text=[("shop_orders", "price")],
     money_mode="strip",
     fixes="customer_fixes",
+    child_key="order_id",
 )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewash.datasets import CONTACT_COLUMNS, CONTACTS, PEOPLE, SHOP
 from tablewash.operators import duplicates, normalize, nulls
 from tablewash.operators.fixes import fix_outliers, reject_fixes
-from tablewash.operators.foreign_keys import mark_orphans
+from tablewash.operators.foreign_keys import count_orphans, mark_orphans
 from tablewash.operators.totals import Counts, watch
 from tablewash.plans.steps import Repair
 from tablewash.plans.trace import Trace, by_step
@@ -122,18 +122,20 @@ def repair_orders(spark: SparkSession, input_dir: str, output_dir: str | None =
     is_orphan = F.col("is_orphan")
     marked = mark_orphans(orders, "customer_id", customers, "id")
     marked, seen_before = watch(marked, orphans=is_orphan)
-    kept, seen_after = watch(marked.where(~is_orphan), orphans=is_orphan)
+    kept, seen_after = watch(marked.where(~is_orphan), priced=F.isnotnull("price"))
     repaired = normalize.parse_money(kept.drop("is_orphan"), "price", SHOP.money_mode)
 
-    output.write("shop_orders", repaired)
-    before, after = seen_before.get, seen_after.get
+    written = output.write("shop_orders", repaired)
+    left = count_orphans(written, "customer_id", customers, "id").first()
+    before, after = seen_before.get, seen_after.get | left.asDict()
+    n_priced = after.pop("priced")
     output.publish(
         rows_in=before["n_rows"],
         rows_out=after["n_rows"],
         baseline=before | SHOP.type_checks({SHOP.child: orders}),
         steps={
             "remove orphans": {"rows_removed": before["n_rows"] - after["n_rows"]},
-            "cast price": {"affected": after["n_rows"]},
+            "cast price": {"affected": n_priced},
         },
         result={
             **after,
@@ -151,7 +153,7 @@ def trace_contact_cleaning(contacts: DataFrame) -> Trace:
     Each survivor takes over the tallies of the rows it replaces, so cleaning and measuring
     together take one scan and two shuffles.
     """
-    checks = {"n_rows": F.lit(1), **CONTACTS.format_checks()}
+    checks = CONTACTS.row_checks("contacts", contacts)
     trace = Trace(contacts).note(0, **checks)
     exact = duplicates.dedup_exact(trace.df, "id", CONTACTS.compared, **trace.sums())
     trace = Trace(exact).note(1, **checks)

@@ -2,7 +2,7 @@
 
 Measuring everything after every step would scan the tables once per step. Instead, a run of steps
 that rewrite columns is measured in one scan, with each step's defects noted in extra columns, and
-a check that needs a shuffle is repeated only after a step that touches what it reads.
+a check that needs a shuffle is repeated only if its counts cannot be told from the step itself.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +15,7 @@ from tablewash.operators.totals import Counts, collect_counts
 from tablewash.plans.recipes import Stage, run_recipe
 from tablewash.plans.steps import Step
 from tablewash.plans.trace import Trace, by_step
-from tablewash.quality import Spec, Tables
+from tablewash.quality import Spec, TableCheck, Tables
 
 
 def audit_recipe(
@@ -27,20 +27,15 @@ def audit_recipe(
     each table's size as ``<table>_rows``, the spec's counts, ``issues_remaining`` and the scores.
     Audits of the same tables can share a ``baseline`` from ``spec.measure``.
     """
-    stages = run_recipe(spec, tables, steps, save_shuffles=True)
+    stages = _run_saving_what_is_reread(spec, tables, steps)
     probes = [
         ("traces", trace.totals())
         for table in spec.tables
         for trace in _traces(spec, table, tables[table], stages)
     ]
-    for check in spec.table_checks():
-        if baseline is None:
-            probes.append((0, check.count(tables)))
-        probes += [
-            (number, check.count(stage.tables))
-            for number, stage in enumerate(stages, start=1)
-            if stage.touches(check.reads)
-        ]
+    if baseline is None:
+        probes += [(0, check.count(tables)) for check in spec.table_checks()]
+    probes += [(n, check.count(stages[n - 1].tables)) for n, check in _recounts(spec, stages)]
     checked = collect_counts(probes)
     traced = by_step(checked.pop("traces"))
 
@@ -52,10 +47,35 @@ def audit_recipe(
         if stage.repair and stage.repair.drops_rows:
             size = f"{stage.step.table_name}_rows"
             counts["affected"] = records[-1][size] - counts[size]
+            for check in spec.table_checks():
+                counts |= stage.lowered(check, counts, counts["affected"])
         records.append({"step": number, **stage.outcome(), **spec.assess(counts, baseline)})
     return records
 
 
+def _recounts(spec: Spec, stages: Sequence[Stage]) -> Iterator[tuple[int, TableCheck]]:
+    """The numbers of the steps after which each check has to be run again."""
+    for check in spec.table_checks():
+        is_clear = False
+        for number, stage in enumerate(stages, start=1):
+            if stage.needs_recount(check, is_clear):
+                is_clear = False
+                yield number, check
+            elif stage.repair and set(check.names) <= set(stage.repair.removes):
+                is_clear = True
+
+
+def _run_saving_what_is_reread(spec: Spec, tables: Tables, steps: Sequence[Step]) -> list[Stage]:
+    """A shuffled table is saved only if more than the trace that follows it will read it."""
+    stages = run_recipe(spec, tables, steps)
+    before_drops = [i for i, stage in enumerate(stages) if stage.repair and stage.repair.drops_rows]
+    n_reread = max([0, *before_drops, *(number for number, _ in _recounts(spec, stages))])
+    if not any(stage.repair and stage.repair.shuffles_rows for stage in stages[:n_reread]):
+        return stages
+    saved = run_recipe(spec, tables, steps[:n_reread], save_shuffles=True)
+    return saved + run_recipe(spec, saved[-1].tables, steps[n_reread:])
+
+
 def _traces(spec: Spec, table: str, df: DataFrame, stages: Sequence[Stage]) -> Iterator[Trace]:
     """One trace for the input, and a new one after each step that drops rows."""
 

@@ -1,18 +1,22 @@
 """Finding a recipe by always taking the repair that raises the score most."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewash.operators.totals import Counts, collect_counts, counters
-from tablewash.plans.recipes import run_step
-from tablewash.plans.steps import Step
-from tablewash.quality import SCORE_PLACES, Spec, Tables
+from tablewash.operators.totals import Counts, collect_counts
+from tablewash.plans.audit import audit_recipe
+from tablewash.plans.recipes import Stage, run_recipe, run_step
+from tablewash.plans.steps import Step, must_precede
+from tablewash.plans.trace import Trace, by_step
+from tablewash.quality import Spec, Tables
 
 TARGET_SCORE = 0.99
 
+_UNCHANGED = -1
+
 
 class SearchResult(NamedTuple):
     """The chosen steps, an assessment of the input and of each step, and the cleaned tables."""
@@ -23,11 +27,6 @@ class SearchResult(NamedTuple):
     stop_reason: str
 
 
-class _Trial(NamedTuple):
-    gain: float
-    counts: Counts
-
-
 def search_recipe(
     spec: Spec,
     tables: Tables,
@@ -37,48 +36,97 @@ def search_recipe(
 ) -> SearchResult:
     """Apply the best candidate until the target or the step limit is reached, or none helps.
 
-    A trial costs a pass over the data, so each choice first tries only the candidate that did best
-    before. The others are tried again if it no longer beats their earlier gains.
+    Each choice measures every candidate that may safely come next. One that does not help is still
+    taken, last, if another has to wait for it. If simply applying all candidates in their given
+    order is safe, within the limit and better, that is the result instead.
     """
-    baseline = counts = spec.measure(tables)
-    steps, assessments = [], [spec.assess(counts, baseline)]
-    gains = dict.fromkeys(candidates, math.inf)
+    in_order = run_recipe(spec, tables, candidates)[-1].tables if candidates else tables
+    baseline, in_order_counts = spec.measure_each([tables, in_order])
+    found = _climb(spec, tables, list(candidates), baseline, step_limit, target)
+    score = spec.scores(in_order_counts, baseline)["score"]
+    is_safe = not any(_waits(spec, step, candidates[i:]) for i, step in enumerate(candidates))
+    if is_safe and len(candidates) <= step_limit and score > found.assessments[-1]["score"]:
+        assessments = audit_recipe(spec, tables, candidates, baseline)
+        reason = "target_reached" if score >= target else "no_gain"
+        return SearchResult(list(candidates), assessments, in_order, reason)
+    return found
+
+
+def _climb(
+    spec: Spec, tables: Tables, left: list[Step], baseline: Counts, step_limit: int, target: float
+) -> SearchResult:
+    def score(trial: tuple[Stage, Counts]) -> float:
+        return spec.scores(trial[1], baseline)["score"]
+
+    counts, steps, assessments = baseline, [], [spec.assess(baseline, baseline)]
     while assessments[-1]["score"] < target:
         if len(steps) >= step_limit:
             return SearchResult(steps, assessments, tables, "step_limit")
-        ranked = sorted(gains, key=gains.get, reverse=True)
-        favorites, others = (ranked[:1], ranked[1:]) if steps else (ranked, [])
-        trials = _try_steps(spec, tables, favorites, counts, baseline)
-        gain = max((trial.gain for trial in trials.values()), default=0)
-        if gain <= 0 or any(gains[step] > gain for step in others):
-            trials |= _try_steps(spec, tables, others, counts, baseline)
-        gains |= {step: trial.gain for step, trial in trials.items()}
-        best = max(trials, key=gains.get, default=None)
-        if best is None or gains.pop(best) <= 0:
+        trials = _try_steps(spec, tables, [s for s in left if not _waits(spec, s, left)], counts)
+        helpful = [trial for trial in trials if score(trial) > assessments[-1]["score"]]
+        awaited = [t for t in trials if any(must_precede(spec, t[0].step, step) for step in left)]
+        if not helpful and not awaited:
             return SearchResult(steps, assessments, tables, "no_gain")
-        tables = run_step(spec, tables, best, save_shuffles=True).tables
-        counts = trials[best].counts
-        steps.append(best)
+        stage, counts = max(helpful or awaited, key=score)
+        tables = stage.tables
+        left.remove(stage.step)
+        steps.append(stage.step)
         assessments.append(spec.assess(counts, baseline))
     return SearchResult(steps, assessments, tables, "target_reached")
 
 
+def _waits(spec: Spec, step: Step, pending: Sequence[Step]) -> bool:
+    return any(must_precede(spec, other, step) for other in pending)
+
+
 def _try_steps(
-    spec: Spec, tables: Tables, steps: Sequence[Step], current: Counts, baseline: Counts
-) -> dict[Step, _Trial]:
-    """Measure each step's effect in one query, counting only what the step can have changed."""
-    stages = {step: run_step(spec, tables, step) for step in steps}
-    probes: list[tuple[Step, DataFrame]] = []
-    for step, stage in stages.items():
-        df = stage.tables.get(step.table_name)
-        if stage.repair and (checks := spec.row_checks(step.table_name, df)):
-            probes.append((step, df.agg(*counters(checks))))
-        touched = [check for check in spec.table_checks() if stage.touches(check.reads)]
-        probes += [(step, check.count(stage.tables)) for check in touched]
-
-    counted, score, trials = collect_counts(probes), spec.scores(current, baseline)["score"], {}
-    for step, stage in stages.items():
-        counts = current | spec.type_checks(stage.tables) | counted.get(step, {})
-        gain = round(spec.scores(counts, baseline)["score"] - score, SCORE_PLACES)
-        trials[step] = _Trial(gain, counts)
+    spec: Spec, tables: Tables, steps: Sequence[Step], current: Counts
+) -> list[tuple[Stage, Counts]]:
+    """Each step's outcome and the counts after it, all from one query."""
+    stages = [_stage(spec, tables, step, current) for step in steps]
+    probes = [
+        ("traces", trace.totals())
+        for table in spec.tables
+        for trace in _traces(spec, table, tables, stages)
+        if trace.tallies
+    ]
+    for check in spec.table_checks():
+        is_clear = not any(current[name] for name in check.names)
+        due = [n for n, stage in enumerate(stages) if stage.needs_recount(check, is_clear)]
+        probes += [(number, check.count(stages[number].tables)) for number in due]
+    checked = collect_counts(probes)
+    traced, trials = by_step(checked.pop("traces", {})), []
+    for number, stage in enumerate(stages):
+        fresh = spec.type_checks(stage.tables) | traced.get(number, {}) | checked.get(number, {})
+        if stage.repair and stage.repair.drops_rows:
+            size = f"{stage.step.table_name}_rows"
+            n_dropped = traced[_UNCHANGED][size] - fresh.pop(size)
+            for check in spec.table_checks():
+                fresh |= stage.lowered(check, current, n_dropped)
+        trials.append((stage, current | fresh))
     return trials
+
+
+def _stage(spec: Spec, tables: Tables, step: Step, current: Counts) -> Stage:
+    """A step that has nothing to remove is not run; a shuffled result is saved in case it wins."""
+    stage = run_step(spec, tables, step)
+    if stage.repair and stage.repair.removes and not any(map(current.get, stage.repair.removes)):
+        return Stage(step, tables)
+    if stage.repair and stage.repair.shuffles_rows:
+        return run_step(spec, tables, step, save_shuffles=True)
+    return stage
+
+
+def _traces(spec: Spec, table: str, tables: Tables, stages: Sequence[Stage]) -> Iterator[Trace]:
+    """One trace for each step that drops rows, and one for all that rewrite the table's columns."""
+    checks, size = partial(spec.row_checks, table), {f"{table}_rows": F.lit(1)}
+    shared = Trace(tables[table])
+    for number, stage in enumerate(stages):
+        if stage.repair is None or stage.step.table_name != table:
+            continue
+        if stage.repair.drops_rows:
+            shared = shared.note(_UNCHANGED, **size)
+            yield Trace(stage.tables[table]).note(number, **size, **checks(stage.tables[table]))
+        else:
+            shared = shared.try_out(number, stage.repair, checks)
+    yield shared

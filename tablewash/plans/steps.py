@@ -1,7 +1,7 @@
 """The actions that a recipe step can name, and the operator that each stands for.
 
 ``bind`` checks a step against the dataset's spec and the current schemas. It reads data only
-to confirm that the rows a step names exist.
+to confirm that the rows a step names exist, and that its value fits.
 """
 
 import re
@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tablewash.operators import duplicates, foreign_keys, normalize, nulls, profile
+from tablewash.operators import cells, duplicates, foreign_keys, inspection, normalize, nulls
 from tablewash.operators.fixes import fix_outliers
 from tablewash.operators.merges import merge_rows
 from tablewash.operators.outliers import flag_outliers
@@ -23,7 +23,7 @@ from tablewash.quality import Completeness, Integrity, Spec, Standardization, Ta
 from tablewash.schema import column_family, require_columns
 from tablewash.sources.catalog import SCHEMAS
 
-_PLAIN_DECIMAL = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)")
+PLAIN_DECIMAL = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)")
 
 # The members of a client's action that hold its argument and the rows it names.
 _ARGUMENT_MEMBERS = {
@@ -32,7 +32,6 @@ _ARGUMENT_MEMBERS = {
     "normalize_column": "format",
     "cast_column": "target_type",
     "remove_orphans": "ref_table",
-    "flag_outliers": "rule",
     "fix_outlier": "value",
 }
 _ROW_MEMBERS = {"fix_outlier": ("row_id",), "merge_rows": ("id1", "id2")}
@@ -40,10 +39,11 @@ _ROW_MEMBERS = {"fix_outlier": ("row_id",), "merge_rows": ("id1", "id2")}
 
 @dataclass(frozen=True)
 class Step:
-    """One action on one table. ``argument`` is its value, strategy, format, type or rule.
+    """One action on one table. ``argument`` is its value, strategy, format or type.
 
     ``fix_outlier`` and ``merge_rows`` apply a whole table of edits, unless ``rows`` gives the key
-    of the one row to fix, or the keys of the row to keep and the row to drop.
+    of the one row to fix, or the keys of the row to keep and the row to drop. A ``rule``, in SQL,
+    tells ``flag_outliers`` what to look for instead of the spec's range.
     """
 
     table_name: str | None
@@ -52,6 +52,7 @@ class Step:
     argument: str | None = None
     step_id: int | None = field(default=None, compare=False)
     rows: tuple[int | None, ...] = ()
+    rule: str | None = None
 
     @classmethod
     def from_action(cls, action: Mapping[str, Any], spec: Spec) -> "Step":
@@ -65,16 +66,23 @@ class Step:
             action.get("column"),
             None if argument is None else str(argument),
             rows=tuple(action.get(member) for member in _ROW_MEMBERS.get(kind, ())),
+            rule=action.get("rule"),
         )
 
 
 @dataclass(frozen=True)
 class Repair:
-    """A step that changes its table: it either rewrites columns in place or drops rows."""
+    """A step that changes its table: it either rewrites columns in place or drops rows.
+
+    ``removes`` names the counts that it brings to zero by dropping just the rows that they count.
+    ``findings`` is a report on the table as the step finds it.
+    """
 
     apply: Callable[[DataFrame], DataFrame]
     rewrites: tuple[str, ...] = ()
     shuffles_rows: bool = False
+    removes: tuple[str, ...] = ()
+    findings: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def drops_rows(self) -> bool:
@@ -85,7 +93,7 @@ def bind(step: Step, spec: Spec, tables: Tables) -> Repair | DataFrame | None:
     """The step's repair, or the findings of a step that only looks; ``ValueError`` if invalid."""
     if step.table_name not in spec.tables:
         raise ValueError(f"unknown table {step.table_name!r}")
-    actions = {"inspect": _inspect, "done": lambda *_: None}
+    actions = {"inspect": _inspect, "fix_outlier": _fix_outlier, "done": lambda *_: None}
     for kind, own_actions in _ACTIONS.items():
         if isinstance(spec, kind):
             actions |= own_actions
@@ -119,11 +127,28 @@ def standard_recipe(spec: Spec, tables: Tables) -> list[Step]:
     raise ValueError(f"no repairs are known for {type(spec).__name__}")
 
 
+def must_precede(spec: Spec, first: Step, second: Step) -> bool:
+    """Whether doing ``first`` after ``second`` would damage the data.
+
+    Fixes give amounts in the row's own currency, which a conversion forgets.
+    """
+    return (
+        isinstance(spec, Integrity)
+        and (first.action_type, second.action_type) == ("fix_outlier", "normalize_column")
+        and first.column_name in (spec.amount, spec.currency)
+    )
+
+
 def _inspect(step: Step, spec: Spec, tables: Tables) -> DataFrame:
+    """One column in depth, or the whole table if the step names none of its columns."""
     df = tables[step.table_name]
-    if step.column_name is None:
-        return profile.profile_schema(df)
-    return profile.profile_columns(df, [step.column_name])
+    if step.column_name not in df.columns:
+        totals = spec.count(df).drop("near_dups") if isinstance(spec, Standardization) else None
+        return inspection.inspect_table(df, totals)
+    key = spec.key_of(step.table_name) or df.columns[0]
+    # Where gaps are the subject, the samples should show what belongs in them.
+    skip_gaps = isinstance(spec, Completeness)
+    return inspection.inspect_column(df, step.column_name, key, 5 if skip_gaps else 8, skip_gaps)
 
 
 def _fill_nulls(step: Step, spec: Completeness, tables: Tables) -> Repair:
@@ -149,14 +174,16 @@ def _deduplicate(step: Step, spec: Standardization, tables: Tables) -> Repair:
     name = "exact" if step.argument is None else step.argument.lower()
     if name not in strategies:
         raise ValueError(f"unknown strategy {step.argument!r}; use exact or fuzzy")
-    return Repair(strategies[name], shuffles_rows=True)
+    removes = ("exact_dups",) if name == "exact" else ("exact_dups", "near_dups")
+    return Repair(strategies[name], shuffles_rows=True, removes=removes)
 
 
 def _merge_rows(step: Step, spec: Standardization, tables: Tables) -> Repair:
     if step.rows:
         keep_id, drop_id = step.rows
         request = {"request_id": 0, "keep_id": keep_id, "drop_id": drop_id}
-        requests = _single_edit(step, tables, spec.key, "merge_requests", request)
+        df = _with_rows(step, spec, tables)
+        requests = literal_rows(df.sparkSession, [request], SCHEMAS["merge_requests"])
     else:
         requests = _side_table(tables, "merge_requests")
     return Repair(partial(merge_rows, key=spec.key, requests=requests), shuffles_rows=True)
@@ -174,7 +201,9 @@ def _normalize_text(step: Step, spec: Standardization, tables: Tables) -> Repair
     ]
     for own_column, formats, operator in in_order_of_preference:
         if column == own_column or asked in formats:
-            return Repair(partial(operator, column=column), (column,))
+            is_date = operator is normalize.normalize_dates
+            findings = partial(inspection.inspect_dates, column=column) if is_date else None
+            return Repair(partial(operator, column=column), (column,), findings=findings)
     raise ValueError(f"unknown format {step.argument!r}")
 
 
@@ -201,7 +230,11 @@ def _remove_orphans(step: Step, spec: Integrity, tables: Tables) -> Repair:
         raise ValueError(f"{step.table_name} has no foreign key")
     key = step.column_name or spec.foreign_key
     parent = _side_table(tables, step.argument or spec.parent)
-    return Repair(lambda df: foreign_keys.remove_orphans(df, key, parent, spec.parent_key))
+    is_checked = key == spec.foreign_key and parent is tables[spec.parent]
+    return Repair(
+        lambda df: foreign_keys.remove_orphans(df, key, parent, spec.parent_key),
+        removes=("orphans",) if is_checked else (),
+    )
 
 
 def _join_inspect(step: Step, spec: Integrity, tables: Tables) -> DataFrame:
@@ -211,39 +244,39 @@ def _join_inspect(step: Step, spec: Integrity, tables: Tables) -> DataFrame:
 
 def _flag_outliers(step: Step, spec: Integrity, tables: Tables) -> DataFrame:
     df = tables[step.table_name]
-    if step.argument:
-        return flag_by_rule(df, df.columns[0], {step.argument: step.argument})
+    key = spec.key_of(step.table_name) or df.columns[0]
+    if step.rule:
+        return flag_by_rule(df, key, {step.rule: step.rule})
     ranges = spec.ranges if step.table_name == spec.parent else {}
-    return flag_outliers(df, df.columns[0], ranges, [step.column_name])
+    return flag_outliers(df, key, ranges, [step.column_name])
 
 
-def _fix_outlier(step: Step, spec: Integrity, tables: Tables) -> Repair:
-    if step.table_name != spec.parent:
-        raise ValueError(f"there are no fixes for {step.table_name}")
+def _fix_outlier(step: Step, spec: Spec, tables: Tables) -> Repair:
+    key, columns = spec.key_of(step.table_name), (step.column_name,)
     if step.rows:
-        value = None if step.argument is None else float(_number(step.argument))
-        cell = {"row_id": step.rows[0], "column_name": step.column_name}
-        fix = {"fix_id": 0, **cell, "new_value": value}
-        fixes = _single_edit(step, tables, spec.parent_key, "customer_fixes", fix)
-    else:
-        fixes = _side_table(tables, spec.fixes)
-    columns = (step.column_name,)
-    return Repair(partial(fix_outliers, key=spec.parent_key, columns=columns, fixes=fixes), columns)
+        value = cells.fitted_value(_with_rows(step, spec, tables), step.column_name, step.argument)
+        return Repair(lambda df: cells.set_cell(df, key, *step.rows, *columns, value), columns)
+    if not isinstance(spec, Integrity) or step.table_name != spec.parent:
+        raise ValueError(f"there are no fixes for {step.table_name}")
+    fixes = _side_table(tables, spec.fixes)
+    return Repair(partial(fix_outliers, key=key, columns=columns, fixes=fixes), columns)
 
 
 def _number(text: str) -> Decimal:
-    if not _PLAIN_DECIMAL.fullmatch(text):
+    if not PLAIN_DECIMAL.fullmatch(text):
         raise ValueError(f"{text!r} is not a number")
     return Decimal(text)
 
 
-def _single_edit(step: Step, tables: Tables, key: str, like: str, edit: Mapping) -> DataFrame:
-    """The edit as a one-row table shaped ``like`` a table of edits, if its rows exist."""
-    df = tables[step.table_name]
+def _with_rows(step: Step, spec: Spec, tables: Tables) -> DataFrame:
+    """The step's table, if it has all the rows that the step names."""
+    df, key = tables[step.table_name], spec.key_of(step.table_name)
+    if key is None:
+        raise ValueError(f"{step.table_name} has no key to name rows by")
     for row in step.rows:
         if df.where(df[key] == row).isEmpty():
             raise ValueError(f"{step.table_name} has no row {row}")
-    return literal_rows(df.sparkSession, [edit], SCHEMAS[like])
+    return df
 
 
 def _side_table(tables: Tables, name: str | None) -> DataFrame:
@@ -264,7 +297,6 @@ _ACTIONS = {
         "cast_column": _cast_column,
         "remove_orphans": _remove_orphans,
         "flag_outliers": _flag_outliers,
-        "fix_outlier": _fix_outlier,
         "join_inspect": _join_inspect,
     },
 }

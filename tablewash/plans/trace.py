@@ -1,5 +1,7 @@
 """Measuring several steps in a single pass over a table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -43,6 +45,16 @@ class Trace:
                 affected |= new.isNotNull() | F.isnotnull(old)
         return Trace(Trace(after).note(step, affected=affected).df.drop(*olds))
 
+    def try_out(
+        self, step: int, repair: Repair, checks: Callable[[DataFrame], dict[str, Column]]
+    ) -> "Trace":
+        """Note the checks as a repair that keeps every row would leave them, and then undo it."""
+        olds = {name: f"_old_{name}" for name in repair.rewrites}
+        after = repair.apply(self.df.withColumns({old: F.col(name) for name, old in olds.items()}))
+        noted = Trace(after).note(step, **checks(after)).df
+        undone = noted.withColumns({name: F.col(old) for name, old in olds.items()})
+        return Trace(undone.drop(*olds.values()))
+
     def sums(self) -> dict[str, Column]:
         """The aggregates with which a row that stands in for several takes over their tallies."""
         return {name: F.expr(f"coalesce(sum(`{name}`), 0)") for name in self.tallies}

@@ -22,7 +22,15 @@ from tablewash.operators.foreign_keys import count_orphans
 from tablewash.operators.normalize import convert_currency
 from tablewash.operators.outliers import Range
 from tablewash.operators.rules import is_off_domain
-from tablewash.operators.totals import Counts, collect_counts, counters, named, total
+from tablewash.operators.totals import (
+    Counts,
+    any_true,
+    collect_counts,
+    counters,
+    named,
+    total,
+    union_all,
+)
 from tablewash.schema import column_family
 
 Tables = Mapping[str, DataFrame]
@@ -40,10 +48,16 @@ def clean_share(defects: int, out_of: int) -> float:
 
 @dataclass(frozen=True)
 class TableCheck:
-    """Defects that show only when rows are compared: a one-row count, and the columns it reads."""
+    """Defects that show only when rows are compared.
+
+    ``count`` gives one row with the counts ``names``, from the columns in ``reads``. Once they are
+    all zero, only rewriting a column in ``undone_by`` can raise them again.
+    """
 
     count: Callable[[Tables], DataFrame]
+    names: Sequence[str]
     reads: Mapping[str, Collection[str]]
+    undone_by: Mapping[str, Collection[str]]
 
 
 class Spec(ABC):
@@ -62,6 +76,10 @@ class Spec(ABC):
     def scores(self, counts: Counts, baseline: Counts) -> dict[str, float]:
         """The component scores and the rounded overall ``score``."""
 
+    @abstractmethod
+    def key_of(self, table: str) -> str | None:
+        """The column that names the rows of one of the tables, if there is one."""
+
     def type_checks(self, tables: Tables) -> Counts:
         return {}
 
@@ -102,15 +120,21 @@ class Completeness(Spec):
     """The columns in ``defaults`` should have no gaps.
 
     The score is the mean, over the columns that had gaps, of the share of gaps that are gone.
+    With a ``key``, ``compare`` follows each gap's own cell, so that new gaps, which still count as
+    issues, do not hide those that were resolved.
     """
 
     table: str
     defaults: Mapping[str, Any]
+    key: str | None = None
 
     @property
     def tables(self) -> tuple[str, ...]:
         return (self.table,)
 
+    def key_of(self, table: str) -> str | None:
+        return self.key
+
     @property
     def columns(self) -> list[str]:
         return list(self.defaults)
@@ -130,6 +154,22 @@ class Completeness(Spec):
         shares = [clean_share(left.get(name, 0), n) for name, n in self.gaps(baseline).items()]
         return {"score": round(sum(shares) / len(shares), SCORE_PLACES) if shares else 1.0}
 
+    def compare(self, before: Tables, after: Tables) -> list[dict[str, Any]]:
+        if self.key is None:
+            return super().compare(before, after)
+        sides = []
+        for side, df in enumerate([before[self.table], after[self.table]]):
+            checks = self.row_checks(self.table, df)
+            flags = {f"{side} {name}": check for name, check in checks.items()}
+            sides.append(df.where(any_true(checks.values())).select(self.key, *named(flags)))
+        stayed = {name: F.bool_or(f"0 {name}") & F.bool_or(f"1 {name}") for name in checks}
+        by_row = union_all(sides).groupBy(self.key).agg(*named(stayed))
+        unresolved = by_row.agg(*counters({name: F.col(name) for name in checks}))
+        probes = [*self.probes(before), *self.probes(after), unresolved]
+        baseline, counts, left = collect_counts(list(enumerate(probes))).values()
+        result = self.assess(counts, baseline) | self.scores(left, baseline)
+        return [self.assess(baseline, baseline), result]
+
 
 @dataclass(frozen=True)
 class Standardization(Spec):
@@ -152,8 +192,21 @@ class Standardization(Spec):
     def tables(self) -> tuple[str, ...]:
         return (self.table,)
 
+    def key_of(self, table: str) -> str | None:
+        return self.key
+
+    def row_checks(self, table: str, df: DataFrame) -> dict[str, Column]:
+        return {"n_rows": F.lit(True), **self.format_checks()}
+
     def table_checks(self) -> list[TableCheck]:
-        return [TableCheck(lambda t: self.count(t[self.table]), {self.table: self.compared})]
+        def count(tables: Tables) -> DataFrame:
+            return self.count(tables[self.table]).select(names)
+
+        names = ["exact_dups", "near_dups"]
+        return [TableCheck(count, names, {self.table: self.compared}, {self.table: [self.email]})]
+
+    def probes(self, tables: Tables) -> list[DataFrame]:
+        return [self.count(tables[self.table])]
 
     def format_checks(self) -> dict[str, Column]:
         return {
@@ -213,6 +266,7 @@ class Integrity(Spec):
     money_text: Collection[tuple[str, str]] = ()
     money_mode: str = "extract"
     fixes: str | None = None
+    child_key: str | None = None
     # The weights of the type, foreign key, outlier and currency scores.
     weights: tuple[float, float, float, float] = (0.25, 0.25, 0.25, 0.25)
 
@@ -220,6 +274,9 @@ class Integrity(Spec):
     def tables(self) -> tuple[str, ...]:
         return (self.parent, self.child)
 
+    def key_of(self, table: str) -> str | None:
+        return self.parent_key if table == self.parent else self.child_key
+
     def type_checks(self, tables: Tables) -> Counts:
         return {
             f"{column}_wrong_type": column_family(tables[table], column) != family
@@ -242,7 +299,8 @@ class Integrity(Spec):
             child, parent = tables[self.child], tables[self.parent]
             return count_orphans(child, self.foreign_key, parent, self.parent_key)
 
-        return [TableCheck(count, {self.child: [self.foreign_key], self.parent: [self.parent_key]})]
+        keys = {self.child: [self.foreign_key], self.parent: [self.parent_key]}
+        return [TableCheck(count, ["orphans"], keys, keys)]
 
     def convert_currency(self, df: DataFrame) -> DataFrame:
         """The table with its amounts in the target currency, at the spec's rates."""

@@ -1,8 +1,11 @@
 """Recipes, audits and searches on three small datasets whose results were worked out by hand."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tablewash.datasets import CONTACTS, PEOPLE, SHOP
+from tablewash.operators.totals import collect_counts
 from tablewash.plans.audit import audit_recipe
 from tablewash.plans.recipes import apply_recipe, run_recipe
 from tablewash.plans.search import search_recipe
@@ -10,7 +13,7 @@ from tablewash.plans.steps import Step, standard_recipe
 from tablewash.sources.catalog import SCHEMAS
 from tests.support import frame, physical_plan, rows_of
 
-# The made-up join dates and phones of the worked contact example.
+# The join dates and phones of the worked contact example.
 SPELLINGS = [
     ("Jan 5 2024", "9876543210"),
     ("15/03/2023", "+91-98765-43210"),
@@ -57,7 +60,7 @@ def staff(spark):
 
 @pytest.fixture(scope="module")
 def signups(spark):
-    """Twenty made-up contacts, two exact copies of the first and a recased one of the second."""
+    """The worked example: twenty contacts, two copies of the first, a recased one of the second."""
     rows = [
         (n, f"User_{n}", f"user{n}@example.com", *spelling, 1.0)
         for n, spelling in enumerate(SPELLINGS * 2, start=1)
@@ -174,7 +177,7 @@ def test_a_single_fix_may_blank_a_cell_but_needs_its_row(shop):
         (CONTACTS, Step("contacts", "merge_rows"), "was not given"),
         (SHOP, Step("shop_customers", "cast_column", "age", "decimal"), "unknown target type"),
         (SHOP, Step("shop_customers", "flag_outliers", "id"), "no range rule"),
-        (SHOP, Step("shop_customers", "flag_outliers", None, "height > 2"), "invalid rule"),
+        (SHOP, Step("shop_customers", "flag_outliers", rule="height > 2"), "invalid rule"),
         (SHOP, Step("shop_customers", "remove_orphans"), "no foreign key"),
         (SHOP, Step("shop_orders", "cast_column", "ordered_at", "int"), "type mismatch"),
         (SHOP, Step("shop_orders", "remove_orphans", "ordered_at"), "type mismatch"),
@@ -195,11 +198,11 @@ def test_steps_that_only_look_give_findings(shop):
     steps = [
         Step("shop_orders", "join_inspect"),
         Step("shop_customers", "flag_outliers", "age"),
-        Step("shop_customers", "flag_outliers", "age", "age > 400"),
+        Step("shop_customers", "flag_outliers", "age", rule="age > 400"),
         Step("shop_customers", "inspect"),
         Step("shop_customers", "inspect", "age"),
     ]
-    assert [stage.findings.count() for stage in run_recipe(SHOP, shop, steps)] == [4, 3, 1, 6, 1]
+    assert [stage.findings.count() for stage in run_recipe(SHOP, shop, steps)] == [4, 3, 1, 13, 12]
 
 
 def test_a_recipe_can_merge_rows(spark, signups):
@@ -232,3 +235,64 @@ def test_search_stops_when_no_step_helps(signups):
 def test_search_stops_at_its_limit_or_target(staff, limit, score, reason):
     found = search_recipe(PEOPLE, staff, standard_recipe(PEOPLE, staff), limit)
     assert (found.assessments[-1]["score"], found.stop_reason) == (score, reason)
+
+
+def test_a_recipe_can_fix_text_and_name_an_order_by_its_key(shop):
+    on_orders = {"table": "shop_orders"}
+    actions = [
+        fix_action(2, "currency", "EUR"),
+        fix_action(19, "customer_id", 3) | on_orders,
+        fix_action(18, "customer_id", 3.5) | on_orders,
+        fix_action(18, "order_id", 1) | on_orders,
+    ]
+    steps = [Step.from_action(action, SHOP) for action in actions]
+    columns = audit(SHOP, shop, steps)
+    assert columns["success"] == [True, True, True, False, False]
+    assert (columns["off_currency"], columns["orphans"]) == ([6, 7, 7, 7, 7], [4, 4, 3, 3, 3])
+    fixed = apply_recipe(SHOP, shop, steps[:2])["shop_orders"]
+    assert rows_of(fixed.exceptAll(shop["shop_orders"])) == [(19, 3, "Rs.300")]
+
+
+def test_duplicates_are_recounted_only_when_a_step_can_have_made_new_ones(signups, monkeypatch):
+    queries = Mock(wraps=collect_counts)
+    monkeypatch.setattr("tablewash.plans.audit.collect_counts", queries)
+    monkeypatch.setattr("tablewash.plans.recipes.materialize", None)
+    steps = standard_recipe(CONTACTS, signups)[1:]
+    audit_recipe(CONTACTS, signups, steps, CONTACTS.measure(signups))
+    plans = "".join(physical_plan(probe) for _, probe in queries.call_args.args[0])
+    assert plans.count("hashpartitioning") == 1
+    monkeypatch.undo()
+
+    steps.append(Step.from_action(fix_action(5, "email", "USER6@example.com"), CONTACTS))
+    assert audit(CONTACTS, signups, steps)["near_dups"] == [3, 0, 0, 0, 1]
+
+
+def test_search_measures_all_candidates_in_one_scan_for_each_choice(staff, monkeypatch):
+    queries = Mock(wraps=collect_counts)
+    monkeypatch.setattr("tablewash.plans.search.collect_counts", queries)
+    search_recipe(PEOPLE, staff, standard_recipe(PEOPLE, staff), step_limit=9)
+    scans = [[len(probe.columns) for _, probe in call.args[0]] for call in queries.call_args_list]
+    assert scans == [[5 * n_candidates] for n_candidates in (5, 4, 3, 2, 1)]
+
+
+def test_search_fixes_balances_before_converting_even_if_that_gains_nothing(spark, shop):
+    one_fix = frame(spark, SCHEMAS["customer_fixes"], [(1, 1, "balance", 100)])
+    tables = shop | {"customer_fixes": one_fix}
+    found = search_recipe(SHOP, tables, standard_recipe(SHOP, tables)[:-3:-1], step_limit=9)
+    assert [step.action_type for step in found.steps] == ["fix_outlier", "normalize_column"]
+    assert found.tables["shop_customers"].where("id = 1").first().balance == 1.2
+
+
+def test_search_is_never_worse_than_the_candidates_in_their_order(staff):
+    found = search_recipe(PEOPLE, staff, standard_recipe(PEOPLE, staff), step_limit=9, target=0.3)
+    assert [each["score"] for each in found.assessments] == [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
+
+
+def test_a_new_gap_does_not_hide_a_resolved_one(spark):
+    def people(*ages):
+        rows = [(key, "n", age, 1.0, "d", "c", 1.0) for key, age in enumerate(ages)]
+        return {"people": frame(spark, SCHEMAS["people"], rows)}
+
+    _, moved = PEOPLE.compare(people(None, 30.0), people(25.0, None))
+    assert (moved["score"], moved["issues_remaining"]) == (1.0, 1)
+    assert PEOPLE.compare(people(None, None, None, None), people(1.0, None))[1]["score"] == 0.75
