@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.datasets import SHOP
+from tablewash.datasets import CONTACTS, DATASETS, PEOPLE, SHOP
 from tablewash.functions.numbers import parse_number
 from tablewash.operators import fixes, merges
 from tablewash.operators.messages import decode_actions
 from tablewash.operators.totals import stack, union_all, watch
+from tablewash.plans.replay import replay_actions
+from tablewash.session import run_concurrently
 from tablewash.sources.catalog import load_table, load_tables
 from tablewash.sources.output import JobOutput
 from tablewash.sources.scratch import materialize
@@ -67,6 +69,31 @@ def apply_action_edits(
     return output.read("outcomes")
 
 
+def replay_action_log(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild all four tables from the clients' messages, taken in order; tell each outcome.
+
+    Table-wide repairs and single-row edits each see what earlier messages left. A failed action is
+    written with its reason and stops nothing, and messages that are not valid are quarantined. The
+    report scores each dataset as it ends up.
+    """
+    output = JobOutput(spark, output_dir, "replay_action_log")
+    tables = load_tables(spark, input_dir, [*PEOPLE.tables, *CONTACTS.tables, *SHOP.tables])
+    messages = load_table(spark, input_dir, "action_messages").distinct()
+    decoded, is_valid = materialize(decode_actions(messages, "body")), F.col("status") == "valid"
+    outcomes, rebuilt = replay_actions(decoded.where(is_valid), tables, PEOPLE, CONTACTS, SHOP)
+    outcomes = outcomes.withColumn("success", F.isnull("error"))
+    outcomes, seen = watch(outcomes, failed=~F.col("success"))
+    quarantine = decoded.where(~is_valid).select("message_id", "status", "body")
+    written = output.write_all({**rebuilt, "outcomes": outcomes, "quarantine": quarantine})
+    specs = [dataset.spec for dataset in DATASETS.values()]
+    scores = run_concurrently(spark, lambda spec: spec.compare(tables, written)[1], specs)
+    output.publish(actions=seen.get, **dict(zip(DATASETS, scores)))
+    shown = ["message_id", "action_type", "table_name", "success", "affected", "n_rows"]
+    return output.read("outcomes").select(shown)
+
+
 def _edits(decoded: DataFrame) -> DataFrame:
     """The fixes and merges, with a ``status`` if their table or value already rules them out."""
     is_fix = F.col("action_type") == "fix_outlier"
