@@ -10,7 +10,18 @@ from tablewash.functions import dates, money, numbers, phones, text
 from tests import awkward_tables
 from tests.support import INF, NAN, comparable, evaluate
 
-STRPTIME_FORMATS = "%Y-%m-%d|%d-%m-%Y|%m/%d/%Y|%d/%m/%Y|%b %d %Y|%B %d %Y|%d %b %Y|%d %B %Y|%Y%m%d"
+# The date spellings that are read, in order of preference.
+STRPTIME_FORMATS = (
+    "%Y-%m-%d",
+    "%d-%m-%Y",
+    "%m/%d/%Y",
+    "%d/%m/%Y",
+    "%b %d %Y",
+    "%B %d %Y",
+    "%d %b %Y",
+    "%d %B %Y",
+    "%Y%m%d",
+)
 
 
 def check(spark, function, cases, input_type="string"):
@@ -20,7 +31,7 @@ def check(spark, function, cases, input_type="string"):
 def python_date(value, formats=STRPTIME_FORMATS):
     if value is None or not value.isascii() or re.fullmatch(r"\s*\d{1,7}\s*", value):
         return None
-    for each in formats.split("|"):
+    for each in formats:
         try:
             return datetime.strptime(value.strip(), each).date()
         except ValueError:
@@ -48,7 +59,7 @@ def test_dates_read_as_in_python(spark, date_texts):
 
 
 def test_a_date_is_ambiguous_if_both_slashed_readings_differ(spark, date_texts):
-    readings = [{python_date(t, "%m/%d/%Y"), python_date(t, "%d/%m/%Y")} for t in date_texts]
+    readings = [{python_date(t, ["%m/%d/%Y"]), python_date(t, ["%d/%m/%Y"])} for t in date_texts]
     expected = [len(both - {None}) == 2 for both in readings]
     assert any(expected)
     assert evaluate(spark, dates.is_ambiguous_date, date_texts) == expected
