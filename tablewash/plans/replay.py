@@ -191,7 +191,7 @@ def _fix(
 
 
 def _judge_fixes(df: DataFrame, spec: Integrity, edits: DataFrame) -> DataFrame:
-    """Each fix's ``value`` as its column holds it, the cell's ``raw`` one, and any ``rejection``."""
+    """Each fix's ``value`` as its column holds it, the ``raw`` cell, and any ``rejection``."""
     columns, column, number = _fixable(df, spec), F.col("column_name"), F.col("number")
     cells = {f"_{name}": as_double(df, name) for name in columns}
     key = {"row_id": F.col(spec.parent_key).try_cast("long"), "found": F.lit(True)}
