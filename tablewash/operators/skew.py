@@ -11,8 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import input_bytes, materialize
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
@@ -64,9 +65,7 @@ def is_small(df: DataFrame) -> bool:
     if _EXPLOSION.search(steps):
         return False
     if not _WIDENING_JOIN.search(steps):
-        leaves = plan.collectLeaves()
-        inputs = (int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-        size = min(size, sum(inputs))
+        size = min(size, input_bytes(df))
     return size <= broadcast_limit(df.sparkSession)
 
 
@@ -118,9 +117,10 @@ def lookup(
 def _salt(df: DataFrame, key: Sequence[str], hot: HotKeys) -> Column:
     """Which of a hot key's tasks a row goes to.
 
-    The first other column is usually a row id, and the partition tells exact copies apart. Unlike
-    a random number, both are the same when a lost task is run again.
+    The first other plain column is usually a row id, and the partition tells exact copies apart.
+    Unlike a random number, both are the same when a lost task is run again.
     """
-    row_id = [name for name in df.columns if name not in key][:1]
+    plain = [field.name for field in df.schema if isinstance(field.dataType, AtomicType)]
+    row_id = [name for name in plain if name not in key][:1]
     dealt = F.pmod(F.hash(*row_id, F.spark_partition_id()), F.lit(hot.ways))
     return F.when(hot.contain(*key), dealt).otherwise(0)

@@ -5,6 +5,7 @@ their true size when it plans the next step. Loops free their own earlier passes
 DataFrames may still read the other tables, so those are left for a retention policy to expire.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tablewash.sources.files import SharedPath
 
+_LEAST_INPUT_PER_FILE = 8 << 20
+
 _local_root: str | None = None
 
 
@@ -42,7 +45,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage."""
-    return write_table(df, new_scratch_path(df.sparkSession))
+    return write_table(_without_tiny_files(df), new_scratch_path(df.sparkSession))
 
 
 def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -62,7 +65,8 @@ class Passes:
         Nothing that reads the last pass may be used afterwards.
         """
         path, seen = SharedPath(df.sparkSession, new_scratch_path(df.sparkSession)), Observation()
-        saved = write_table(df.observe(seen, F.count_if(condition).alias("n")), str(path))
+        watched = _without_tiny_files(df).observe(seen, F.count_if(condition).alias("n"))
+        saved = write_table(watched, str(path))
         if self._latest:
             self._latest.delete()
         self._latest = path
@@ -77,3 +81,20 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` is made from; huge if Spark does not know it."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
+def _without_tiny_files(df: DataFrame) -> DataFrame:
+    """One file for each core if the input is small, however many shuffle partitions are set."""
+    spark = df.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    n_shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_shuffled <= n_cores:
+        return df
+    n_files = n_cores * max(1, math.ceil(input_bytes(df) / _LEAST_INPUT_PER_FILE / n_cores))
+    return df.coalesce(n_files) if n_files < n_shuffled else df

@@ -3,6 +3,7 @@
 import itertools
 import random
 import statistics
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tablewash.operators import foreign_keys, history
 from tablewash.operators.skew import find_hot_keys, is_small, lookup
-from tablewash.operators.statistics import GROUP_SIZE, count_values, medians, values_at_ranks
+from tablewash.operators.statistics import (
+    GROUP_SIZE,
+    _narrow,
+    count_values,
+    medians,
+    values_at_ranks,
+)
+from tablewash.sources.scratch import Passes
 from tests.support import frame, physical_plan, rows_of, session_setting
 
 N_ROWS = 30_000
@@ -64,6 +72,8 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, labels, no_broadcast, colum
 def test_only_a_small_side_is_broadcast(spark, skewed, labels):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, labels, ["key"]))
     assert not is_small(spark.range(10**9))
+    assert not is_small(labels.selectExpr("explode(sequence(label, label + 1000000))"))
+    assert not is_small(skewed.join(skewed.select("key"), "key"))
 
 
 def test_a_large_right_side_is_thinned_by_few_left_keys(spark, skewed):
@@ -121,3 +131,20 @@ def test_ranks_are_exact_where_crowded_buckets_are_split_again(spark, no_broadca
     ranks = {f"tenth_{i}": F.col(GROUP_SIZE) * i / 10 for i in range(1, 11)}
     found = values_at_ranks(count_values(df, ["g"], "v"), ["g"], "v", ranks, values_per_task=5)
     assert rows_of(found) == [(None, *values[119::120])]
+
+
+def test_no_task_gets_a_whole_bucket_of_close_values(spark, no_broadcast):
+    columns = ["'g' AS g", "1e9 + id / 1e3 AS v", "1L AS count", "0 AS _below"]
+    counts = spark.range(N_ROWS, numPartitions=16).selectExpr(*columns, f"{N_ROWS} AS {GROUP_SIZE}")
+    near = _narrow(counts, ["g"], "v", {"first": F.lit(1)}, F.log2("v"))
+    assert near.count() == N_ROWS and largest_task(spark, near) < N_ROWS / 3
+
+
+def test_a_loop_keeps_only_its_latest_pass_in_few_files(spark):
+    passes = Passes()
+    first, _ = passes.save(spark.range(5), F.lit(True))
+    (folder,) = {Path(file.removeprefix("file://")).parent for file in first.inputFiles()}
+    with session_setting(spark, "spark.sql.shuffle.partitions", "500"):
+        second, n_even = passes.save(spark.range(1000, numPartitions=500), F.expr("id % 2 = 0"))
+    assert n_even == 500 and not folder.exists()
+    assert len(second.inputFiles()) <= spark.sparkContext.defaultParallelism
