@@ -7,7 +7,8 @@ import json
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -19,23 +20,31 @@ from tablewash.jobs.scorecard import clean_all_datasets
 from tablewash.session import get_session
 from tablewash.sources.output import JobOutput
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``jobs`` and ``streaming`` that take ``(spark, input_dir)``."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """The public functions of a module that take ``(spark, input_dir)``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+    }
+
+
+def find_jobs() -> Jobs:
+    """The jobs of the packages ``jobs`` and ``streaming``."""
     found = {}
     for package in (jobs, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if not name.startswith("_") and parameters[:2] == ["spark", "input_dir"]:
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, available: Jobs | None = None) -> int:
     """Run a command. The status is 1 if a dataset did not pass, and 2 for bad arguments."""
-    available = find_jobs()
+    available = available or find_jobs()
     args = _parser(list(available)).parse_args(argv)
     if args.command == "list":
         summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in available.items()}
