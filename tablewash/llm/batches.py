@@ -13,6 +13,9 @@ Item = TypeVar("Item")
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, Iterable]
 
+# An odd multiplier that spreads eight bytes over the high bits of a word: 2**64 / golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def map_batches(
     df: DataFrame, function: Callable[..., Iterator[Columns]], schema: str, **arguments
@@ -54,6 +57,11 @@ def values_of(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def eight_bytes_at(data: bytes) -> np.ndarray:
+    """At each position up to the end: the next eight bytes, or zeros, as a little-endian word."""
+    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+
 def starts_run(*columns: np.ndarray) -> np.ndarray:
     """Whether each position differs, in any column, from the one before it."""
     starts = np.zeros(len(columns[0]), bool)

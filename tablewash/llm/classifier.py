@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tablewash.llm.batches import Batches, Columns, by_weight, map_batches, rows_of, starts_run
 from tablewash.llm.columns import carry, restore, utf8
 from tablewash.llm.factorization import Machine, Row, fit_machine
+from tablewash.llm.staging import sample_by_hash
 from tablewash.schema import column_family, require_columns
 from tablewash.sources.scratch import materialize_counting
 
@@ -67,8 +68,8 @@ class QualityModel:
         def quality(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             rows = rows_of(pa.record_batch(list(pair), ["text", "metadata"]) for pair in batches)
             for some in by_weight(rows, lambda _: 1, _TEXTS_AT_ONCE):
-                described = [_standardize(describe(*row), self.centers, self.scales) for row in some]
-                yield pa.array(self.machine.probabilities(described))
+                scaled = [_standardize(describe(*row), self.centers, self.scales) for row in some]
+                yield pa.array(self.machine.probabilities(scaled))
 
         scored = carry(docs, score=quality(utf8(text), _metadata_buckets(docs, self.metadata)))
         return restore(scored, score=F.col("score"), predicted=(F.col("score") >= 0.5).cast("int"))
@@ -172,12 +173,11 @@ def _metadata_buckets(docs: DataFrame, metadata: Sequence[str]) -> Column:
 def _examples(inputs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table:
     """The features and labels of the picked documents, in an order that no plan changes."""
     usable = labels.distinct().join(inputs.select("key").distinct(), "key")
-    usable, n_usable = materialize_counting(usable, F.lit(True))
-    draw = F.pmod(F.xxhash64("key", "label"), F.lit(1 << 53))
-    likely = usable.where(draw / (1 << 53) * n_usable < 1.1 * max_examples + 100)
-    picked = likely.orderBy(draw).limit(max_examples)
+    drawn = usable.withColumn("draw", F.xxhash64("key", "label"))
+    drawn, n_usable = materialize_counting(drawn, F.lit(True))
+    picked = sample_by_hash(drawn, "draw", n_usable, max_examples)
     described = map_batches(
-        inputs.join(F.broadcast(picked), "key").select(draw, "label", "text", "metadata"),
+        inputs.join(F.broadcast(picked), "key").select("draw", "label", "text", "metadata"),
         _example_rows,
         "draw long, label int, features array<short>, values array<float>",
     )

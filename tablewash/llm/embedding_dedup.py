@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from tablewash.llm.batches import Batches, Columns, map_batches, values_of
 from tablewash.llm.components import name_components, to_stars
 from tablewash.llm.quantization import Index, fit_index, to_units
-from tablewash.llm.staging import freeing_shuffles
+from tablewash.llm.staging import freeing_shuffles, sample_by_hash
 from tablewash.operators.skew import lookup
+from tablewash.operators.totals import total
 from tablewash.schema import require_columns
 from tablewash.sources.scratch import materialize, materialize_counting
 
 _INDEXED = (
-    "node long, copies long, vector array<{}>, home int, probes array<int>, code binary, error float"
+    "node long, copies long, vector array<{}>, "
+    "home int, probes array<int>, code binary, error float"
 )
 _FOUND = "node long, n_links long, root long"
 _VECTORS_AT_ONCE = 512
@@ -94,6 +96,36 @@ def group_near_vectors(
     )
 
 
+def measure_recall(
+    vectors: DataFrame,
+    grouped: DataFrame,
+    min_cosine: float = 0.95,
+    n_queries: int = 2048,
+    key: str = "vec_id",
+    vector: str = "embedding",
+) -> float:
+    """The share of true links that ``grouped``, a result of ``group_near_vectors``, has counted.
+
+    Up to ``n_queries`` vectors, picked by hash of their unique key, are compared exactly with all
+    rows, block by block. The share is 1 if they have no links.
+    """
+    usable = _if_usable(F.col(vector).cast("array<double>")).alias("vector")
+    rows = vectors.select(F.col(key).cast("long").alias("vec_id"), usable).dropna(subset="vector")
+    picked = sample_by_hash(rows.dropna(), "vec_id", rows.count(), n_queries)
+    queries = grouped.select("vec_id", "n_links").join(F.broadcast(picked), "vec_id").toArrow()
+    counts = map_batches(rows, _true_links, "n long", queries=queries, min_cosine=min_cosine)
+    n_true = counts.agg(total("n")).first()[0] - queries.num_rows
+    return pc.sum(queries["n_links"]).as_py() / n_true if n_true else 1.0
+
+
+def _true_links(batches: Batches, queries: pa.Table, min_cosine: float) -> Iterator[Columns]:
+    blocks = [_matrix(block["vector"]) for block in _of_one_length(queries.to_batches())]
+    for rows in _of_one_length(batches):
+        matrix = _matrix(rows["vector"])
+        cosines = (_cosines(matrix, block) for block in blocks if block.shape[1] == matrix.shape[1])
+        yield {"n": [sum(np.count_nonzero(block >= min_cosine) for block in cosines)]}
+
+
 def _if_usable(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     return F.when(is_finite & F.exists(vector, lambda x: x != 0), vector)
@@ -103,9 +135,7 @@ def _sample(nodes: DataFrame, n_nodes: int, sample_size: int) -> np.ndarray:
     """Up to ``sample_size`` unit vectors, picked by hash, of the length most common among them."""
     if not n_nodes:
         return np.ones((1, 1))
-    draw = F.pmod(F.xxhash64("vector"), F.lit(1 << 53))
-    likely = nodes.where(draw / (1 << 53) < (1.1 * sample_size + 100) / n_nodes)
-    picked = likely.orderBy(draw).limit(sample_size).select("vector").toArrow()["vector"]
+    picked = sample_by_hash(nodes.select("vector"), "vector", n_nodes, sample_size).toArrow()[0]
     lengths = pc.list_value_length(picked)
     usual = Counter(lengths.to_pylist()).most_common(1)[0][0]
     return to_units(_matrix(picked.filter(pc.equal(lengths, usual))))
@@ -178,10 +208,9 @@ def _search_tile(tile: pa.Table, index: Index, min_cosine: float) -> pa.Table:
     if members.num_rows:
         member_nodes, member_copies = values_of(members, "node", "copies")
         for probes in all_probes.combine_chunks().to_batches(_VECTORS_AT_ONCE):
-            linked = _rerank(members, probes, _shortlist(members, probes, index, min_cosine))
-            linked = linked >= min_cosine
+            cosines = _rerank(members, probes, _shortlist(members, probes, index, min_cosine))
             probe_nodes, probe_copies = values_of(probes, "node", "copies")
-            rows, columns = np.nonzero(linked)
+            rows, columns = np.nonzero(cosines >= min_cosine)
             for nodes, counts in (
                 (member_nodes, np.bincount(rows, probe_copies[columns], len(member_nodes))),
                 (probe_nodes, np.bincount(columns, member_copies[rows], len(probe_nodes))),
@@ -220,11 +249,14 @@ def _rerank(members: pa.Table, probes: pa.RecordBatch, shortlist: np.ndarray) ->
     rows, columns = (np.flatnonzero(shortlist.any(axis=axis)) for axis in (1, 0))
     if len(rows):
         left, right = _matrix(members["vector"].take(rows)), _matrix(probes["vector"].take(columns))
-        norms = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-        cosines[np.ix_(rows, columns)] = left @ right.T / norms
+        cosines[np.ix_(rows, columns)] = _cosines(left, right)
     return cosines * shortlist
 
 
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+
+
 def _links_within_cores(indexed: DataFrame) -> DataFrame:
     members = indexed.where("home % 2 = 1").select("node", "copies", "home")
     cores = members.groupBy("home").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))

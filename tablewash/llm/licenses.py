@@ -5,13 +5,13 @@ marks, list numbers, copyright lines and regional spellings. Everything else cou
 alters or adds one word is not that licence.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.llm.columns import bind, row_key, text_of
 from tablewash.llm.license_texts import EQUIVALENT_SPELLINGS, known_texts
 from tablewash.operators.skew import lookup
+from tablewash.operators.totals import literal_rows
 from tablewash.schema import require_columns
 from tablewash.sources.scratch import materialize
 
@@ -66,7 +66,8 @@ def scan_licenses(
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
     """Common short licences, standard headers and one-line notices."""
-    return spark.createDataFrame(pa.table(list(zip(*known_texts())), ["license", "text"]))
+    rows = [{"license": name, "text": text} for name, text in known_texts()]
+    return literal_rows(spark, rows, "license string, text string")
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:

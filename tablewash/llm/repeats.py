@@ -23,7 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tablewash.llm.batches import Batches, Columns, by_weight, map_batches, rows_of, starts_run
+from tablewash.llm.batches import (
+    MIXER,
+    Batches,
+    Columns,
+    by_weight,
+    eight_bytes_at,
+    map_batches,
+    rows_of,
+    starts_run,
+)
 from tablewash.llm.columns import bind, carry, restore, row_key, utf8
 from tablewash.llm.induced_sort import permuted_lcp, suffix_array
 from tablewash.llm.staging import freeing_shuffles
@@ -34,8 +43,6 @@ from tablewash.sources.scratch import materialize, materialize_counting
 _SEGMENT = "owner binary, start int, length int, anchor long, n_anchors int, digest binary"
 _WINDOWS_AT_ONCE = 1 << 17
 _SLACK_DIVISOR = 16
-# Odd multipliers that spread eight bytes of text over the high bits of a word.
-_MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 def find_repeats(
@@ -126,7 +133,9 @@ def repeated_windows(segments: Sequence[bytes], window: int) -> np.ndarray:
     return repeated
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, shard_bytes: int, key: str, text: str) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, min_bytes: int, shard_bytes: int, key: str, text: str
+) -> DataFrame:
     require_columns(docs, key, text)
     if min(min_bytes, shard_bytes) < 1:
         raise ValueError("min_bytes and shard_bytes must be positive")
@@ -148,7 +157,8 @@ def _repeated_ranges(texts: DataFrame, window: int, slack: int, shard_bytes: int
 
     # Any copy can supply the bytes, and one aggregate takes all its first values from one row.
     place = [F.first(name).alias(name) for name in ("owner", "start", "length")]
-    distinct = materialize(suspects.groupBy("anchor", "digest").agg(F.count("*").alias("n"), *place))
+    counted = suspects.groupBy("anchor", "digest").agg(F.count("*").alias("n"), *place)
+    distinct = materialize(counted)
     load = distinct.groupBy("anchor").agg(F.sum("length").alias("load"))
     crowded = materialize(load.where((F.col("load") > shard_bytes) & F.lit(slack > 0)))
     is_crowded = F.col("load").isNotNull()
@@ -201,9 +211,8 @@ def _merged(ranges: Column) -> Column:
 def _anchor_places(data: bytes, anchor_bytes: int, slack: int) -> np.ndarray:
     """Where each window's anchor starts: the leftmost with the lowest hash of its two ends."""
     n, end_bytes = len(data) - anchor_bytes + 1, min(anchor_bytes, 8)
-    words = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
-    words = words & np.uint64((1 << 8 * end_bytes) - 1)
-    ranked = words[:n] * _MIXERS[0] + words[anchor_bytes - end_bytes :][:n] * _MIXERS[1]
+    words = eight_bytes_at(data) & np.uint64((1 << 8 * end_bytes) - 1)
+    ranked = (words[:n] * MIXER + words[anchor_bytes - end_bytes :][:n]) * MIXER
     ranked = (ranked & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)
     covered = 1
     while covered <= slack:

@@ -1,9 +1,10 @@
-"""Saving the steps of a corpus job without letting their shuffle files pile up."""
+"""Keeping a corpus job's shuffle files and training samples within bounds."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,3 +22,12 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_CLEANUP, before)
+
+
+def sample_by_hash(df: DataFrame, column: str, n_rows: int, size: int) -> DataFrame:
+    """The ``size`` rows, out of about ``n_rows``, in which ``column`` has the lowest hash.
+
+    A filter goes first, so that not every partition sends that many rows to be ranked.
+    """
+    draw = F.pmod(F.xxhash64(column), F.lit(1 << 53)) / (1 << 53)
+    return df.where(draw * n_rows < 1.1 * size + 100).orderBy(draw).limit(size)

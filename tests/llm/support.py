@@ -33,11 +33,11 @@ _SYLLABLES = "ka lor min thes bra unt ello wis ger pon".split()
 
 def prose(seed, n_words, language="en"):
     """Invented sentences in which a quarter of the words are the language's common ones."""
-    draw, words = random.Random(f"{language} {seed}"), []
+    draw, common, words = random.Random(f"{language} {seed}"), _COMMON_WORDS[language], []
     for position in range(n_words):
-        common = draw.random() < 0.25
-        word = draw.choice(_COMMON_WORDS[language]) if common else "".join(draw.sample(_SYLLABLES, 3))
-        words.append(word.capitalize() if position % 12 == 0 else word + "." * (position % 12 == 11))
+        is_common = draw.random() < 0.25
+        word = draw.choice(common) if is_common else "".join(draw.sample(_SYLLABLES, 3))
+        words.append({0: word.capitalize(), 11: word + "."}.get(position % 12, word))
     return " ".join(words)
 
 
@@ -49,7 +49,7 @@ def odd_rows():
         " \t\n\x0b\x0c\r",
         "One",
         "Two WORDS",
-        "É é İ ß 日本語 text é 🙂 <|endoftext|> it's 3.14\n\n  x \x00 y ",
+        "É é İ ß 日本語\u00a0text\u2003e\u0301 🙂 <|endoftext|> it's 3.14\n\n  x \x00 y ",
         "line\nline\n \n \nline \nline",
         "a" * 3000,
         "echo " * 900,

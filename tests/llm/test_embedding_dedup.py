@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablewash.llm.embedding_dedup import group_near_vectors
+from tablewash.llm.embedding_dedup import group_near_vectors, measure_recall
 from tablewash.llm.quantization import fit_index, to_units
 from tests.llm.support import lowest_reachable, tally, with_clashes
-from tests.support import INF, NAN
+from tests.support import INF, NAN, frame
 
 
 def embeddings(spark, rows, value_type=pa.float32()):
@@ -69,6 +69,12 @@ def test_odd_vectors_and_keys(spark):
     assert tally(group_near_vectors(vectors).collect()) == tally(expected)
 
 
+def test_recall_is_measured_against_all_rows(spark):
+    rows = [(1, [1, 0]), (2, [9, 1]), (3, [9, -1]), (4, [0, 1]), (5, [1, 0, 0]), (6, None)]
+    claimed = frame(spark, "vec_id bigint, n_links bigint", list(enumerate([2, 1, 1, 0, 0, 0], 1)))
+    assert measure_recall(embeddings(spark, rows), claimed) == 4 / 6
+
+
 def test_table_distances_are_within_the_codes_error_of_the_true_ones():
     units = to_units(np.random.default_rng(2).normal(size=(1500, 20)))
     index = fit_index(units, len(units), min_cosine=0.95, recall=0.99)

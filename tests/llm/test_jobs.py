@@ -72,7 +72,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
     assert set(mixed) <= set(cut) and max(Counter(mixed).values()) == 2
     packed, expected = Counter(), Counter()
     for piece in outputs[-1].collect():
-        assert piece.offset + piece.length <= 4096 and piece.ids_crc32 == zlib.crc32(piece.token_ids)
+        assert piece.offset + piece.length <= 4096
+        assert piece.ids_crc32 == zlib.crc32(piece.token_ids)
         packed[piece.doc_id] += piece.length
     for key, text in mixed:
         expected[key] += len(library_ids(jobs.TRAINING_TOKENIZER, text)) + 1

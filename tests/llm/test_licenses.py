@@ -38,7 +38,7 @@ def test_form_does_not_change_a_licence_but_wording_does(spark):
 def test_notices_are_entire_lines_anywhere_in_a_text(spark):
     cases = {
         prose(1, 20_000) + "\nReleased under the MIT License.": ["MIT"],
-        "Licensed under CC BY-NC 4.0.\ntext\nlicenced under cc-by 4.0": ["CC-BY-4.0", "CC-BY-NC-4.0"],
+        "Licensed under CC BY-NC 4.0.\nx\nlicenced under cc-by 4.0": ["CC-BY-4.0", "CC-BY-NC-4.0"],
         "// SPDX-License-Identifier: Apache-2.0\nAll rights reserved.": ["Apache-2.0", RESERVED],
         "This is not released under the MIT License.": [],
     }
@@ -46,7 +46,8 @@ def test_notices_are_entire_lines_anywhere_in_a_text(spark):
 
 
 def test_a_folder_of_texts_is_a_catalogue_and_the_first_name_wins(spark, tmp_path):
-    for name, text in {"House-2.txt": "Do as you like.", "House-1": "DO AS\nYOU LIKE", "x": "?"}.items():
+    files = {"House-2.txt": "Do as you like.", "House-1": "DO AS\nYOU LIKE", "blank": "?"}
+    for name, text in files.items():
         (tmp_path / name).write_text(text)
     found = scanned(spark, ["do as you like", MIT, ""], read_catalog(spark, str(tmp_path)))
     assert [row.license for row in found] == ["House-1", None, None]
@@ -58,7 +59,8 @@ def test_odd_documents_each_get_a_row_without_python(spark):
     assert tally((r.doc_id, r.license, *r.notices) for r in rows) == tally(
         (key, None) for key, *_ in odd_rows()
     )
-    assert {row.digest for row in rows if row.doc_id in (-5, -2, 1)} == {hashlib.sha256().hexdigest()}
+    of_blank_texts = {row.digest for row in rows if row.doc_id in (-5, -2, 1)}
+    assert of_blank_texts == {hashlib.sha256().hexdigest()}
     assert "Python" not in physical_plan(found) and "Arrow" not in physical_plan(found)
 
 

@@ -45,7 +45,8 @@ def corpus():
 def test_groups_equal_those_of_all_pairs(spark, corpus):
     rows, prints, components = corpus
     expected = [(row[0], f"{p:016x}", c) for row, p, c in zip(rows, prints.tolist(), components)]
-    assert tally(group_near_copies(with_clashes(documents(spark, rows))).collect()) == tally(expected)
+    grouped = group_near_copies(with_clashes(documents(spark, rows)))
+    assert tally(grouped.collect()) == tally(expected)
     assert len({p for p, component in zip(prints, components) if component == 200}) > 2
 
 
