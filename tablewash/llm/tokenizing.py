@@ -6,28 +6,34 @@ only if the tokenizer is seen to break its input there anyway. Other tokenizers
 """
 
 import functools
+import math
 import os
 import re
+import string
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tablewash.llm.batches import Batches, by_weight, rows_of
+from tablewash.llm.batches import MIXER, Batches, by_weight, eight_bytes_at, rows_of
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 1 << 18
 CHUNK_CHARS = 1 << 14
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 48
+_BATCH_BYTES, _WORD_BATCH_BYTES = 1 << 18, 1 << 21
+_REMEMBERED_BYTES = 40 << 20
+_HASH_BITS = 23
+_WORDS_PER_TEXT = 64
+_SEPARATOR = "\x01"
 _SAFE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\n\r])")
-_PROBE = " It's 12 o'clock:\n\n  of the,\tÉté 3 4 ?! \r\n日本 é ́x  y.\nend "
+_PROBE = " It's 12 o'clock:\n\n  of the,\tÉté 3 4 ?! \r\n日本 e\u0301 \u0301x\u00a0 y.\nend "
+_PROBE += "x".join(string.punctuation)
 
 
 @dataclass(frozen=True)
@@ -55,11 +61,10 @@ class Encoder:
     """A loaded tokenizer that adds no special tokens, truncates nothing and pads nothing."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._known_words: dict[bytes, bytes] = {}
+        self.can_chunk, self.by_word = False, None
         if vocabulary.is_sentencepiece:
             model = SentencePieceProcessor(model_proto=vocabulary.content)
             self._run = functools.partial(model.encode, num_threads=1)
-            self.can_chunk = self.ignores_spacing = False
             return
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -68,53 +73,81 @@ class Encoder:
         tokenizer.no_padding()
         self._run = functools.partial(tokenizer.encode_batch_fast, add_special_tokens=False)
         self.can_chunk = _survives_split(tokenizer, _SAFE_BOUNDARY.split)
-        self.ignores_spacing = _survives_split(tokenizer, re.compile(r"\S+", re.ASCII).findall)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if _survives_split(tokenizer, lambda text: _plain_words([text], added)[0].as_py()):
+            self.by_word = WordEncoder(self._encode_whole, added)
 
     def count(self, texts: Sequence[str]) -> np.ndarray:
         """The number of tokens of each text. No ids are built."""
         counts = np.zeros(len(texts), np.int64)
-        for owners, chunks in self._batches(texts):
-            encodings = self._run([chunk.decode() for chunk in chunks])
-            np.add.at(counts, list(owners), [len(encoding) for encoding in encodings])
+        for owners, chunks in self._batches(texts, _BATCH_BYTES):
+            np.add.at(counts, list(owners), [len(encoding) for encoding in self._run(list(chunks))])
         return counts
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as the bytes of an ``ID_TYPE`` array."""
-        encode_chunks = self._encode_by_word if self.ignores_spacing else self._encode_whole
+        encode_chunks = self.by_word or self._encode_whole
         parts: list[list[bytes]] = [[] for _ in texts]
-        for owners, chunks in self._batches(texts):
+        n_bytes = _WORD_BATCH_BYTES if self.by_word else _BATCH_BYTES
+        for owners, chunks in self._batches(texts, n_bytes):
             for owner, ids in zip(owners, encode_chunks(chunks)):
                 parts[owner].append(ids)
         return [b"".join(ids) for ids in parts]
 
-    def _batches(self, texts: Sequence[str]) -> Iterator[Iterator[tuple]]:
-        """Batches of UTF-8 chunks, each with the positions of the texts that they come from."""
+    def _batches(self, texts: Sequence[str], n_bytes: int) -> Iterator[Iterator[tuple]]:
+        """Batches of chunks, each with the positions of the texts that they come from."""
         chunks = (
-            (owner, chunk.encode())
+            (owner, chunk)
             for owner, text in enumerate(texts)
             for chunk in (split_safely(text) if self.can_chunk else [text])
         )
-        return (zip(*batch) for batch in by_weight(chunks, lambda c: len(c[1]), BATCH_BYTES))
+        return (zip(*batch) for batch in by_weight(chunks, lambda c: len(c[1].encode()), n_bytes))
 
-    def _encode_whole(self, chunks: Iterable[bytes]) -> list[bytes]:
-        encodings = self._run([chunk.decode() for chunk in chunks])
-        id_lists = (getattr(encoding, "ids", encoding) for encoding in encodings)
+    def _encode_whole(self, chunks: Sequence[str]) -> list[bytes]:
+        id_lists = (getattr(encoding, "ids", encoding) for encoding in self._run(list(chunks)))
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in id_lists]
 
-    def _encode_by_word(self, chunks: Iterable[bytes]) -> list[bytes]:
-        """Encode only the words not seen before; in running text that is about one in ten."""
-        if len(self._known_words) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known_words = dict(islice(self._known_words.items(), _REMEMBERED_WORDS // 2))
-        known = self._known_words
-        worded = [chunk.split() for chunk in chunks]
-        new = list(set(chain.from_iterable(worded)).difference(known))
-        known.update(zip(new, self._encode_whole(new)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in worded]
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED_WORD:
-                del known[word]
-        return encoded
+
+class WordEncoder:
+    """For a tokenizer that ignores spacing and case: encodes each word once and remembers its ids.
+
+    In running text only about one word in twenty is new. A word's hash leads to the last word
+    remembered under it, which counts only if it is the same word.
+    """
+
+    def __init__(self, encode: Callable[[Sequence[str]], list[bytes]], added: Sequence[str]):
+        self._encode, self._added = encode, added
+        (self._separator_ids,) = encode([_SEPARATOR])
+        self._known = pa.record_batch({"word": [""], "ids": [b""]})
+        self._rows = np.zeros(1 << _HASH_BITS, np.int32)
+
+    def __call__(self, texts: Sequence[str]) -> list[bytes]:
+        worded = _plain_words(texts, self._added)
+        numbered = worded.flatten().dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids), b"").to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        while self._known.nbytes > _REMEMBERED_BYTES:
+            # Frequent words turn up early, so the older ones are those worth keeping.
+            self._known = self._known[: len(self._known) * 3 // 4]
+        hashes = _rough_hashes(words)
+        rows = np.minimum(self._rows[hashes], len(self._known) - 1)
+        new = np.flatnonzero(pc.not_equal(self._known["word"].take(rows), words))
+        self._rows[hashes[new]] = rows[new] = len(self._known) + np.arange(len(new))
+        new_ids = pa.array(self._encode_each(words.take(new).to_pylist()), pa.binary())
+        learned = pa.record_batch({"word": words.take(new), "ids": new_ids})
+        self._known = pa.concat_batches([self._known, learned])
+        return self._known["ids"].take(rows)
+
+    def _encode_each(self, words: list[str]) -> Iterator[bytes]:
+        """Many words in one text cost far less than each alone, if their ids can be told apart."""
+        for first in range(0, len(words), _WORDS_PER_TEXT):
+            some = words[first : first + _WORDS_PER_TEXT]
+            (joined,) = self._encode([f" {_SEPARATOR} ".join(some)])
+            parts = joined.split(self._separator_ids) if self._separator_ids else []
+            is_clear = len(parts) == len(some) and not math.gcd(*map(len, parts)) % ID_TYPE.itemsize
+            yield from parts if is_clear else self._encode(some)
 
 
 @functools.lru_cache(maxsize=1)
@@ -126,7 +159,7 @@ def load_encoder(vocabulary: Vocabulary) -> Encoder:
 def encode_rows(batches: Batches, vocabulary: Vocabulary, end_id: int) -> Iterator[tuple]:
     """The rows, with the text in their last column replaced by its ids and then ``end_id``."""
     encoder, end = load_encoder(vocabulary), struct.pack("<I", end_id)
-    for rows in by_weight(rows_of(batches), lambda row: len(row[-1]) + 64, BATCH_BYTES):
+    for rows in by_weight(rows_of(batches), lambda row: len(row[-1]) + 64, _WORD_BATCH_BYTES):
         for row, ids in zip(rows, encoder.encode([row[-1] for row in rows])):
             yield *row[:-1], np.frombuffer(ids + end, ID_TYPE)
 
@@ -140,6 +173,32 @@ def split_safely(text: str, chunk_chars: int = CHUNK_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def _plain_words(texts: Sequence[str], added: Sequence[str]) -> pa.ListArray:
+    """Each text's words with A to Z lower-cased, and cut where a mark follows one of those letters.
+
+    That could make or break an added token, so a text that may hold one is only split at spaces.
+    """
+    raw = pa.array(texts, pa.string())
+    lowered = pc.ascii_lower(raw)
+    plain = pc.replace_substring_regex(lowered, "([a-z])([!-/:-@])", r"\1 \2")
+    for token in pc.ascii_lower(pa.array(added, pa.string())).to_pylist():
+        plain = pc.if_else(pc.match_substring_regex(lowered, re.escape(token)), raw, plain)
+    return pc.ascii_split_whitespace(plain)
+
+
+def _rough_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of the eight bytes at the start, the middle and the end of each word."""
+    lengths = pc.binary_length(words).to_numpy().astype(np.int64)
+    starts, spare = np.cumsum(lengths) - lengths, np.maximum(lengths - 8, 0)
+    eights = eight_bytes_at(words.buffers()[2].to_pybytes())
+    beyond_end = (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
+    hashes = lengths.astype(np.uint64)
+    for skipped in (0, spare // 2, spare):
+        hashes ^= (hashes >> np.uint64(32)) ^ (eights[starts + skipped] << beyond_end)
+        hashes *= MIXER
+    return hashes >> np.uint64(64 - _HASH_BITS)
+
+
 def _survives_split(tokenizer: Tokenizer, split: Callable[[str], list[str]]) -> bool:
     """Whether the tokenizer's model gets the same units from a split text as from the whole."""
     added = tokenizer.get_added_tokens_decoder().values()
