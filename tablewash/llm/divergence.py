@@ -9,6 +9,7 @@ cannot move them far unless it is most of a language.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -102,10 +103,8 @@ def fit_references(
     ``word_shares``. Null is a language too, whose reference serves only as a fallback.
     """
     require_columns(docs, text, language)
-    content = text_of(text)
-    shares = bind(_words(content), lambda w: F.when(F.size(w) >= min_words, _shares(content, w)))
-    cells = docs.select(F.col(language).cast("string").alias("language"), F.inline_outer(shares))
-    medians = materialize(_medians(cells.dropna(subset="step"), min_documents))
+    cells = _share_steps(docs, text_of(text), F.col(language).cast("string"), min_words)
+    medians = materialize(_medians(cells, min_documents))
 
     by_share = Window.partitionBy("language").orderBy(F.desc("share"), "word")
     ranked = medians.dropna(subset="word").withColumn("rank", F.row_number().over(by_share))
@@ -135,9 +134,8 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     def surprise(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(p)
 
-    terms = F.zip_with(
-        bind(left, normalized), bind(right, normalized), lambda p, q: surprise(p, q) + surprise(q, p)
-    )
+    shares = bind(left, normalized), bind(right, normalized)
+    terms = F.zip_with(*shares, lambda p, q: surprise(p, q) + surprise(q, p))
     return F.sqrt(F.abs(_sum(terms)) / 2)
 
 
@@ -253,56 +251,58 @@ def _characters(content: Column, words: Column) -> Column:
         symbols = count(_SYMBOLS, rest)
         return F.struct(*named({"in_words": in_words, "symbols": symbols, "classes": classes}))
 
-    rest = F.regexp_replace(content, rf"[a-z\s{_SMALL_LETTERS}]+", "")
-    in_words = F.length(F.concat_ws("", words))
+    # A plain range is matched several times as fast as a Unicode class, so it goes first.
+    rest = F.regexp_replace(F.regexp_replace(content, "[a-z ]+", ""), rf"[\s{_SMALL_LETTERS}]+", "")
+    in_words = F.length(F.array_join(words, ""))
     return bind(in_words, lambda n: bind(rest, lambda characters: counted(n, characters)))
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side."""
-
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], word).alias("text"), at.alias("at"))
-
-    def covered(windows: Column) -> Column:
-        def is_repeat(this: Column, i: Column) -> Column:
-            before, after = F.get(windows, i - 1), F.get(windows, i + 1)
-            return (this["text"] == before["text"]) | (this["text"] == after["text"])
-
-        starts = F.filter(windows, is_repeat)["at"]
-        return F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + 2))))
-
-    windows = F.transform(F.slice(words, 3, F.size(words)), window)
-    return F.size(bind(F.sort_array(windows), covered))
-
-
-def _shares(content: Column, words: Column) -> Column:
-    """A text's share, as a whole ``step``, of each ``class`` and of each short ``word`` in it."""
-
-    def cell(kind: Column | None, word: Column | None, share: Column) -> Column:
-        return F.struct(
-            F.lit(kind).cast("int").alias("class"),
-            F.lit(word).cast("string").alias("word"),
-            F.rint(share * _SHARE_STEPS).cast("int").alias("step"),
-        )
-
-    def runs(short: Column) -> Column:
-        def ends_run(word: Column, i: Column) -> Column:
-            return F.when(~word.eqNullSafe(F.get(short, i + 1)), i)
-
-        def run_cells(ends: Column) -> Column:
-            def run_cell(end: Column, i: Column) -> Column:
-                length = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
-                return cell(None, short[end], length / F.size(words))
-
-            return F.transform(ends, run_cell)
-
-        return bind(F.array_compact(F.transform(short, ends_run)), run_cells)
-
-    classes = _characters(content, words)["classes"]
-    class_cells = F.transform(classes, lambda n, i: cell(i, None, n / F.length(content)))
-    short = F.filter(words, lambda word: F.length(word) <= _LONGEST_COMMON_WORD)
-    return F.concat(class_cells, bind(F.sort_array(short), runs))
+    """Sorting puts equal windows side by side: first by hash, then the few that tie by text."""
+
+    def twins(items: Column, are_equal: Callable[[Column, Column], Column]) -> Column:
+        def both(left: Column, right: Column) -> Column:
+            return F.when(are_equal(left, right), F.array(left, right)).otherwise(F.array())
+
+        return F.flatten(bind(F.sort_array(items), lambda s: F.zip_with(s, _from(s, 2), both)))
+
+    def spelled(tagged: Column) -> Column:
+        at = tagged.bitwiseAND(0xFFFFFFFF).cast("int")
+        window = F.concat_ws(" ", *(F.get(words, at + shift) for shift in range(3)))
+        return F.struct(window.alias("text"), at.alias("at"))
+
+    # The last two windows are short of words, so they equal no other.
+    windows = F.arrays_zip(words, _from(words, 2), _from(words, 3))
+    tagged = F.transform(windows, lambda w, at: F.shiftleft(F.xxhash64(w), 32).bitwiseOR(at))
+    tied = F.array_distinct(twins(tagged, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0))
+    starts = twins(F.transform(tied, spelled), lambda a, b: a["text"] == b["text"])["at"]
+    covered = F.transform(F.array_distinct(starts), lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _share_steps(docs: DataFrame, content: Column, language: Column, min_words: int) -> DataFrame:
+    """Each long enough text's share, as a whole ``step``, of each ``class`` and short ``word``."""
+
+    def profile(words: Column) -> Column:
+        short = F.sort_array(F.filter(words, lambda word: F.length(word) <= _LONGEST_COMMON_WORD))
+        # A run is all occurrences of one word, each followed by a space.
+        runs = F.regexp_extract_all(F.concat_ws(" ", short, F.lit("")), F.lit(r"(\S++ )\1*+"), 0)
+        counts = _characters(content, words)["classes"]
+        classes = F.transform(counts, lambda n: n / F.length(content))
+        parts = {"n_words": F.size(words), "classes": classes, "runs": runs}
+        return F.when(F.size(words) >= min_words, F.array(F.struct(*named(parts))))
+
+    one_or_none = bind(_words(content), profile)
+    profiles = docs.select(language.alias("language"), F.inline_outer(one_or_none))
+    slots = F.concat(F.array_repeat(F.lit(None).cast("string"), _N_CLASSES), "runs")
+    cells = profiles.select("language", "n_words", "classes", F.posexplode_outer(slots))
+    run, kind = F.col("col"), F.when(F.isnull("col"), F.col("pos"))
+    word = F.substring_index(run, " ", 1)
+    word_share = F.octet_length(run) / (F.octet_length(word) + 1) / F.col("n_words")
+    step = F.rint(F.coalesce(word_share, F.get("classes", kind)) * _SHARE_STEPS).cast("int")
+    return cells.dropna(subset="pos").select(
+        "language", *named({"class": kind, "word": word, "step": step})
+    )
 
 
 def _medians(cells: DataFrame, min_documents: int) -> DataFrame:
@@ -324,6 +324,10 @@ def _medians(cells: DataFrame, min_documents: int) -> DataFrame:
     )
 
 
+def _from(items: Column, position: int) -> Column:
+    return F.slice(items, position, F.size(items))
+
+
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
