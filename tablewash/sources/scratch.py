@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewash.sources.files import SharedPath
 
-_LEAST_INPUT_PER_FILE = 8 << 20
+_LEAST_INPUT_PER_PART = 1 << 20
 
 _local_root: str | None = None
 
@@ -45,7 +45,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage."""
-    return write_table(_without_tiny_files(df), new_scratch_path(df.sparkSession))
+    return write_table(without_tiny_parts(df), new_scratch_path(df.sparkSession))
 
 
 def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -65,7 +65,7 @@ class Passes:
         Nothing that reads the last pass may be used afterwards.
         """
         path, seen = SharedPath(df.sparkSession, new_scratch_path(df.sparkSession)), Observation()
-        watched = _without_tiny_files(df).observe(seen, F.count_if(condition).alias("n"))
+        watched = without_tiny_parts(df).observe(seen, F.count_if(condition).alias("n"))
         saved = write_table(watched, str(path))
         if self._latest:
             self._latest.delete()
@@ -89,12 +89,15 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def _without_tiny_files(df: DataFrame) -> DataFrame:
-    """One file for each core if the input is small, however many shuffle partitions are set."""
+def without_tiny_parts(df: DataFrame) -> DataFrame:
+    """``df`` in few enough partitions that writing it does not make a heap of tiny files.
+
+    Adaptive execution does as much, but only if it is on, and not for a union of many parts.
+    """
     spark = df.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
     n_shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if n_shuffled <= n_cores:
         return df
-    n_files = n_cores * max(1, math.ceil(input_bytes(df) / _LEAST_INPUT_PER_FILE / n_cores))
-    return df.coalesce(n_files) if n_files < n_shuffled else df
+    n_parts = n_cores * max(1, math.ceil(input_bytes(df) / _LEAST_INPUT_PER_PART / n_cores))
+    return df.coalesce(n_parts) if n_parts < n_shuffled else df
