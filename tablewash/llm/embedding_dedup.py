@@ -28,7 +28,7 @@ from tablewash.llm.staging import freeing_shuffles, sample_by_hash
 from tablewash.operators.skew import lookup
 from tablewash.operators.totals import total
 from tablewash.schema import require_columns
-from tablewash.sources.scratch import materialize, materialize_counting
+from tablewash.sources.scratch import materialize, materialize_counting, without_tiny_parts
 
 _INDEXED = (
     "node long, copies long, vector array<{}>, "
@@ -88,7 +88,7 @@ def group_near_vectors(
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         results = materialize(nodes.join(groups, "node").join(degrees, "node", "left"))
     component_id = F.coalesce("component_id", "vec_id")
-    return lookup(rows, results, ["vector"]).select(
+    return without_tiny_parts(lookup(rows, results, ["vector"])).select(
         "vec_id",
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component_id.alias("component_id"),

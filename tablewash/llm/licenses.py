@@ -13,7 +13,7 @@ from tablewash.llm.license_texts import EQUIVALENT_SPELLINGS, known_texts
 from tablewash.operators.skew import lookup
 from tablewash.operators.totals import literal_rows
 from tablewash.schema import require_columns
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import materialize, without_tiny_parts
 
 _LINE_START = r"(?dm)^[^\p{L}\p{N}\n©(]*+"
 # A line that merely begins with the word, such as "copyright notice and ...", is licence text.
@@ -61,7 +61,7 @@ def scan_licenses(
         )
     )
     repeated = found.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "n_rows")))
-    return repeated.select("doc_id", "digest", "license", "notices")
+    return without_tiny_parts(repeated.select("doc_id", "digest", "license", "notices"))
 
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:

@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from tablewash.llm.batches import Batches, Columns, by_weight, map_batches
 from tablewash.llm.columns import text_of
 from tablewash.llm.tokenizing import Vocabulary, encode_rows
+from tablewash.operators.skew import lookup
 from tablewash.operators.totals import total
 from tablewash.schema import require_columns
+from tablewash.sources.scratch import materialize
 
 _PIECE = (
     "doc_id long, copy long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, cost double, token_ids binary"
 )
 _SEQUENCE_BITS = 32
+_LOTS_PER_SHARD = 4
 _TOKENS_PER_OUTPUT_BATCH = 1 << 19
 
 
@@ -68,12 +71,20 @@ def pack_sequences(
         raise ValueError("capacity, hidden_size and shard_bytes must be positive")
     vocabulary = Vocabulary.read(tokenizer)
     texts = docs.select(F.col(key).cast("long").alias("key"), text_of(text).alias("text"))
-    n_bytes = texts.agg(total(F.octet_length("text") + 1)).first()[0]
+    texts = texts.withColumn("hash", F.xxhash64("key", "text"))
+    sizes = texts.groupBy("hash").agg(F.sum(F.octet_length("text") + 1).alias("n_bytes"))
+    n_bytes, largest = sizes.agg(total("n_bytes"), F.max("n_bytes")).first()
+    lots = texts.withColumns({"first_copy": F.lit(0), "n_copies": F.lit(1)})
+    if n_bytes and largest > shard_bytes:
+        floods = materialize(sizes.where(F.col("n_bytes") > shard_bytes))
+        split = _split_floods(lookup(texts, floods, ["hash"], "left_semi"), shard_bytes)
+        lots = lookup(lots, floods, ["hash"], "left_anti").unionByName(split)
+
     n_shards = max(1, math.ceil(n_bytes / shard_bytes))
     n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shard = F.pmod("hash", F.lit(n_shards)).cast("int").alias("shard")
     dealt = (
-        texts.withColumn("hash", F.xxhash64("key", "text"))
-        .select(F.pmod("hash", F.lit(n_shards)).cast("int").alias("shard"), "hash", "key", "text")
+        lots.select(shard, "hash", "key", "first_copy", "n_copies", "text")
         .repartitionById(n_tasks, "shard")
         .sortWithinPartitions("shard", "hash", "key")
     )
@@ -124,6 +135,16 @@ def assign(lengths: Sequence[int], capacity: int, hidden_size: int) -> list[Piec
     return sorted(pieces)
 
 
+def _split_floods(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Equal rows that would overfill a shard, as lots that each have their own hash."""
+    n, first = F.col("count"), F.col("first_copy")
+    per_lot = F.ceil(shard_bytes / _LOTS_PER_SHARD / (F.octet_length("text") + 1))
+    counted = texts.groupBy("key", "text").count()
+    lots = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(0), n - 1, per_lot)))
+    details = {"hash": F.xxhash64("key", "text", first), "n_copies": F.least(per_lot, n - first)}
+    return lots.withColumns(details).drop("count")
+
+
 def _pack_shards(
     batches: Batches,
     vocabulary: Vocabulary,
@@ -132,7 +153,7 @@ def _pack_shards(
     hidden_size: int,
     pool_tokens: int,
 ) -> Iterator[Columns]:
-    """Pack each shard; one that copies have swollen is packed in several pools."""
+    """Pack each shard; one that is far larger than planned is packed in several pools."""
     for shard, rows in groupby(encode_rows(batches, vocabulary, end_id), itemgetter(0)):
         first_sequence = shard << _SEQUENCE_BITS
         for pool in by_weight(_number_copies(rows), lambda row: len(row[-1]) + 32, pool_tokens):
@@ -153,7 +174,7 @@ def _pack_shards(
             first_sequence += packed[-1].sequence + 1
 
 
-def _number_copies(rows: Iterable[tuple]) -> Iterator[tuple]:
-    for (_, key), copies in groupby(rows, itemgetter(1, 2)):
-        for copy, row in enumerate(copies):
-            yield key, copy, row[-1]
+def _number_copies(lots: Iterable[tuple]) -> Iterator[tuple]:
+    for (_, key), equal_lots in groupby(lots, itemgetter(1, 2)):
+        for n_earlier, (*_, first_copy, n_copies, ids) in enumerate(equal_lots):
+            yield from ((key, n_earlier + first_copy + n, ids) for n in range(n_copies))

@@ -38,7 +38,7 @@ from tablewash.llm.induced_sort import permuted_lcp, suffix_array
 from tablewash.llm.staging import freeing_shuffles
 from tablewash.operators.skew import lookup
 from tablewash.schema import require_columns
-from tablewash.sources.scratch import materialize, materialize_counting
+from tablewash.sources.scratch import materialize, materialize_counting, without_tiny_parts
 
 _SEGMENT = "owner binary, start int, length int, anchor long, n_anchors int, digest binary"
 _WINDOWS_AT_ONCE = 1 << 17
@@ -145,7 +145,7 @@ def _with_spans(
         in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
         spans = materialize(ranges.groupBy("owner").agg(bind(in_order, _merged).alias("spans")))
     marked = carry(docs, owner=row_key(key, text)).join(spans, "owner", "left")
-    return marked.withColumn("spans", F.coalesce("spans", F.array()))
+    return without_tiny_parts(marked.withColumn("spans", F.coalesce("spans", F.array())))
 
 
 def _repeated_ranges(texts: DataFrame, window: int, slack: int, shard_bytes: int) -> DataFrame:

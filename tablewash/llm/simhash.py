@@ -14,7 +14,7 @@ from tablewash.llm.pigeonhole import N_BITS, link_fingerprints
 from tablewash.llm.staging import freeing_shuffles
 from tablewash.operators.skew import lookup
 from tablewash.schema import require_columns
-from tablewash.sources.scratch import materialize
+from tablewash.sources.scratch import materialize, without_tiny_parts
 
 # Spark's xxhash64 uses this seed, so a fingerprint can be checked in SQL.
 _SEED = 42
@@ -42,7 +42,7 @@ def group_near_copies(
     """
     grouped = _components(docs, shingle_words, max_distance, bucket_limit, key, text)
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), N_BITS // 4, "0"))
-    return grouped.select("doc_id", in_hex.alias("fingerprint"), "component_id")
+    return without_tiny_parts(grouped.select("doc_id", in_hex.alias("fingerprint"), "component_id"))
 
 
 def drop_near_copies(
@@ -64,7 +64,7 @@ def drop_near_copies(
     others = [docs[f"`{name}`"] for name in docs.columns if name != text]
     rows = carry(docs, row_key=row_key(key, text), tie=F.xxhash64(F.to_json(F.struct(*others))))
     distinct = rows.groupBy("row_key").agg(F.min_by("row", "tie").alias("row"))
-    return restore(distinct.join(keepers, "row_key", "left_semi"))
+    return without_tiny_parts(restore(distinct.join(keepers, "row_key", "left_semi")))
 
 
 def fingerprint(data: bytes, shingle_words: int = 3) -> int:

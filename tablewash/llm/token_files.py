@@ -64,10 +64,11 @@ def write_tokens(
     spark, vocabulary = docs.sparkSession, Vocabulary.read(tokenizer)
     output = JobOutput(spark, output_dir, "tokens")
 
-    order = [F.asc_nulls_last("key"), "tie"]
+    # Equal rows may be cut apart anywhere, so a flood of them does not end up in one task.
+    order = [F.asc_nulls_last("key"), "tie", "origin"]
     ordered = (
         docs.select(F.col(key).cast("long").alias("key"), text_of(text).alias("text"))
-        .withColumn("tie", F.xxhash64("text"))
+        .withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select(F.spark_partition_id(), "key", "text")

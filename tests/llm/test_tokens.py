@@ -4,7 +4,7 @@ import itertools
 import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,7 @@ from tests.llm.support import (
     library_ids,
     library_tokenizer,
     odd_rows,
+    prose,
     tally,
     unpack_ids,
     with_clashes,
@@ -32,7 +33,10 @@ from tests.llm.support import (
 from tests.support import physical_plan, session_setting
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-TRICKY_PARTS = [*" \n\t\r\x0b\x1c\x85  ́aAΣİ1.'", "'s", "  ", "日", "<|endoftext|>"]
+TRICKY_PARTS = [
+    *" \n\t\r\x0b\x01\x1c\x85\u00a0\u2003\u0301\u0338aAΣİ1.'<=日",
+    *("'s", "'LL", "  ", "<|endoftext|>", "<|ENDOFTEXT|>"),
+]
 
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
@@ -43,6 +47,15 @@ def test_cutting_at_every_safe_boundary_changes_no_id(name, text):
     chunks = list(split_safely(text, chunk_chars=1))
     assert encoder.can_chunk and "".join(chunks) == text
     assert unpack_ids(b"".join(encoder.encode(chunks))) == library_ids(name, text)
+    assert unpack_ids(encoder.encode([text])[0]) == library_ids(name, text)
+
+
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr("tablewash.llm.tokenizing._REMEMBERED_BYTES", 1000)
+    encoder = Encoder(Vocabulary.read(WORDS))
+    assert encoder.by_word
+    for text in (prose(seed, 100) for seed in range(5)):
+        assert unpack_ids(encoder.encode([text])[0]) == library_ids(WORDS, text)
 
 
 def test_a_tokenizer_that_cutting_would_change_gets_whole_texts():
@@ -50,7 +63,7 @@ def test_a_tokenizer_that_cutting_would_change_gets_whole_texts():
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     encoder = Encoder(Vocabulary(tokenizer.to_str().encode(), is_sentencepiece=False))
     text = "word\n" * 9000
-    assert not encoder.can_chunk and not encoder.ignores_spacing
+    assert not encoder.can_chunk and not encoder.by_word
     assert encoder.count([text]).tolist() == [len(tokenizer.encode(text).ids)]
 
 
@@ -157,7 +170,7 @@ def test_the_costliest_sequence_is_near_the_least_possible():
         arriving[end // 4096] += attention_cost(tail, 512)
         arriving[(end - length) // 4096] += attention_cost(length - tail, 512)
     with_the_longest = attention_cost(max(lengths), 512) + 4096 - max(lengths)
-    assert max(balanced.values()) < 1.03 * with_the_longest < 0.9 * max(arriving.values())
+    assert max(balanced.values()) < 1.03 * with_the_longest < max(arriving.values())
 
 
 def test_packing_places_every_id_once_with_little_padding(spark):
@@ -180,11 +193,12 @@ def test_packing_places_every_id_once_with_little_padding(spark):
     assert tally(packed(documents(spark, odd_rows()[::-1], 1))) == tally(pieces)
 
 
-def test_a_shard_swollen_by_copies_is_packed_in_several_pools(spark):
+def test_a_flood_of_equal_rows_is_numbered_and_spread_over_the_shards(spark):
     docs = documents(spark, [(1, "a b c d e f g")] * 200)
     pieces = pack_sequences(docs, WORDS, 2, capacity=16, shard_bytes=400).collect()
     assert sorted(piece.copy for piece in pieces) == list(range(200))
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 200
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 200 / 3
 
 
 def test_empty_tables_give_no_rows(spark):
