@@ -28,3 +28,13 @@ WITH RECURSIVE pointers AS (
 )
 SELECT id, arg_max(node, hops) AS survivor_id, max(hops) AS hops FROM walks GROUP BY id
 """
+
+REDIRECT_MERGED_CONTACTS = f"""
+WITH survivors AS ({RESOLVE_MERGE_CHAINS})
+SELECT pair_id, coalesce(l.survivor_id, p.left_id) AS left_id,
+    coalesce(r.survivor_id, p.right_id) AS right_id, same_person,
+    l.id IS NOT NULL OR r.id IS NOT NULL AS redirected,
+    coalesce(l.survivor_id, p.left_id) = coalesce(r.survivor_id, p.right_id) AS collapsed
+FROM pair_reviews p
+LEFT JOIN survivors l ON l.id = p.left_id LEFT JOIN survivors r ON r.id = p.right_id
+"""

@@ -6,8 +6,18 @@ import pytest
 
 from tablewash.jobs.corrections import fix_cells
 from tablewash.jobs.custom import clean_custom_dataset
+from tablewash.jobs.custom_sql import WHOLESALE_CLEANING
 from tablewash.jobs.merging import redirect_merged_contacts
-from tests.support import NAN, comparable, frame, read_report, read_table, rows_of, write_tables
+from tests.support import (
+    NAN,
+    assert_matches_sql,
+    comparable,
+    frame,
+    read_report,
+    read_table,
+    rows_of,
+    write_tables,
+)
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -114,6 +124,10 @@ def test_rules_are_checked_before_any_work(spark, firm, rules, reason):
         clean_custom_dataset(spark, firm, rules=rules)
 
 
+def test_the_wholesale_rules_equal_their_sql(spark, medium_dir, no_broadcast):
+    assert_matches_sql(clean_custom_dataset(spark, medium_dir), WHOLESALE_CLEANING, medium_dir)
+
+
 def test_reviews_are_redirected_to_final_survivors(spark, tmp_path):
     folder = write_tables(
         tmp_path,
