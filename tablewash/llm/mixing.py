@@ -11,11 +11,12 @@ in tables, and a null source is a source like any other.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.columns import WORD, carry, restore, text_of
 from tablewash.llm.staging import freeing_shuffles
+from tablewash.operators.history import with_running_total
 from tablewash.operators.skew import lookup
 from tablewash.operators.totals import total
 from tablewash.schema import require_columns
@@ -47,16 +48,11 @@ def cycled_weights(cycle: Sequence[float]) -> Weigh:
         raise ValueError("expected one or more weights, none of them negative")
 
     def weigh(sources: DataFrame) -> DataFrame:
-        order = F.asc_nulls_last("source")
-        ranged = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
-        ranged = materialize(ranged)
-        # There is one of these rows for each partition.
-        earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-        offsets = ranged.groupBy("range").count().select("range", earlier.alias("offset"))
-        rank = F.col("offset") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
-        weight = F.get(F.lit([float(w) for w in cycle]), (rank % len(cycle)).cast("int"))
-        placed = ranged.join(F.broadcast(offsets), "range")
-        return placed.select(*sources.columns, weight.alias("weight"))
+        ones = sources.withColumn("one", F.lit(1))
+        ranked = with_running_total(ones, [], [F.asc_nulls_last("source")], "one", "rank")
+        turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
+        weight = F.get(F.lit([float(w) for w in cycle]), turn)
+        return ranked.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -243,13 +239,16 @@ def _with_rates(
 
 def _cutoffs(rated: DataFrame) -> DataFrame:
     """For each source, the last priority whose rounding up brings it nearer to its target."""
-    levels = rated.groupBy("source", "target", "priority").agg(
-        F.sum(F.floor("rate") * F.col("size")).alias("sure"),
-        total(F.when(F.isnotnull("priority"), F.col("size"))).alias("extra"),
+    levels = materialize(
+        rated.groupBy("source", "target", "priority").agg(
+            F.sum(F.floor("rate") * F.col("size")).alias("sure"),
+            F.sum("size").alias("extra"),
+        )
+    )
+    sure = materialize(levels.groupBy("source").agg(F.sum("sure").alias("sure")))
+    queue = levels.dropna(subset="priority").drop("sure")
+    queued = with_running_total(queue, ["source"], ["priority"], "extra", "extras")
+    helpful = lookup(queued, sure, ["source"], null_safe=True, keys_like=queue).where(
+        "sure + extras - extra / 2 < target"
     )
-    # A source has at most one row for each priority level here, however many documents it has.
-    source = Window.partitionBy("source")
-    taken = F.sum("sure").over(source) + F.sum("extra").over(source.orderBy("priority"))
-    helps = taken - F.col("extra") / 2 < F.col("target")
-    helpful = levels.withColumn("helps", helps).where("helps")
     return helpful.groupBy("source").agg(F.max("priority").alias("cutoff"))
