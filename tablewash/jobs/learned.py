@@ -12,6 +12,7 @@ from tablewash.learning.curves import with_expected_value
 from tablewash.learning.holdout import on_test_rows, precision_and_recall, role
 from tablewash.operators.graph import connected_components
 from tablewash.operators.skew import lookup
+from tablewash.operators.statistics import medians
 from tablewash.operators.totals import named
 from tablewash.sources.catalog import load_table
 from tablewash.sources.output import JobOutput
@@ -37,7 +38,7 @@ def learn_salary_fill(
     people = load_table(spark, input_dir, "people")
     people = people.withColumn("role", role("id", finite(salary).isNotNull()))
     train = people.where(F.col("role") == "train")
-    median = train.agg(F.percentile_approx(salary, 0.5)).first()[0] or 0.0
+    median = medians(train, [], "salary").first().median or 0.0
     if model := _fit_log_salary(train):
         estimate = F.rint(F.exp(F.least(predicted, F.lit(_MAX_LOG))) * 100) / 100
         people = model.predict(people, "predicted").withColumn("predicted", estimate)

@@ -15,8 +15,6 @@ from tablewash.schema import column_type, require_columns, require_numeric, requ
 # Each input partition makes one sketch. They are merged in this many groups before the final
 # merge, which would otherwise read hundreds of thousands of them in one task.
 _MERGE_GROUPS = 256
-# Quantile summaries cannot be merged in steps, so fewer are made, each from more files.
-_MAX_QUANTILE_SUMMARIES = 8192
 
 _BLOOM_WORDS = 8
 _BLOOM_KEYS_PER_BLOCK = 20
@@ -32,12 +30,10 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], log_buckets: int = 14
         # The sketch skips empty text, so it is given a hash of the value.
         return F.hll_sketch_agg(F.when(~is_missing(df, name), F.xxhash64(name)), log_buckets)
 
-    names = [{"column_name": name} for name in columns]
-    even_if_empty = literal_rows(df.sparkSession, names, "column_name string")
     n_values = total("n_values")
     estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), n_values)
     return (
-        union_all([_partial_sketches(df, columns, sketch), even_if_empty])
+        _even_if_empty(_partial_sketches(df, columns, sketch), columns)
         .groupBy("column_name")
         .agg(n_values.alias("n_values"), estimate.alias("approx_distinct"))
         .withColumn("duplicate_share", 1 - share(F.col("approx_distinct"), F.col("n_values")))
@@ -49,20 +45,22 @@ def approx_percentiles(
 ) -> DataFrame:
     """One row per column and ``percentile``, with the exact ``n_values`` and a ``value``.
 
-    The value is one of the column's finite values, off by at most ``rank_error`` in rank.
+    The value is one of the column's finite values. Its rank is off by under ``rank_error`` in 99
+    cases out of 100, and practically never by several times that.
     """
     require_numeric(df, *columns)
-    fractions = [percentile / 100 for percentile in percentiles]
-
-    def summary(name: str) -> dict[str, Column]:
-        number = finite(F.col(name).cast("double"))
-        values = F.percentile_approx(number, fractions, math.ceil(1 / rank_error))
-        return {"n_values": F.count(number), "values": values}
-
+    numbers = df.select(*(finite(F.col(name).cast("double")).alias(name) for name in columns))
+    # A KLL sketch of size k is off by less than 3.2 / k, and Spark allows sizes up to 65,535.
+    size = min(math.ceil(3.2 / rank_error), 65_535)
+    sketches = _partial_sketches(numbers, columns, lambda name: F.kll_sketch_agg_double(name, size))
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    values = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", fractions))
     return (
-        per_column(df.coalesce(_MAX_QUANTILE_SUMMARIES), columns, summary)
+        _even_if_empty(sketches, columns)
+        .groupBy("column_name")
+        .agg(*named({"n_values": total("n_values"), "sketch": F.kll_merge_agg_double("sketch")}))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("index", "percentile"))
-        .select("column_name", "percentile", "n_values", F.get("values", "index").alias("value"))
+        .select("column_name", "percentile", "n_values", F.get(values, "index").alias("value"))
     )
 
 
@@ -158,6 +156,11 @@ def estimate_conformity(
     )
 
 
+def _even_if_empty(sketches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    names = [{"column_name": name} for name in columns]
+    return union_all([sketches, literal_rows(sketches.sparkSession, names, "column_name string")])
+
+
 def _partial_sketches(
     df: DataFrame, columns: Sequence[str], sketch: Callable[[str], Column]
 ) -> DataFrame:

@@ -65,13 +65,16 @@ def judge_in_order(
     settled = [checked.where(~is_open)]
     first_pass = _with_fates(checked).select(*_REQUEST, _evident_status())
     latest, n_open = materialize_counting(first_pass, is_open)
+    tangles = _tangles(latest, requests_per_task) if n_open > requests_per_task else None
     while n_open:
         # Open requests have been checked against all deletions but those of the last pass.
         contested, n_ranges = _with_fates(latest), math.ceil(n_open / requests_per_task)
         if len(settled) % _PATIENCE == 0 and n_ranges > _PATIENCE:
             judged = _settle_chains(contested)
+        elif n_ranges > 1:
+            judged = _replay_ranges(contested.join(tangles, "request_id"), n_ranges)
         else:
-            judged = _replay_ranges(_with_tangles(contested, n_ranges, requests_per_task), n_ranges)
+            judged = _replay_ranges(contested.selectExpr("*", "0 AS tangle", "0 AS cut_at"), 1)
         settled.append(latest.where(~is_open))
         latest, n_open = materialize_counting(judged, is_open)
     return union_all([latest, *settled])
@@ -159,18 +162,16 @@ def _settle_chains(contested: DataFrame) -> DataFrame:
     return rows.join(inferred, "request_id", "left").select(*_REQUEST, status)
 
 
-def _with_tangles(contested: DataFrame, n_ranges: int, requests_per_task: int) -> DataFrame:
-    """Add each request's ``tangle``, and ``cut_at``: its id, if the tangle may be cut there."""
-    if n_ranges == 1:
-        return contested.withColumns({"tangle": F.lit(0), "cut_at": F.lit(0)})
-    rows = materialize(contested)
+def _tangles(requests: DataFrame, requests_per_task: int) -> DataFrame:
+    """Each open request's ``tangle``, and ``cut_at``: its id, if the tangle may be cut there."""
+    rows = materialize(_with_fates(requests).select(*_REQUEST, "keep_threat"))
     # A keeper that nothing threatens ties no requests together, however many name it.
     ties = rows.where("keep_threat < request_id").select("keep_id", "drop_id")
     placed = lookup(rows, connected_components(ties).toDF("drop_id", "tangle"), ["drop_id"])
     placed = materialize(placed.withColumn("tangle", F.coalesce("tangle", "drop_id")))
     giants = materialize(placed.groupBy("tangle").count().where(F.col("count") > requests_per_task))
-    cut_at = F.when(F.isnotnull("count"), F.col("request_id"))
-    return lookup(placed, giants, ["tangle"]).withColumn("cut_at", cut_at)
+    cut_at = F.when(F.isnotnull("count"), F.col("request_id")).alias("cut_at")
+    return lookup(placed, giants, ["tangle"]).select("request_id", "tangle", cut_at)
 
 
 def _replay_ranges(contested: DataFrame, n_ranges: int) -> DataFrame:
