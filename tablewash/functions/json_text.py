@@ -88,7 +88,8 @@ def json_whole_number(member: Column) -> Column:
     n_zeros = F.length(whole) - F.length(digits) + F.zeroifnull(exponent.try_cast("double"))
     written_out = F.concat(sign, digits, F.repeat(F.lit("0"), n_zeros.try_cast("int")))
     value = F.when(digits == "", 0).when(n_zeros.between(0, 18), written_out.try_cast("long"))
-    return F.when(member.rlike(pattern), value)
+    is_plain, plain = member.rlike(rf"\A{_MARK}\d+\z"), F.substr(member, F.lit(2)).try_cast("long")
+    return F.when(is_plain, plain).when(member.rlike(pattern), value)
 
 
 def json_any_value(member: Column) -> Column:
