@@ -29,7 +29,6 @@ _SYMBOLS = r"#*$%&|<>"
 
 _LONGEST_COMMON_WORD = 4
 _SHARE_STEPS = 1000
-_FALLBACK_LANGUAGES = 16
 
 
 @dataclass(frozen=True)
@@ -67,10 +66,10 @@ def judge_quality(
     in three-word windows that occur twice; ``base_failed``, the verdict of those counts; and
     ``class_distance`` and ``word_distance``. ``references`` default to those fitted to ``docs``.
 
-    A null or empty text has no words and fails. Long texts are measured whole. A text whose
-    language is null or has no reference is compared with the nearest of the largest languages; if
-    there is none, its distances are null and only the counts decide. A distance equal to its limit
-    passes. Repeated rows are judged alike. An empty table gives no rows. Other columns pass
+    A null or empty text has no words and fails. Long texts are measured whole. If a text's language
+    is null or has no reference, its words are not judged, and its characters are compared with the
+    largest language's. A distance that cannot be measured is null and passes, as does one equal to
+    its limit. Repeated rows are judged alike. An empty table gives no rows. Other columns pass
     through, except that the results replace columns of their names.
     """
     judged = _judge(docs, references, rules, text, language)
@@ -100,7 +99,7 @@ def fit_references(
 
     All texts of ``min_words`` or more count, and a language needs ``min_documents`` of them. A
     reference has the median ``class_shares``, and the short ``words`` with the highest median
-    ``word_shares``. Null is a language too, whose reference serves only as a fallback.
+    ``word_shares``. Null is a language too, though only its classes are ever used.
     """
     require_columns(docs, text, language)
     cells = _share_steps(docs, text_of(text), F.col(language).cast("string"), min_words)
@@ -128,13 +127,10 @@ def fit_references(
 def jensen_shannon(left: Column, right: Column) -> Column:
     """The distance, in base 2, between two histograms; null if either is all zeros."""
 
-    def normalized(weights: Column) -> Column:
-        return bind(_sum(weights), lambda n: F.transform(weights, lambda w: F.try_divide(w, n)))
-
     def surprise(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(p)
 
-    shares = bind(left, normalized), bind(right, normalized)
+    shares = bind(left, _normalized), bind(right, _normalized)
     terms = F.zip_with(*shares, lambda p, q: surprise(p, q) + surprise(q, p))
     return F.sqrt(F.abs(_sum(terms)) / 2)
 
@@ -145,45 +141,42 @@ def _judge(
     require_columns(docs, text, language)
     if references is None:
         references = fit_references(docs, text=text, language=language)
-    largest = references.orderBy(F.desc("n_documents"), "language").limit(_FALLBACK_LANGUAGES)
-    fallback = largest.agg(F.collect_list("reference")).scalar()
+    largest = references.orderBy(F.desc("n_documents"), "language").limit(1)
     rows = carry(docs, language=F.col(language).cast("string"))
     matched = lookup(rows, references.select("language", "reference"), ["language"])
-    candidates = F.when(F.isnotnull("reference"), F.array("reference")).otherwise(fallback)
-    matched = matched.select("row", candidates.alias("candidates"))
+    usual = F.coalesce("reference.class_shares", largest.select("reference.class_shares").scalar())
 
     content = text_of(F.col("row")[text])
-    measures = bind(_words(content), lambda words: _measures(content, words, F.col("candidates")))
+    measures = bind(_words(content), lambda words: _measures(content, words))
     # A generator is evaluated once; a plain column would be copied into every filter that uses it.
-    measured = matched.select("row", F.inline_outer(F.array(measures)))
+    measured = matched.withColumn("usual", usual).select("row", F.inline_outer(F.array(measures)))
 
-    n_words, nearest = F.col("n_words"), F.col("nearest")
+    n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
 
-    def is_far(distance: Column, limit: float, multiple: float, n_bins: Column | int) -> Column:
+    def is_far(distance: str, limit: float, multiple: float, n_bins: Column | int) -> Column:
         by_chance = F.try_divide(F.lit(n_bins - 1), 8 * math.log(2) * n_words)
-        return F.coalesce(distance**2 > limit**2 + multiple * by_chance, F.lit(False))
+        return F.coalesce(F.col(distance) ** 2 > limit**2 + multiple * by_chance, F.lit(False))
 
     odd_classes = is_far(
-        nearest["classes"], rules.max_class_distance, rules.class_noise_multiple, _N_CLASSES
+        "class_distance", rules.max_class_distance, rules.class_noise_multiple, _N_CLASSES
     )
     odd_words = is_far(
-        nearest["words"], rules.max_word_distance, rules.word_noise_multiple, nearest["n_bins"]
+        "word_distance", rules.max_word_distance, rules.word_noise_multiple, F.col("n_word_bins")
     )
     diverges = odd_classes | (odd_words & (n_words >= rules.min_words_to_compare))
-    verdict = {
-        "base_failed": base_failed,
-        "kept": ~base_failed & ~diverges,
-        "class_distance": nearest["classes"],
-        "word_distance": nearest["words"],
-    }
-    return measured.select("*", *named(verdict)).drop("nearest")
+    verdict = {"base_failed": base_failed, "kept": ~base_failed & ~diverges}
+    distances = ["class_distance", "word_distance"]
+    counts = measured.drop(*distances, "n_word_bins").columns
+    return measured.select(*counts, *named(verdict), *distances)
+
 
+def _measures(content: Column, words: Column) -> Column:
+    """A text's counts, and its distances from the columns ``usual`` and ``reference``."""
 
-def _measures(content: Column, words: Column, references: Column) -> Column:
-    def counted(characters: Column) -> Column:
+    def measure(characters: Column) -> Column:
         lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
         counts = {
             "n_words": F.size(words),
@@ -192,43 +185,31 @@ def _measures(content: Column, words: Column, references: Column) -> Column:
             "n_dup_lines": bind(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
             "n_repeat_words": _n_repeat_words(words),
         }
-        compared = F.transform(references, lambda r: _compare(characters["classes"], words, r))
+        found = bind(F.col("reference.words"), lambda common: _word_histogram(words, common))
+        expected = _with_rest(F.col("reference.word_shares"), F.lit(1))
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            F.array_min(compared).alias("nearest"),
+            jensen_shannon(characters["classes"], F.col("usual")).alias("class_distance"),
+            jensen_shannon(found, expected).alias("word_distance"),
+            F.size(expected).alias("n_word_bins"),
         )
 
-    return bind(_characters(content, words), counted)
+    return bind(_characters(content, words), measure)
 
 
-def _compare(classes: Column, words: Column, reference: Column) -> Column:
-    """Both distances, behind their sum, by which the nearest reference sorts first."""
+def _word_histogram(words: Column, common: Column) -> Column:
+    """How often each common word occurs, and then all others together."""
 
-    def histogram(vocabulary: Column) -> Column:
-        common = F.filter(words, lambda word: F.array_contains(vocabulary, word))
-        counts = bind(
-            common,
-            lambda found: F.transform(
-                vocabulary, lambda word: F.size(found) - F.size(F.array_remove(found, word))
-            ),
+    def occurrences(longest: Column) -> Column:
+        return F.filter(
+            words, lambda word: (F.octet_length(word) <= longest) & F.array_contains(common, word)
         )
-        return bind(counts, lambda n: _with_rest(n, F.size(words)))
 
-    distances = F.array(
-        jensen_shannon(classes, reference["class_shares"]),
-        jensen_shannon(
-            bind(reference["words"], histogram), _with_rest(reference["word_shares"], F.lit(1))
-        ),
-    )
-    return bind(
-        distances,
-        lambda both: F.struct(
-            _sum(both).alias("sum"),
-            both[0].alias("classes"),
-            both[1].alias("words"),
-            (F.size(reference["words"]) + 1).alias("n_bins"),
-        ),
-    )
+    def counts(found: Column) -> Column:
+        return F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+
+    found = bind(F.array_max(F.transform(common, F.octet_length)), occurrences)
+    return bind(bind(found, counts), lambda n: _with_rest(n, F.size(words)))
 
 
 def _words(content: Column) -> Column:
@@ -287,8 +268,7 @@ def _share_steps(docs: DataFrame, content: Column, language: Column, min_words:
         short = F.sort_array(F.filter(words, lambda word: F.length(word) <= _LONGEST_COMMON_WORD))
         # A run is all occurrences of one word, each followed by a space.
         runs = F.regexp_extract_all(F.concat_ws(" ", short, F.lit("")), F.lit(r"(\S++ )\1*+"), 0)
-        counts = _characters(content, words)["classes"]
-        classes = F.transform(counts, lambda n: n / F.length(content))
+        classes = bind(_characters(content, words)["classes"], _normalized)
         parts = {"n_words": F.size(words), "classes": classes, "runs": runs}
         return F.when(F.size(words) >= min_words, F.array(F.struct(*named(parts))))
 
@@ -332,6 +312,10 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def _normalized(weights: Column) -> Column:
+    return bind(_sum(weights), lambda whole: F.transform(weights, lambda w: F.try_divide(w, whole)))
+
+
 def _with_rest(parts: Column, whole: Column) -> Column:
     """A histogram with one more bin, for what its bins leave of the whole."""
     return F.concat(parts.cast("array<double>"), F.array(F.greatest(whole - _sum(parts), F.lit(0))))

@@ -93,6 +93,13 @@ def test_a_third_of_spam_does_not_enter_a_reference(references):
     assert not {"BUY", "now", "der"} & set(words["en"])
 
 
+def test_an_unknown_language_is_judged_by_its_characters_alone(spark, references):
+    foreign = JUNK["keywords"](prose(0, 900))
+    docs = documents(spark, [(1, foreign, "xx"), (2, foreign, None), (3, foreign.upper(), None)])
+    judged = judge_quality(docs, references).select("doc_id", "kept", "word_distance").collect()
+    assert sorted(judged) == [(1, True, None), (2, True, None), (3, False, None)]
+
+
 def test_without_references_the_counts_alone_decide(spark):
     judged = judge_quality(documents(spark, [(1, prose(1, 200))])).first()
     assert (judged.kept, judged.class_distance, judged.word_distance) == (True, None, None)
