@@ -27,6 +27,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in function((batch for batch in batches if batch.num_rows), **arguments):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker process lives on, and would otherwise hold this memory through later stages.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, row_type)
 
