@@ -11,6 +11,7 @@ its members all link with each other, which needs no comparing, and few others c
 have to probe it.
 """
 
+import itertools
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -36,6 +37,8 @@ _INDEXED = (
 )
 _FOUND = "node long, n_links long, root long"
 _VECTORS_AT_ONCE = 512
+# How many members and probes are compared at once.
+_BLOCK_SHAPE = (2048, 512)
 # Room for rounding in the single-precision tables, and in angles.
 _DISTANCE_MARGIN, _ANGLE_MARGIN = 5e-3, 1e-6
 
@@ -45,7 +48,7 @@ def group_near_vectors(
     min_cosine: float = 0.95,
     recall: float = 0.995,
     sample_size: int = 32_768,
-    tile_size: int = 2048,
+    tile_bytes: int = 16 << 20,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -56,6 +59,7 @@ def group_near_vectors(
     reach, and that row is ``kept``. No false link is made, and the search aims to find the share
     ``recall`` of the weakest true ones. The index is fitted on at most ``sample_size`` distinct
     vectors, and has at most an eighth as many lists; every vector is indexed and searched for.
+    A task holds about ``tile_bytes`` of members and four times that of probes.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Vectors of different lengths do not link. Repeated rows each get a row and link with
@@ -63,7 +67,7 @@ def group_near_vectors(
     keys are null. An empty table gives no rows. Other columns are ignored.
     """
     require_columns(vectors, key, vector)
-    if not (0 < min_cosine < 1 and 0 < recall <= 1 and min(sample_size, tile_size) > 0):
+    if not (0 < min_cosine < 1 and 0 < recall <= 1 and min(sample_size, tile_bytes) > 0):
         raise ValueError("expected 0 < min_cosine < 1, 0 < recall <= 1 and positive sizes")
     precision = "float" if dict(vectors.dtypes)[vector] == "array<float>" else "double"
     rows = vectors.select(
@@ -81,6 +85,7 @@ def group_near_vectors(
         index = fit_index(_sample(nodes, n_nodes, sample_size), n_nodes, min_cosine, recall)
         search = {"index": index, "min_cosine": min_cosine}
         indexed = materialize(map_batches(nodes, _index_rows, _INDEXED.format(precision), **search))
+        tile_size = math.ceil(tile_bytes / (8 * index.dimension))
         tiles = _tiles(indexed, tile_size).groupBy("list", "member_tile", "probe_tile", "length")
         searched = tiles.applyInArrow(lambda tile: _search_tile(tile, **search), _FOUND)
         found = materialize(searched.union(_links_within_cores(indexed)))
@@ -203,28 +208,32 @@ def _tiles(indexed: DataFrame, tile_size: int) -> DataFrame:
 
 def _search_tile(tile: pa.Table, index: Index, min_cosine: float) -> pa.Table:
     """For each vector with links in this tile: their number, and the lowest node they lead to."""
-    members, all_probes = tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
-    ends, n_links = [np.zeros((2, 0), np.int64)], Counter()
-    if members.num_rows:
-        member_nodes, member_copies = values_of(members, "node", "copies")
-        for probes in all_probes.combine_chunks().to_batches(_VECTORS_AT_ONCE):
-            cosines = _rerank(members, probes, _shortlist(members, probes, index, min_cosine))
-            probe_nodes, probe_copies = values_of(probes, "node", "copies")
-            rows, columns = np.nonzero(cosines >= min_cosine)
-            for nodes, counts in (
-                (member_nodes, np.bincount(rows, probe_copies[columns], len(member_nodes))),
-                (probe_nodes, np.bincount(columns, member_copies[rows], len(probe_nodes))),
-            ):
-                n_links.update(dict(zip(nodes[counts > 0].tolist(), map(int, counts[counts > 0]))))
-            ends.append(list(to_stars(member_nodes[rows], probe_nodes[columns]).values()))
-    stars = to_stars(*np.concatenate(ends, axis=1))
-    roots = dict(zip(stars["node"].tolist(), stars["root"].tolist()))
+    sides = (tile.filter(side) for side in (tile["is_member"], pc.invert(tile["is_member"])))
+    blocks = (side.combine_chunks().to_batches(n) for side, n in zip(sides, _BLOCK_SHAPE))
+    ends, n_links = np.zeros((2, 0), np.int64), Counter()
+    for members, probes in itertools.product(*blocks):
+        cosines = _rerank(members, probes, _shortlist(members, probes, index, min_cosine))
+        rows, columns = np.nonzero(cosines >= min_cosine)
+        if len(rows):
+            n_links.update(_degrees(members, rows, probes, columns))
+            n_links.update(_degrees(probes, columns, members, rows))
+            found = [members["node"].to_numpy()[rows], probes["node"].to_numpy()[columns]]
+            ends = np.array(list(to_stars(*np.hstack([ends, found])).values()))
+    roots = dict(zip(*ends.tolist()))
     columns = [list(n_links), list(n_links.values()), [roots.get(n, n) for n in n_links]]
     return pa.table([pa.array(c, pa.int64()) for c in columns], ["node", "n_links", "root"])
 
 
+def _degrees(
+    own: pa.RecordBatch, own_ends: np.ndarray, other: pa.RecordBatch, other_ends: np.ndarray
+) -> dict[int, int]:
+    """For each node at one end of the links: how many rows are at their other ends."""
+    counts = np.bincount(own_ends, other["copies"].to_numpy()[other_ends], len(own)).astype(int)
+    return dict(zip(own["node"].to_numpy()[counts > 0].tolist(), counts[counts > 0].tolist()))
+
+
 def _shortlist(
-    members: pa.Table, probes: pa.RecordBatch, index: Index, min_cosine: float
+    members: pa.RecordBatch, probes: pa.RecordBatch, index: Index, min_cosine: float
 ) -> np.ndarray:
     """By member and probe: whether the code allows a link, and it is this tile's to count.
 
@@ -238,12 +247,12 @@ def _shortlist(
     reach = math.sqrt(2 - 2 * min_cosine) + errors[:, None] + _DISTANCE_MARGIN
 
     visits = np.zeros((len(errors), 2 * len(index.centroids)), bool)
-    visited = members["probes"].combine_chunks()
+    visited = members["probes"]
     visits[visited.value_parent_indices(), visited.flatten()] = True
     return (distances <= reach) & (~visits[:, probe_homes] | (probe_nodes < member_nodes[:, None]))
 
 
-def _rerank(members: pa.Table, probes: pa.RecordBatch, shortlist: np.ndarray) -> np.ndarray:
+def _rerank(members: pa.RecordBatch, probes: pa.RecordBatch, shortlist: np.ndarray) -> np.ndarray:
     """The exact cosine of each shortlisted pair, and 0 for the others."""
     cosines = np.zeros(shortlist.shape)
     rows, columns = (np.flatnonzero(shortlist.any(axis=axis)) for axis in (1, 0))

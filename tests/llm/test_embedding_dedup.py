@@ -44,12 +44,19 @@ def test_a_crowd_is_counted_exactly_across_tiles_and_cores(spark, no_broadcast):
     units = to_units(draw.normal(size=(400, 16)))
     crowd = turned(draw, units[[0] * 300], draw.uniform(0.93, 1, 300))
     vectors = np.vstack([units, crowd, crowd[[5] * 40]])
-    found, linked = search_and_truth(spark, vectors, tile_size=20, recall=1.0)
+    found, linked = search_and_truth(spark, vectors, tile_bytes=2560, recall=1.0)
     assert found.n_links.tolist() == linked.sum(axis=1).tolist()
     assert found.component_id.tolist() == lowest_reachable(range(len(vectors)), linked)
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_tile_of_several_blocks_is_searched_whole(spark):
+    vectors = np.random.default_rng(3).normal(size=(2500, 6))
+    found, linked = search_and_truth(spark, vectors, sample_size=8)
+    assert found.n_links.tolist() == linked.sum(axis=1).tolist()
+    assert found.component_id.tolist() == lowest_reachable(range(len(vectors)), linked)
+
+
 def test_odd_vectors_and_keys(spark):
     cases = [
         ((1, [1, 0, 0, 0, 0]), (3, 1, True)),
