@@ -8,6 +8,7 @@
 ``sources``    input tables, job outputs, stored tables and scratch space
 ``jobs``       ready-to-run batch jobs over a folder of tables
 ``streaming``  the same repairs for feeds that keep arriving
+``llm``        optional: filtering, deduplicating, mixing and packing a text corpus
 """
 
 __version__ = "0.1.0"
