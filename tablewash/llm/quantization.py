@@ -13,6 +13,7 @@ _SUBSPACE_WIDTH = 8
 _CODEWORDS = 256
 _KMEANS_STEPS = 6
 _SAMPLE_PER_LIST = 8
+_HELD_OUT_SHARE = 0.25
 _POINTS_AT_ONCE = 1024
 
 
@@ -62,15 +63,17 @@ def fit_index(sample: np.ndarray, n_vectors: int, min_cosine: float, recall: flo
     """Fit an index for ``n_vectors`` to a sample of them, given as unit vectors.
 
     It probes enough lists to find the share ``recall`` of pairs that are right at ``min_cosine``.
+    That is measured on a part of the sample that is held out: centroids lie closer to the vectors
+    they were fitted to than to all the others, so those vectors would ask for too few probes.
     """
     random = np.random.default_rng(0)
+    held_out, sample = np.split(random.permutation(sample), [int(len(sample) * _HELD_OUT_SHARE)])
     n_lists = max(1, min(math.isqrt(n_vectors), len(sample) // _SAMPLE_PER_LIST))
-    seeds = sample[random.permutation(len(sample))[:n_lists]]
-    centroids = _kmeans(sample, _spread_out(seeds, min_cosine), on_sphere=True)
+    centroids = _kmeans(sample, _spread_out(sample[:n_lists], min_cosine), on_sphere=True)
     parts = _subspaces(sample - centroids[_nearest(sample, centroids)])
     firsts = random.permutation(len(sample))[:_CODEWORDS]
     codebooks = np.array([_kmeans(part, part[firsts], on_sphere=False) for part in parts])
-    return Index(centroids, codebooks, _probes_needed(sample, centroids, min_cosine, recall))
+    return Index(centroids, codebooks, _probes_needed(held_out, centroids, min_cosine, recall))
 
 
 def to_units(vectors: np.ndarray) -> np.ndarray:
@@ -117,7 +120,8 @@ def _probes_needed(
     sample: np.ndarray, centroids: np.ndarray, min_cosine: float, recall: float
 ) -> int:
     """Turn sample vectors towards others until they barely link, and see which probe finds them."""
-    ranks = []
+    # One pair is taken to need every list, so that a few lucky ones cannot vouch for the recall.
+    ranks = [[len(centroids) - 1]]
     for units, others in zip(_in_blocks(sample), _in_blocks(np.roll(sample, 1, axis=0))):
         sideways = to_units(others - units * (units * others).sum(axis=1, keepdims=True))
         turned = min_cosine * units + math.sqrt(1 - min_cosine**2) * sideways

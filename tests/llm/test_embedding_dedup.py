@@ -39,6 +39,22 @@ def test_recall_of_the_weakest_links_and_no_false_ones(spark):
     assert found.n_links.sum() / linked.sum() >= 0.98
 
 
+def probe_unseen_pairs(n_vectors, dimension, **options):
+    """An index for a large table, the share of weakest links it finds, and the share it scans."""
+    draw = np.random.default_rng(4)
+    sample, units = np.split(to_units(draw.normal(size=(4000, dimension))), 2)
+    index = fit_index(sample, n_vectors, min_cosine=0.95, recall=0.995, **options)
+    own, other = (index.probe(v)[0] for v in (units, turned(draw, units, np.full(2000, 0.95))))
+    is_found = (own == other[:, :1]).any(axis=1) | (other == own[:, :1]).any(axis=1)
+    sizes = np.bincount(own[:1000, 0], minlength=len(index.centroids))
+    return index, is_found.mean(), sizes[own[1000:]].sum() / 1000**2
+
+
+def test_recall_holds_for_the_vectors_outside_the_sample():
+    _, recall, _ = probe_unseen_pairs(n_vectors=60_000, dimension=256)
+    assert recall >= 0.98
+
+
 def test_a_crowd_is_counted_exactly_across_tiles_and_cores(spark, no_broadcast):
     draw = np.random.default_rng(1)
     units = to_units(draw.normal(size=(400, 16)))
