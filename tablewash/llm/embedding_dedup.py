@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tablewash.llm.batches import Batches, Columns, map_batches, values_of
 from tablewash.llm.components import name_components, to_stars
-from tablewash.llm.quantization import Index, fit_index, to_units
+from tablewash.llm.quantization import INDEX_BYTES, Index, fit_index, to_units
 from tablewash.llm.staging import freeing_shuffles, sample_by_hash
 from tablewash.operators.skew import lookup
 from tablewash.operators.totals import total
@@ -49,6 +49,7 @@ def group_near_vectors(
     recall: float = 0.995,
     sample_size: int = 32_768,
     tile_bytes: int = 16 << 20,
+    index_bytes: int = INDEX_BYTES,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -58,8 +59,8 @@ def group_near_vectors(
     counts a vector's direct links. A component is named by the lowest key that chains of links
     reach, and that row is ``kept``. No false link is made, and the search aims to find the share
     ``recall`` of the weakest true ones. The index is fitted on at most ``sample_size`` distinct
-    vectors, and has at most an eighth as many lists; every vector is indexed and searched for.
-    A task holds about ``tile_bytes`` of members and four times that of probes.
+    vectors; every vector is indexed and searched for. A task holds at most ``index_bytes`` of
+    centroids, about ``tile_bytes`` of members, and four times that of probes.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Vectors of different lengths do not link. Repeated rows each get a row and link with
@@ -67,8 +68,10 @@ def group_near_vectors(
     keys are null. An empty table gives no rows. Other columns are ignored.
     """
     require_columns(vectors, key, vector)
-    if not (0 < min_cosine < 1 and 0 < recall <= 1 and min(sample_size, tile_bytes) > 0):
-        raise ValueError("expected 0 < min_cosine < 1, 0 < recall <= 1 and positive sizes")
+    if not (0 < min_cosine < 1 and 0 < recall <= 1):
+        raise ValueError("expected 0 < min_cosine < 1 and 0 < recall <= 1")
+    if min(sample_size, tile_bytes, index_bytes) < 1:
+        raise ValueError("sample_size, tile_bytes and index_bytes must be positive")
     precision = "float" if dict(vectors.dtypes)[vector] == "array<float>" else "double"
     rows = vectors.select(
         F.col(key).cast("long").alias("vec_id"),
@@ -82,7 +85,9 @@ def group_near_vectors(
             .withColumn("node", F.monotonically_increasing_id()),
             F.lit(True),
         )
-        index = fit_index(_sample(nodes, n_nodes, sample_size), n_nodes, min_cosine, recall)
+        index = fit_index(
+            _sample(nodes, n_nodes, sample_size), n_nodes, min_cosine, recall, index_bytes
+        )
         search = {"index": index, "min_cosine": min_cosine}
         indexed = materialize(map_batches(nodes, _index_rows, _INDEXED.format(precision), **search))
         tile_size = math.ceil(tile_bytes / (8 * index.dimension))
@@ -245,11 +250,18 @@ def _shortlist(
     codes = np.frombuffer(b"".join(members["code"].to_pylist()), np.uint8).reshape(len(errors), -1)
     distances = index.distances(to_units(_matrix(probes["vector"])), lists[0] // 2, codes)
     reach = math.sqrt(2 - 2 * min_cosine) + errors[:, None] + _DISTANCE_MARGIN
-
-    visits = np.zeros((len(errors), 2 * len(index.centroids)), bool)
-    visited = members["probes"]
-    visits[visited.value_parent_indices(), visited.flatten()] = True
-    return (distances <= reach) & (~visits[:, probe_homes] | (probe_nodes < member_nodes[:, None]))
+    is_mutual = _visits(members["probes"], probe_homes)
+    return (distances <= reach) & (~is_mutual | (probe_nodes < member_nodes[:, None]))
+
+
+def _visits(probed: pa.ListArray, lists: np.ndarray) -> np.ndarray:
+    """By row of ``probed`` and entry of ``lists``: whether that row holds that list."""
+    distinct, places = np.unique(lists, return_inverse=True)
+    # The last column takes the lists that nobody asked about.
+    visits = np.zeros((len(probed), len(distinct) + 1), bool)
+    columns = pc.index_in(probed.flatten(), pa.array(distinct)).fill_null(-1)
+    visits[probed.value_parent_indices(), columns] = True
+    return visits[:, places]
 
 
 def _rerank(members: pa.RecordBatch, probes: pa.RecordBatch, shortlist: np.ndarray) -> np.ndarray:

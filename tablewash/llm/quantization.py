@@ -2,6 +2,9 @@
 
 A vector goes in the inverted list of its nearest centroid. What is left of it, the residual, is
 cut into subspaces, and each part is replaced by the number of its nearest codeword.
+
+A table wants about as many lists as the square root of its size. Where that is more than a bounded
+sample can place, every list is split by one shared set of offsets, and the two counts multiply.
 """
 
 import math
@@ -9,12 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
+INDEX_BYTES = 64 << 20
+
 _SUBSPACE_WIDTH = 8
 _CODEWORDS = 256
 _KMEANS_STEPS = 6
 _SAMPLE_PER_LIST = 8
 _HELD_OUT_SHARE = 0.25
-_POINTS_AT_ONCE = 1024
+_PRODUCTS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -31,9 +36,9 @@ class Index:
 
     def probe(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's nearest lists, its own first, and its cosines with their centroids."""
-        cosines = resize(units, self.dimension) @ self.centroids.T
-        lists = np.argsort(-cosines, axis=1)[:, : self.n_probes]
-        return lists, np.take_along_axis(cosines, lists, axis=1)
+        blocks = _in_blocks(resize(units, self.dimension), self.centroids)
+        lists, cosines = zip(*(_highest(b @ self.centroids.T, self.n_probes) for b in blocks))
+        return np.vstack(lists), np.vstack(cosines)
 
     def encode(self, units: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's code, one byte per subspace, and how far the code is from the vector."""
@@ -59,17 +64,26 @@ class Index:
         return _subspaces(resize(units, self.dimension) - self.centroids[lists])
 
 
-def fit_index(sample: np.ndarray, n_vectors: int, min_cosine: float, recall: float) -> Index:
+def fit_index(
+    sample: np.ndarray,
+    n_vectors: int,
+    min_cosine: float,
+    recall: float,
+    index_bytes: int = INDEX_BYTES,
+) -> Index:
     """Fit an index for ``n_vectors`` to a sample of them, given as unit vectors.
 
     It probes enough lists to find the share ``recall`` of pairs that are right at ``min_cosine``.
     That is measured on a part of the sample that is held out: centroids lie closer to the vectors
     they were fitted to than to all the others, so those vectors would ask for too few probes.
+    The centroids take at most ``index_bytes``, unless a single one is larger.
     """
     random = np.random.default_rng(0)
     held_out, sample = np.split(random.permutation(sample), [int(len(sample) * _HELD_OUT_SHARE)])
-    n_lists = max(1, min(math.isqrt(n_vectors), len(sample) // _SAMPLE_PER_LIST))
-    centroids = _kmeans(sample, _spread_out(sample[:n_lists], min_cosine), on_sphere=True)
+    n_lists = max(1, min(math.isqrt(n_vectors), index_bytes // sample[0].nbytes))
+    n_placed = max(1, min(n_lists, len(sample) // _SAMPLE_PER_LIST))
+    centroids = _kmeans(sample, _spread_out(sample[:n_placed], min_cosine), on_sphere=True)
+    centroids = _split_lists(sample, centroids, min(n_lists // n_placed, n_placed), min_cosine)
     parts = _subspaces(sample - centroids[_nearest(sample, centroids)])
     firsts = random.permutation(len(sample))[:_CODEWORDS]
     codebooks = np.array([_kmeans(part, part[firsts], on_sphere=False) for part in parts])
@@ -92,13 +106,23 @@ def _subspaces(vectors: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(parts.transpose(1, 0, 2), np.float32)
 
 
-def _in_blocks(points: np.ndarray) -> list[np.ndarray]:
-    return np.split(points, range(_POINTS_AT_ONCE, len(points), _POINTS_AT_ONCE))
+def _in_blocks(points: np.ndarray, centers: np.ndarray) -> list[np.ndarray]:
+    """The points in blocks that are small enough to multiply with all the centers."""
+    size = max(1, _PRODUCTS_AT_ONCE // len(centers))
+    return np.split(points, range(size, len(points), size))
+
+
+def _highest(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """By row: where its ``n`` highest values are, the highest first, and those values."""
+    places = np.argpartition(-values, n - 1, axis=1)[:, :n]
+    order = np.argsort(-np.take_along_axis(values, places, axis=1), axis=1)
+    places = np.take_along_axis(places, order, axis=1)
+    return places, np.take_along_axis(values, places, axis=1)
 
 
 def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    offsets = (centers**2).sum(axis=1) / 2
-    return np.concatenate([(b @ centers.T - offsets).argmax(axis=1) for b in _in_blocks(points)])
+    half_squares, blocks = (centers**2).sum(axis=1) / 2, _in_blocks(points, centers)
+    return np.concatenate([(b @ centers.T - half_squares).argmax(axis=1) for b in blocks])
 
 
 def _spread_out(seeds: np.ndarray, min_cosine: float) -> np.ndarray:
@@ -106,6 +130,25 @@ def _spread_out(seeds: np.ndarray, min_cosine: float) -> np.ndarray:
     return seeds[[not (seeds[:i] @ seed >= min_cosine).any() for i, seed in enumerate(seeds)]]
 
 
+def _split_lists(
+    sample: np.ndarray, centroids: np.ndarray, n_ways: int, min_cosine: float
+) -> np.ndarray:
+    """Each centroid, and up to ``n_ways - 1`` more that lie around it.
+
+    A crowd of near copies stays with the centroid itself, as it has no say in the offsets. It takes
+    two offsets to split a list: a single one is the mean, and that is about zero.
+    """
+    own = centroids[_nearest(sample, centroids)]
+    cosines = (sample * own).sum(axis=1)
+    is_apart = cosines < min_cosine
+    if min(n_ways - 1, np.count_nonzero(is_apart)) < 2:
+        return centroids
+    sideways = (sample - cosines[:, None] * own)[is_apart]
+    offsets = _kmeans(sideways, sideways[: n_ways - 1], on_sphere=False)
+    around = cosines[is_apart].mean() * centroids[:, None] + offsets
+    return np.vstack([centroids, to_units(around.reshape(-1, sample.shape[1]))])
+
+
 def _kmeans(points: np.ndarray, centers: np.ndarray, on_sphere: bool) -> np.ndarray:
     for _ in range(_KMEANS_STEPS):
         nearest = _nearest(points, centers)
@@ -122,7 +165,8 @@ def _probes_needed(
     """Turn sample vectors towards others until they barely link, and see which probe finds them."""
     # One pair is taken to need every list, so that a few lucky ones cannot vouch for the recall.
     ranks = [[len(centroids) - 1]]
-    for units, others in zip(_in_blocks(sample), _in_blocks(np.roll(sample, 1, axis=0))):
+    partners = np.roll(sample, 1, axis=0)
+    for units, others in zip(_in_blocks(sample, centroids), _in_blocks(partners, centroids)):
         sideways = to_units(others - units * (units * others).sum(axis=1, keepdims=True))
         turned = min_cosine * units + math.sqrt(1 - min_cosine**2) * sideways
         here, there = units @ centroids.T, turned @ centroids.T

@@ -55,6 +55,24 @@ def test_recall_holds_for_the_vectors_outside_the_sample():
     assert recall >= 0.98
 
 
+def test_lists_keep_shrinking_when_the_table_outgrows_the_sample():
+    large, recall, scanned = probe_unseen_pairs(n_vectors=10**7, dimension=32)
+    bounded, _, scanned_if_bounded = probe_unseen_pairs(10**7, 32, index_bytes=40_000)
+    assert len(large.centroids) > 2000 and bounded.centroids.nbytes <= 40_000
+    assert recall >= 0.98 and scanned < scanned_if_bounded / 2
+
+
+def test_split_lists_keep_a_crowd_together_and_count_no_link_twice(spark):
+    draw = np.random.default_rng(5)
+    units = to_units(draw.normal(size=(1500, 16)))
+    crowd = turned(draw, units[[0] * 1500], np.full(1500, 0.999))
+    vectors = np.vstack([units, turned(draw, units, np.full(1500, 0.96)), crowd])
+    index = fit_index(draw.permutation(vectors)[:200], len(vectors), 0.95, 0.995)
+    assert len(index.centroids) > 200 / 8 and len(set(index.probe(crowd)[0][:, 0])) == 1
+    found, linked = search_and_truth(spark, vectors, sample_size=200)
+    assert found.n_links.tolist() == linked.sum(axis=1).tolist()
+
+
 def test_a_crowd_is_counted_exactly_across_tiles_and_cores(spark, no_broadcast):
     draw = np.random.default_rng(1)
     units = to_units(draw.normal(size=(400, 16)))
