@@ -1,8 +1,10 @@
 """Encoding texts inside tasks, with the ids that the tokenizer gives each whole text.
 
 A tokenizer needs a hundred times a text's size in memory, so texts are encoded in batches of about
-equal bytes, and long ones in chunks. A chunk ends only where white space follows other text, and
-only if the tokenizer is seen to break its input there anyway. Other tokenizers get whole texts.
+equal bytes, and long ones in chunks. A chunk ends only where white space follows other text, or
+where a mark follows a letter or digit, which also cuts Chinese, Japanese and minified data. Either
+kind of boundary is used only if the tokenizer is seen to break its input there anyway. Other
+tokenizers get whole texts.
 """
 
 import functools
@@ -31,9 +33,12 @@ _REMEMBERED_BYTES = 40 << 20
 _HASH_BITS = 23
 _WORDS_PER_TEXT = 64
 _SEPARATOR = "\x01"
-_SAFE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\n\r])")
+_BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \t\n\r])")
+# ASCII, kana and the first Han block, which are letters or digits in every version of Unicode.
+_LETTERS = r"0-9A-Za-z\u3041-\u3093\u30a1-\u30f6\u4e00-\u9fa5"
+_BEFORE_SPACE_OR_MARK = re.compile(rf"{_BEFORE_SPACE.pattern}|(?<=[{_LETTERS}])(?=[,.;:/、。，])")
 _PROBE = " It's 12 o'clock:\n\n  of the,\tÉté 3 4 ?! \r\n日本 e\u0301 \u0301x\u00a0 y.\nend "
-_PROBE += "x".join(string.punctuation)
+_PROBE += "x".join(string.punctuation) + " 3.14,1;2:3/4 日本，語。かな、カ.1。x，"
 
 
 @dataclass(frozen=True)
@@ -61,7 +66,7 @@ class Encoder:
     """A loaded tokenizer that adds no special tokens, truncates nothing and pads nothing."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.can_chunk, self.by_word = False, None
+        self.boundary, self.by_word = None, None
         if vocabulary.is_sentencepiece:
             model = SentencePieceProcessor(model_proto=vocabulary.content)
             self._run = functools.partial(model.encode, num_threads=1)
@@ -72,7 +77,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._run = functools.partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-        self.can_chunk = _survives_split(tokenizer, _SAFE_BOUNDARY.split)
+        boundaries = (_BEFORE_SPACE_OR_MARK, _BEFORE_SPACE)
+        self.boundary = next((b for b in boundaries if _survives_split(tokenizer, b.split)), None)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         if _survives_split(tokenizer, lambda text: _plain_words([text], added)[0].as_py()):
             self.by_word = WordEncoder(self._encode_whole, added)
@@ -99,7 +105,7 @@ class Encoder:
         chunks = (
             (owner, chunk)
             for owner, text in enumerate(texts)
-            for chunk in (split_safely(text) if self.can_chunk else [text])
+            for chunk in (split_safely(text, self.boundary) if self.boundary else [text])
         )
         return (zip(*batch) for batch in by_weight(chunks, lambda c: len(c[1].encode()), n_bytes))
 
@@ -164,12 +170,12 @@ def encode_rows(batches: Batches, vocabulary: Vocabulary, end_id: int) -> Iterat
             yield *row[:-1], np.frombuffer(ids + end, ID_TYPE)
 
 
-def split_safely(text: str, chunk_chars: int = CHUNK_CHARS) -> Iterator[str]:
-    """Chunks that each end at the first safe boundary after ``chunk_chars`` characters."""
+def split_safely(text: str, boundary: re.Pattern, chunk_chars: int = CHUNK_CHARS) -> Iterator[str]:
+    """Chunks that each end at the first ``boundary`` after ``chunk_chars`` characters."""
     start = 0
-    while boundary := _SAFE_BOUNDARY.search(text, start + chunk_chars):
-        yield text[start : boundary.start()]
-        start = boundary.start()
+    while found := boundary.search(text, start + chunk_chars):
+        yield text[start : found.start()]
+        start = found.start()
     yield text[start:]
 
 
@@ -203,7 +209,8 @@ def _survives_split(tokenizer: Tokenizer, split: Callable[[str], list[str]]) ->
     """Whether the tokenizer's model gets the same units from a split text as from the whole."""
     added = tokenizer.get_added_tokens_decoder().values()
     if tokenizer.pre_tokenizer is None or any(
-        token.rstrip or re.search(r"\s", token.content) for token in added
+        token.rstrip or re.search(r"\s", token.content) or len(split(f"x{token.content}")) > 1
+        for token in added
     ):
         return False
 

@@ -19,7 +19,7 @@ from tablewash.llm.huffman import Code, limited_lengths
 from tablewash.llm.packing import assign, attention_cost, pack_sequences
 from tablewash.llm.token_counts import count_tokens
 from tablewash.llm.token_files import read_tokens, write_tokens
-from tablewash.llm.tokenizing import Encoder, Vocabulary, load_encoder, split_safely
+from tablewash.llm.tokenizing import CHUNK_CHARS, Encoder, Vocabulary, load_encoder, split_safely
 from tests.llm.support import (
     documents,
     library_ids,
@@ -34,7 +34,7 @@ from tests.support import physical_plan, session_setting
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 TRICKY_PARTS = [
-    *" \n\t\r\x0b\x01\x1c\x85\u00a0\u2003\u0301\u0338aAΣİ1.'<=日",
+    *" \n\t\r\x0b\x01\x1c\x85\u00a0\u2003\u0301\u0338aAΣİ1.'<=日か,/。，\u3099",
     *("'s", "'LL", "  ", "<|endoftext|>", "<|ENDOFTEXT|>"),
 ]
 
@@ -44,12 +44,28 @@ TRICKY_PARTS = [
 @given(st.lists(st.sampled_from(TRICKY_PARTS), max_size=20).map("".join))
 def test_cutting_at_every_safe_boundary_changes_no_id(name, text):
     encoder = load_encoder(Vocabulary.read(name))
-    chunks = list(split_safely(text, chunk_chars=1))
-    assert encoder.can_chunk and "".join(chunks) == text
+    chunks = list(split_safely(text, encoder.boundary, chunk_chars=1))
+    assert "".join(chunks) == text
     assert unpack_ids(b"".join(encoder.encode(chunks))) == library_ids(name, text)
     assert unpack_ids(encoder.encode([text])[0]) == library_ids(name, text)
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+@pytest.mark.parametrize("unit", ["日本語の文章です。", '{"id":17,"x":[3.25,"a/b"]},'])
+def test_long_texts_without_spaces_are_cut_at_marks(name, unit):
+    encoder, text = load_encoder(Vocabulary.read(name)), unit * 5000
+    assert max(map(len, split_safely(text, encoder.boundary))) <= CHUNK_CHARS + len(unit)
+    assert unpack_ids(encoder.encode([text])[0]) == library_ids(name, text)
+    assert encoder.count([text]).tolist() == [len(library_ids(name, text))]
+
+
+def test_an_added_token_is_never_cut_at_its_mark():
+    tokenizer = Tokenizer.from_str(library_tokenizer(BYTES).to_str())
+    tokenizer.add_tokens(["<tool:call>"])
+    encoder = Encoder(Vocabulary(tokenizer.to_str().encode(), is_sentencepiece=False))
+    assert list(split_safely("a <tool:call>", encoder.boundary, 1)) == ["a", " <tool:call>"]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr("tablewash.llm.tokenizing._REMEMBERED_BYTES", 1000)
     encoder = Encoder(Vocabulary.read(WORDS))
@@ -63,7 +79,7 @@ def test_a_tokenizer_that_cutting_would_change_gets_whole_texts():
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     encoder = Encoder(Vocabulary(tokenizer.to_str().encode(), is_sentencepiece=False))
     text = "word\n" * 9000
-    assert not encoder.can_chunk and not encoder.by_word
+    assert not encoder.boundary and not encoder.by_word
     assert encoder.count([text]).tolist() == [len(tokenizer.encode(text).ids)]
 
 
