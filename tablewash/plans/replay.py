@@ -112,15 +112,14 @@ class _Replay:
         trace = Trace(before).rewrite(0, repair)
         saved, n_changed = self._passes[table].save(trace.df, F.col(trace.tallies[0]) > 0)
         self.tables[table] = saved.drop(*trace.tallies)
-        # Any fix can give a cast of its table something to do again.
+        # A column's type decides what a later fix leaves in it, even if no value changes now.
         is_fixed = isinstance(self.spec, Integrity) and table == self.spec.parent
-        stays_loud = is_fixed and step.action_type == "cast_column"
+        changes_fixes = is_fixed and before.dtypes != self.tables[table].dtypes
         changes_kind = _text_columns(before) != _text_columns(saved)
-        if n_changed or stays_loud or changes_kind:
+        if n_changed or changes_fixes or changes_kind:
             changed = {(table, name) for name in repair.rewrites}
             self._quiet = {s for s in self._quiet if not changed & _reads(self.spec, stages[s])}
-        if not stays_loud:
-            self._quiet.add(message.signature)
+        self._quiet.add(message.signature)
         return effect | {"affected": n_changed}
 
     def _follow_quiet_casts(self, earlier: Column) -> None:
@@ -139,10 +138,11 @@ class _Replay:
         if isinstance(self.spec, Standardization):
             edited, effects = _merge(self.tables[table], self.spec.key, edits)
         else:
-            conversions = [s for s in self._quiet if _step(s).action_type == "normalize_column"]
-            roundings = stretch.where(F.col("signature").isin(conversions))
-            edited, effects = _fix(self.tables[table], self.spec, edits, roundings)
-            self._quiet -= set(conversions)
+            tidied = {s: _tidied_column(self.tables[table], self.spec, s) for s in self._quiet}
+            column = by_value("signature", tidied).cast("string").alias("column_name")
+            tidyings = stretch.select("message_id", column).dropna()
+            edited, effects, untidy = _fix(self.tables[table], self.spec, edits, tidyings)
+            self._quiet = {s for s in self._quiet if tidied[s] not in untidy}
         self.tables[table] = edited
         self.effects.append(effects)
 
@@ -159,35 +159,56 @@ def _merge(df: DataFrame, key: str, edits: DataFrame) -> tuple[DataFrame, DataFr
     return merges.drop_merged(df, key, judged), effects
 
 
+def _tidied_column(df: DataFrame, spec: Integrity, signature: str) -> str | None:
+    """The column in which a quiet repair still changes what a fix has just written, if any.
+
+    A conversion rounds a new amount, and a cast to integers makes a blanked cell 0.
+    """
+    step = _step(signature)
+    if step.action_type == "normalize_column":
+        return spec.amount
+    is_cast = (step.table_name, step.action_type) == (spec.parent, "cast_column")
+    return step.column_name if is_cast and step.column_name in _whole(df, spec) else None
+
+
 def _fix(
-    df: DataFrame, spec: Integrity, edits: DataFrame, roundings: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Apply fixes among ``roundings``: quiet conversions, which still round a new amount."""
-    turn, value = F.col("message_id"), F.col("value")
-    marks = roundings.select(turn, *named({"column_name": F.lit(spec.amount), "mark": turn}))
-    timeline = union_all([_judge_fixes(df, spec, edits), marks])
+    df: DataFrame, spec: Integrity, edits: DataFrame, tidyings: DataFrame
+) -> tuple[DataFrame, DataFrame, set[str]]:
+    """Apply fixes among ``tidyings``, the quiet repairs that have a ``_tidied_column``.
+
+    Gives the table, the effects, and the columns in which the last fixes are still to be tidied.
+    """
+    turn, value, column = F.col("message_id"), F.col("value"), F.col("column_name")
+
+    def tidy(number: Column) -> Column:
+        is_whole = column.isin(_whole(df, spec))
+        return F.when(is_whole, F.zeroifnull(number)).otherwise(round_to_cents(number))
+
+    timeline = union_all([_judge_fixes(df, spec, edits), tidyings.withColumn("mark", turn)])
     timeline = materialize(timeline.withColumn("backwards", F.bitwise_not(turn)))
-    dated = with_previous(timeline, ["column_name"], ["backwards"], {"rounded_at": "mark"})
+    dated = with_previous(timeline, ["column_name"], ["backwards"], {"tidied_at": "mark"})
     fixes = materialize(dated.where("mark IS NULL AND rejection IS NULL"))
 
-    written, last = fixes.withColumn("written", F.struct(value, "rounded_at")), F.col("last")
+    written, last = fixes.withColumn("written", F.struct(value, "tidied_at")), F.col("last")
     history = with_previous(written, ["row_id", "column_name"], ["message_id"], {"last": "written"})
     overwritten = (
         F.when(last.isNull(), F.col("raw"))
-        .when(last["rounded_at"] < turn, round_to_cents(last["value"]))
+        .when(last["tidied_at"] < turn, tidy(last["value"]))
         .otherwise(last["value"])
     )
-    standing = fixes.groupBy("rounded_at", "row_id").agg(F.max_by(value, turn).alias("value"))
-    n_rounded = F.count_if(round_to_cents(value) != value).alias("affected")
+    cells = fixes.groupBy("tidied_at", "column_name", "row_id")
+    untidy = cells.agg(F.max_by(value, turn).alias("value")).where(~tidy(value).eqNullSafe(value))
     effects = [
         timeline.select(turn, "rejection").dropna(),
         history.select(turn, (~overwritten.eqNullSafe(value)).cast("long").alias("affected")),
-        standing.groupBy(F.col("rounded_at").alias("message_id")).agg(n_rounded),
+        untidy.groupBy("tidied_at").count().toDF("message_id", "affected"),
     ]
-    final = F.when(F.isnull("rounded_at"), value).otherwise(round_to_cents(value))
+    (waiting,) = untidy.where("tidied_at IS NULL").agg(F.collect_set(column)).first()
+    final = F.when(F.isnull("tidied_at"), value).otherwise(tidy(value))
     fixes = fixes.withColumns({"fix_id": turn, "new_value": final})
     columns = _fixable(df, spec)
-    return fix_outliers(df, spec.parent_key, columns, fixes) if columns else df, union_all(effects)
+    fixed = fix_outliers(df, spec.parent_key, columns, fixes) if columns else df
+    return fixed, union_all(effects), set(waiting)
 
 
 def _judge_fixes(df: DataFrame, spec: Integrity, edits: DataFrame) -> DataFrame:
@@ -195,10 +216,9 @@ def _judge_fixes(df: DataFrame, spec: Integrity, edits: DataFrame) -> DataFrame:
     columns, column, number = _fixable(df, spec), F.col("column_name"), F.col("number")
     cells = {f"_{name}": as_double(df, name) for name in columns}
     key = {"row_id": F.col(spec.parent_key).try_cast("long"), "found": F.lit(True)}
-    whole = [name for name in columns if column_family(df, name) == "int"]
     rejection = F.when(~column.isin(columns).eqNullSafe(True), "unknown_column")
     judgement = {
-        "value": F.when(column.isin(whole), truncate(number)).otherwise(number),
+        "value": F.when(column.isin(_whole(df, spec)), truncate(number)).otherwise(number),
         "raw": by_value(column, {name: F.col(f"_{name}") for name in columns}).cast("double"),
         "rejection": rejection.when(F.isnull("found"), "unknown_row"),
     }
@@ -210,6 +230,10 @@ def _fixable(df: DataFrame, spec: Integrity) -> list[str]:
     return [name for name in spec.ranges if name not in _text_columns(df)]
 
 
+def _whole(df: DataFrame, spec: Integrity) -> list[str]:
+    return [name for name in spec.ranges if column_family(df, name) == "int"]
+
+
 def _reads(spec: Spec, stage: Stage) -> set[tuple[str, str]]:
     """The columns whose change may give a quiet repair work again. No gap ever comes back."""
     table, column = stage.step.table_name, stage.step.column_name

@@ -88,11 +88,18 @@ def carry_out(action, rows, whole_columns):
     return rows
 
 
-@pytest.mark.parametrize(("seed", "n_rare"), [(1, 0), (2, 4)])
-def test_the_replay_equals_acting_one_by_one_in_far_fewer_passes(spark, tmp_path, seed, n_rare):
+@pytest.mark.parametrize(
+    ("seed", "n_rare", "n_age_casts", "max_passes"), [(1, 0, 0, 10), (2, 4, 0, 18), (3, 0, 80, 18)]
+)
+def test_the_replay_equals_acting_one_by_one_in_far_fewer_passes(
+    spark, tmp_path, seed, n_rare, n_age_casts, max_passes
+):
     draw = random.Random(seed)
     rare = {90 * n: n for n in range(1, n_rare + 1)}
     log = [made_up_action(draw, rare.get(number)) for number in range(500)]
+    age_cast = {"action_type": "cast_column", "column": "age", "target_type": "int"}
+    for number in draw.sample(range(len(log)), n_age_casts):
+        log[number] = age_cast, "shop_customers"
     messages = [(number, json.dumps(action)) for number, (action, _) in enumerate(log)]
     messages += [*messages[:40], (-1, "{oops")]
     folder = write_tables(tmp_path / "in", action_messages=messages[::-1], **made_up_tables(draw))
@@ -112,7 +119,7 @@ def test_the_replay_equals_acting_one_by_one_in_far_fewer_passes(spark, tmp_path
     repair = replay._Replay._repair
     with patch.object(replay._Replay, "_repair", autospec=True, side_effect=repair) as passes:
         assert rows_of(replay_action_log(spark, folder, str(tmp_path))) == expected
-    assert passes.call_count <= 10 + 2 * n_rare
+    assert passes.call_count <= max_passes
     out = tmp_path / "replay_action_log"
     for name, rows in tables.items():
         written = read_table(out, name)
