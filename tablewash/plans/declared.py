@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from tablewash.functions.missing import is_missing, present
 from tablewash.functions.numbers import as_double
 from tablewash.operators.foreign_keys import mark_unknown_keys
+from tablewash.operators.graph import follow_pointers
 from tablewash.operators.nulls import fill_nulls
 from tablewash.operators.outliers import Range
+from tablewash.operators.skew import lookup
 from tablewash.operators.totals import any_true, count_true, counters, named, total
 from tablewash.quality import Tables
-from tablewash.schema import column_family, require_columns, require_numeric
+from tablewash.schema import column_family, column_type, require_columns, require_numeric
 from tablewash.session import run_concurrently
-from tablewash.sources.scratch import Passes
+from tablewash.sources.scratch import Passes, materialize
 
 REASONS = ("duplicate", "incomplete", "outlier", "orphan")
 
@@ -63,7 +65,8 @@ def judge_tables(tables: Tables, rules: Mapping[str, TableRules]) -> Tables:
     """Each table's distinct rows, with their ``_copies`` and any ``_reason`` to remove them.
 
     Parents are judged before their children, so a table takes one pass. Only tables that refer to
-    themselves or each other are gone over again, until no further row falls.
+    themselves or each other are gone over again, until no further row falls. A chain within one
+    table, such as a hierarchy or a list of versions, falls at once however long it is.
     """
     check_rules(tables, rules)
     judged = {name: _judge_alone(tables[name], own) for name, own in rules.items()}
@@ -71,7 +74,12 @@ def judge_tables(tables: Tables, rules: Mapping[str, TableRules]) -> Tables:
     passes, n_kept = {name: Passes() for name in rules}, {}
 
     def judge(name: str) -> tuple[DataFrame, int]:
-        return passes[name].save(_with_orphans(name, judged, rules), F.isnull("_reason"))
+        rows = judged[name]
+        if name in n_kept:
+            for column, (parent, key) in rules[name].references.items():
+                rows = _with_broken_chains(rows, column, key) if parent == name else rows
+        marked = _with_orphans(name, judged | {name: rows}, rules)
+        return passes[name].save(marked, F.isnull("_reason"))
 
     pending = set(rules)
     while pending:
@@ -129,7 +137,24 @@ def _with_orphans(name: str, judged: Tables, rules: Mapping[str, TableRules]) ->
     rows = judged[name]
     for column, (parent, key) in rules[name].references.items():
         kept = judged[parent].where(F.isnull("_reason"))
-        marked = mark_unknown_keys(rows, {"_dangles": column}, kept, key)
-        reason = F.coalesce("_reason", F.when(F.col("_dangles"), "orphan"))
-        rows = marked.withColumn("_reason", reason).drop("_dangles")
+        rows = _orphaned(mark_unknown_keys(rows, {"_dangles": column}, kept, key))
     return rows
+
+
+def _with_broken_chains(rows: DataFrame, column: str, key: str) -> DataFrame:
+    """Make orphans of the rows whose references within their own table lead to no kept row.
+
+    A chain is followed for as long as all the kept rows of each key agree on the next one.
+    """
+    kept, parent = rows.where(F.isnull("_reason")), F.col(column).try_cast(column_type(rows, key))
+    by_key = kept.groupBy(F.col(key).alias("node"))
+    ends = by_key.agg(F.min(parent).alias("parent"), F.max(parent).alias("other"))
+    roots = follow_pointers(ends.where("parent = other AND parent != node").drop("other"))
+    broken = mark_unknown_keys(roots, {"_dangles": "root"}, kept, key).where("_dangles")
+    fallen = materialize(broken.select(F.col("node").alias(key), "_dangles"))
+    return _orphaned(lookup(rows, fallen, [key]))
+
+
+def _orphaned(marked: DataFrame) -> DataFrame:
+    reason = F.coalesce("_reason", F.when(F.col("_dangles"), "orphan"))
+    return marked.withColumn("_reason", reason).drop("_dangles")

@@ -1,6 +1,7 @@
 """Cell edits, declared rules and redirected references, on rows written out by hand."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -8,6 +9,7 @@ from tablewash.jobs.corrections import fix_cells
 from tablewash.jobs.custom import clean_custom_dataset
 from tablewash.jobs.custom_sql import WHOLESALE_CLEANING
 from tablewash.jobs.merging import redirect_merged_contacts
+from tablewash.plans import declared
 from tests.support import (
     NAN,
     assert_matches_sql,
@@ -107,6 +109,20 @@ def test_removals_cascade_to_any_depth_in_any_order_of_rules(spark, tmp_path, fi
     assert issues == {("shifts", "n_duplicate")}
 
 
+def test_a_long_chain_within_a_table_falls_in_a_few_passes(spark):
+    broken = [(f"v{n}", f"v{n - 1}") for n in range(2000)]
+    sound = [("root", "root"), ("ping", "pong"), ("pong", "ping"), ("tail", "ping")]
+    # A key with two rows stands as long as one of them does.
+    sound += [("fork", "root"), ("leaf", "fork"), (None, "leaf")]
+    broken += [("fork", "v1999"), ("lost", "v5"), ("lost", "v900"), ("twig", "lost"), (None, "v7")]
+    versions = frame(spark, "id string, previous string", broken + sound)
+    rules = {"versions": declared.TableRules(references={"previous": ["versions", "id"]})}
+    with patch.object(declared, "_with_orphans", wraps=declared._with_orphans) as passes:
+        (judged,) = declared.judge_tables({"versions": versions}, rules).values()
+    assert rows_of(declared.kept_rows(judged, rules["versions"])) == comparable(sound)
+    assert passes.call_count <= 4
+
+
 @pytest.mark.parametrize(
     ("rules", "reason"),
     [
