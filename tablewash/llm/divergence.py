@@ -27,7 +27,6 @@ _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:?'\"()\p{Pd}\p{Pi}\p{Pf}¿¡
 _N_CLASSES = len(_RARER_CLASSES) + 3
 _SYMBOLS = r"#*$%&|<>"
 
-_LONGEST_COMMON_WORD = 4
 _SHARE_STEPS = 1000
 
 
@@ -39,8 +38,11 @@ class Rules:
     ``max_repeat_percent`` of them in repeated three-word windows. After that it fails if a
     histogram is too far from the reference. Chance alone puts a short text some way off, so each
     limit widens by a multiple of the divergence expected of that few words. The multiple is larger
-    for characters, which come in bursts such as one long number. Common words are not judged at
-    all in a text of fewer than ``min_words_to_compare`` words.
+    for characters, which come in bursts such as one long number. Common words alone never reject
+    a text of fewer than ``min_words_to_compare`` words.
+
+    Chance seldom throws both histograms off at once. So a text also fails if each divergence is
+    over ``joint_share`` of what it may be alone, which is how short menus and link lists show.
     """
 
     min_words: int = 50
@@ -50,6 +52,7 @@ class Rules:
     class_noise_multiple: float = 4.0
     word_noise_multiple: float = 2.0
     min_words_to_compare: int = 80
+    joint_share: float = 0.5
 
 
 def judge_quality(
@@ -90,6 +93,7 @@ def keep_good_quality(
 def fit_references(
     docs: DataFrame,
     n_common_words: int = 16,
+    max_word_length: int = 4,
     min_words: int = 100,
     min_documents: int = 10,
     text: str = "text",
@@ -98,11 +102,13 @@ def fit_references(
     """One row per ``language``, with its ``n_documents`` and its ``reference``, in one pass.
 
     All texts of ``min_words`` or more count, and a language needs ``min_documents`` of them. A
-    reference has the median ``class_shares``, and the short ``words`` with the highest median
-    ``word_shares``. Null is a language too, though only its classes are ever used.
+    reference has the median ``class_shares``, and the ``words`` with the highest median
+    ``word_shares``. These are function words of up to ``max_word_length`` characters, which a text
+    has whatever its topic. Null is a language too, though only its classes are ever used.
     """
     require_columns(docs, text, language)
-    cells = _share_steps(docs, text_of(text), F.col(language).cast("string"), min_words)
+    label = F.col(language).cast("string")
+    cells = _share_steps(docs, text_of(text), label, min_words, max_word_length)
     medians = materialize(_medians(cells, min_documents))
 
     by_share = Window.partitionBy("language").orderBy(F.desc("share"), "word")
@@ -155,24 +161,31 @@ def _judge(
     base_failed = (n_words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
-
-    def is_far(distance: str, limit: float, multiple: float, n_bins: Column | int) -> Column:
-        by_chance = F.try_divide(F.lit(n_bins - 1), 8 * math.log(2) * n_words)
-        return F.coalesce(F.col(distance) ** 2 > limit**2 + multiple * by_chance, F.lit(False))
-
-    odd_classes = is_far(
-        "class_distance", rules.max_class_distance, rules.class_noise_multiple, _N_CLASSES
-    )
-    odd_words = is_far(
-        "word_distance", rules.max_word_distance, rules.word_noise_multiple, F.col("n_word_bins")
-    )
-    diverges = odd_classes | (odd_words & (n_words >= rules.min_words_to_compare))
-    verdict = {"base_failed": base_failed, "kept": ~base_failed & ~diverges}
+    verdict = {"base_failed": base_failed, "kept": ~base_failed & ~_diverges(rules)}
     distances = ["class_distance", "word_distance"]
     counts = measured.drop(*distances, "n_word_bins").columns
     return measured.select(*counts, *named(verdict), *distances)
 
 
+def _diverges(rules: Rules) -> Column:
+    """Whether a measured text is too far from its reference, in one histogram or in both."""
+    n_words = F.col("n_words")
+
+    def allowed(limit: float, multiple: float, n_bins: Column | int) -> Column:
+        by_chance = F.try_divide(F.lit(n_bins - 1), 8 * math.log(2) * n_words)
+        return limit**2 + multiple * by_chance
+
+    def is_over(distance: str, divergence: Column) -> Column:
+        return F.coalesce(F.col(distance) ** 2 > divergence, F.lit(False))
+
+    classes = allowed(rules.max_class_distance, rules.class_noise_multiple, _N_CLASSES)
+    words = allowed(rules.max_word_distance, rules.word_noise_multiple, F.col("n_word_bins"))
+    is_long, share = n_words >= rules.min_words_to_compare, rules.joint_share
+    in_one = is_over("class_distance", classes) | (is_long & is_over("word_distance", words))
+    in_both = is_over("class_distance", share * classes) & is_over("word_distance", share * words)
+    return in_one | in_both
+
+
 def _measures(content: Column, words: Column) -> Column:
     """A text's counts, and its distances from the columns ``usual`` and ``reference``."""
 
@@ -261,11 +274,13 @@ def _n_repeat_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _share_steps(docs: DataFrame, content: Column, language: Column, min_words: int) -> DataFrame:
+def _share_steps(
+    docs: DataFrame, content: Column, language: Column, min_words: int, max_word_length: int
+) -> DataFrame:
     """Each long enough text's share, as a whole ``step``, of each ``class`` and short ``word``."""
 
     def profile(words: Column) -> Column:
-        short = F.sort_array(F.filter(words, lambda word: F.length(word) <= _LONGEST_COMMON_WORD))
+        short = F.sort_array(F.filter(words, lambda word: F.length(word) <= max_word_length))
         # A run is all occurrences of one word, each followed by a space.
         runs = F.regexp_extract_all(F.concat_ws(" ", short, F.lit("")), F.lit(r"(\S++ )\1*+"), 0)
         classes = bind(_characters(content, words)["classes"], _normalized)

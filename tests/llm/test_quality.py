@@ -87,6 +87,14 @@ def test_common_words_are_judged_only_in_long_enough_texts(spark, references):
     assert [row.doc_id for row in kept.collect()] == [79]
 
 
+def test_a_short_menu_goes_because_both_histograms_are_off(spark, references):
+    menu = " | ".join(word[:6] for word in JUNK["keywords"](prose(0, 60)).split()[:30])
+    with_numbers = prose(0, 80) + " 0123456789" * 8
+    docs = documents(spark, [(1, menu), (2, with_numbers)])
+    assert keep_good_quality(docs, references, Rules(joint_share=1)).count() == 2
+    assert [row.doc_id for row in keep_good_quality(docs, references).collect()] == [2]
+
+
 def test_a_third_of_spam_does_not_enter_a_reference(references):
     words = {row.language: row.reference.words for row in references.collect()}
     assert set("the of and to a in is it".split()) <= set(words["en"])
