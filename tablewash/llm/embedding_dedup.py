@@ -27,7 +27,7 @@ from tablewash.llm.components import name_components, to_stars
 from tablewash.llm.quantization import INDEX_BYTES, Index, fit_index, to_units
 from tablewash.llm.staging import freeing_shuffles, sample_by_hash
 from tablewash.operators.skew import lookup
-from tablewash.operators.totals import total
+from tablewash.operators.totals import total, union_all
 from tablewash.schema import require_columns
 from tablewash.sources.scratch import materialize, materialize_counting, without_tiny_parts
 
@@ -37,6 +37,8 @@ _INDEXED = (
 )
 _FOUND = "node long, n_links long, root long"
 _VECTORS_AT_ONCE = 512
+# How many copies of the table, as members and probes, are shuffled at once.
+_COPIES_AT_ONCE = 2
 # How many members and probes are compared at once.
 _BLOCK_SHAPE = (2048, 512)
 # Room for rounding in the single-precision tables, and in angles.
@@ -90,10 +92,8 @@ def group_near_vectors(
         )
         search = {"index": index, "min_cosine": min_cosine}
         indexed = materialize(map_batches(nodes, _index_rows, _INDEXED.format(precision), **search))
-        tile_size = math.ceil(tile_bytes / (8 * index.dimension))
-        tiles = _tiles(indexed, tile_size).groupBy("list", "member_tile", "probe_tile", "length")
-        searched = tiles.applyInArrow(lambda tile: _search_tile(tile, **search), _FOUND)
-        found = materialize(searched.union(_links_within_cores(indexed)))
+        searched = _search_lists(indexed, tile_bytes, **search)
+        found = searched.union(materialize(_links_within_cores(indexed)))
         groups = name_components(nodes.select("node", "lowest_id"), found.select("node", "root"))
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         results = materialize(nodes.join(groups, "node").join(degrees, "node", "left"))
@@ -187,11 +187,31 @@ def _of_one_length(batches: Batches) -> Batches:
             yield from (rows.filter(pc.equal(lengths, length)) for length in lengths.unique())
 
 
+def _search_lists(
+    indexed: DataFrame, tile_bytes: int, index: Index, min_cosine: float
+) -> DataFrame:
+    """What ``_search_tile`` finds in all tiles.
+
+    A vector is sent to every list that it probes. The lists are therefore searched in waves, each
+    saved before the next is shuffled, so that more probes do not take more disk.
+    """
+    tiles = _tiles(indexed, math.ceil(tile_bytes / (8 * index.dimension)))
+    n_waves = math.ceil((1 + index.n_probes) / _COPIES_AT_ONCE)
+
+    def search(wave: int) -> DataFrame:
+        own = tiles.where(F.pmod(F.xxhash64("list"), F.lit(n_waves)) == wave)
+        by_tile = own.groupBy("list", "member_tile", "probe_tile", "length")
+        return by_tile.applyInArrow(lambda tile: _search_tile(tile, index, min_cosine), _FOUND)
+
+    return union_all(materialize(search(wave)) for wave in range(n_waves))
+
+
 def _tiles(indexed: DataFrame, tile_size: int) -> DataFrame:
     """Members and probes, dealt so that each two of a list meet in exactly one bounded tile."""
     members = indexed.select("*", F.col("home").alias("list"), F.lit(True).alias("is_member"))
     probes = indexed.select("*", F.explode("probes").alias("list"), F.lit(False))
-    entries = members.union(probes)
+    needed_by_members = dict.fromkeys(("probes", "code", "error"), F.lit(None))
+    entries = members.union(probes.withColumns(needed_by_members))
     shapes = entries.groupBy("list").agg(
         F.ceil(F.count_if("is_member") / tile_size).alias("n_member_tiles"),
         F.ceil(F.count_if(~F.col("is_member")) / (4 * tile_size)).alias("n_probe_tiles"),
