@@ -70,10 +70,10 @@ def judge_quality(
     ``class_distance`` and ``word_distance``. ``references`` default to those fitted to ``docs``.
 
     A null or empty text has no words and fails. Long texts are measured whole. If a text's language
-    is null or has no reference, its words are not judged, and its characters are compared with the
-    largest language's. A distance that cannot be measured is null and passes, as does one equal to
-    its limit. Repeated rows are judged alike. An empty table gives no rows. Other columns pass
-    through, except that the results replace columns of their names.
+    is null or has no reference, both its histograms are compared with those of the nearest
+    language, so it fails if it is like none of them. A distance that cannot be measured is null and
+    passes, as does one equal to its limit. Repeated rows are judged alike. An empty table gives no
+    rows. Other columns pass through, except that the results replace columns of their names.
     """
     judged = _judge(docs, references, rules, text, language)
     return restore(judged, **{name: F.col(name) for name in judged.columns if name != "row"})
@@ -104,7 +104,7 @@ def fit_references(
     All texts of ``min_words`` or more count, and a language needs ``min_documents`` of them. A
     reference has the median ``class_shares``, and the ``words`` with the highest median
     ``word_shares``. These are function words of up to ``max_word_length`` characters, which a text
-    has whatever its topic. Null is a language too, though only its classes are ever used.
+    has whatever its topic. Null is a language too, whose reference is only a last resort.
     """
     require_columns(docs, text, language)
     label = F.col(language).cast("string")
@@ -147,15 +147,15 @@ def _judge(
     require_columns(docs, text, language)
     if references is None:
         references = fit_references(docs, text=text, language=language)
-    largest = references.orderBy(F.desc("n_documents"), "language").limit(1)
     rows = carry(docs, language=F.col(language).cast("string"))
     matched = lookup(rows, references.select("language", "reference"), ["language"])
-    usual = F.coalesce("reference.class_shares", largest.select("reference.class_shares").scalar())
+    own = F.when(F.isnotnull("reference"), F.array("reference"))
+    matched = matched.select("row", F.coalesce(own, _fallbacks(references)).alias("candidates"))
 
     content = text_of(F.col("row")[text])
     measures = bind(_words(content), lambda words: _measures(content, words))
     # A generator is evaluated once; a plain column would be copied into every filter that uses it.
-    measured = matched.withColumn("usual", usual).select("row", F.inline_outer(F.array(measures)))
+    measured = matched.select("row", F.inline_outer(F.array(measures)))
 
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (
@@ -167,6 +167,18 @@ def _judge(
     return measured.select(*counts, *named(verdict), *distances)
 
 
+def _fallbacks(references: DataFrame) -> Column:
+    """The references for a text that has none of its own; null if there are none at all.
+
+    One without common words fits any keyword list, and that of the unlabelled texts may blend
+    languages or be junk itself. So these two kinds are used only if there is no better one.
+    """
+    has_words = F.size("reference.words") > 0
+    best_first = [has_words & F.isnotnull("language"), has_words, F.lit(True)]
+    kinds = F.array(*(F.collect_list(F.when(fits, F.col("reference"))) for fits in best_first))
+    return references.agg(F.get(F.filter(kinds, lambda kind: F.size(kind) > 0), 0)).scalar()
+
+
 def _diverges(rules: Rules) -> Column:
     """Whether a measured text is too far from its reference, in one histogram or in both."""
     n_words = F.col("n_words")
@@ -187,7 +199,7 @@ def _diverges(rules: Rules) -> Column:
 
 
 def _measures(content: Column, words: Column) -> Column:
-    """A text's counts, and its distances from the columns ``usual`` and ``reference``."""
+    """A text's counts, and its distances from the nearest in the column ``candidates``."""
 
     def measure(characters: Column) -> Column:
         lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
@@ -198,18 +210,35 @@ def _measures(content: Column, words: Column) -> Column:
             "n_dup_lines": bind(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
             "n_repeat_words": _n_repeat_words(words),
         }
-        found = bind(F.col("reference.words"), lambda common: _word_histogram(words, common))
-        expected = _with_rest(F.col("reference.word_shares"), F.lit(1))
-        return F.struct(
-            *(count.cast("long").alias(name) for name, count in counts.items()),
-            jensen_shannon(characters["classes"], F.col("usual")).alias("class_distance"),
-            jensen_shannon(found, expected).alias("word_distance"),
-            F.size(expected).alias("n_word_bins"),
+        longs = [count.cast("long").alias(name) for name, count in counts.items()]
+        compared = F.transform("candidates", lambda r: _compare(characters["classes"], words, r))
+        fields = ("class_distance", "word_distance", "n_word_bins")
+        return bind(
+            F.array_min(compared),
+            lambda nearest: F.struct(*longs, *(nearest[name].alias(name) for name in fields)),
         )
 
     return bind(_characters(content, words), measure)
 
 
+def _compare(classes: Column, words: Column, reference: Column) -> Column:
+    """Both distances, behind their sum, by which the nearest reference sorts first."""
+    found = bind(reference["words"], lambda common: _word_histogram(words, common))
+    distances = F.array(
+        jensen_shannon(classes, reference["class_shares"]),
+        jensen_shannon(found, _with_rest(reference["word_shares"], F.lit(1))),
+    )
+    return bind(
+        distances,
+        lambda both: F.struct(
+            _sum(both).alias("sum"),
+            both[0].alias("class_distance"),
+            both[1].alias("word_distance"),
+            (F.size(reference["words"]) + 1).alias("n_word_bins"),
+        ),
+    )
+
+
 def _word_histogram(words: Column, common: Column) -> Column:
     """How often each common word occurs, and then all others together."""
 

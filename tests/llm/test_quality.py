@@ -101,11 +101,38 @@ def test_a_third_of_spam_does_not_enter_a_reference(references):
     assert not {"BUY", "now", "der"} & set(words["en"])
 
 
-def test_an_unknown_language_is_judged_by_its_characters_alone(spark, references):
-    foreign = JUNK["keywords"](prose(0, 900))
-    docs = documents(spark, [(1, foreign, "xx"), (2, foreign, None), (3, foreign.upper(), None)])
-    judged = judge_quality(docs, references).select("doc_id", "kept", "word_distance").collect()
-    assert sorted(judged) == [(1, True, None), (2, True, None), (3, False, None)]
+def test_an_unknown_language_is_judged_by_the_nearest_in_both_histograms(spark, references):
+    keywords = JUNK["keywords"](prose(0, 900))
+    menu = " | ".join(word[:6] for word in keywords.split()[:39])
+    cases = {keywords: False, keywords.upper(): False, menu: False}
+    cases |= {prose(1, 300): True, prose(1, 300, "de"): True}
+    docs = documents(spark, [(0, text, label) for text in cases for label in ("xx", None)])
+    judged = judge_quality(docs, references).collect()
+    assert [row.kept for row in judged] == [cases[row.text] for row in judged]
+    assert len(judged) == 10 and all(row.word_distance is not None for row in judged)
+
+
+def test_even_the_smallest_of_many_languages_can_be_the_nearest(spark):
+    rows = [(i, prose(i, 200), f"en-{n}") for i in range(11) for n in range(20)]
+    rows += [(i, prose(i, 200, "de"), "de") for i in range(10)]
+    rows += [(-1, prose(50, 600, "de"), label) for label in ("de", None)]
+    judged = judge_quality(documents(spark, rows)).where("doc_id = -1")
+    first, second = judged.select("kept", "class_distance", "word_distance").collect()
+    assert first == second and first.kept
+
+
+def test_a_blend_of_languages_does_not_excuse_keyword_lists(spark):
+    rows = [(i, prose(i, 120), "en") for i in range(10)]
+    for label in (None, "mixed"):
+        rows += [(i, prose(i, 120, lang), label) for i in range(10) for lang in ("en", "de")]
+    rows.append((-1, JUNK["keywords"](prose(0, 900)), None))
+    assert not judge_quality(documents(spark, rows)).where("doc_id = -1").first().kept
+
+
+def test_a_corpus_without_any_label_is_its_own_reference(spark):
+    rows = [(i, prose(i, 300), None) for i in range(12)]
+    docs = documents(spark, [*rows, (-1, JUNK["keywords"](prose(0, 900)), None)])
+    assert sorted(row.doc_id for row in keep_good_quality(docs).collect()) == list(range(12))
 
 
 def test_without_references_the_counts_alone_decide(spark):
