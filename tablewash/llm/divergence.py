@@ -1,7 +1,7 @@
 """Quality rules that ask whether a text looks like its language, in built-in expressions only.
 
 Running text has a steady mix of small letters, capitals, digits, spaces and marks, and of its
-language's short common words. Menus, symbol noise and shouting do not. Both histograms of a text
+language's common words. Menus, symbol noise and shouting do not. Both histograms of a text
 are compared with a reference by Jensen-Shannon distance, which runs from 0 to 1.
 
 The references are the median shares among the corpus's own documents of each language, so junk
@@ -28,6 +28,7 @@ _N_CLASSES = len(_RARER_CLASSES) + 3
 _SYMBOLS = r"#*$%&|<>"
 
 _SHARE_STEPS = 1000
+_WORD_BUCKETS = 8192
 
 
 @dataclass(frozen=True)
@@ -93,23 +94,23 @@ def keep_good_quality(
 def fit_references(
     docs: DataFrame,
     n_common_words: int = 16,
-    max_word_length: int = 4,
-    min_words: int = 100,
+    min_words: int = Rules.min_words,
     min_documents: int = 10,
     text: str = "text",
     language: str = "lang",
 ) -> DataFrame:
-    """One row per ``language``, with its ``n_documents`` and its ``reference``, in one pass.
+    """One row per ``language``, with its ``n_documents`` and its ``reference``, in two passes.
 
     All texts of ``min_words`` or more count, and a language needs ``min_documents`` of them. A
     reference has the median ``class_shares``, and the ``words`` with the highest median
-    ``word_shares``. These are function words of up to ``max_word_length`` characters, which a text
-    has whatever its topic. Null is a language too, whose reference is only a last resort.
+    ``word_shares``, of any length. Only a word that most texts have gets a median, which keeps out
+    those of single topics. Null is a language too, whose reference is only a last resort.
     """
     require_columns(docs, text, language)
     label = F.col(language).cast("string")
-    cells = _share_steps(docs, text_of(text), label, min_words, max_word_length)
-    medians = materialize(_medians(cells, min_documents))
+    texts = docs.select(label.alias("language"), text_of(text).alias("text"))
+    texts = lookup(texts, _frequent_buckets(texts, min_words), ["language"], null_safe=True)
+    medians = materialize(_medians(_share_steps(texts, min_words), min_documents))
 
     by_share = Window.partitionBy("language").orderBy(F.desc("share"), "word")
     ranked = medians.dropna(subset="word").withColumn("rank", F.row_number().over(by_share))
@@ -146,7 +147,7 @@ def _judge(
 ) -> DataFrame:
     require_columns(docs, text, language)
     if references is None:
-        references = fit_references(docs, text=text, language=language)
+        references = fit_references(docs, min_words=rules.min_words, text=text, language=language)
     rows = carry(docs, language=F.col(language).cast("string"))
     matched = lookup(rows, references.select("language", "reference"), ["language"])
     own = F.when(F.isnotnull("reference"), F.array("reference"))
@@ -303,21 +304,44 @@ def _n_repeat_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _share_steps(
-    docs: DataFrame, content: Column, language: Column, min_words: int, max_word_length: int
-) -> DataFrame:
-    """Each long enough text's share, as a whole ``step``, of each ``class`` and short ``word``."""
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(_WORD_BUCKETS))
+
+
+def _frequent_buckets(texts: DataFrame, min_words: int) -> DataFrame:
+    """By ``language``, the hash ``buckets`` that most long enough texts have a word in.
+
+    A word that most texts have must lie in one of them, so no other word needs to be shuffled.
+    """
+
+    def buckets(words: Column) -> Column:
+        # Every text is also in bucket -1, which so counts the texts.
+        found = F.array_union(F.transform(words, _bucket), F.lit([-1]))
+        return F.when(F.size(words) >= min_words, found)
+
+    bucket = F.explode_outer(bind(_words(F.col("text")), buckets)).alias("bucket")
+    cells = texts.select("language", bucket).dropna(subset="bucket")
+    n_texts = F.max("count").over(Window.partitionBy("language"))
+    counted = cells.groupBy("language", "bucket").count().withColumn("n_texts", n_texts)
+    frequent = counted.where("2 * count > n_texts").groupBy("language")
+    return materialize(frequent.agg(F.collect_list("bucket").alias("buckets")))
+
+
+def _share_steps(texts: DataFrame, min_words: int) -> DataFrame:
+    """Each long enough text's share, as a ``step``, of each ``class`` and ``word`` in a bucket."""
+    content = F.col("text")
 
     def profile(words: Column) -> Column:
-        short = F.sort_array(F.filter(words, lambda word: F.length(word) <= max_word_length))
+        frequent = F.filter(words, lambda word: F.array_contains("buckets", _bucket(word)))
+        in_order = F.concat_ws(" ", F.sort_array(frequent), F.lit(""))
         # A run is all occurrences of one word, each followed by a space.
-        runs = F.regexp_extract_all(F.concat_ws(" ", short, F.lit("")), F.lit(r"(\S++ )\1*+"), 0)
+        runs = F.regexp_extract_all(in_order, F.lit(r"(\S++ )\1*+"), 0)
         classes = bind(_characters(content, words)["classes"], _normalized)
         parts = {"n_words": F.size(words), "classes": classes, "runs": runs}
         return F.when(F.size(words) >= min_words, F.array(F.struct(*named(parts))))
 
     one_or_none = bind(_words(content), profile)
-    profiles = docs.select(language.alias("language"), F.inline_outer(one_or_none))
+    profiles = texts.select("language", F.inline_outer(one_or_none))
     slots = F.concat(F.array_repeat(F.lit(None).cast("string"), _N_CLASSES), "runs")
     cells = profiles.select("language", "n_words", "classes", F.posexplode_outer(slots))
     run, kind = F.col("col"), F.when(F.isnull("col"), F.col("pos"))

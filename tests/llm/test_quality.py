@@ -101,6 +101,18 @@ def test_a_third_of_spam_does_not_enter_a_reference(references):
     assert not {"BUY", "now", "der"} & set(words["en"])
 
 
+def test_common_words_may_be_of_any_length(spark):
+    rows = [(i, prose(i, 400).replace(" the ", " notwithstanding ")) for i in range(10)]
+    assert "notwithstanding" in fit_references(documents(spark, rows)).first().reference.words
+
+
+@pytest.mark.parametrize("rules", [Rules(), Rules(min_words=30)])
+def test_every_text_long_enough_to_be_judged_counts_for_its_reference(spark, rules):
+    docs = documents(spark, [(i, prose(i, rules.min_words)) for i in range(10)])
+    judged = judge_quality(docs, rules=rules).collect()
+    assert [row.kept and row.word_distance is not None for row in judged] == [True] * 10
+
+
 def test_an_unknown_language_is_judged_by_the_nearest_in_both_histograms(spark, references):
     keywords = JUNK["keywords"](prose(0, 900))
     menu = " | ".join(word[:6] for word in keywords.split()[:39])
