@@ -1,5 +1,10 @@
 """The licences that a scan knows without being given a catalogue, by SPDX identifier."""
 
+from importlib import resources
+
+# What follows this line only tells how to apply a licence, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 _BSD_CLAUSES = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -121,9 +126,23 @@ EQUIVALENT_SPELLINGS = {
 }
 
 
+def long_texts() -> dict[str, str]:
+    """The entire published texts of long licences.
+
+    A GNU licence's own text does not say whether later versions apply, so it counts as ``-only``.
+    """
+    files = (resources.files(__package__) / "long_licenses").iterdir()
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+
+
 def known_texts() -> list[tuple[str, str]]:
     """Each identifier with its full text, with and without a title, and with its notices."""
     texts = [("LicenseRef-All-Rights-Reserved", "All rights reserved."), *FULL_TEXTS.items()]
+    for identifier, text in long_texts().items():
+        terms, end, appendix = text.partition(_END_OF_TERMS)
+        texts.append((identifier, text))
+        if appendix:
+            texts += [(identifier, terms), (identifier, terms + end)]
     for identifier, names in NAMES.items():
         titles = [f"{article} {name}" for name in names for article in ("", "the")]
         wordings = [f"SPDX-License-Identifier: {identifier}"]

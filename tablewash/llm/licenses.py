@@ -65,7 +65,7 @@ def scan_licenses(
 
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
-    """Common short licences, standard headers and one-line notices."""
+    """Common licences in full, standard headers and one-line notices."""
     rows = [{"license": name, "text": text} for name, text in known_texts()]
     return literal_rows(spark, rows, "license string, text string")
 

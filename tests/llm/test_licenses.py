@@ -3,7 +3,7 @@
 import hashlib
 import textwrap
 
-from tablewash.llm.license_texts import FULL_TEXTS
+from tablewash.llm.license_texts import FULL_TEXTS, long_texts
 from tablewash.llm.licenses import read_catalog, scan_licenses
 from tests.llm.support import documents, odd_rows, prose, tally, with_clashes
 from tests.support import physical_plan
@@ -35,6 +35,21 @@ def test_form_does_not_change_a_licence_but_wording_does(spark):
     assert [row.license for row in scanned(spark, cases)] == list(cases.values())
 
 
+def test_long_licences_are_known_by_their_entire_text(spark):
+    names = "Apache-2.0 GPL-2.0-only GPL-3.0-only LGPL-3.0-only MPL-2.0 CC0-1.0 CC-BY-SA-4.0"
+    texts = long_texts()
+    apache = texts["Apache-2.0"]
+    cases = {
+        **{texts[name]: name for name in names.split()},
+        apache.partition("APPENDIX")[0]: "Apache-2.0",
+        apache.replace("[yyyy] [name of copyright owner]", "2031 Ada Example"): "Apache-2.0",
+        textwrap.indent(texts["GPL-3.0-only"].replace("https:", "http:"), "# "): "GPL-3.0-only",
+        apache.replace("irrevocable", "revocable"): None,
+        apache[: len(apache) // 2]: None,
+    }
+    assert [row.license for row in scanned(spark, cases)] == list(cases.values())
+
+
 def test_notices_are_entire_lines_anywhere_in_a_text(spark):
     cases = {
         prose(1, 20_000) + "\nReleased under the MIT License.": ["MIT"],
