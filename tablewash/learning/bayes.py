@@ -4,8 +4,9 @@ Each numeric input has, per class, a heavy-tailed curve set by its exact quartil
 neither distort the fit nor decide a prediction, and a missing input simply says nothing. One
 categorical input, with any number of values, adjusts the prior.
 
-A row is not weighed against every class. Each of its *clues*, such as its category or the bin of a
-number, nominates the class that is most frequent with that clue, and the likeliest nominee wins.
+A row gets the likeliest of all classes. Each of its *clues*, such as its category or the bin of a
+number, nominates the class that is most frequent with that clue. The best nominee sets the odds to
+beat, and only classes that provably cannot reach them are left unweighed.
 """
 
 from collections.abc import Mapping
@@ -26,6 +27,9 @@ _PRIOR_WEIGHT = 20.0
 _QUARTILE_DISTANCE = 1.53
 # The likelihood of an input in a class whose rows never have that input.
 _NEVER_SEEN = 1e-4
+# The highest odds that a class can have are rounded up to a power of this ratio.
+_LEVEL_RATIO = 8.0
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 @dataclass(frozen=True)
@@ -44,20 +48,49 @@ class BayesModel:
 
     def predict(self, df: DataFrame, key: str, name: str) -> DataFrame:
         """Add the most probable class as the column ``name``; ``key`` must be unique."""
-        odds = _PRIOR_WEIGHT * F.col("_share") + F.zeroifnull("_count")
-        for column in self.bin_widths:
-            value, curve = finite(F.col(column)), F.col("_curves")[column]
-            distance = (value - curve["center"]) / curve["scale"]
-            density = 1 / (curve["scale"] * (1 + distance**2 / 3) ** 2)
-            odds *= F.when(value.isNull(), 1.0).otherwise(F.coalesce(density, F.lit(_NEVER_SEEN)))
-
         inputs = materialize(df.select(key, *self.bin_widths, self.category))
         rows = inputs.withColumn("_clue", _each_clue(self.bin_widths, self.category))
         rows = lookup(rows, self.nominees, ["_clue"], "inner")
         rows = lookup(rows, self.classes, ["_label"], "inner")
         rows = lookup(rows, self.category_counts, [self.category, "_label"])
-        best = rows.groupBy(key).agg(F.max_by("_label", F.struct(odds, "_label")).alias(name))
-        return df.join(best, key)
+        odds = self._odds()
+        nominated = materialize(rows.groupBy(*inputs.columns).agg(F.max(odds).alias("_to_beat")))
+        winner = F.max_by("_label", F.struct(odds, "_label")).alias(name)
+        return df.join(self._with_rivals(nominated).groupBy(key).agg(winner), key)
+
+    def _odds(self) -> Column:
+        odds = _prior()
+        for column in self.bin_widths:
+            value, curve = finite(F.col(column)), F.col("_curves")[column]
+            distance = (value - curve["center"]) / curve["scale"]
+            density = 1 / (curve["scale"] * (1 + distance**2 / 3) ** 2)
+            odds *= F.when(value.isNull(), 1.0).otherwise(F.coalesce(density, F.lit(_NEVER_SEEN)))
+        return odds
+
+    def _with_rivals(self, rows: DataFrame) -> DataFrame:
+        """Each row with every class whose odds at the peak of its curves could reach ``_to_beat``.
+
+        A peak is counted in units of its input's lowest, and as at least one, so that a class's
+        ceiling holds whichever inputs a row lacks. Rounded up to a level, it is a key to join on.
+        """
+        ceiling, needed = _prior() * _ROUNDING_MARGIN, F.col("_to_beat")
+        peaks = {column: 1 / F.col("_curves")[column]["scale"] for column in self.bin_widths}
+        lowest = self.classes.agg(*map(F.min, peaks.values())).first()
+        for (column, peak), least in zip(peaks.items(), lowest):
+            unit = max(least or 0.0, _NEVER_SEEN)
+            ceiling *= F.greatest(peak / unit, F.lit(1.0))
+            needed /= F.when(finite(F.col(column)).isNull(), 1.0).otherwise(unit)
+
+        # Under the null category, each class stands as it does where it has never been seen.
+        seen = lookup(self.category_counts.dropna(subset=self.category), self.classes, ["_label"])
+        rivals = seen.unionByName(self.classes, allowMissingColumns=True)
+        rivals = materialize(rivals.withColumn("_level", F.ceil(F.log(_LEVEL_RATIO, ceiling))))
+        levels = F.lit(rivals.agg(F.collect_set("_level")).first()[0]).cast("array<long>")
+        high_enough = F.filter(levels, lambda level: F.pow(_LEVEL_RATIO, level) >= needed)
+        own_and_null = F.array_distinct(F.array(self.category, F.lit(None)))
+        rows = rows.withColumn("_level", F.explode(high_enough))
+        rows = rows.withColumn(self.category, F.explode(own_and_null))
+        return lookup(rows, rivals, [self.category, "_level"], "inner", null_safe=True)
 
 
 def fit_bayes(
@@ -86,6 +119,10 @@ def fit_bayes(
     return BayesModel(bin_widths, category, *tables)
 
 
+def _prior() -> Column:
+    return _PRIOR_WEIGHT * F.col("_share") + F.zeroifnull("_count")
+
+
 def _each_clue(bin_widths: Mapping[str, float], category: str) -> Column:
     """A row's clues: none at all, each input, and the first number with each other input."""
     inputs = [*(F.rint(F.col(name) / width) for name, width in bin_widths.items()), F.col(category)]
