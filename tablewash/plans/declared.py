@@ -11,16 +11,17 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.missing import is_missing, present
+from tablewash.functions.missing import is_missing
 from tablewash.functions.numbers import as_double
+from tablewash.operators.duplicates import collapse_copies
 from tablewash.operators.foreign_keys import mark_unknown_keys
 from tablewash.operators.graph import follow_pointers
 from tablewash.operators.nulls import fill_nulls
 from tablewash.operators.outliers import Range
 from tablewash.operators.skew import lookup
-from tablewash.operators.totals import any_true, count_true, counters, named, total
+from tablewash.operators.totals import any_true, count_true, counters, total
 from tablewash.quality import Tables
-from tablewash.schema import column_family, column_type, require_columns, require_numeric
+from tablewash.schema import column_type, require_columns, require_numeric
 from tablewash.session import run_concurrently
 from tablewash.sources.scratch import Passes, materialize
 
@@ -69,7 +70,7 @@ def judge_tables(tables: Tables, rules: Mapping[str, TableRules]) -> Tables:
     table, such as a hierarchy or a list of versions, falls at once however long it is.
     """
     check_rules(tables, rules)
-    judged = {name: _judge_alone(tables[name], own) for name, own in rules.items()}
+    judged = _judge_each_alone(tables, rules)
     parents = {name: {table for table, _ in own.references.values()} for name, own in rules.items()}
     passes, n_kept = {name: Passes() for name in rules}, {}
 
@@ -78,7 +79,7 @@ def judge_tables(tables: Tables, rules: Mapping[str, TableRules]) -> Tables:
         if name in n_kept:
             for column, (parent, key) in rules[name].references.items():
                 rows = _with_broken_chains(rows, column, key) if parent == name else rows
-        marked = _with_orphans(name, judged | {name: rows}, rules)
+        marked = _with_orphans(name, judged | {name: rows}, rules, tables[name])
         return passes[name].save(marked, F.isnull("_reason"))
 
     pending = set(rules)
@@ -112,32 +113,37 @@ def count_outcomes(judged: DataFrame, rules: TableRules) -> DataFrame:
 
 def count_issues(tables: Tables, rules: Mapping[str, TableRules]) -> dict[str, DataFrame]:
     """For each table, one row with how many rows break each kind of rule, without any cascade."""
-    alone = {name: _judge_alone(tables[name], own) for name, own in rules.items()}
+    alone = _judge_each_alone(tables, rules)
     whole = {name: df.withColumn("_reason", F.lit(None)) for name, df in tables.items()}
-    counted = {
-        name: count_outcomes(_with_orphans(name, whole | {name: alone[name]}, rules), own)
-        for name, own in rules.items()
-    }
+    marked = {n: _with_orphans(n, whole | {n: alone[n]}, rules, tables[n]) for n in rules}
+    counted = {name: count_outcomes(marked[name], own) for name, own in rules.items()}
     return {name: df.select([f"n_{reason}" for reason in REASONS]) for name, df in counted.items()}
 
 
+def _judge_each_alone(tables: Tables, rules: Mapping[str, TableRules]) -> Tables:
+    if not rules:
+        return {}
+    spark = tables[min(rules)].sparkSession
+    judged = run_concurrently(spark, lambda name: _judge_alone(tables[name], rules[name]), rules)
+    return dict(zip(rules, judged))
+
+
 def _judge_alone(df: DataFrame, rules: TableRules) -> DataFrame:
     """Collapse the copies, for which null equals NaN, and apply the rules that need no parent."""
-    floats = [name for name in df.columns if column_family(df, name) == "float"]
-    compared = [present(df, c).alias(f"_{c}") if c in floats else c for c in df.columns]
-    totals = {"_copies": F.count("*"), **{name: F.max(name) for name in floats}}
-    distinct = df.groupBy(*compared).agg(*named(totals))
     is_incomplete = any_true(is_missing(df, name) for name in rules.required)
     is_outlier = any_true(r.excludes(as_double(df, name)) for name, r in rules.ranges.items())
     reason = F.when(is_incomplete, "incomplete").when(is_outlier, "outlier")
-    return distinct.select(*df.columns, "_copies", reason.alias("_reason"))
+    return collapse_copies(df).select(*df.columns, "_copies", reason.alias("_reason"))
 
 
-def _with_orphans(name: str, judged: Tables, rules: Mapping[str, TableRules]) -> DataFrame:
+def _with_orphans(
+    name: str, judged: Tables, rules: Mapping[str, TableRules], raw: DataFrame
+) -> DataFrame:
+    """Mark a table's orphans. Its keys are read from ``raw``, so its rows are computed once."""
     rows = judged[name]
     for column, (parent, key) in rules[name].references.items():
         kept = judged[parent].where(F.isnull("_reason"))
-        rows = _orphaned(mark_unknown_keys(rows, {"_dangles": column}, kept, key))
+        rows = _orphaned(mark_unknown_keys(rows, {"_dangles": column}, kept, key, keys_like=raw))
     return rows
 
 

@@ -9,15 +9,19 @@ from tablewash.jobs.corrections import fix_cells
 from tablewash.jobs.custom import clean_custom_dataset
 from tablewash.jobs.custom_sql import WHOLESALE_CLEANING
 from tablewash.jobs.merging import redirect_merged_contacts
+from tablewash.operators.duplicates import collapse_copies
 from tablewash.plans import declared
+from tablewash.sources import scratch
 from tests.support import (
     NAN,
     assert_matches_sql,
     comparable,
     frame,
+    physical_plan,
     read_report,
     read_table,
     rows_of,
+    session_setting,
     write_tables,
 )
 
@@ -123,6 +127,67 @@ def test_a_long_chain_within_a_table_falls_in_a_few_passes(spark):
     assert passes.call_count <= 4
 
 
+@pytest.mark.parametrize(("n_copies", "n_groupings"), [(0, 0), (2, 1)])
+def test_whole_rows_are_grouped_at_most_once_and_only_for_copies(
+    spark, tmp_path, no_broadcast, n_copies, n_groupings
+):
+    trips = [(1, 9, "coal"), (None, 2, "salt"), *[(1, 2, "tea")] * (1 + n_copies)]
+    tables = {
+        "ports": frame(spark, "id bigint", [(1,), (2,)]),
+        "trips": frame(spark, "origin bigint, goal bigint, cargo string", trips),
+    }
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    ends = {"origin": ["ports", "id"], "goal": ["ports", "id"]}
+    rules = {"ports": {}, "trips": {"references": ends}}
+    with patch.object(scratch, "write_table", wraps=scratch.write_table) as saves:
+        result = clean_custom_dataset(spark, str(tmp_path), rules=rules)
+    assert rows_of(result)[1] == ("trips", len(trips), n_copies, 0, 0, 2, 1, 0, 1 / len(trips))
+    nodes = [node for save in saves.mock_calls for node in physical_plan(save.args[0]).splitlines()]
+    assert sum("hashpartitioning" in node and "cargo" in node for node in nodes) == n_groupings
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_copies_are_told_from_rows_that_only_hash_alike(spark, threshold):
+    # Spark's hashes skip nulls, so these two rows have the same one.
+    alike = [(2, None, 1.0), (None, 2, 1.0)]
+    copies = [(1, 1, NAN), (1, 1, None), (3, 1, 0.0), (3, 1, -0.0), (3, 1, 0.0), *[(4, 2, 1.0)] * 2]
+    tables = {
+        "staff": frame(spark, "id bigint, boss bigint, pay double", [*alike, *copies, (5, 3, 1.0)]),
+        "desks": frame(spark, "owner bigint", []),
+    }
+    rules = {
+        "staff": declared.TableRules(references={"boss": ["staff", "id"]}),
+        "desks": declared.TableRules(references={"owner": ["staff", "id"]}),
+    }
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        judged = declared.judge_tables(tables, rules)
+    assert rows_of(judged["desks"]) == []
+    assert rows_of(judged["staff"]) == comparable(
+        [
+            (None, 2, 1.0, 1, "orphan"),
+            (1, 1, NAN, 2, None),
+            (2, None, 1.0, 1, "orphan"),
+            (3, 1, 0.0, 3, None),
+            (4, 2, 1.0, 2, "orphan"),
+            (5, 3, 1.0, 1, None),
+        ]
+    )
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "map('size', least(id, 1))",
+        "collate(elt(int(id) + 1, 'b', 'a', 'A'), 'UTF8_LCASE')",
+        "array(double(elt(int(id) + 1, '1', '0.0', '-0.0')))",
+    ],
+)
+def test_copies_are_found_in_columns_of_any_type(spark, value):
+    collapsed = collapse_copies(spark.range(3).selectExpr(f"{value} AS value"))
+    assert rows_of(collapsed.select("_copies")) == [(1,), (2,)]
+
+
 @pytest.mark.parametrize(
     ("rules", "reason"),
     [
